@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators.lookup import Provider
 from leadflow.plans import campaigns, crm, duplicates, intake, live, maintenance, models, providers, qualification, reports, stages
@@ -51,22 +51,27 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def run(spark: SparkSession, command: argparse.Namespace) -> None:
+    """Run a parsed command line and show or save the result."""
+    options = dict(vars(command))
     job, save = options.pop("job"), options.pop("save")
     if "settings" in inspect.signature(job).parameters:
         names = inspect.signature(StreamSettings).parameters
         options["settings"] = StreamSettings(**{name: options.pop(name) for name in names})
-
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("leadflow").setLevel(logging.INFO)
-    result = job(get_session(f"leadflow {job.__name__}"), **options)
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(truncate=40)
 
 
+def main() -> None:
+    command = build_parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("leadflow").setLevel(logging.INFO)
+    run(get_session(f"leadflow {command.job.__name__}"), command)
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
     for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
         if parameter.annotation is StreamSettings:

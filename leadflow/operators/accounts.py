@@ -102,8 +102,9 @@ def lookalikes(profiles: DataFrame) -> DataFrame:
     """Rank the accounts that never replied by how much their terms resemble those of the ones that did.
 
     The accounts that replied are condensed into one profile (Rocchio's method): each term's inverse
-    document frequency times the share by which it is more common among them than among the rest.
-    ``similarity`` is the cosine to that profile and ``strongest_term`` adds most to it. The work is
+    document frequency times the share by which it is more common among them than among the rest. One
+    standard error is taken off that share, or rare words such as town names would count by chance.
+    ``similarity`` is the cosine to the profile and ``strongest_term`` adds most to it. The work is
     linear, as no two accounts are ever compared.
     """
     profiles = materialize(profiles)
@@ -112,10 +113,11 @@ def lookalikes(profiles: DataFrame) -> DataFrame:
 
     seen, seen_replying = F.count("*"), F.count_if("replied")
     rarity = F.log((accounts + 1) / seen)
-    excess = seen_replying / max(repliers, 1) - (seen - seen_replying) / max(accounts - repliers, 1)
-    terms = materialize(
-        mentions.groupBy("term").agg(rarity.alias("rarity"), (rarity * F.greatest(excess, F.lit(0.0))).alias("appeal"))
-    )
+    per_replier, per_other, share = 1 / max(repliers, 1), 1 / max(accounts - repliers, 1), seen / accounts
+    excess = seen_replying * per_replier - (seen - seen_replying) * per_other
+    standard_error = F.sqrt(share * (1 - share) * (per_replier + per_other))
+    appeal = rarity * F.greatest(excess - standard_error, F.lit(0.0))
+    terms = materialize(mentions.groupBy("term").agg(rarity.alias("rarity"), appeal.alias("appeal")))
     profile_length = terms.agg(F.sqrt(F.sum(F.col("appeal") ** 2))).first()[0] or 1.0
 
     overlap = F.col("rarity") * F.col("appeal")

@@ -23,11 +23,10 @@ from pyspark.sql.types import ArrayType
 SAMPLE_ONE_IN = 100
 MIN_SIGHTINGS = 8
 
-# All rows together are worth this many pieces per shuffle partition, up to a fixed total. That total
-# bounds everything this module collects, broadcasts or replicates.
-PIECES_PER_PARTITION = 8
+# All rows together are worth this many pieces per shuffle partition. Pieces are hashed to partitions, so
+# they must be small to even out. The fixed total bounds all that this module collects, broadcasts or repeats.
+PIECES_PER_PARTITION = 32
 MAX_PIECES = 8192
-MIN_PIECES_OF_A_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -53,27 +52,29 @@ class Crowding:
 
 
 def measure_crowding(rows: DataFrame, key: str, row_id: str) -> Crowding:
-    """Find the values of ``key``, null included, that would overload a task.
+    """Find the values of ``key``, null included, that would fill half a shuffle partition or more.
 
     Rows are sampled by a hash of ``row_id``. Spark pushes that filter down to the scan, so costly
     columns are computed for the sample alone.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    budget = min(PIECES_PER_PARTITION * max(partitions, 8), MAX_PIECES)
+    budget = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    most_keys = min(2 * partitions, budget // 2)
     tallies = (
         rows.where(_one_in(SAMPLE_ONE_IN, F.col(row_id)))
         .rollup(key)
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .limit(budget // MIN_PIECES_OF_A_KEY + 1)
+        .limit(most_keys + 1)
         .collect()
     )
     if not tallies:
         return Crowding()
     sampled = tallies[0]["count"]
-    shares = {value: seen * budget // sampled for value, seen in tallies[1:] if seen >= MIN_SIGHTINGS}
+    enough = max(MIN_SIGHTINGS, sampled / most_keys)
+    shares = {value: seen * budget // sampled for value, seen in tallies[1:] if seen >= enough}
     # Powers of two keep the lookup in pieces_of() to a few set tests, however many keys are crowded.
-    pieces = {value: 2 ** (share.bit_length() - 1) for value, share in shares.items() if share >= MIN_PIECES_OF_A_KEY}
+    pieces = {value: 2 ** (share.bit_length() - 1) for value, share in shares.items()}
     return Crowding(pieces, max(sampled * SAMPLE_ONE_IN // budget, 1))
 
 

@@ -2,17 +2,21 @@
 
 import importlib
 import importlib.util
+import itertools
 import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadflow.schema import TABLES
+from leadflow.sources.filesystem import Files
 
 START = datetime(2025, 12, 1)
 
@@ -122,5 +126,20 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before_commit(commit=1):
+    """Expects the job to stop at its n-th commit, with the data written but not yet marked as complete."""
+    commits = itertools.count(1)
+    write_text = Files.write_text
+
+    def stop(files, path, text):
+        if "/_commits/" in path and next(commits) == commit:
+            raise OSError("stopped for the test")
+        write_text(files, path, text)
+
+    with mock.patch.object(Files, "write_text", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _null_safe(row):
     return [(value is not None, value) for value in row]

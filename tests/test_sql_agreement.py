@@ -3,11 +3,41 @@
 import pytest
 
 from leadflow.cli import jobs
-from tests.support import assert_matches_sql, statement_of
+from leadflow.operators import skew
+from leadflow.plans import stages
+from tests.hostile import write_hostile_copy
+from tests.support import assert_matches_sql, statement_of, write_tables
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
+WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != stages.__name__]
+
+
+@pytest.fixture(scope="module")
+def hostile_dir(medium_dir, tmp_path_factory):
+    return write_hostile_copy(medium_dir, tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def check(spark, name, folder):
+    assert_matches_sql(STATED[name](spark, folder), statement_of(STATED[name]), folder)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(STATED[name](spark, medium_dir), statement_of(STATED[name]), medium_dir)
+    check(spark, name, medium_dir)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_with_hot_keys_nulls_and_repeats(spark, hostile_dir, no_broadcast, monkeypatch, name):
+    # Tables this small need a denser sample for their hot keys to be found and split.
+    monkeypatch.setattr(skew, "SAMPLE_ONE_IN", 4)
+    check(spark, name, hostile_dir)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
