@@ -13,9 +13,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators.lookup import Provider
 from leadflow.plans import campaigns, crm, duplicates, intake, live, maintenance, models, providers, qualification, reports, stages
 from leadflow.session import get_session
+from leadflow.sources.providers import Provider
 from leadflow.streaming import leads, monitors
 from leadflow.streaming.runner import StreamSettings
 

@@ -13,6 +13,8 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.computed import with_computed
+
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
@@ -23,15 +25,6 @@ _END_MARKER = secrets.token_hex(12)
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value that later filters test.
-
-    Catalyst copies a column's expression into every filter that it pushes down, so the value would
-    be computed once per mention. It leaves the output of a generator alone.
-    """
-    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
-
-
 def with_json(rows: DataFrame, name: str, text: Column | str, shape: str = OBJECT) -> DataFrame:
     """Add ``text`` parsed to ``shape``, or null unless it is exactly one JSON value of that shape.
 

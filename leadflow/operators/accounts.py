@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import strict_json as J
+from leadflow.functions.computed import with_computed
 from leadflow.functions.contact_fields import contact_email
 from leadflow.functions.text import fold, null_if_empty, words
 from leadflow.operators.grouping import last_per_key
@@ -21,14 +22,14 @@ def account() -> Column:
 
 def with_account(leads: DataFrame) -> DataFrame:
     """The leads that name a company, with their ``account``."""
-    return J.with_computed(leads, "account", fold("company")).where(F.col("account") != "")
+    return with_computed(leads, "account", fold("company")).where(F.col("account") != "")
 
 
 def with_tools(enrichments: DataFrame) -> DataFrame:
     """Add ``tools``: the distinct folded, non-empty strings of ``tech_stack``; null unless that is a JSON array."""
     names = F.transform("tools", lambda element: fold(J.as_string(element)))
     tools = F.array_distinct(F.filter(names, lambda name: name != ""))
-    return J.with_computed(J.with_json(enrichments, "tools", "tech_stack", J.ARRAY), "tools", tools)
+    return with_computed(J.with_json(enrichments, "tools", "tech_stack", J.ARRAY), "tools", tools)
 
 
 def rollup(leads: DataFrame, scores: DataFrame, members: DataFrame) -> DataFrame:

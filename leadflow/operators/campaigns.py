@@ -16,7 +16,7 @@ from leadflow.operators.contacts import export_candidates
 from leadflow.operators.grouping import first_per_key
 from leadflow.operators.history import latest_scores
 from leadflow.operators.ordered import as_of, exact_median
-from leadflow.operators.skew import spread_join
+from leadflow.operators.skew import narrowed, spread_join
 from leadflow.schema import STORED_TABLES
 
 MEMBER_KEY = ["campaign_id", "lead_id"]
@@ -34,7 +34,7 @@ def enrollment_requests(pending: DataFrame, campaigns: DataFrame, leads: DataFra
     )
     for key, parents in zip(MEMBER_KEY, (campaigns, leads)):
         known = parents.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        pairs = spread_join(pairs, known, key, "left", row_id="write_id", measure=writes)
+        pairs = spread_join(pairs, known, key, "left", row_id="write_id", origin=writes)
     reason = F.coalesce(*(F.when(F.col(f"known_{key}").isNull(), f"null or unknown {key}") for key in MEMBER_KEY))
     return pairs.select(*MEMBER_KEY, "requested_at", "write_id", reason.alias("reason"))
 
@@ -50,14 +50,14 @@ def sector_matches(
     active = campaigns.where((F.col("status") == "active") & (F.col("segment") != ""))
     segments = active.select("campaign_id", F.col("segment").alias("sector"))
     qualified = export_candidates(leads, scores, validations, tiers)
-    return spread_join(qualified, segments, "sector", row_id="lead_id", measure=leads).select(*MEMBER_KEY).distinct()
+    return spread_join(qualified, segments, "sector", row_id="lead_id", origin=leads).select(*MEMBER_KEY).distinct()
 
 
 def new_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs that are not enrolled yet under any status, at the start of the sequence."""
     layout = STORED_TABLES["campaign_leads"]
     start = (F.lit(layout[name].default).cast(layout[name].type).alias(name) for name in ("touch_number", "status"))
-    new = pairs.join(members.select(*MEMBER_KEY).distinct(), MEMBER_KEY, "left_anti")
+    new = pairs.join(narrowed(members.select(MEMBER_KEY).distinct(), pairs, MEMBER_KEY), MEMBER_KEY, "left_anti")
     return new.select(*MEMBER_KEY, *start, *pairs.drop(*MEMBER_KEY).columns)
 
 

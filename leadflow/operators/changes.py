@@ -31,7 +31,7 @@ def load_outcomes(inserts: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
             continue
         holders = _key_holders(stored[table], writes.where(F.col("valid") & (table_name == table)), layout.unique)
         holders = holders.withColumnRenamed("holder", table)
-        rows = spread_join(rows, holders, layout.unique[::-1], "left", row_id="write_id", measure=writes)
+        rows = spread_join(rows, holders, layout.unique, "left", row_id="write_id", origin=writes)
         holder = F.col(table)
         duplicate |= (table_name == table) & (holder["is_stored"] | (holder["write_id"] < F.col("write_id")))
         if table in PARENT_KEYS:
@@ -49,7 +49,7 @@ def screen_updates(updates: DataFrame, stored: DataFrame, table: str, columns: S
     """
     layout = STORED_TABLES[table]
     known = stored.select(*layout.unique).distinct().withColumn("known", F.lit(True))
-    matched = spread_join(updates, known, layout.unique[::-1], "left", row_id="write_id")
+    matched = spread_join(updates, known, layout.unique, "left", row_id="write_id")
     reason = F.coalesce(null_if_empty(violations_in_words()), F.when(F.col("known").isNull(), "no such row"))
 
     def patch(name: str) -> Column:

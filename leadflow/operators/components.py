@@ -69,7 +69,7 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     links = original
     for end in ("node", "neighbor"):
         targets = merges.select(F.col("node").alias(end), F.col("into").alias(f"{end}_into"))
-        links = spread_join(links, targets, end, row_id="link", measure=original)
+        links = spread_join(links, targets, end, row_id="link", origin=original)
     ends = ("node_into", "neighbor_into")
     contracted = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbor"))
     return contracted.where(F.col("node") != F.col("neighbor")).distinct()

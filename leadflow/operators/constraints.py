@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import strict_json as J
+from leadflow.functions.computed import with_computed
 from leadflow.functions.keys import stable_uuid
 from leadflow.functions.text import matches
 from leadflow.functions.times import moment
@@ -60,7 +61,7 @@ def with_violations(writes: DataFrame, only: Sequence[str] | None = None) -> Dat
     checked = _declared_columns(lambda field: field.kind != "json" and (only is None or field.name in only))
     verdicts = F.transform(checked, verdict)
     violations = F.when(fields.isNull(), not_an_object).otherwise(F.filter(verdicts, lambda v: v.rule.isNotNull()))
-    return J.with_computed(J.with_json(writes, "fields", "body"), "violations", violations)
+    return with_computed(J.with_json(writes, "fields", "body"), "violations", violations)
 
 
 def violations_in_words() -> Column:

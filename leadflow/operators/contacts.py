@@ -14,7 +14,7 @@ from leadflow.functions.text import fold
 from leadflow.functions.times import moment
 from leadflow.operators.history import deliverable_leads
 from leadflow.operators.skew import spread_join
-from leadflow.sources.crm_file import PHONE_COLUMNS
+from leadflow.schema import PHONE_COLUMNS
 
 # In the export a null score outranks every number, so it competes as one beyond the 32-bit range.
 _NULL_SCORE_MERIT = 2**31
@@ -170,7 +170,7 @@ def export_exclusions(
     competes = F.col("hurdle").isNull()
     winners = checked.where(competes).groupBy("address").agg(F.min_by("lead_id", precedence("lead_id")).alias("winner"))
     contest = F.when(F.col("lead_id") == F.col("winner"), "exported").otherwise("duplicate")
-    return spread_join(checked, winners, "address", "left", row_id="lead_id", measure=addresses).select(
+    return spread_join(checked, winners, "address", "left", row_id="lead_id", origin=addresses).select(
         "lead_id",
         F.coalesce("hurdle", contest).alias("outcome"),
         F.when(competes, F.col("winner")).alias("winner_lead_id"),

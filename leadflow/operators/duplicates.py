@@ -38,7 +38,7 @@ def returning_submitters(accepted: DataFrame, leads: DataFrame) -> DataFrame:
         F.count("*").alias("stored_leads"), F.min_by("lead_id", "id").alias("known_lead_id")
     )
     numbered = look_back(arrivals, "email", ["received_at", "ingest_id"], "received_at")
-    return spread_join(numbered, known, "email", "left", row_id="ingest_id", measure=arrivals).select(
+    return spread_join(numbered, known, "email", "left", row_id="ingest_id", origin=arrivals).select(
         "ingest_id",
         "email",
         F.col("position").alias("submission_number"),

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.skew import narrowed
+
 # How a column that is summed over reads in a subtotal.
 ALL_VALUES = "*"
 
@@ -59,5 +61,5 @@ def not_yet_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
 def improvements(current: DataFrame, incoming: DataFrame, key: str, rank: Column) -> DataFrame:
     """The incoming rows whose key is new or whose ``rank`` sorts before the current row's. Both hold each key once."""
     held = F.col("held_rank")
-    compared = incoming.join(current.select(key, rank.alias("held_rank")), key, "left")
+    compared = incoming.join(narrowed(current, incoming, key).select(key, rank.alias("held_rank")), key, "left")
     return compared.where(held.isNull() | (rank < held)).select(incoming.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions import strict_json as J
+from leadflow.functions.computed import with_computed
 from leadflow.functions.contact_fields import intake_email, is_well_formed_email
 from leadflow.functions.delimited import split_cells, unquote
 from leadflow.functions.text import null_if_empty
@@ -31,7 +32,7 @@ def screen_submissions(submissions: DataFrame) -> DataFrame:
     fields = F.col("fields")
     field_faults = F.array(*(_fault(name, _field_fault(name, fields[name])) for name in LEAD_FIELDS))
     faults = F.when(fields.isNull(), _not_an_object()).otherwise(field_faults)
-    checked = J.with_computed(J.with_json(submissions, "fields", "payload"), "faults", faults)
+    checked = with_computed(J.with_json(submissions, "fields", "payload"), "faults", faults)
 
     accepted = F.array_max(F.col("faults.fault")).isNull()
     values = {name: _or_default(name, fields[name]) for name in LEAD_FIELDS}
@@ -103,13 +104,13 @@ def screen_csv_lines(lines: DataFrame) -> DataFrame:
     refuse its values. An empty cell counts as left out. Headers in line 1 and empty lines are skipped.
     """
     data_lines = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = J.with_computed(data_lines, "cells", split_cells("line_text", ",", len(LEAD_FIELDS)))
+    split = with_computed(data_lines, "cells", split_cells("line_text", ",", len(LEAD_FIELDS)))
     cells = {name: null_if_empty(unquote(F.get("cells", place))) for place, name in enumerate(LEAD_FIELDS)}
     valid = F.concat(*REQUIRED_FIELDS).isNotNull() & is_well_formed_email("email")
     status = F.when(F.col("cells").isNull(), "malformed").when(valid, "accepted").otherwise("invalid")
     accepted = F.col("status") == "accepted"
     return (
-        J.with_computed(split.withColumns(cells), "status", status)
+        with_computed(split.withColumns(cells), "status", status)
         .withColumns({name: F.when(accepted, F.coalesce(name, F.lit(LEAD_DEFAULTS[name]))) for name in LEAD_FIELDS})
         .withColumn("email", intake_email("email"))
         .drop("cells")

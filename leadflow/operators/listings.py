@@ -28,7 +28,7 @@ def combinations(leads: DataFrame, scores: DataFrame, validations: DataFrame, ho
     """Each lead once per pair of one of its scores and one of its validations."""
     scored = with_every_score(leads, scores, how).withColumn("id", F.coalesce("score_id", "id"))
     verdicts = validations.select("lead_id", F.col("id").alias("validation_id"), "deliverable")
-    return spread_join_both(scored, verdicts, "lead_id", how, left_id="id", right_id="validation_id", measure=scores)
+    return spread_join_both(scored, verdicts, "lead_id", how, left_id="id", right_id="validation_id", left_like=scores)
 
 
 def qualified_leads(

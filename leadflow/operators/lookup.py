@@ -3,36 +3,31 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from leadflow.schema import FEED_TABLES
+from leadflow.schema import REPLY_FIELDS
+from leadflow.sources.providers import Provider
+from leadflow.sources.scratch import scratch_space
 
-_REPLY_COLUMNS = ("fetched_at", "http_status", "latency_ms", "body", "error")
 
+def call_in_waves(requests: DataFrame, key: str, provider: Provider) -> Iterator[DataFrame]:
+    """The replies to all requests in one or more portions, each to be written before the next is taken.
 
-@dataclass(frozen=True)
-class Provider:
-    """A service and the manners to keep with it.
-
-    ``call`` takes one request row as a mapping and returns the body of the answer, or raises. It runs on
-    the executors, so it must be picklable. Each of ``workers`` tasks (by default one per core) makes
-    one call at a time, gives it ``timeout`` seconds and waits ``pause`` seconds before the next. The
-    service thus sees at most ``workers / pause`` calls a second.
+    Calls are slow and paid for. Portions limit how many are repeated when an executor or the job is lost.
     """
-
-    call: Callable[[Mapping[str, Any]], str]
-    timeout: float | None = None
-    pause: float = 0.0
-    workers: int | None = None
+    with scratch_space(requests.sparkSession) as scratch:
+        requests = scratch.keep(requests)
+        waves = 1 + requests.count() // (_workers(requests, provider) * provider.calls_per_wave)
+        for wave in range(waves):
+            yield call_provider(requests.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave), key, provider)
 
 
 def call_provider(requests: DataFrame, key: str, provider: Provider) -> DataFrame:
@@ -41,45 +36,40 @@ def call_provider(requests: DataFrame, key: str, provider: Provider) -> DataFram
     A call that raises or times out becomes a row with an ``error`` and no body, and is not repeated.
     Every evaluation of the result calls the provider again, so write it out before using it.
     """
-    log = FEED_TABLES["verify_replies"].schema
-    schema = StructType([requests.schema[key], *(log[name] for name in _REPLY_COLUMNS)])
+    schema = StructType([requests.schema[key], *(StructField(field.name, field.type) for field in REPLY_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
     call, timeout, pause = provider.call, provider.timeout, provider.pause
 
-    def call_all(batches):
+    def answer(request):
+        if timeout is None:
+            return call(request)
         caller = ThreadPoolExecutor(1)
-
-        def answer(request):
-            nonlocal caller
-            if timeout is None:
-                return call(request)
-            pending = caller.submit(call, request)
-            try:
-                return pending.result(timeout)
-            finally:
-                # A running call cannot be interrupted, so it is left behind together with its thread.
-                if not pending.done():
-                    caller.shutdown(wait=False)
-                    caller = ThreadPoolExecutor(1)
-
-        def reply(request):
-            started = time.monotonic()
-            try:
-                outcome = {"http_status": 200, "body": str.encode(answer(request), errors="replace")}
-            except Exception as error:
-                status = getattr(error, "code", None)
-                outcome = {"http_status": status if status in range(100, 600) else None, "error": ascii(error)}
-            outcome["latency_ms"] = round((time.monotonic() - started) * 1000)
-            outcome["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
-            if pause:
-                time.sleep(pause)
-            return {key: request[key], **outcome}
-
         try:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist([reply(request) for request in batch.to_pylist()], arrow_schema)
+            return caller.submit(call, request).result(timeout)
         finally:
+            # A running call cannot be interrupted, so one that takes too long is left behind.
             caller.shutdown(wait=False)
 
-    workers = provider.workers or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(workers, key).mapInArrow(call_all, schema)
+    def reply(request):
+        started = time.monotonic()
+        try:
+            # Encoding here turns an answer that is no text into this key's failure rather than the task's.
+            outcome = {"http_status": 200, "body": str.encode(answer(request), errors="replace")}
+        except Exception as error:
+            status = getattr(error, "code", None)
+            outcome = {"http_status": status if status in range(100, 600) else None, "error": ascii(error)}
+        outcome["latency_ms"] = round((time.monotonic() - started) * 1000)
+        outcome["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
+        if pause:
+            time.sleep(pause)
+        return {key: request[key], **outcome}
+
+    def reply_to_all(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([reply(request) for request in batch.to_pylist()], arrow_schema)
+
+    return requests.repartition(_workers(requests, provider), key).mapInArrow(reply_to_all, schema)
+
+
+def _workers(requests: DataFrame, provider: Provider) -> int:
+    return provider.workers or requests.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators.skew import look_back, spread_join
+from leadflow.sources.scratch import materialize
 
 
 def as_of(events: DataFrame, key: str, at: str, **histories: tuple[DataFrame, str]) -> DataFrame:
@@ -43,8 +44,8 @@ def exact_median(rows: DataFrame, key: str, value: str, row_id: str) -> DataFram
 
     Spark's own exact median gathers a key's values in one buffer. This numbers them instead.
     """
-    rows = rows.select(key, value, row_id).dropna(subset=[key, value])
+    rows = materialize(rows.select(key, value, row_id).dropna(subset=[key, value]))
     sizes = rows.groupBy(key).agg(F.count("*").alias("size"))
-    numbered = spread_join(look_back(rows, key, [value, row_id]), sizes, key, row_id=row_id, measure=rows)
+    numbered = spread_join(look_back(rows, key, [value, row_id]), sizes, key, row_id=row_id, origin=rows)
     in_the_middle = F.abs(2 * F.col("position") - F.col("size") - 1) <= 1
     return numbered.where(in_the_middle).groupBy(key).agg(F.avg(value).alias("median"))

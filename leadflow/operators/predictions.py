@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,8 @@ REPLY_PRIOR_ROWS = 30.0
 # A word's vote is damped as if it had also been seen in this many texts of no sector in particular.
 WORD_PRIOR_TEXTS = 2
 
+SCORE_STEPS = list(range(10, 100, 10))
+
 _MID_SCORE = sum(SCORE_RANGE) / 2
 
 
@@ -57,7 +59,7 @@ def predict_scores(leads: DataFrame, scores: DataFrame, train_before: datetime)
         .join(labels, "lead_id", "left")
         .select("lead_id", "score", _is_past("created_at", train_before), lead_traits().alias("traits"))
     )
-    examples = _hashed(examples, "features")
+    examples = _with_features(examples)
     training, unseen = examples.where(F.col("past") & F.col("score").isNotNull()), examples.where(~F.col("past"))
 
     count, mean, spread = training.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
@@ -67,9 +69,9 @@ def predict_scores(leads: DataFrame, scores: DataFrame, train_before: datetime)
         predicted = _fit(learner, training).transform(unseen)
     else:
         predicted = unseen.withColumn("prediction", F.lit(_MID_SCORE if mean is None else mean))
-    return predicted.select(
-        "lead_id", F.col("score").alias("actual_score"), _within_range(F.col("prediction")).alias("predicted_score")
-    )
+    lowest, highest = map(F.lit, SCORE_RANGE)
+    within_range = F.least(F.greatest("prediction", lowest), highest)
+    return predicted.select("lead_id", F.col("score").alias("actual_score"), within_range.alias("predicted_score"))
 
 
 def predict_replies(
@@ -85,16 +87,14 @@ def predict_replies(
     sent = sent_emails(members)
     known = as_of(sent, "lead_id", "sent_at", assessment=(assessments, "scored_at"), verdict=(verdicts, "validated_at"))
 
-    measures = {name: _centered(F.col("assessment")[name]) for name in figures}
-    measures["verifier"] = _centered(F.col("verdict.hunter_score"))
-    measures["undeliverable"] = F.col("verdict.deliverable").eqNullSafe(False).cast("double")
+    evidence = [_steps_reached(name, F.col("assessment")[name]) for name in figures]
+    evidence.append(_steps_reached("verifier", F.col("verdict.hunter_score")))
+    evidence.append(F.array(F.concat_ws("=", F.lit("deliverable"), "verdict.deliverable")))
     traits = leads.select("lead_id", lead_traits().alias("traits"))
-    examples = materialize(
-        spread_join(known, traits, "lead_id", row_id="id", measure=sent)
-        .withColumns(measures)
-        .select("id", "replied", _is_past("sent_at", train_before), "traits", *measures)
+    examples = spread_join(known, traits, "lead_id", row_id="id", origin=sent).select(
+        "id", "replied", _is_past("sent_at", train_before), F.concat("traits", *evidence).alias("traits")
     )
-    examples = VectorAssembler(inputCols=[*measures, "hashed"], outputCol="features").transform(_hashed(examples, "hashed"))
+    examples = _with_features(materialize(examples))
     training = examples.where("past").withColumn("label", F.col("replied").cast("double"))
     unseen = examples.where(~F.col("past"))
 
@@ -179,8 +179,9 @@ def _is_past(time: str, train_before: datetime) -> Column:
     return (F.col(time) < moment(train_before)).alias("past")
 
 
-def _hashed(examples: DataFrame, name: str) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol=name, numFeatures=FEATURE_SLOTS, binary=True).transform(examples)
+def _with_features(examples: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+    return hashing.transform(examples)
 
 
 def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
@@ -188,11 +189,7 @@ def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
     return learner.setParams(standardization=False, maxIter=MAX_ITERATIONS).fit(training)
 
 
-def _within_range(score: Column) -> Column:
-    lowest, highest = SCORE_RANGE
-    return F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
-
-
-def _centered(score: Column) -> Column:
-    """A score from 0 to 100 as a number from -2 to 2. An unknown one sits in the middle."""
-    return (_within_range(F.coalesce(score, F.lit(_MID_SCORE))) - _MID_SCORE) / (_MID_SCORE / 2)
+def _steps_reached(name: str, score: Column) -> Column:
+    """A score as traits like 'score>=40', one for every step it reaches. An unknown score counts as middling."""
+    reached = F.filter(F.lit(SCORE_STEPS), lambda step: F.coalesce(score, F.lit(_MID_SCORE)) >= step)
+    return F.transform(reached, lambda step: F.concat_ws(">=", F.lit(name), step))

@@ -19,7 +19,7 @@ from leadflow.functions.times import calendar_day
 from leadflow.operators import replies
 from leadflow.operators.constraints import breaks_limits, conform
 from leadflow.operators.intake import LEAD_FIELDS, refusal_reason
-from leadflow.operators.skew import spread_join
+from leadflow.operators.skew import narrowed, spread_join
 from leadflow.schema import STORED_TABLES
 
 OUTCOME_SCHEMA = "ingest_id bigint, status string, reason string, score int, tier string, stored boolean, lead_id string"
@@ -45,10 +45,10 @@ class Answers(NamedTuple):
         )
 
 
-def attach_verdicts(leads: DataFrame, verdicts: DataFrame, measure: DataFrame | None = None) -> DataFrame:
+def attach_verdicts(leads: DataFrame, verdicts: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add ``deliverable``, ``hunter_score``, ``email_status`` and ``verify_failed``, which is null without a reply."""
     verdicts = verdicts.withColumnsRenamed({"status": "email_status", "failed": "verify_failed"})
-    joined = spread_join(leads, verdicts, "email", "left", row_id="ingest_id", measure=measure)
+    joined = spread_join(leads, verdicts, "email", "left", row_id="ingest_id", origin=origin)
     return joined.fillna(False, ["deliverable"])
 
 
@@ -57,12 +57,12 @@ def past_the_gate(leads: DataFrame, verdicts: DataFrame) -> DataFrame:
     return spread_join(leads, verdicts.where("deliverable").select("email"), "email", row_id="ingest_id")
 
 
-def attach_research(leads: DataFrame, research: DataFrame, measure: DataFrame | None = None) -> DataFrame:
+def attach_research(leads: DataFrame, research: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add ``research_outcome`` ('no_reply' if there is none), ``company_desc`` and ``raw_response``."""
     names = {"outcome": "research_outcome", "content": "company_desc", "body": "raw_response"}
     research = research.withColumnsRenamed(names)
     return (
-        spread_join(leads, research, "company", "left", row_id="ingest_id", measure=measure)
+        spread_join(leads, research, "company", "left", row_id="ingest_id", origin=origin)
         .withColumn("company_desc", F.when(F.col("research_outcome").isNull(), "").otherwise(F.col("company_desc")))
         .fillna("no_reply", ["research_outcome"])
     )
@@ -71,7 +71,7 @@ def attach_research(leads: DataFrame, research: DataFrame, measure: DataFrame |
 def attach_assessments(leads: DataFrame, assessments: DataFrame) -> DataFrame:
     """Add the model's ``answer`` as a struct; null without a reply."""
     answers = assessments.select("ingest_id", F.struct(*ASSESSMENT_FIELDS, "fallback", "storable").alias("answer"))
-    return leads.join(answers, "ingest_id", "left")
+    return leads.join(narrowed(answers, leads, "ingest_id"), "ingest_id", "left")
 
 
 def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
@@ -86,8 +86,8 @@ def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
     # Research comes last, so that its long texts are never shuffled once per lead.
     rows = attach_assessments(screened, answers.assessments)
     rows = rows.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
-    rows = attach_verdicts(rows, answers.verdicts, measure=screened)
-    rows = attach_research(rows, answers.research, measure=screened)
+    rows = attach_verdicts(rows, answers.verdicts, origin=screened)
+    rows = attach_research(rows, answers.research, origin=screened)
 
     accepted, processed, answer = F.col("accepted"), F.col("deliverable"), F.col("answer")
     fallback, stored = F.col("fallback"), F.col("stored")

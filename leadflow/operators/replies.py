@@ -18,6 +18,7 @@ from leadflow.functions.scoring import ASSESSMENT_FIELDS, FALLBACK_ASSESSMENT
 from leadflow.functions.text import matches
 from leadflow.functions.times import calendar_day
 from leadflow.operators.grouping import last_per_key, union_all
+from leadflow.operators.skew import narrowed
 from leadflow.schema import SCORE_RANGE, TIERS
 
 # An address is deliverable from this verifier score on.
@@ -113,8 +114,9 @@ def parse_assessment(replies: DataFrame) -> DataFrame:
     answer = F.col("answer")
     usable = F.sort_array(F.map_keys(answer)).eqNullSafe(F.lit(sorted(ASSESSMENT_FIELDS)))
     fallback = F.col("fallback")
+    readers = {int: _whole_number, str: J.as_string}
     values = {
-        name: F.when(fallback, default).otherwise((_whole_number if default == 0 else J.as_string)(answer[name]))
+        name: F.when(fallback, default).otherwise(readers[type(default)](answer[name]))
         for name, default in FALLBACK_ASSESSMENT.items()
     }
     typed = reduce(operator.and_, (F.col(name).isNotNull() | J.is_null(answer[name]) for name in ASSESSMENT_FIELDS))
@@ -183,7 +185,7 @@ def cache_changes(cache: DataFrame, incoming: DataFrame) -> DataFrame:
     cached = F.col("cached")
     return (
         latest_replies(incoming, *key)
-        .join(cache.select(*key, recency.alias("cached")), key, "left")
+        .join(narrowed(cache, incoming, key).select(*key, recency.alias("cached")), key, "left")
         .where(cached.isNull() | (recency > cached))
         .withColumn("change_type", F.when(cached.isNull(), "inserted").otherwise("updated"))
         .drop("cached")

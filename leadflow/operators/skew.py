@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,51 +31,61 @@ MAX_PIECES = 8192
 
 @dataclass(frozen=True)
 class Crowding:
-    """The crowded values of a key with the pieces to cut each into, and the rows a piece should hold."""
+    """The crowded values of a key with the pieces to cut each into, and the rows that a piece should hold."""
 
-    pieces: dict[Any, int] = field(default_factory=dict)
-    piece_rows: int = 0
+    key: Column
+    pieces: dict[Any, int]
+    piece_rows: int
 
-    def __bool__(self) -> bool:
-        return bool(self.pieces)
-
-    def pieces_of(self, key: str) -> Column:
+    def pieces_of_row(self) -> Column:
         """Each row's number of pieces: 1 unless its key is crowded."""
         values_by_count = defaultdict(list)
         for value, count in self.pieces.items():
             if value is not None:
                 values_by_count[count].append(value)
-        pieces = F.when(F.col(key).isNull(), self.pieces.get(None, 1))
+        pieces = F.when(self.key.isNull(), self.pieces.get(None, 1))
         for count, values in values_by_count.items():
-            pieces = pieces.when(F.col(key).isin(values), count)
+            pieces = pieces.when(self.key.isin(values), count)
         return pieces.otherwise(1)
 
+    def salt(self, many: DataFrame, few: DataFrame, row_id: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """Send each row of ``many`` to one piece of its key, and each row of ``few`` to all of them.
+
+        The salt is a hash, not a random number, so a retried task sends each row the same way again.
+        """
+        pieces = self.pieces_of_row()
+        return (
+            many.withColumn(name, F.pmod(F.xxhash64(row_id), pieces).cast("int")),
+            few.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        )
 
-def measure_crowding(rows: DataFrame, key: str, row_id: str) -> Crowding:
-    """Find the values of ``key``, null included, that would fill half a shuffle partition or more.
+
+def measure_crowding(rows: DataFrame, on: Sequence[str], row_id: str) -> Crowding | None:
+    """Find the keys, null included, that would fill half a shuffle partition or more. None if there are none.
 
     Rows are sampled by a hash of ``row_id``. Spark pushes that filter down to the scan, so costly
     columns are computed for the sample alone.
     """
+    key = F.col(*on) if len(on) == 1 else F.concat_ws("/", *on)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     budget = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
     most_keys = min(2 * partitions, budget // 2)
+    # The rollup's grand total sorts first, so one job yields both the sample's size and its commonest keys.
     tallies = (
         rows.where(_one_in(SAMPLE_ONE_IN, F.col(row_id)))
-        .rollup(key)
+        .select(key.alias("key"))
+        .rollup("key")
         .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
+        .orderBy(F.desc("count"), F.asc_nulls_first("key"))
         .limit(most_keys + 1)
         .collect()
     )
-    if not tallies:
-        return Crowding()
-    sampled = tallies[0]["count"]
+    sampled = tallies[0]["count"] if tallies else 0
     enough = max(MIN_SIGHTINGS, sampled / most_keys)
     shares = {value: seen * budget // sampled for value, seen in tallies[1:] if seen >= enough}
-    # Powers of two keep the lookup in pieces_of() to a few set tests, however many keys are crowded.
+    # Powers of two keep the lookup per row to a few set tests, however many keys are crowded.
     pieces = {value: 2 ** (share.bit_length() - 1) for value, share in shares.items()}
-    return Crowding(pieces, max(sampled * SAMPLE_ONE_IN // budget, 1))
+    return Crowding(key, pieces, max(sampled * SAMPLE_ONE_IN // budget, 1)) if pieces else None
 
 
 def spread_join(
@@ -85,20 +95,23 @@ def spread_join(
     how: str = "inner",
     *,
     row_id: str,
-    measure: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which many ``left`` rows may share a key.
 
-    If ``right`` is small enough for Spark to broadcast, this is a plain join. Otherwise left rows
-    with a crowded key are salted by ``row_id`` and the right rows of that key are repeated per salt.
-    Crowding is judged by the first column of ``on``, in ``measure`` if that is cheaper than ``left``.
+    If either side is small enough to broadcast, no key can be a burden. Otherwise left rows with a
+    crowded key are salted by ``row_id``, and the right rows of that key are repeated for each salt.
+
+    ``origin`` is a frame that ``left`` was derived from and that has all of its keys. It is looked at
+    in place of ``left``, so that the joins leading up to ``left`` do not run twice.
     """
     on = [on] if isinstance(on, str) else list(on)
-    crowding = Crowding() if fits_broadcast(right) else measure_crowding(measure or left, on[0], row_id)
-    if not crowding:
+    origin = left if origin is None else origin
+    if fits_broadcast(right):
         return left.join(right, on, how)
-    left, right = _salt(left, right, crowding.pieces_of(on[0]), row_id, "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    if fits_broadcast(origin):
+        return left.join(narrowed(right, origin, on), on, how)
+    return _salted_join(left, right, on, how, row_id, measure_crowding(origin, on, row_id))
 
 
 def spread_join_both(
@@ -109,22 +122,25 @@ def spread_join_both(
     *,
     left_id: str,
     right_id: str,
-    measure: DataFrame | None = None,
+    left_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that returns every combination, with a key crowded on either side or both.
 
     Each side is salted for its own crowded keys and repeated for the other's, so the combinations of
-    one key are shared out over a grid of tasks. ``right_id`` is never null.
+    one key are shared out over a grid of tasks. ``right_id`` is never null. ``left_like`` is a cheaper
+    frame that has the same crowded keys as ``left``.
     """
     right = right.where(F.col(key).isNotNull())
-    crowding = Crowding() if fits_broadcast(right) else measure_crowding(right, key, right_id)
-    if not crowding:
-        return spread_join(left, right, key, how, row_id=left_id, measure=measure)
-    pieces = crowding.pieces_of(key)
-    salted_right, repeated_left = _salt(right, left, pieces, right_id, "_right_salt")
-    joined = spread_join(repeated_left, salted_right, [key, "_right_salt"], how, row_id=left_id, measure=measure or left)
+    if fits_broadcast(right):
+        return left.join(right, key, how)
+    on_the_left = measure_crowding(left if left_like is None else left_like, [key], left_id)
+    on_the_right = measure_crowding(right, [key], right_id)
+    if on_the_right is None:
+        return _salted_join(left, right, [key], how, left_id, on_the_left)
+    right, left = on_the_right.salt(right, left, right_id, "_right_salt")
+    joined = _salted_join(left, right, [key, "_right_salt"], how, left_id, on_the_left)
     # A crowded key does have matches, so a copy that met an empty piece is no unmatched row.
-    return joined.where(F.col(right_id).isNotNull() | (pieces == 1)).drop("_right_salt")
+    return joined.where(F.col(right_id).isNotNull() | (on_the_right.pieces_of_row() == 1)).drop("_right_salt")
 
 
 def look_back(rows: DataFrame, key: str, order: Sequence[str], *carried: str) -> DataFrame:
@@ -134,11 +150,11 @@ def look_back(rows: DataFrame, key: str, order: Sequence[str], *carried: str) ->
     non-null value in the key's earlier rows. A crowded key is cut into consecutive stretches that are
     walked in parallel. Each then learns where it starts from one summary row per earlier stretch.
     """
-    crowding = measure_crowding(rows, key, order[-1])
-    if not crowding:
+    crowding = measure_crowding(rows, [key], order[-1])
+    if crowding is None:
         return _walk(rows, key, order, carried)
 
-    crowded = crowding.pieces_of(key) > 1
+    crowded = crowding.pieces_of_row() > 1
     rows = rows.withColumn("_place", F.struct(key, *order))
     number = F.when(crowded, _stretch_number(rows.where(crowded), crowding.piece_rows))
     rows = rows.withColumn("_stretch", F.struct(F.col(key).alias("key"), number.alias("number")))
@@ -146,6 +162,7 @@ def look_back(rows: DataFrame, key: str, order: Sequence[str], *carried: str) ->
     last_values = (F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name) for name in carried)
     earlier = Window.partitionBy("_stretch.key").orderBy("_stretch.number").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (F.last(name, ignorenulls=True).over(earlier).alias(name) for name in carried)
+    # One row per stretch, so no more than the cut points plus the crowded keys.
     starts = (
         rows.where(crowded)
         .groupBy("_stretch")
@@ -161,6 +178,16 @@ def look_back(rows: DataFrame, key: str, order: Sequence[str], *carried: str) ->
     )
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Prepare a large table for being looked up by a few ``wanted`` rows, by keeping only the rows with their keys.
+
+    An outer or anti join cannot broadcast its left side, so even a tiny batch would shuffle the whole
+    table. Here the table is only scanned. If the sizes do not call for that, it is returned as it is.
+    """
+    keys = wanted.select(on).distinct()
+    return table.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) and not fits_broadcast(table) else table
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -172,23 +199,27 @@ def _one_in(rate: int, value: Column) -> Column:
     return F.xxhash64(F.lit("sample"), value) <= -(2**63) + (2**64 - 1) // rate
 
 
-def _salt(many: DataFrame, few: DataFrame, pieces: Column, row_id: str, salt: str) -> tuple[DataFrame, DataFrame]:
-    """The salt is a hash, not a random number, so a retried task sends each row the same way again."""
-    return (
-        many.withColumn(salt, F.pmod(F.xxhash64(row_id), pieces).cast("int")),
-        few.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, row_id: str, crowding: Crowding | None
+) -> DataFrame:
+    if crowding is None:
+        return left.join(right, on, how)
+    left, right = crowding.salt(left, right, row_id, "_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def _walk(rows: DataFrame, group: str, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(group).orderBy(*order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    so_far, earlier = (window.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     previous = {f"previous_{name}": F.last(name, ignorenulls=True).over(earlier) for name in carried}
-    return rows.withColumns({"position": F.count("*").over(window.rowsBetween(Window.unboundedPreceding, 0)), **previous})
+    return rows.withColumns({"position": F.count("*").over(so_far), **previous})
 
 
 def _stretch_number(crowded_rows: DataFrame, stretch_rows: int) -> Column:
-    """A number that grows along ``_place``: how many of some randomly chosen cut points precede the row."""
+    """A number that grows along ``_place``: how many of some randomly chosen cut points precede the row.
+
+    The cut points travel as one JSON literal, which Spark folds to a constant and each row searches by halving.
+    """
     cut_list = (
         crowded_rows.select("_place")
         .where(_one_in(stretch_rows, F.col("_place")))

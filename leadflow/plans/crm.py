@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.functions.scoring import GOOD_TIERS
 from leadflow.operators import contacts
 from leadflow.plans import period
-from leadflow.sources.crm_file import NAME_COLUMNS, PHONE_COLUMNS, default_export_name, read_crm_file, write_crm_file
+from leadflow.schema import NAME_COLUMNS, PHONE_COLUMNS
+from leadflow.sources.crm_file import default_export_name, read_crm_file, write_crm_file
 from leadflow.sources.scratch import new_folder, scratch_space
 from leadflow.sources.warehouse import Warehouse
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.contact_fields import intake_email, is_well_formed_email
 from leadflow.operators import intake
+from leadflow.operators.grouping import not_yet_in
 from leadflow.operators.skew import look_back, spread_join
-from leadflow.sources.raw_files import FILE_KEY, LINE_ORDER, read_lines
+from leadflow.sources.raw_files import FILE_KEY, LINE_ORDER, list_files, read_lines
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Warehouse
 
@@ -57,7 +59,7 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
         loaded = output.read_or_empty("submissions").select("ingest_id").distinct()
         refused = screened.where(F.col("status") != "accepted")
         output.commit(
-            append={"submissions": intake.lines_as_submissions(screened).join(loaded, "ingest_id", "left_anti")},
+            append={"submissions": not_yet_in(intake.lines_as_submissions(screened), loaded, "ingest_id")},
             replace={
                 "csv_quarantine": refused.select("line_id", "file_name", "line_no", "line_text", "status"),
                 "csv_outcomes": screened.select("line_id", "file_name", "status", *intake.LEAD_FIELDS),
@@ -103,10 +105,11 @@ def land_csv_files(spark: SparkSession, data_dir: str, *, source: str) -> DataFr
 
 
 def _land(tables: Warehouse, source: str, table: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    lines = read_lines(tables.spark, source)
-    landed = tables.read_or_empty("landed_files", lines.select(FILE_KEY).schema)
+    files = list_files(tables.spark, source)
     with scratch_space(tables.spark) as scratch:
-        new = scratch.keep_numbered(spread_join(lines, landed, FILE_KEY, "left_anti", row_id="place"))
-        new = new.withColumn("serial", F.col("serial") + tables.highest_ids(table)[table])
-        tables.commit(append={table: arrange(new), "landed_files": new.select(FILE_KEY).distinct()})
+        new_files = scratch.keep(files.join(tables.read_or_empty("landed_files", files.schema), FILE_KEY, "left_anti"))
+        lines = read_lines(tables.spark, source, new_files.agg(F.min("delivered_at")).first()[0] or datetime.max)
+        lines = scratch.keep_numbered(spread_join(lines, new_files, FILE_KEY, "left_semi", row_id="place"))
+        lines = lines.withColumn("serial", F.col("serial") + tables.highest_ids(table)[table])
+        tables.commit(append={table: arrange(lines), "landed_files": new_files})
     return tables.read(table)

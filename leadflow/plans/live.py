@@ -18,7 +18,7 @@ from leadflow.operators import replies, requests
 from leadflow.operators.constraints import conform
 from leadflow.operators.history import latest_research_texts
 from leadflow.operators.intake import LEAD_FIELDS, screen_submissions
-from leadflow.operators.lookup import Provider, call_provider
+from leadflow.operators.lookup import call_in_waves
 from leadflow.operators.qualification import (
     DEFAULT_MODEL_LABEL,
     OUTCOME_COLUMNS,
@@ -27,9 +27,10 @@ from leadflow.operators.qualification import (
     check_model_label,
     past_the_gate,
 )
-from leadflow.operators.skew import spread_join
+from leadflow.operators.skew import narrowed, spread_join
 from leadflow.plans.qualification import qualify_and_store, unfinished
-from leadflow.sources.scratch import scratch_space
+from leadflow.sources.providers import Provider
+from leadflow.sources.scratch import materialize, scratch_space
 from leadflow.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,8 @@ def batch_lookup(
     output, table = Warehouse(spark, output_dir), f"{column}_lookups"
     if output.has(table):
         keys = keys.join(output.read(table), column, "left_anti")
-    output.commit(append={table: call_provider(keys, column, provider)})
+    for fetched in call_in_waves(keys, column, provider):
+        output.commit(append={table: fetched})
     failed = F.col("error").isNotNull()
     return output.read(table).select(F.col(column).alias("request_key"), "body", failed.alias("failed"), "error")
 
@@ -93,12 +95,17 @@ def live_company_research(
 
     usable = F.col("outcome") == "ok"
     _ask(researcher, wanted, research().where(usable), "company", tables, "research_replies")
-    found = research().where(usable).withColumnsRenamed(
-        {"content": "company_desc", "body": "raw_response", "fetched_at": "enriched_at"}
+    latest = materialize(research())
+    found = latest.where(usable).select(
+        "company",
+        F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"),
+        F.col("content").alias("company_desc"),
+        F.col("body").alias("raw_response"),
+        F.col("fetched_at").alias("enriched_at"),
     )
     enrichments = spread_join(leads.select("lead_id", "company"), found, "company", row_id="lead_id")
-    _append_new(enrichments.withColumn("provider", F.lit(RESEARCH_PROVIDER_LABEL)), tables, "enrichments", "enriched_at")
-    return wanted.join(research(), "company").select("company", "lead_count", "outcome", "content")
+    _append_new(enrichments, tables, "enrichments", "enriched_at")
+    return wanted.join(latest, "company").select("company", "lead_count", "outcome", "content")
 
 
 def live_lead_rescoring(
@@ -118,7 +125,8 @@ def live_lead_rescoring(
     """
     check_model_label(model_label)
     tables = Warehouse(spark, output_dir, data_dir)
-    researched = tables.read("leads").join(latest_research_texts(tables.read("enrichments")), "lead_id", "left")
+    leads = tables.read("leads")
+    researched = leads.join(latest_research_texts(tables.read("enrichments")), "lead_id", "left")
 
     def assessments() -> DataFrame:
         log = tables.read_or_empty("rescore_replies").where(F.col("fetched_at") >= moment(reuse_since))
@@ -127,42 +135,47 @@ def live_lead_rescoring(
 
     wanted = requests.scoring_prompts(researched, "lead_id")
     _ask(scorer, wanted, assessments().where("stored"), "lead_id", tables, "rescore_replies")
-    scores = assessments().where("stored").withColumnRenamed("fetched_at", "scored_at")
+    of_stored_leads = assessments().join(leads, "lead_id", "left_semi")
+    latest = materialize(of_stored_leads.select("lead_id", *ASSESSMENT_FIELDS, "stored", "fetched_at"))
+    scores = latest.where("stored").withColumnRenamed("fetched_at", "scored_at")
     _append_new(scores.withColumn("model_used", F.lit(model_label)), tables, "scores", "scored_at")
-    return assessments().select("lead_id", *ASSESSMENT_FIELDS, "stored")
+    return latest.drop("fetched_at")
 
 
 def fetch_answers(
-    submissions: DataFrame, output: Warehouse, verifier: Provider, researcher: Provider, scorer: Provider, threshold: float
+    submissions: DataFrame,
+    output: Warehouse,
+    verifier: Provider,
+    researcher: Provider,
+    scorer: Provider,
+    threshold: float,
 ) -> Answers:
     """Complete the reply logs in ``output`` for the unfinished submissions, one provider after the other.
 
     Each is asked only about the leads that got that far, and only where it has not answered usably before.
     """
-
-    def answers() -> Answers:
-        logs = (output.read_or_empty(f"{provider}_replies") for provider in replies.ReplyLogs._fields)
-        return Answers.from_logs(replies.ReplyLogs(*logs), threshold)
-
+    log = output.read_or_empty
     with scratch_space(output.spark) as scratch:
         screened = screen_submissions(unfinished(submissions, output))
         leads = scratch.keep(screened.where("accepted").select("ingest_id", *LEAD_FIELDS))
-        verified = answers().verdicts.where(~F.col("failed"))
+        verified = replies.email_verdicts(log("verify_replies")).where(~F.col("failed"))
         _ask(verifier, leads.select("email").distinct(), verified, "email", output, "verify_replies")
+        verdicts = replies.email_verdicts(log("verify_replies"), threshold)
 
-        leads = scratch.keep(past_the_gate(leads, answers().verdicts))
-        researched = answers().research.where(F.col("outcome") == "ok")
+        leads = scratch.keep(past_the_gate(leads, verdicts))
+        researched = replies.company_research(log("enrich_replies")).where(F.col("outcome") == "ok")
         _ask(researcher, requests.research_requests(leads), researched, "company", output, "enrich_replies")
+        research = replies.company_research(log("enrich_replies"))
 
-        _, research, assessments = answers()
-        scored = assessments.where(~F.col("fallback"))
+        scored = replies.lead_assessments(log("score_replies")).where(~F.col("fallback"))
         _ask(scorer, requests.scoring_requests(leads, research), scored, "ingest_id", output, "score_replies")
-    return answers()
+    return Answers(verdicts, research, replies.lead_assessments(log("score_replies")))
 
 
 def _ask(provider: Provider, wanted: DataFrame, answered: DataFrame, key: str, output: Warehouse, log: str) -> None:
     """Call the provider for the wanted keys that are not answered, and commit the replies to ``log``."""
-    output.append_numbered(log, call_provider(wanted.join(answered, key, "left_anti"), key, provider))
+    for fetched in call_in_waves(wanted.join(narrowed(answered, wanted, key), key, "left_anti"), key, provider):
+        output.append_numbered(log, fetched)
 
 
 def _append_new(rows: DataFrame, tables: Warehouse, table: str, time: str) -> None:

@@ -55,7 +55,7 @@ def scoring_requests(
     data = Warehouse(spark, data_dir)
     accepted = accepted_leads(data.read("submissions"))
     gated = past_the_gate(accepted, replies.email_verdicts(data.read("verify_replies"), threshold))
-    wanted = requests.scoring_requests(gated, replies.company_research(data.read("enrich_replies")), measure=accepted)
+    wanted = requests.scoring_requests(gated, replies.company_research(data.read("enrich_replies")), origin=accepted)
     return Warehouse(spark, output_dir).save("scoring_requests", wanted)
 
 

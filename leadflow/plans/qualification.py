@@ -15,10 +15,10 @@ from leadflow.operators.grouping import not_yet_in
 from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, Answers
 from leadflow.operators.replies import DELIVERABLE_FROM, ReplyLogs
 from leadflow.plans.crm import EXPORT_TABLES, write_contacts
-from leadflow.schema import LEAD_DETAIL_TABLES
-from leadflow.sources.crm_file import NAME_COLUMNS, PHONE_COLUMNS, default_export_name
+from leadflow.schema import LEAD_DETAIL_TABLES, NAME_COLUMNS, PHONE_COLUMNS
+from leadflow.sources.crm_file import default_export_name
 from leadflow.sources.scratch import scratch_space
-from leadflow.sources.warehouse import Warehouse
+from leadflow.sources.warehouse import Upsert, Warehouse
 
 DIRECT_RECORD_COLUMNS = ("ingest_id", *intake.LEAD_FIELDS, "status", "score", "tier", "stored", "raw_data")
 
@@ -56,6 +56,38 @@ def resume_qualification(
     return qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label).read("outcomes")
 
 
+def replay_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    threshold: float = DELIVERABLE_FROM,
+    model_label: str = DEFAULT_MODEL_LABEL,
+) -> DataFrame:
+    """Give the submissions that were lost to a provider's failure another try with today's replies.
+
+    These are the ones with a dead letter at 'verify', whose rejection says nothing about the address,
+    or at 'store', and that are still not stored. Any that now get through are stored as usual. Returns
+    the new outcomes, which replace the old ones.
+    """
+    qualification.check_model_label(model_label)
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    letters = output.read("dead_letters")
+    fatal = letters.where(F.col("stage").isin("verify", "store"))
+    with scratch_space(spark) as scratch:
+        unstored = output.read("outcomes").where(~F.col("stored")).select("ingest_id")
+        lost = scratch.keep(unstored.join(fatal, "ingest_id", "left_semi"))
+        again = intake.without_redeliveries(data.read("submissions")).join(lost, "ingest_id", "left_semi")
+        screened = scratch.keep(intake.screen_submissions(again))
+        results = scratch.keep_numbered(qualification.qualify(screened, Answers.from_logs(reply_logs(data), threshold)))
+        new_letters = qualification.dead_letters(results).join(letters, ["ingest_id", "stage"], "left_anti")
+        output.commit(
+            append=_rows_to_store(results, output, model_label) | {"dead_letters": new_letters},
+            upsert={"outcomes": Upsert(_outcomes(results, output), ["ingest_id"])},
+        )
+    return output.read("outcomes").where(F.col("run_number") == output.last_run).select(*OUTCOME_COLUMNS)
+
+
 def persist_results(
     spark: SparkSession,
     data_dir: str,
@@ -169,24 +201,22 @@ def qualify_and_store(
     """Qualify the unfinished submissions and append all that follows from them in one commit.
 
     That is the stored leads with their score, validation and enrichment, and the tables ``outcomes``,
-    ``quarantine`` and ``dead_letters``. A lead is thus stored whole or not at all, and counts as
-    finished exactly when it is stored.
+    ``quarantine`` and ``dead_letters``. A lead is thus stored whole or not at all, and a submission
+    counts as finished only together with what is stored of it.
     """
     qualification.check_model_label(model_label)
     screen = intake.screen_direct_records if direct else intake.screen_submissions
     with scratch_space(output.spark) as scratch:
         results = scratch.keep_numbered(qualification.qualify(screen(unfinished(submissions, output)), answers))
-        highest_ids = output.highest_ids("leads", *LEAD_DETAIL_TABLES)
-        new_rows = {
-            **qualification.rows_to_store(results, highest_ids, model_label, utc_now()),
-            "outcomes": results.select(*OUTCOME_COLUMNS, F.lit(output.last_run + 1).alias("run_number")),
+        reports = {
+            "outcomes": _outcomes(results, output),
             "quarantine": intake.quarantined(results),
             "dead_letters": qualification.dead_letters(results),
         }
         if direct:
-            new_rows["direct_records"] = results.where("accepted").select(*DIRECT_RECORD_COLUMNS)
-        if not (all(map(output.has, new_rows)) and results.isEmpty()):
-            output.commit(append=new_rows)
+            reports["direct_records"] = results.where("accepted").select(*DIRECT_RECORD_COLUMNS)
+        if not (all(map(output.has, reports)) and results.isEmpty()):
+            output.commit(append=_rows_to_store(results, output, model_label) | reports)
 
 
 def qualify_feed(
@@ -195,3 +225,12 @@ def qualify_feed(
     """Qualify the submissions of ``data`` with its reply logs into ``output``, which is returned."""
     qualify_and_store(data.read("submissions"), Answers.from_logs(reply_logs(data), threshold), output, model_label)
     return output
+
+
+def _outcomes(results: DataFrame, output: Warehouse) -> DataFrame:
+    return results.select(*OUTCOME_COLUMNS, F.lit(output.last_run + 1).alias("run_number"))
+
+
+def _rows_to_store(results: DataFrame, output: Warehouse, model_label: str) -> dict[str, DataFrame]:
+    highest_ids = output.highest_ids("leads", *LEAD_DETAIL_TABLES)
+    return qualification.rows_to_store(results, highest_ids, model_label, utc_now())

@@ -57,7 +57,7 @@ def deliverability_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission past the gate with the research on its company."""
     leads = deliverability_gate(spark, data_dir).select("ingest_id", "company")
-    return qualification.attach_research(leads, _answers(spark, data_dir).research, measure=_accepted(spark, data_dir))
+    return qualification.attach_research(leads, _answers(spark, data_dir).research, origin=_accepted(spark, data_dir))
 
 
 def attach_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

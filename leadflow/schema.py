@@ -166,20 +166,18 @@ STORED_TABLES = {
 # The tables whose rows go when their lead is deleted. A campaign membership blocks the delete instead.
 LEAD_DETAIL_TABLES = ("scores", "validations", "enrichments")
 
+# What is logged of a provider call. ``error`` says why it failed; logs kept by other tools may lack it.
+REPLY_FIELDS = (
+    Field("fetched_at", "time"),
+    Field("http_status", "int"),
+    Field("latency_ms", "int"),
+    Field("body"),
+    Field("error"),
+)
+
 
 def _reply_log(request_key: Field) -> Table:
-    """One row per provider call. ``error`` says why a call failed; logs kept elsewhere may lack the column."""
-    return Table(
-        (
-            Field("reply_id", "bigint"),
-            request_key,
-            Field("fetched_at", "time"),
-            Field("http_status", "int"),
-            Field("latency_ms", "int"),
-            Field("body"),
-            Field("error"),
-        )
-    )
+    return Table((Field("reply_id", "bigint"), request_key, *REPLY_FIELDS))
 
 
 FEED_TABLES = {
@@ -212,3 +210,7 @@ FEED_TABLES = {
 }
 
 TABLES = {**STORED_TABLES, **FEED_TABLES}
+
+# The columns of a contact, under the names that the CRM expects.
+NAME_COLUMNS = ("EMAIL", "PRENOM", "NOM")
+PHONE_COLUMNS = ("SMS", "LANDLINE_NUMBER", "WHATSAPP")

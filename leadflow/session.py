@@ -12,5 +12,9 @@ def get_session(app_name: str = "leadflow") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Parquet grows severalfold in memory, which decisions to broadcast should allow for.
+        .config("spark.sql.sources.fileCompressionFactor", "4")
+        # Recording the Python line of every column expression makes large plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

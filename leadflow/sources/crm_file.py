@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.delimited import split_cells, split_records, unquote
+from leadflow.schema import NAME_COLUMNS, PHONE_COLUMNS
 from leadflow.sources.filesystem import Files
 
-# The CRM's column names and separator.
-NAME_COLUMNS = ("EMAIL", "PRENOM", "NOM")
-PHONE_COLUMNS = ("SMS", "LANDLINE_NUMBER", "WHATSAPP")
 SEPARATOR = ";"
 
 RECORDS_PER_FILE = 250_000
@@ -56,8 +55,9 @@ def write_crm_file(contacts: DataFrame, path: str, single_file: bool = False) ->
         writer.option("maxRecordsPerFile", 0 if single_file else RECORDS_PER_FILE).csv(f"{folder}/staged")
         staged = sorted((name for name in files.names(f"{folder}/staged") if name.endswith(".csv")), key=_write_order)
         names = [_PART_NAME.format(number) for number in range(len(staged))]
-        for staged_name, name in zip(staged, names):
-            files.publish(f"{folder}/staged/{staged_name}", path if single_file else f"{path}/{name}")
+        targets = [path] if single_file else [f"{path}/{name}" for name in names]
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(files.publish, (f"{folder}/staged/{name}" for name in staged), targets))
     for surplus in set(filter(_PART_PATTERN.fullmatch, files.names(path))) - set(names):
         files.write_text(f"{path}/{surplus}", SEPARATOR.join(contacts.columns) + "\n")
 

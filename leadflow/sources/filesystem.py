@@ -50,10 +50,20 @@ class Files:
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder under ``parent`` and remove it afterwards. The library removes nothing else."""
-        folder = f"{parent}/_leadflow-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        """Make a new folder under ``parent`` and remove it at the end of the ``with`` block."""
+        folder = self._new_folder(parent)
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    def session_folder(self, parent: str) -> str:
+        """Make a new folder under ``parent`` that is removed when the Spark application ends."""
+        folder = self._new_folder(parent)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    def _new_folder(self, parent: str) -> str:
+        folder = f"{parent}/_leadflow-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        return folder

@@ -1,16 +1,15 @@
-"""Ready-made providers for services that speak JSON over HTTP. Addresses and keys come from the caller."""
+"""Outside services: how one is described, and ready-made ones for JSON over HTTP. The caller has the keys."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
 from typing import Any
 from urllib import parse, request
 
-from leadflow.operators.lookup import Provider
-
 # Seconds to wait for an answer, and between two calls to the rate-limited verifier.
 VERIFY_TIMEOUT = 10.0
 VERIFY_PAUSE = 0.3
@@ -21,6 +20,24 @@ SCORING_TIMEOUT = 60.0
 CHAT_TEXT_PATH = ("choices", 0, "message", "content")
 
 
+@dataclass(frozen=True)
+class Provider:
+    """A service and the manners to keep with it.
+
+    ``call`` takes one request row as a mapping and returns the body of the answer, or raises. It runs on
+    the executors, so it must be picklable. Each of ``workers`` tasks (by default one per core) makes
+    one call at a time, gives it ``timeout`` seconds and waits ``pause`` seconds before the next. The
+    service thus sees at most ``workers / pause`` calls a second. Replies are committed whenever each
+    task has made about ``calls_per_wave`` calls.
+    """
+
+    call: Callable[[Mapping[str, Any]], str]
+    timeout: float | None = None
+    pause: float = 0.0
+    workers: int | None = None
+    calls_per_wave: int = 20_000
+
+
 def http_verifier(
     url: str,
     params: Mapping[str, str] | None = None,

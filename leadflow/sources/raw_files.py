@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.functions.times import moment
+
 FILE_KEY = ["file_name", "delivered_at"]
 LINE_ORDER = ["block_start", "place"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line_text`` under ``path``, with ``FILE_KEY`` to tell its file and ``LINE_ORDER`` to sort a file by."""
-    modified = F.col("_metadata.file_modification_time")
-    since_epoch = F.unix_millis(modified) * F.expr("INTERVAL 1 MILLISECOND")
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("delivered_at"),
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_KEY`` of every file under ``path``, without reading any."""
+    return spark.read.format("binaryFile").load(path).select(*_file_key())
+
+
+def read_lines(spark: SparkSession, path: str, since: datetime) -> DataFrame:
+    """Every ``line_text`` of the files delivered from ``since`` on. Older files are not opened.
+
+    ``FILE_KEY`` tells a line's file, and ``LINE_ORDER`` sorts the lines of a file that several tasks read.
+    """
+    lines = spark.read.text(path).select(
+        *_file_key(),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place"),
         F.make_valid_utf8("value").alias("line_text"),
     )
+    return lines.where(F.col("delivered_at") >= moment(since)).withColumn("place", F.monotonically_increasing_id())
+
+
+def _file_key() -> list[Column]:
+    since_epoch = F.unix_millis("_metadata.file_modification_time") * F.expr("INTERVAL 1 MILLISECOND")
+    delivered_at = F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+    return [F.col("_metadata.file_path").alias("file_name"), delivered_at.alias("delivered_at")]

@@ -72,5 +72,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write a table that a returned DataFrame still depends on. Like a checkpoint, it stays in the shared folder."""
-    return Scratch(rows.sparkSession, new_folder(rows.sparkSession, "table")).keep(rows)
+    """Write a table that a returned DataFrame depends on, and that therefore lasts as long as the application."""
+    spark = rows.sparkSession
+    parent = shared_folder(spark)
+    return Scratch(spark, Files(spark, parent).session_folder(parent)).keep(rows)

@@ -97,11 +97,15 @@ class Warehouse:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
     def highest_ids(self, *tables: str) -> dict[str, int]:
-        """For each table, the number after which its new rows are numbered. The id is the first column."""
-        existing = {table: self.read(table) for table in tables if self.has(table)}
-        ids = [rows.select(F.lit(table).alias("table"), rows[0].alias("id")) for table, rows in existing.items()]
-        highest = dict(reduce(DataFrame.union, ids).groupBy("table").max("id").collect()) if ids else {}
-        return {table: max(highest.get(table, 0), 0) for table in tables}
+        """For each table, the number after which its new rows are numbered. The id is the first column.
+
+        The newest part gives a first answer. Looking only for greater ids in the rest lets Parquet's
+        statistics skip it.
+        """
+        paths = {table: self._parts(table).whole for table in tables}
+        newest = {table: self._scan(table, paths[table][-1:]) for table in tables if len(paths[table]) > 1}
+        whole = {table: self.read(table) for table in tables if self.has(table)}
+        return _raised_to_ids_in(whole, _raised_to_ids_in(newest, dict.fromkeys(tables, 0)))
 
     def commit(
         self,
@@ -183,3 +187,10 @@ class Warehouse:
     def _scan(self, table: str, paths: list[str]) -> DataFrame:
         schema = TABLES[table].schema if table in TABLES else self._schemas.get(table)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+
+def _raised_to_ids_in(tables: Mapping[str, DataFrame], highest: dict[str, int]) -> dict[str, int]:
+    if not tables:
+        return highest
+    greater = (rows.where(rows[0] > highest[name]).select(F.lit(name), rows[0]) for name, rows in tables.items())
+    return highest | dict(reduce(DataFrame.union, greater).toDF("table", "id").groupBy("table").max("id").collect())

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadflow.functions.scoring import GOOD_TIERS
+from leadflow.functions.scoring import GOOD_TIERS, check_tiers
 from leadflow.operators import changes, contacts, statistics
 from leadflow.operators.campaigns import MEMBER_KEY
 from leadflow.operators.constraints import queued_writes
-from leadflow.operators.grouping import improvements
-from leadflow.operators.lookup import Provider
 from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, OUTCOME_SCHEMA, Answers
 from leadflow.operators.replies import DELIVERABLE_FROM
 from leadflow.operators.skew import spread_join
 from leadflow.plans.live import fetch_answers
 from leadflow.plans.qualification import qualify_and_store, reply_logs
+from leadflow.sources.providers import Provider
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 from leadflow.streaming.runner import StreamRun, StreamSettings
@@ -35,14 +34,17 @@ def stream_qualify(
 ) -> DataFrame:
     """Qualify and store submissions as they arrive, from the replies logged in ``data_dir``. Returns all outcomes.
 
-    Each batch is one run of the batch job, so a submission that has an outcome is never handled again,
-    whether it is redelivered, replayed or was handled by ``qualify_leads``.
+    Each batch is one run of the batch job, with the reply logs as they are then. A submission that has
+    an outcome is never handled again, whether it is redelivered, replayed or went through ``qualify_leads``.
     """
-    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    run = StreamRun("qualify", data, output, settings)
-    with scratch_space(spark) as scratch:
-        answers = Answers(*map(scratch.keep, Answers.from_logs(reply_logs(data), threshold)))
-        run.for_each_batch(run.feed("submissions"), lambda batch: qualify_and_store(batch, answers, output, model_label))
+    output = Warehouse(spark, output_dir)
+    run = StreamRun("qualify", Warehouse(spark, data_dir), output, settings)
+
+    def qualify(batch: DataFrame) -> None:
+        answers = Answers.from_logs(reply_logs(Warehouse(spark, data_dir)), threshold)
+        qualify_and_store(batch, answers, output, model_label)
+
+    run.for_each_batch(run.feed("submissions"), qualify)
     return _outcomes(output)
 
 
@@ -104,6 +106,7 @@ def stream_crm_contacts(
     tiers: Sequence[str] = GOOD_TIERS,
 ) -> DataFrame:
     """Keep ``contacts`` current as scores arrive: per address the lead that would win it in the CRM export."""
+    check_tiers(tiers)
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     run = StreamRun("crm_contacts", data, output, settings)
     scores = run.feed("scores")
@@ -115,15 +118,9 @@ def stream_crm_contacts(
             candidates = reachable.join(contacts.best_scores(batch, tiers), "lead_id")
             return contacts.best_per_email(candidates).drop("any_phone")
 
-        schema = winners(scores).schema
-
-        def upsert(batch: DataFrame) -> None:
-            current = output.read_or_empty("contacts", schema)
-            better = improvements(current, winners(batch), "EMAIL", contacts.precedence("lead_id"))
-            output.commit(upsert={"contacts": Upsert(better, ["EMAIL"])})
-
-        run.for_each_batch(scores, upsert)
-    return output.read_or_empty("contacts", schema)
+        rank = contacts.precedence("lead_id")
+        run.for_each_batch(scores, lambda batch: run.upsert_if_better(winners(batch), "contacts", "EMAIL", rank))
+        return output.read_or_empty("contacts", winners(scores).schema)
 
 
 def stream_member_updates(
@@ -145,7 +142,7 @@ def stream_member_updates(
             arrived = changes.usable_updates(screened).groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns))
             earlier = output.read_or_empty("member_patches", arrived.schema).join(arrived, MEMBER_KEY, "left_semi")
             patches = scratch.keep(arrived.unionByName(earlier).groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns)))
-            patched = changes.apply_patches(spread_join(members, patches, MEMBER_KEY[::-1], row_id="id"), columns)
+            patched = changes.apply_patches(spread_join(members, patches, MEMBER_KEY, row_id="id"), columns)
             output.commit(
                 upsert={
                     "campaign_leads": Upsert(patched, ["id"]),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.times import seconds_between, time_slot
-from leadflow.operators.grouping import first_per_key, improvements
+from leadflow.operators.grouping import first_per_key
 from leadflow.operators.intake import screen_submissions, without_redeliveries
-from leadflow.sources.warehouse import Upsert, Warehouse
+from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming.runner import StreamRun, StreamSettings
 
 BURST_GAP_SECONDS = 30 * 60
@@ -82,8 +82,7 @@ def stream_scoring_lag(
 
     def upsert(batch: DataFrame) -> None:
         best = first_per_key(batch, ["ingest_id"], [earliest], "received_at", "reply_id", "fetched_at")
-        better = improvements(output.read_or_empty("scoring_lag", sightings.schema), best, "ingest_id", earliest)
-        output.commit(upsert={"scoring_lag": Upsert(better, ["ingest_id"])})
+        run.upsert_if_better(best, "scoring_lag", "ingest_id", earliest)
 
     run.for_each_batch(sightings, upsert)
     table = output.read_or_empty("scoring_lag", sightings.schema)
@@ -108,6 +107,6 @@ def chain_bursts(slots: DataFrame) -> DataFrame:
     )
 
 
-def _screened_once(submissions: DataFrame, column: Column | str) -> DataFrame:
+def _screened_once(submissions: DataFrame, column: str) -> DataFrame:
     """Screening comes first, so that only three narrow columns are shuffled to remove redeliveries."""
     return without_redeliveries(screen_submissions(submissions).select("ingest_id", "received_at", column))

@@ -7,20 +7,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from leadflow.operators.grouping import improvements
 from leadflow.schema import TABLES
+from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
 BACKFILL_BATCHES = 3
 
-# Without a watermark state only grows, so it is kept on disk rather than on the heap.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -48,7 +44,7 @@ class StreamRun:
 
     def __init__(self, name: str, data: Warehouse, output: Warehouse, settings: StreamSettings):
         self.spark = data.spark
-        self.name, self.data, self.output, self.settings = name, data, output, settings
+        self.data, self.output, self.settings = data, output, settings
         self.progress_dir = f"{settings.progress_dir or output.root + '/_progress'}/{name}"
 
     def feed(self, table: str) -> DataFrame:
@@ -70,8 +66,8 @@ class StreamRun:
                 self.output.compact()
 
         trigger = {"processingTime": self.settings.every} if self.settings.every else {"availableNow": True}
-        writer = stream.writeStream.queryName(self.name).outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _unless_set(self.spark, _STATE_STORE):
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        with _unless_set(self.spark, _state_settings(self.spark)):
             query = writer.option("checkpointLocation", f"{self.progress_dir}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -83,6 +79,12 @@ class StreamRun:
         self.for_each_batch(changes, lambda batch: self.output.commit(upsert={table: Upsert(batch, key)}), "update")
         return self.output.read_or_empty(table, changes.schema)
 
+    def upsert_if_better(self, rows: DataFrame, table: str, key: str, rank: Column) -> None:
+        """Write each row into the table, unless its key already has a row there that ranks no later."""
+        with scratch_space(self.spark) as scratch:
+            better = improvements(self.output.read_or_empty(table, rows.schema), scratch.keep(rows), key, rank)
+            self.output.commit(upsert={table: Upsert(better, [key])})
+
     def _backfill_folder(self, table: str) -> tuple[str, int]:
         """A folder of the table's files and their number. A table that is no such folder is copied into one."""
         holder = self.data
@@ -94,6 +96,20 @@ class StreamRun:
         return holder.live_paths(table)[0], len(holder.read(table).inputFiles())
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Without a watermark state only grows, so it is kept on disk rather than on the heap.
+
+    Every state partition costs time in every batch, so a single machine gets no more than it has cores.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Give settings that the session leaves open a value for a while. A query keeps those it starts with."""

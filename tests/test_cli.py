@@ -1,8 +1,8 @@
 from datetime import datetime
 
 from leadflow import cli
-from leadflow.operators.lookup import Provider
 from leadflow.plans import crm
+from leadflow.sources.providers import Provider
 from tests.support import tuples
 
 ECHO = Provider(str)

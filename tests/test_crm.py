@@ -69,7 +69,7 @@ def test_any_text_is_quoted_only_where_needed_and_survives(spark, qualified, out
         return '"' + value.replace('"', '""') + '"' if re.search('[;"\r\n]', value) else value
 
     assert tuples(crm.crm_csv(spark, data, out)) == [(row[0], ";".join(map(cell, row))) for row in contacts]
-    assert tuples(crm.crm_contacts(spark, data, out), *crm_file.NAME_COLUMNS) == contacts
+    assert tuples(crm.crm_contacts(spark, data, out), *HEADER.split(";")) == contacts
 
 
 def test_phone_columns_depend_on_dropped_rows_too(spark, qualified):

@@ -5,6 +5,7 @@ import json
 import time
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from urllib import request
 from urllib.error import HTTPError
@@ -12,9 +13,10 @@ from urllib.error import HTTPError
 import pytest
 
 from leadflow.functions.times import utc_now
-from leadflow.operators.lookup import Provider, call_provider
+from leadflow.operators.lookup import call_provider
 from leadflow.plans import live
 from leadflow.sources import providers
+from leadflow.sources.providers import Provider
 from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming.leads import stream_qualify_live
 from tests.support import lead, research_body, score_body, stopping_before_commit, submission, tuples, verify_body
@@ -57,6 +59,17 @@ def test_each_key_is_asked_once_and_failures_become_rows(spark, tables, out, rec
     assert set(recorder.calls().values()) == {1}
 
 
+def test_a_stopped_lookup_repeats_only_its_last_wave(spark, tables, out, recorder):
+    keys = [str(n) for n in range(50)]
+    data = tables(leads=[lead(key, email=key) for key in keys])
+    provider = replace(recorder.provider("email", dict.fromkeys(keys, "ok")), calls_per_wave=10)
+    with stopping_before_commit(3):
+        live.batch_lookup(spark, data, out, provider=provider)
+    saved = {key for key, in tuples(Warehouse(spark, out).read("email_lookups"), "email")}
+    assert saved and live.batch_lookup(spark, data, out, provider=provider).count() == len(keys)
+    assert recorder.calls() == {key: 1 if key in saved else 2 for key in keys}
+
+
 def test_a_slow_call_times_out_and_the_pause_is_kept(spark):
     def call(row):
         time.sleep(60 if row["id"] == 1 else 0)

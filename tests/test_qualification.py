@@ -13,7 +13,9 @@ from leadflow.sources.warehouse import Warehouse
 from tests.support import (
     INPUT_TABLES,
     START,
+    arrow_table,
     assert_matches_sql,
+    at,
     dicts,
     lead,
     read_rows,
@@ -132,6 +134,23 @@ def test_runs_resume_after_a_stop_and_never_double_a_lead(spark, small_dir, tabl
         assert output.read(name).select("id").distinct().count() == output.read(name).count()
 
 
+def test_a_replay_stores_the_leads_that_failures_had_cost(spark, feed, out):
+    qualification.qualify_leads(spark, feed, out)
+    late = {
+        "verify_replies": [reply(verify_body(), at(days=1), email=f"{box}@x.example") for box in ("unasked", "low")],
+        "score_replies": [reply(score_body(), at(days=1), ingest_id=8)],
+    }
+    for name, rows in late.items():
+        Warehouse(spark, feed).append_numbered(name, spark.createDataFrame(arrow_table(name, rows)))
+
+    for expected in ([(4, True), (8, True), (9, False)], [(9, False)]):
+        assert tuples(qualification.replay_dead_letters(spark, feed, out), "ingest_id", "stored") == expected
+    stored = tuples(qualification.persist_results(spark, feed, out), "ingest_id")
+    assert stored == [(ingest_id,) for ingest_id in (1, 4, 5, 6, 7, 8, 10)]
+    letters = Warehouse(spark, out).read("dead_letters").where("ingest_id in (4, 9)")
+    assert tuples(letters, "ingest_id", "stage") == [(4, "score"), (4, "verify"), (9, "store")]
+
+
 def test_direct_records_are_taken_as_they_are(spark, tables, out):
     payloads = ['{"email": " A@B ", "role": 5, "extra": [1]}', '{"email": " A@B ", "full_name": null}', '{"email": null}', "[]"]
     data = tables(

@@ -41,10 +41,10 @@ def largest_share(rows):
 
 
 def test_finds_the_crowded_keys_and_no_others(spark, crowded):
-    assert set(measure_crowding(crowded, "key", "id").pieces) == {"hot", None}
-    assert set(measure_crowding(crowded.where("key = 'hot'"), "key", "id").pieces) == {"hot"}
-    assert not measure_crowding(crowded, "id", "id")
-    assert not measure_crowding(crowded.limit(0), "key", "id")
+    assert set(measure_crowding(crowded, ["key"], "id").pieces) == {"hot", None}
+    assert set(measure_crowding(crowded.where("key = 'hot'"), ["key"], "id").pieces) == {"hot"}
+    assert not measure_crowding(crowded, ["key", "id"], "id")
+    assert not measure_crowding(crowded.limit(0), ["key"], "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -63,6 +63,14 @@ def test_a_small_right_side_is_left_to_a_broadcast(spark, crowded, lookup):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_left_side_narrows_a_large_table_first(spark, crowded, lookup, how):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        joined = spread_join(lookup, crowded, "key", how, row_id="other")
+        assert "LeftSemi, BuildRight" in executed_plan(joined)
+        assert tuples(joined) == tuples(lookup.join(crowded, "key", how))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_crowded_right_side_is_spread_too(crowded, lookup, how):
     joined = spread_join_both(lookup, crowded, "key", how, left_id="other", right_id="id")
