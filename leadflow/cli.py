@@ -13,13 +13,39 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.plans import campaigns, crm, duplicates, intake, live, maintenance, models, providers, qualification, reports, stages
+from leadflow.plans import (
+    campaigns,
+    crm,
+    duplicates,
+    intake,
+    live,
+    maintenance,
+    models,
+    providers,
+    qualification,
+    reports,
+    stages,
+)
 from leadflow.session import get_session
 from leadflow.sources.providers import Provider
 from leadflow.streaming import leads, monitors
 from leadflow.streaming.runner import StreamSettings
 
-_MODULES = (intake, qualification, live, providers, crm, maintenance, campaigns, reports, duplicates, models, leads, monitors, stages)
+_MODULES = (
+    intake,
+    qualification,
+    live,
+    providers,
+    crm,
+    maintenance,
+    campaigns,
+    reports,
+    duplicates,
+    models,
+    leads,
+    monitors,
+    stages,
+)
 
 _READERS = {datetime: datetime.fromisoformat, Provider: pkgutil.resolve_name}
 _PLACEHOLDERS = {datetime: "ISO_TIME", Provider: "MODULE:NAME"}
@@ -89,4 +115,5 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     several = typing.get_origin(parameter.annotation) is Sequence
-    return {**option, "type": _READERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind), "nargs": "+" if several else None}
+    option["nargs"] = "+" if several else None
+    return {**option, "type": _READERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind)}

@@ -74,7 +74,9 @@ def remaining_touches(campaigns: DataFrame, members: DataFrame, start: datetime)
     )
 
 
-def send_list(campaigns: DataFrame, members: DataFrame, leads: DataFrame, scores: DataFrame, now: datetime) -> DataFrame:
+def send_list(
+    campaigns: DataFrame, members: DataFrame, leads: DataFrame, scores: DataFrame, now: datetime
+) -> DataFrame:
     """The emails due at ``now``, once per campaign and address, with the lead's latest outreach hook.
 
     An address that bounced or unsubscribed anywhere, under any lead, gets none. Each step first
@@ -110,7 +112,8 @@ def performance(campaigns: DataFrame, members: DataFrame) -> DataFrame:
         F.count_if(contacted & (F.col("status") == "bounced")).alias("bounced"),
     )
     answered = members.where(F.col("replied_at") >= F.col("sent_at"))
-    delays = exact_median(answered.withColumn("delay", seconds_between("sent_at", "replied_at")), "campaign_id", "delay", "id")
+    timed = answered.withColumn("delay", seconds_between("sent_at", "replied_at"))
+    delays = exact_median(timed, "campaign_id", "delay", "id")
     return (
         campaigns.select("campaign_id", "name")
         .join(counts, "campaign_id", "left")

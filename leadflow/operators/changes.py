@@ -54,7 +54,8 @@ def screen_updates(updates: DataFrame, stored: DataFrame, table: str, columns: S
 
     def patch(name: str) -> Column:
         given = F.col("fields")[name]
-        return F.when(given.isNotNull(), F.struct("queued_at", "write_id", typed_value(layout[name], given).alias("value")))
+        value = typed_value(layout[name], given)
+        return F.when(given.isNotNull(), F.struct("queued_at", "write_id", value.alias("value")))
 
     return (
         with_violations(matched, columns)

@@ -9,7 +9,7 @@ aggregate and two lookups, so no task ever holds a node's neighbours.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators.skew import spread_join
@@ -56,9 +56,13 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
 
 def _choose_merges(links: DataFrame, step: int) -> DataFrame:
     """The first step ranks nodes by value, which collapses stars at once. Later ones shuffle the ranks."""
-    ends = [F.struct(F.xxhash64(F.lit(step), end) if step else F.lit(0), F.col(end).alias("into")) for end in links.columns]
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end) if step else F.lit(0), F.col(end).alias("into"))
+
+    lower_end = F.least(ranked("node"), ranked("neighbor"))
     return (
-        links.select(F.least(*ends).alias("lower"), F.explode(F.array("node", "neighbor")).alias("node"))
+        links.select(lower_end.alias("lower"), F.explode(F.array("node", "neighbor")).alias("node"))
         .groupBy("node")
         .agg(F.min("lower")["into"].alias("into"))
     )

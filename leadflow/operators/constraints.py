@@ -38,7 +38,8 @@ def conform(rows: DataFrame, table: str, now: datetime) -> DataFrame:
     """Put typed rows into a stored table's layout. Missing columns take their default; given nulls stay."""
     given = set(rows.columns)
     fields = STORED_TABLES[table].fields
-    return rows.select([field.name if field.name in given else _default(field, now).alias(field.name) for field in fields])
+    columns = [field.name if field.name in given else _default(field, now).alias(field.name) for field in fields]
+    return rows.select(columns)
 
 
 def breaks_limits(field: Field) -> Column:
@@ -88,7 +89,7 @@ def typed_rows(inserts: DataFrame, table: str, now: datetime) -> DataFrame:
 
 
 def applied_defaults(inserts: DataFrame, load_time: datetime) -> DataFrame:
-    """For each insert and column that has a default, the ``value`` it gets as text and whether that is ``defaulted``."""
+    """For each insert and column with a default: the ``value`` it gets, as text, and whether it ``defaulted``."""
     name, default = F.col("column.name"), F.col("column.default")
     given = F.col("fields")[name]
     as_text = F.when(J.is_string(given) | J.is_boolean(given), J.convert(given, "string")).otherwise(

@@ -101,7 +101,7 @@ def shared_shortenings(names: DataFrame) -> DataFrame:
     """
     name, place = F.col("name"), F.col("place")
     shortened = F.when(place == 0, name).otherwise(F.overlay(name, F.lit(""), place, F.lit(1)))
-    long_enough = names.where(F.length(name) >= MIN_LINKED_NAME_LENGTH).select(name, F.xxhash64(name).alias("name_hash"))
+    long_enough = names.where(F.length(name) >= MIN_LINKED_NAME_LENGTH).withColumn("name_hash", F.xxhash64(name))
     repeated = (
         long_enough.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
         .select("name_hash", place, F.xxhash64(shortened).alias("text_hash"))

@@ -155,7 +155,11 @@ def _word_votes(training: DataFrame, sectors: DataFrame, texts: int) -> DataFram
         .groupBy("word", "sector")
         .count()
         .groupBy("word")
-        .agg(_most("sector", F.col("count")).alias("sector"), F.max("count").alias("there"), F.sum("count").alias("seen"))
+        .agg(
+            _most("sector", F.col("count")).alias("sector"),
+            F.max("count").alias("there"),
+            F.sum("count").alias("seen"),
+        )
     )
     chance = F.col("sector_texts") / texts
     lift = F.try_divide(F.col("there") - F.col("seen") * chance, (F.col("seen") + WORD_PRIOR_TEXTS) * (1 - chance))

@@ -22,7 +22,9 @@ from leadflow.operators.intake import LEAD_FIELDS, refusal_reason
 from leadflow.operators.skew import narrowed, spread_join
 from leadflow.schema import STORED_TABLES
 
-OUTCOME_SCHEMA = "ingest_id bigint, status string, reason string, score int, tier string, stored boolean, lead_id string"
+OUTCOME_SCHEMA = (
+    "ingest_id bigint, status string, reason string, score int, tier string, stored boolean, lead_id string"
+)
 OUTCOME_COLUMNS = tuple(column.split()[0] for column in OUTCOME_SCHEMA.split(","))
 
 DEFAULT_MODEL_LABEL = "lead-scorer"

@@ -199,4 +199,5 @@ def _whole_number(value: Column) -> Column:
 
 
 def _calls(provider: str, log: DataFrame, *columns: Column | str) -> DataFrame:
-    return log.select(F.lit(provider).alias("provider"), calendar_day("fetched_at").alias("day"), "latency_ms", *columns)
+    day = calendar_day("fetched_at")
+    return log.select(F.lit(provider).alias("provider"), day.alias("day"), "latency_ms", *columns)

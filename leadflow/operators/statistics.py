@@ -58,7 +58,8 @@ def dashboard_totals(leads: DataFrame, scores: DataFrame) -> DataFrame:
 
 def totals_before_scoring(leads: DataFrame) -> DataFrame:
     """The summed tallies while no lead has a score."""
-    return with_average(leads.select(*(F.lit(value).alias(name) for name, value in UNSCORED.items())).agg(*summed(*TALLIES)))
+    tallies = leads.select(*(F.lit(value).alias(name) for name, value in UNSCORED.items()))
+    return with_average(tallies.agg(*summed(*TALLIES)))
 
 
 def moved_totals(totals: DataFrame, leads: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def enroll_leads(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def enroll_qualified_leads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tiers: Sequence[str] = GOOD_TIERS
 ) -> DataFrame:
-    """Enrol each deliverable lead of the given tiers in the active campaigns for its sector. Returns the new members."""
+    """Enrol the deliverable leads of the given tiers in the active campaigns for their sector, and return them."""
     tables = Warehouse(spark, output_dir, data_dir)
     pairs = campaigns.sector_matches(*tables.read_all("leads", "scores", "validations", "campaigns"), tiers)
     with scratch_space(spark) as scratch:

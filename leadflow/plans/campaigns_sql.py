@@ -28,7 +28,8 @@ FROM (
 
 CAMPAIGN_SEND_LIST_SQL = f"""
 WITH addressed AS (
-    SELECT m.*, {folded("email")} AS email FROM campaign_leads m JOIN leads USING (lead_id) WHERE contains(leads.email, '@'))
+    SELECT m.*, {folded("email")} AS email
+    FROM campaign_leads m JOIN leads USING (lead_id) WHERE contains(leads.email, '@'))
 SELECT campaign_id, email, lead_id, touch_number, personalization_hook
 FROM addressed m JOIN campaigns c USING (campaign_id) LEFT JOIN {latest("scores", "scored_at")} USING (lead_id)
 WHERE c.status = 'active' AND m.status IN ('pending', 'sent') AND touch_number <= touch_count

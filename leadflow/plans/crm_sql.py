@@ -5,7 +5,8 @@ from leadflow.functions.text_sql import folded, stripped
 CLEANED = rf"""cleaned AS (
     SELECT lead_id, {folded("email")} AS email, coalesce({stripped("first_name")}, '') AS first_name,
         upper(replace(coalesce({stripped("last_name")}, ''), 'ß', 'SS')) AS last_name,
-        CASE WHEN digits LIKE '0_________' THEN '33' || digits[2:] WHEN digits LIKE '33%' THEN digits ELSE '' END AS phone
+        CASE WHEN digits LIKE '0_________' THEN '33' || digits[2:]
+            WHEN digits LIKE '33%' THEN digits ELSE '' END AS phone
     FROM (SELECT *, regexp_replace(phone, '\P{{Nd}}', '', 'g') AS digits FROM leads))"""
 
 COMBINATIONS = f"""{CLEANED},

@@ -18,7 +18,8 @@ FROM leads WHERE contains(leads.email, '@') GROUP BY 1"""
 
 RETURNING_SUBMITTERS_SQL = f"""
 WITH {ACCEPTED},
-known AS (SELECT {folded("email")} AS email, count(*) AS found, arg_min(lead_id, id) AS known_lead_id FROM leads GROUP BY 1)
+known AS (
+    SELECT {folded("email")} AS email, count(*) AS found, arg_min(lead_id, id) AS known_lead_id FROM leads GROUP BY 1)
 SELECT ingest_id, email, row_number() OVER arrival AS submission_number,
     lag(received_at) OVER arrival AS previous_received_at, coalesce(found, 0) AS stored_leads, known_lead_id
 FROM (SELECT ingest_id, received_at, {lowered("email")} AS email FROM accepted) LEFT JOIN known USING (email)

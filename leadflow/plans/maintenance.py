@@ -75,7 +75,8 @@ def load_pending_rows(
         }
         for name, highest_id in tables.highest_ids(*STORED_TABLES).items():
             accepted = decided.where(loaded & (F.col("table_name") == name))
-            new_rows[name] = constraints.typed_rows(accepted.withColumn("id", F.col("serial") + highest_id), name, load_time)
+            numbered = accepted.withColumn("id", F.col("serial") + highest_id)
+            new_rows[name] = constraints.typed_rows(numbered, name, load_time)
         tables.commit(append=new_rows)
     return tables.read("insert_outcomes")
 

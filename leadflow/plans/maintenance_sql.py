@@ -17,7 +17,8 @@ writes AS (
 inserts AS (SELECT * FROM writes WHERE operation = 'insert'),
 cells AS (
     SELECT *, json_type(doc, '$.' || column_name) AS given, json_extract_string(doc, '$.' || column_name) AS text,
-        given IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number, is_number AND regexp_full_match(text, '-?[0-9]+') AS is_whole
+        given IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
+        is_number AND regexp_full_match(text, '-?[0-9]+') AS is_whole
     FROM writes JOIN declared USING (table_name) WHERE doc IS NOT NULL),
 violations AS (
     SELECT write_id, table_name, 'body' AS column_name, 'not_object' AS rule FROM writes WHERE doc IS NULL
@@ -30,7 +31,8 @@ violations AS (
             THEN 'wrong_type'
         WHEN kind = 'tier' AND text NOT IN ('A', 'B', 'C') THEN 'bad_tier'
         WHEN length(text) > max_length THEN 'too_long'
-        WHEN kind = 'int' AND TRY_CAST(text AS INT) IS NULL OR kind = 'decimal' AND abs(TRY_CAST(text AS DOUBLE)) >= 99.995
+        WHEN kind = 'int' AND TRY_CAST(text AS INT) IS NULL
+            OR kind = 'decimal' AND abs(TRY_CAST(text AS DOUBLE)) >= 99.995
             OR column_name = 'score' AND TRY_CAST(text AS INT) NOT BETWEEN 0 AND 100 THEN 'out_of_range'
         END AS rule
     FROM cells WHERE rule IS NOT NULL)"""
@@ -54,7 +56,8 @@ SELECT write_id, table_name, column_name, CASE
 FROM cells WHERE operation = 'insert' AND fill <> ''"""
 
 ASSIGN_KEYS_SQL = f"""
-SELECT write_id, table_name, coalesce(given, {name_based_uuid("write", "write_id")}) AS row_key, given IS NULL AS assigned
+SELECT write_id, table_name, coalesce(given, {name_based_uuid("write", "write_id")}) AS row_key,
+    given IS NULL AS assigned
 FROM (SELECT DISTINCT *, if(table_name = 'leads', lead_id, campaign_id) AS given FROM pending_writes)
 WHERE operation = 'insert' AND table_name IN ('leads', 'campaigns')"""
 
@@ -66,7 +69,8 @@ pool AS (
     UNION ALL SELECT 'campaign_leads', campaign_id || '/' || lead_id, true FROM campaign_leads
     UNION ALL SELECT table_name, CASE table_name WHEN 'leads' THEN lead_id WHEN 'campaigns' THEN campaign_id
         WHEN 'campaign_leads' THEN campaign_id || '/' || lead_id END, false FROM inserts)
-SELECT table_name, key_value, count(*) FILTER (is_stored) AS stored_rows, count(*) FILTER (NOT is_stored) AS pending_rows
+SELECT table_name, key_value, count(*) FILTER (is_stored) AS stored_rows,
+    count(*) FILTER (NOT is_stored) AS pending_rows
 FROM pool WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 CHECK_REFERENCES_SQL = f"""

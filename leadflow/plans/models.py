@@ -31,7 +31,9 @@ def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_audit.score_weights(Warehouse(spark, data_dir).read("scores"))
 
 
-def predict_lead_scores(spark: SparkSession, data_dir: str, *, train_before: datetime = period.TRAINING_END) -> DataFrame:
+def predict_lead_scores(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = period.TRAINING_END
+) -> DataFrame:
     """Predict the score of newer leads from their own columns, to rank those that the model has not scored."""
     return predictions.predict_scores(*Warehouse(spark, data_dir).read_all("leads", "scores"), train_before)
 

@@ -17,7 +17,8 @@ def _latest(log: str, key: str) -> str:
 def _verdicts(log: str) -> str:
     return f"""(
     SELECT *, NOT failed AND score >= 70 AS deliverable, if(failed, 0, TRY_CAST(round(score) AS INT)) AS hunter_score,
-        if(failed OR NOT json_exists(doc, '$.data.status'), 'unknown', {json_string("doc", "'$.data.status'")}) AS status
+        if(failed OR NOT json_exists(doc, '$.data.status'), 'unknown',
+            {json_string("doc", "'$.data.status'")}) AS status
     FROM (
         SELECT *, coalesce(TRY_CAST(doc ->> '$.data.score' AS DOUBLE), 0) AS score,
             json_type(doc, '$.data') IS DISTINCT FROM 'OBJECT'
@@ -76,7 +77,8 @@ PARSE_ENRICHMENT_SQL = f"WITH {RESEARCH} SELECT company, outcome, content FROM r
 
 PARSE_SCORES_SQL = f"""
 WITH {ASSESSMENTS}
-SELECT ingest_id, score, tier, fit_score, intent_score, timing_score, rationale, personalization_hook, fallback, storable
+SELECT ingest_id, score, tier, fit_score, intent_score, timing_score, rationale, personalization_hook,
+    fallback, storable
 FROM assessments"""
 
 VERIFICATION_REQUESTS_SQL = f"""

@@ -53,7 +53,8 @@ def resume_qualification(
 
     Only committed outcomes count as done, so whatever a stopped run half wrote is redone.
     """
-    return qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label).read("outcomes")
+    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label)
+    return output.read("outcomes")
 
 
 def replay_dead_letters(

@@ -19,7 +19,8 @@ processed AS (
         (fell_back OR storable) AND full_name IS NOT NULL
             AND greatest(length(full_name), length(accepted.email), length(accepted.company), length(role)) <= 255
             AND greatest(length(sector), length(source), 0) <= 100 AS fits
-    FROM accepted JOIN verdicts USING (email) LEFT JOIN research USING (company) LEFT JOIN assessments a USING (ingest_id)
+    FROM accepted JOIN verdicts USING (email)
+        LEFT JOIN research USING (company) LEFT JOIN assessments a USING (ingest_id)
     WHERE deliverable),
 results AS (
     SELECT ingest_id, payloads.received_at, accepted.* EXCLUDE (ingest_id, received_at),
@@ -62,7 +63,8 @@ refusals AS (
     FROM faults GROUP BY ingest_id),
 stages AS (
     SELECT ingest_id, received_at, intake,
-        CASE WHEN verify_failed THEN 'failed' WHEN status = 'rejected' AND verify_failed IS NULL THEN 'no_reply' END AS verify,
+        CASE WHEN verify_failed THEN 'failed'
+            WHEN status = 'rejected' AND verify_failed IS NULL THEN 'no_reply' END AS verify,
         nullif(research_outcome, 'ok') AS enrich, fallback_cause AS score,
         CASE WHEN NOT fits THEN 'refused: ' || concat_ws(', ',
             if(length(full_name) > 255, 'full_name', NULL), if(length(email) > 255, 'email', NULL),

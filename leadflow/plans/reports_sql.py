@@ -56,7 +56,8 @@ WHERE tier IN ('A', 'B') AND deliverable"""
 TOP_LEADS_PER_SECTOR_SQL = f"""
 WITH {_LATEST}
 SELECT coalesce(leads.sector, '') AS sector,
-    CAST(row_number() OVER (PARTITION BY coalesce(leads.sector, '') ORDER BY score DESC, lead_id) AS INT) AS sector_rank,
+    CAST(row_number() OVER (PARTITION BY coalesce(leads.sector, '') ORDER BY score DESC, lead_id) AS INT)
+        AS sector_rank,
     lead_id, full_name, company, score, tier, personalization_hook
 FROM leads JOIN last_score USING (lead_id) JOIN last_validation USING (lead_id)
 WHERE score IS NOT NULL AND deliverable
@@ -98,7 +99,8 @@ GROUP BY account"""
 
 TECH_STACK_TIERS_SQL = f"""
 WITH {_LATEST},
-elements AS (SELECT lead_id, unnest(json_extract(TRY_CAST(tech_stack AS JSON), '$[*]')) AS element FROM last_enrichment),
+elements AS (
+    SELECT lead_id, unnest(json_extract(TRY_CAST(tech_stack AS JSON), '$[*]')) AS element FROM last_enrichment),
 tools AS (
     SELECT DISTINCT lead_id, {folded("element ->> '$'")} AS tool FROM elements WHERE json_type(element) = 'VARCHAR')
 SELECT tool, count(*) AS lead_count, count(*) FILTER (tier = 'A') AS tier_a_leads,

@@ -63,7 +63,8 @@ def attach_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission past the gate with the model's parsed answer, or nulls if there is none."""
     leads = deliverability_gate(spark, data_dir)
-    return qualification.attach_assessments(leads, _answers(spark, data_dir).assessments).select("ingest_id", "answer.*")
+    assessments = _answers(spark, data_dir).assessments
+    return qualification.attach_assessments(leads, assessments).select("ingest_id", "answer.*")
 
 
 def lead_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

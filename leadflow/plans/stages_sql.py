@@ -7,7 +7,8 @@ from leadflow.plans.qualification_sql import QUALIFY_LEADS_SQL, RESULTS
 from leadflow.plans.reports_sql import LEAD_STATS_SQL
 
 _LEAD_FIELDS = "full_name, email, company, role, sector, source"
-_CANDIDATES = f'{COMBINATIONS}, candidates AS (SELECT DISTINCT lead_id, "EMAIL", "PRENOM", "NOM", "SMS" FROM combinations)'
+_CANDIDATES = f"""{COMBINATIONS},
+candidates AS (SELECT DISTINCT lead_id, "EMAIL", "PRENOM", "NOM", "SMS" FROM combinations)"""
 
 
 def _nulls(*columns: str) -> str:
@@ -39,7 +40,8 @@ FROM gated LEFT JOIN research USING (company)"""
 
 ATTACH_SCORING_SQL = f"""
 WITH {GATED}, {ASSESSMENTS}
-SELECT ingest_id, score, tier, fit_score, intent_score, timing_score, rationale, personalization_hook, fallback, storable
+SELECT ingest_id, score, tier, fit_score, intent_score, timing_score, rationale, personalization_hook,
+    fallback, storable
 FROM gated LEFT JOIN assessments USING (ingest_id)"""
 
 LEAD_OUTCOMES_SQL = f"SELECT * FROM ({QUALIFY_LEADS_SQL}) WHERE status <> 'quarantined'"

@@ -53,7 +53,9 @@ def http_verifier(
     return Provider(verify, VERIFY_TIMEOUT, VERIFY_PAUSE, workers)
 
 
-def http_researcher(url: str, model: str, headers: Mapping[str, str] | None = None, workers: int | None = None) -> Provider:
+def http_researcher(
+    url: str, model: str, headers: Mapping[str, str] | None = None, workers: int | None = None
+) -> Provider:
     """A research service with a chat-completion endpoint. Its whole answer is logged."""
     return Provider(lambda row: _chat(url, model, headers, row, RESEARCH_TIMEOUT), RESEARCH_TIMEOUT, workers=workers)
 
@@ -74,7 +76,8 @@ def http_scorer(
 
 
 def _chat(url: str, model: str, headers: Mapping[str, str] | None, row: Mapping[str, Any], timeout: float) -> str:
-    question = {"model": model, "max_tokens": row["max_tokens"], "messages": [{"role": "user", "content": row["prompt"]}]}
+    message = {"role": "user", "content": row["prompt"]}
+    question = {"model": model, "max_tokens": row["max_tokens"], "messages": [message]}
     all_headers = {"Content-Type": "application/json", **(headers or {})}
     return _fetch(request.Request(url, json.dumps(question).encode(), all_headers), timeout)
 

@@ -141,7 +141,8 @@ def stream_member_updates(
             screened = scratch.keep(changes.screen_updates(updates, members, "campaign_leads", columns))
             arrived = changes.usable_updates(screened).groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns))
             earlier = output.read_or_empty("member_patches", arrived.schema).join(arrived, MEMBER_KEY, "left_semi")
-            patches = scratch.keep(arrived.unionByName(earlier).groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns)))
+            both = arrived.unionByName(earlier)
+            patches = scratch.keep(both.groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns)))
             patched = changes.apply_patches(spread_join(members, patches, MEMBER_KEY, row_id="id"), columns)
             output.commit(
                 upsert={

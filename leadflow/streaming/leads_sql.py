@@ -15,7 +15,8 @@ WITH {COMBINATIONS} SELECT "EMAIL", "PRENOM", "NOM", "SMS", lead_id, score FROM
 STREAM_MEMBER_UPDATES_SQL = f"""
 WITH {WRITES},
 usable AS (
-    SELECT * FROM writes ANTI JOIN violations USING (write_id) WHERE operation = 'update' AND table_name = 'campaign_leads')
+    SELECT * FROM writes ANTI JOIN violations USING (write_id)
+    WHERE operation = 'update' AND table_name = 'campaign_leads')
 SELECT id AS member_id, {patched("touch_number", "INT")}, {patched("status")}, {patched("sent_at", "TIMESTAMP")},
     {patched("replied_at", "TIMESTAMP")}, {patched("bounce_reason")}
 FROM campaign_leads AS kept LEFT JOIN usable USING (campaign_id, lead_id)

@@ -16,7 +16,8 @@ gaps AS (
     SELECT *, received_at - lag(received_at) OVER (PARTITION BY email ORDER BY received_at) AS gap
     FROM (SELECT {lowered("email")} AS email, received_at FROM accepted)),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY email ORDER BY received_at) AS burst FROM gaps)
+    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTE) OVER (PARTITION BY email ORDER BY received_at) AS burst
+    FROM gaps)
 SELECT email, min(received_at) AS first_at, max(received_at) AS last_at, count(*) AS submission_count
 FROM numbered GROUP BY email, burst HAVING count(*) >= 2"""
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings, write_tables
+from tests.support import NO_BROADCAST, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +61,5 @@ def tables(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Plans joins as on a cluster where no table is small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield

@@ -20,6 +20,9 @@ from leadflow.sources.filesystem import Files
 
 START = datetime(2025, 12, 1)
 
+# Plans joins as on a cluster where no table is small.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 INPUT_TABLES = [name for name in TABLES if name not in ("research_replies", "rescore_replies")]
 
 
@@ -53,7 +56,8 @@ def dicts(frame):
 
 
 def payload(**fields):
-    return json.dumps({"full_name": "Ada Test", "email": "ada@acme.example", "company": "Acme", "role": "CTO", **fields})
+    record = {"full_name": "Ada Test", "email": "ada@acme.example", "company": "Acme", "role": "CTO", **fields}
+    return json.dumps(record)
 
 
 def submission(ingest_id, received_at=START, **fields):
@@ -104,10 +108,10 @@ def run_sql(statement, folder):
 def assert_matches_sql(frame, statement, folder):
     """The same columns, types and rows, in any order."""
     actual, expected = frame.toArrow(), run_sql(statement, folder)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names and actual.schema.types == expected.schema.types
     actual, expected = (Counter(tuple(row.values()) for row in table.to_pylist()) for table in (actual, expected))
-    surplus, missing = list(actual - expected), list(expected - actual)
-    assert not surplus and not missing, f"surplus {sorted(surplus, key=str)[:3]}, missing {sorted(missing, key=str)[:3]}"
+    surplus, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
+    assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
 def executed_plan(frame):

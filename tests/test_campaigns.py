@@ -10,7 +10,8 @@ from tests.support import at, dicts, lead, read_rows, tuples, write
 
 
 def campaign(campaign_id, **columns):
-    return {"campaign_id": campaign_id, "name": "n", "status": "active", "touch_count": 3, "interval_days": 7, **columns}
+    plan = {"status": "active", "touch_count": 3, "interval_days": 7}
+    return {"campaign_id": campaign_id, "name": "n", **plan, **columns}
 
 
 def member(lead_id, campaign_id="c", **columns):
@@ -47,7 +48,7 @@ def test_impossible_requests_are_set_aside(spark, tables, out):
 def test_touches_run_from_the_next_to_the_last(spark, tables):
     data = tables(
         campaigns=[campaign("c", interval_days=70), campaign("open", interval_days=None, touch_count=1)],
-        campaign_leads=[member("a", touch_number=number) for number in (2, 4, None)] + [member(None, "open", touch_number=0)],
+        campaign_leads=[*(member("a", touch_number=n) for n in (2, 4, None)), member(None, "open", touch_number=0)],
     )
     assert tuples(campaigns.campaign_touches(spark, data), "member_id", "touch", "due_at") == [
         (1, 2, datetime(2026, 3, 16, 9)),

@@ -26,7 +26,8 @@ def test_exports_the_chosen_tiers_to_one_file(spark, small_dir, tmp_path):
     options = ["--tiers", "A", "--single-file", "--no-phones", "--output-path", str(export), "--save", saved]
     cli.run(spark, parse(["crm_contacts", small_dir, *options]))
     assert export.read_text().startswith("EMAIL;PRENOM;NOM\n")
-    assert tuples(spark.read.parquet(saved), "EMAIL") == tuples(crm.crm_contacts(spark, small_dir, tiers=["A"]), "EMAIL")
+    expected = crm.crm_contacts(spark, small_dir, tiers=["A"])
+    assert tuples(spark.read.parquet(saved), "EMAIL") == tuples(expected, "EMAIL")
 
 
 def test_runs_a_stream_and_shows_its_result(spark, small_dir, tmp_path, capsys):

@@ -9,7 +9,7 @@ from leadflow.functions.contact_fields import intake_email, is_well_formed_email
 from leadflow.operators.contacts import normalize_contacts
 from tests.support import arrow_table, dicts
 
-AWKWARD = "aZéßİıΣσǆŉ张😀 \t\r\n\x1c\x1f\x85\xa0 　​﻿\0@.-+'0339٣𝟑²"
+AWKWARD = "aZéßİıΣσǆŉ张😀 \t\r\n\x1c\x1f\x85\xa0\u2003\u3000\u200b\ufeff\0@.-+'0339٣𝟑²"
 
 PHONES = {
     None: "",
@@ -63,7 +63,8 @@ def test_phone_notations(spark):
 
 
 def test_nulls(spark):
-    assert dicts(cleaned(spark, [None]).drop("lead_id")) == [{"email": None, "first_name": "", "last_name": "", "phone": ""}]
+    expected = {"email": None, "first_name": "", "last_name": "", "phone": ""}
+    assert dicts(cleaned(spark, [None]).drop("lead_id")) == [expected]
 
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
@@ -77,7 +78,7 @@ def test_cleaning_agrees_with_python_and_is_idempotent(spark, texts):
 
 def test_email_syntax_agrees_with_python(spark):
     chance = random.Random(1)
-    pieces = ["a", "a", "a", "B", "é", "张", "𐐀", "İ", "7", ".", "-", "+", "_", "@", " ", "\n", "٣", "́", '"', ""]
+    pieces = ["a", "a", "a", "B", "é", "张", "𐐀", "İ", "7", ".", "-", "+", "_", "@", " ", "\n", "٣", "\u0301", '"', ""]
 
     def noise():
         return "".join(chance.choices(pieces, k=chance.randint(1, 3)))

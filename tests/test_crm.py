@@ -61,7 +61,7 @@ def test_the_single_file_byte_for_byte(spark, qualified, tmp_path):
 
 
 def test_any_text_is_quoted_only_where_needed_and_survives(spark, qualified, out):
-    names = ["".join(chars) for chars in itertools.product("a;\"\r\n #\\\0é',﻿", repeat=3)]
+    names = ["".join(chars) for chars in itertools.product("a;\"\r\n #\\\0é',\ufeff", repeat=3)]
     data = qualified(*((lead(f"{n:04}", email=f"{name}@{n}", first_name=name), 1) for n, name in enumerate(names)))
     contacts = sorted((f"{name}@{n}".strip(), name.strip(), "") for n, name in enumerate(names))
 
@@ -78,7 +78,8 @@ def test_phone_columns_depend_on_dropped_rows_too(spark, qualified):
     with_phones = [("a@h", "", "", "", "", "")]
     assert tuples(crm.crm_contacts(spark, qualified(contact), phones=True)) == with_phones
     for email in ("a@h", "no address", None):
-        assert tuples(crm.crm_contacts(spark, qualified(contact, (lead("b", email=email, phone="33"), 5)))) == with_phones
+        dropped = (lead("b", email=email, phone="33"), 5)
+        assert tuples(crm.crm_contacts(spark, qualified(contact, dropped))) == with_phones
 
 
 def test_an_empty_export_has_its_header(spark, tables, out):
@@ -90,7 +91,8 @@ def test_many_files_keep_the_order_and_a_shorter_export_replaces_them(spark, qua
     scores = [None] * 5 + list(range(100)) * 2
     data = qualified(*((lead(f"{n}", email=f"{n}@h", first_name=str(score)), score) for n, score in enumerate(scores)))
     monkeypatch.setattr(crm_file, "RECORDS_PER_FILE", 10)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), caplog.at_level(logging.INFO, "leadflow"):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks), caplog.at_level(logging.INFO, "leadflow"):
         crm.crm_contacts(spark, data, out)
     assert "exported 205 contacts" in caplog.text
     assert [record[1] for record in records_in(out)] == ["None"] * 5 + [str(n // 2) for n in range(199, -1, -1)]
@@ -135,4 +137,5 @@ def test_the_delta_holds_only_what_the_crm_would_see_change(spark, tables, out):
         ("added@h", "added", "Eve", "", ""),
         ("changed@h", "changed", "New", "", ""),
     ]
-    assert [record[:2] for record in records_in(f"{out}/crm-changes-since-20251201")] == [["changed@h", "New"], ["added@h", "Eve"]]
+    written = records_in(f"{out}/crm-changes-since-20251201")
+    assert [record[:2] for record in written] == [["changed@h", "New"], ["added@h", "Eve"]]

@@ -8,7 +8,7 @@ from tests.support import START, dicts, payload, settings, submission, tuples
 
 
 def csv_lines(*texts):
-    rows = enumerate(["﻿full_name,email,company,role,sector,source", *texts], 1)
+    rows = enumerate(["\ufefffull_name,email,company,role,sector,source", *texts], 1)
     return [{"file_name": "a.csv", "line_no": no, "uploaded_at": START, "line_text": text} for no, text in rows]
 
 
@@ -31,7 +31,8 @@ def test_writes_leads_receipts_and_quarantine(spark, tables, out):
         statuses = tuples(intake.ingest_json(spark, data, out), "ingest_id", "status")
     assert statuses == [(1, "accepted"), (2, "accepted"), (3, "quarantined")]
     output = Warehouse(spark, out)
-    assert tuples(output.read("receipts"), "ingest_id", "status", "lead_id") == [(1, "accepted", None), (2, "accepted", None)]
+    receipts = tuples(output.read("receipts"), "ingest_id", "status", "lead_id")
+    assert receipts == [(1, "accepted", None), (2, "accepted", None)]
     assert tuples(output.read("intake_quarantine"), "payload", "reason") == [
         (rows[3]["payload"], "email: bad_syntax, role: null")
     ]
@@ -86,7 +87,8 @@ def test_accepted_lines_become_submissions_once(spark, tables):
         intake.ingest_csv(spark, data, data)
     assert tuples(intake.ingest_json(spark, data), "ingest_id", "status") == [(i, "accepted") for i in (-4, -3, 2, 3)]
     assert Warehouse(spark, data).read("submissions").count() == 4
-    assert tuples(Warehouse(spark, data).read("csv_quarantine"), "file_name", "line_no", "line_text") == [("a.csv", 4, "broken")]
+    quarantine = Warehouse(spark, data).read("csv_quarantine")
+    assert tuples(quarantine, "file_name", "line_no", "line_text") == [("a.csv", 4, "broken")]
 
 
 def test_landing_numbers_the_lines_of_split_files(spark, tmp_path, out):

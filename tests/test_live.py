@@ -54,7 +54,8 @@ def test_each_key_is_asked_once_and_failures_become_rows(spark, tables, out, rec
     provider = recorder.provider("email", {"a": "é", "": "", "no text": 5})
     for _ in range(2):
         result = live.batch_lookup(spark, data, out, provider=provider)
-        assert tuples(result.drop("error")) == [("", "", False), ("A", None, True), ("a", "é", False), ("no text", None, True)]
+        replies = tuples(result.drop("error"))
+        assert replies == [("", "", False), ("A", None, True), ("a", "é", False), ("no text", None, True)]
     assert tuples(result.where("request_key = 'A'"), "error") == [("KeyError('A')",)]
     assert set(recorder.calls().values()) == {1}
 
@@ -86,7 +87,8 @@ def test_a_slow_call_times_out_and_the_pause_is_kept(spark):
 
 @pytest.mark.parametrize(("job", "last_commit"), [(live.qualify_leads_live, 4), (stream_qualify_live, 5)])
 def test_live_qualification_pays_for_no_answer_twice(spark, tables, out, recorder, job, last_commit):
-    rows = [submission(1), submission(2), submission(3, company="Silent"), submission(4, email="low@x.example", company="Never")]
+    rejected = submission(4, email="low@x.example", company="Never")
+    rows = [submission(1), submission(2), submission(3, company="Silent"), rejected]
     data = tables(submissions=[*rows, submission(5, email="broken")])
     services = {
         "verifier": recorder.provider("email", {"ada@acme.example": verify_body(), "low@x.example": verify_body(1)}),
@@ -119,7 +121,8 @@ def test_research_is_appended_to_every_lead_of_a_company_once(spark, tables, out
     researcher = recorder.provider("company", {**answers, "Down": research_body("Back")})
     live.live_company_research(spark, data, out, researcher=researcher)
     enrichments = Warehouse(spark, out).read("enrichments")
-    assert tuples(enrichments, "lead_id", "company_desc") == [("a", None), ("a", "Anvils"), ("b", "Anvils"), ("c", "Back")]
+    texts = tuples(enrichments, "lead_id", "company_desc")
+    assert texts == [("a", None), ("a", "Anvils"), ("b", "Anvils"), ("c", "Back")]
     assert enrichments.select("id").dropna().distinct().count() == 4
     assert recorder.calls() == {"Acme": 1, "Down": 2}
 
@@ -128,7 +131,8 @@ def test_research_is_appended_to_every_lead_of_a_company_once(spark, tables, out
 
 
 def test_rescoring_appends_only_sound_assessments(spark, tables, out, recorder):
-    data = tables(leads=list(map(lead, "abc")), enrichments=[{"lead_id": "a", "company_desc": "Anvils"}, {"lead_id": "a"}])
+    research = [{"lead_id": "a", "company_desc": "Anvils"}, {"lead_id": "a"}]
+    data = tables(leads=list(map(lead, "abc")), enrichments=research)
     scorer = recorder.provider("lead_id", {"a": score_body(), "b": score_body(score=101)})
     for _ in range(2):
         result = live.live_lead_rescoring(spark, data, out, scorer=scorer, model_label="m2")
@@ -148,11 +152,13 @@ def test_http_providers_build_their_requests(monkeypatch):
     verifier = providers.http_verifier("https://verify.example/v1", {"key": "made-up"})
     row = {"email": "a+b@h", "prompt": "Who?", "max_tokens": 9}
     verifier.call(row)
-    assert providers.http_researcher("https://chat.example", "m", {"Authorization": "made-up"}).call(row) == research_body("text")
+    researcher = providers.http_researcher("https://chat.example", "m", {"Authorization": "made-up"})
+    assert researcher.call(row) == research_body("text")
     assert providers.http_scorer("https://chat.example", "m").call(row) == "text"
 
     (check, check_timeout), (question, question_timeout), _ = sent
     assert check.full_url == "https://verify.example/v1?key=made-up&email=a%2Bb%40h"
     assert (check_timeout, verifier.pause, question_timeout) == (10, 0.3, 15)
     assert question.get_header("Authorization") == "made-up"
-    assert json.loads(question.data) == {"model": "m", "max_tokens": 9, "messages": [{"role": "user", "content": "Who?"}]}
+    message = {"role": "user", "content": "Who?"}
+    assert json.loads(question.data) == {"model": "m", "max_tokens": 9, "messages": [message]}

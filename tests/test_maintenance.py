@@ -92,9 +92,11 @@ def test_load_outcomes_and_typed_rows(spark, tables, out):
     (later,) = dicts(output.read("leads").where("lead_id = 'later'"))
     assert (json.loads(later["raw_data"]), later["created_at"], later["updated_at"]) == ({"a": [1]}, None, at())
     assert output.read("leads").select("lead_id").dropna().distinct().count() == 3
-    assert tuples(output.read("validations"), "mbv_score", "mx_found", "deliverable") == [(Decimal("1.01"), None, False)]
+    validations = output.read("validations")
+    assert tuples(validations, "mbv_score", "mx_found", "deliverable") == [(Decimal("1.01"), None, False)]
     assert tuples(output.read("campaigns"), "status", "touch_count", "interval_days") == [("draft", 3, 7)]
-    assert tuples(output.read("refused_inserts"), "write_id", "reason")[:2] == [(2, "full_name: not_null"), (4, "duplicate")]
+    refused = output.read("refused_inserts")
+    assert tuples(refused, "write_id", "reason")[:2] == [(2, "full_name: not_null"), (4, "duplicate")]
 
 
 def test_tables_grow_by_their_loaded_rows_once(spark, small_dir, out):
@@ -127,7 +129,8 @@ def test_updates_apply_in_order_and_only_whole(spark, tables, out):
         ]
     output = Warehouse(spark, out)
     assert tuples(output.read("leads"), "id", "company") == [(1, "Acme"), (2, "Acme")]
-    assert tuples(output.read("refused_lead_updates"), "write_id", "reason") == [(5, "phone: too_long"), (6, "no such row")]
+    refused = output.read("refused_lead_updates")
+    assert tuples(refused, "write_id", "reason") == [(5, "phone: too_long"), (6, "no such row")]
 
 
 def test_deleting_leads_cascades_and_can_be_repeated(spark, tables, out):

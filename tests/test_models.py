@@ -69,7 +69,8 @@ def test_the_sample_is_complete_repeatable_and_unbiased(spark, tables):
 def test_predicted_scores_beat_the_best_constant(spark, data_root, scale):
     folder = str(data_root / scale)
     rows = tuples(models.predict_lead_scores(spark, folder))
-    newer = [row["lead_id"] for row in read_rows(folder, "leads") if row["created_at"] and row["created_at"] >= TRAINING_END]
+    leads = read_rows(folder, "leads")
+    newer = [row["lead_id"] for row in leads if row["created_at"] and row["created_at"] >= TRAINING_END]
     assert [row[0] for row in rows] == sorted(newer) and all(0 <= row[2] <= 100 for row in rows)
     actual, predicted = np.array([row[1:] for row in rows if row[1] is not None]).T
     assert np.abs(actual - predicted).mean() < 0.85 * np.abs(actual - np.median(actual)).mean()
@@ -137,7 +138,8 @@ def test_lookalikes_equal_a_dense_computation(spark, tables):
     data = tables(
         leads=[lead(f"{n}{twin}", company=f"Firm {n:02}{twin}") for n in range(60) for twin in ("", " ")],
         enrichments=[
-            {"lead_id": str(n), "company_desc": ", ".join(words[n]).title(), "tech_stack": f'["T{n % 2}"]'} for n in range(60)
+            {"lead_id": str(n), "company_desc": ", ".join(words[n]).title(), "tech_stack": f'["T{n % 2}"]'}
+            for n in range(60)
         ],
         campaign_leads=[{"lead_id": f"{n} ", "replied_at": at()} for n in np.flatnonzero(replied)],
     )

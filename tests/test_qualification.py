@@ -47,7 +47,10 @@ def feed(tables):
             submission(9, full_name="n" * 256),
             submission(10, full_name="😀" * 255, sector=None),
         ],
-        verify_replies=[reply(verify_body(90), email="ada@acme.example"), reply(verify_body(60), email="low@x.example")],
+        verify_replies=[
+            reply(verify_body(90), email="ada@acme.example"),
+            reply(verify_body(60), email="low@x.example"),
+        ],
         enrich_replies=[reply(research_body(), company="Acme"), reply(research_body(None), company="Silent")],
         score_replies=[
             *(reply(score_body(), ingest_id=ingest_id) for ingest_id in (1, 2, 3, 5, 9, 10)),
@@ -106,7 +109,8 @@ def test_stored_leads_have_one_row_in_each_table_in_its_declared_layout(spark, f
 
 
 def test_the_threshold_is_a_parameter(spark, feed):
-    assert tuples(qualification.qualify_leads(spark, feed, threshold=60).where("ingest_id = 3"), "status") == [("processed",)]
+    outcomes = qualification.qualify_leads(spark, feed, threshold=60)
+    assert tuples(outcomes.where("ingest_id = 3"), "status") == [("processed",)]
 
 
 def test_a_model_label_that_cannot_be_stored_is_refused(spark, feed):
@@ -126,7 +130,8 @@ def test_runs_resume_after_a_stop_and_never_double_a_lead(spark, small_dir, tabl
     for _ in range(2):
         outcomes = qualification.resume_qualification(spark, small_dir, out)
     assert_matches_sql(outcomes.drop("run_number"), QUALIFY_LEADS_SQL, small_dir)
-    assert all(run == (1 if ingest_id in first_ids else 2) for ingest_id, run in tuples(outcomes, "ingest_id", "run_number"))
+    runs = tuples(outcomes, "ingest_id", "run_number")
+    assert all(run == (1 if ingest_id in first_ids else 2) for ingest_id, run in runs)
     output = Warehouse(spark, out)
     assert output.last_run == 2
     for name in FILLED_TABLES:
@@ -152,7 +157,12 @@ def test_a_replay_stores_the_leads_that_failures_had_cost(spark, feed, out):
 
 
 def test_direct_records_are_taken_as_they_are(spark, tables, out):
-    payloads = ['{"email": " A@B ", "role": 5, "extra": [1]}', '{"email": " A@B ", "full_name": null}', '{"email": null}', "[]"]
+    payloads = [
+        '{"email": " A@B ", "role": 5, "extra": [1]}',
+        '{"email": " A@B ", "full_name": null}',
+        '{"email": null}',
+        "[]",
+    ]
     data = tables(
         submissions=[{"received_at": START, "payload": text} for text in payloads],
         verify_replies=[reply(verify_body(), email=" A@B ")],
@@ -178,7 +188,8 @@ def test_the_whole_flow_prefers_stored_leads_and_can_be_repeated(spark, tables,
     export = str(tmp_path / "export")
     for _ in range(2):
         contacts = qualification.intake_to_crm(spark, data, out, export_path=export)
-    assert tuples(contacts, "EMAIL", "PRENOM", "SMS", "is_new") == [(emails[1], "", None, True), (emails[0], "Old", None, False)]
+    winners = tuples(contacts, "EMAIL", "PRENOM", "SMS", "is_new")
+    assert winners == [(emails[1], "", None, True), (emails[0], "Old", None, False)]
     assert tuples(read_crm_file(spark, export), "record") == [("beaten@x.example;;",), ("tie@x.example;Old;",)]
     assert Warehouse(spark, out).read("leads").select("id").distinct().count() == 4
     assert Warehouse(spark, data).read("leads").count() == 2

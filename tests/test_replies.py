@@ -132,7 +132,8 @@ def test_requests_go_out_once_and_only_for_leads_that_got_that_far(spark, tables
     assert company in research[0][3]
     scoring = dicts(providers.scoring_requests(spark, data).orderBy("ingest_id"))
     assert [(row["sector"], row["context"]) for row in scoring] == [("None", "😀" * 600), ("", "😀" * 600)]
-    assert all(scoring[0][name] in scoring[0]["prompt"] for name in ("full_name", "role", "company", "sector", "context"))
+    request = scoring[0]
+    assert all(request[name] in request["prompt"] for name in ("full_name", "role", "company", "sector", "context"))
 
 
 def test_merging_old_replies_again_leaves_the_cache_alone(spark, small_dir, out):

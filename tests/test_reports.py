@@ -26,7 +26,12 @@ def test_totals_count_a_lead_once_per_score(spark, tables):
 
 @pytest.mark.parametrize(
     ("job", "null_as"),
-    [(reports.qualified_leads, 1000), (stages.order_for_export, 1000), (reports.leads_scored, -1), (stages.order_by_score, -1)],
+    [
+        (reports.qualified_leads, 1000),
+        (stages.order_for_export, 1000),
+        (reports.leads_scored, -1),
+        (stages.order_by_score, -1),
+    ],
 )
 def test_lists_descend_by_score_with_nulls_at_their_end(spark, medium_dir, job, null_as):
     scores = [null_as if row.score is None else row.score for row in job(spark, medium_dir).collect()]
@@ -69,7 +74,8 @@ def test_audience_estimates_are_close_to_exact_counts(spark, large_dir):
     for row in read_rows(large_dir, "leads"):
         sector, month = row["sector"] or "", str(row["created_at"] or "")[:7]
         if "@" in (row["email"] or ""):
-            for key in [("sector_month", sector, month), ("sector", sector, "*"), ("month", "*", month), ("all", "*", "*")]:
+            keys = [("sector_month", sector, month), ("sector", sector, "*"), ("month", "*", month), ("all", "*", "*")]
+            for key in keys:
                 emails[key].append(row["email"].strip().lower())
     estimates = {row[:3]: row[3:] for row in tuples(reports.approx_audience_size(spark, large_dir))}
     assert estimates.keys() == emails.keys()

@@ -101,7 +101,8 @@ def test_exact_median(crowded):
     rows = crowded.withColumn("value", F.when(F.col("id") % 11 > 0, F.hash("id")))
     for key, value in tuples(rows.dropna(subset=["key", "value"]), "key", "value"):
         values[key].append(value)
-    assert dict(tuples(exact_median(rows, "key", "value", "id"))) == {k: statistics.median(v) for k, v in values.items()}
+    expected = {k: statistics.median(v) for k, v in values.items()}
+    assert dict(tuples(exact_median(rows, "key", "value", "id"))) == expected
 
 
 def test_as_of_takes_the_latest_row_up_to_each_event(crowded):

@@ -1,43 +1,60 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
+
 import pytest
 
 from leadflow.cli import jobs
 from leadflow.operators import skew
 from leadflow.plans import stages
 from tests.hostile import write_hostile_copy
-from tests.support import assert_matches_sql, statement_of, write_tables
+from tests.support import NO_BROADCAST, assert_matches_sql, settings, statement_of, write_tables
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != stages.__name__]
 
 
+def compare_side_by_side(request, spark, folder):
+    """Runs the comparisons of the selected tests in threads, as one small job leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, folder), statement_of(job), folder)
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in names}
+
+
 @pytest.fixture(scope="module")
-def hostile_dir(medium_dir, tmp_path_factory):
-    return write_hostile_copy(medium_dir, tmp_path_factory.mktemp("hostile"))
+def on_samples(request, spark, medium_dir):
+    return compare_side_by_side(request, spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def on_hostile_tables(request, spark, medium_dir, tmp_path_factory):
+    folder = write_hostile_copy(medium_dir, tmp_path_factory.mktemp("hostile"))
+    # Tables this small need a denser sample for their hot keys to be found and split.
+    with settings(spark, NO_BROADCAST), mock.patch.object(skew, "SAMPLE_ONE_IN", 4):
+        return compare_side_by_side(request, spark, folder)
 
 
-def check(spark, name, folder):
-    assert_matches_sql(STATED[name](spark, folder), statement_of(STATED[name]), folder)
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return compare_side_by_side(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+def test_on_the_sample_tables(on_samples, name):
+    on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_with_hot_keys_nulls_and_repeats(spark, hostile_dir, no_broadcast, monkeypatch, name):
-    # Tables this small need a denser sample for their hot keys to be found and split.
-    monkeypatch.setattr(skew, "SAMPLE_ONE_IN", 4)
-    check(spark, name, hostile_dir)
+def test_with_hot_keys_nulls_and_repeats(on_hostile_tables, name):
+    on_hostile_tables[name].result()
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

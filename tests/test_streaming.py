@@ -96,7 +96,8 @@ def test_totals_are_published_after_each_batch(spark, tables, inbox, out):
 
 def test_a_late_submission_joins_two_bursts(spark, tables, inbox, out):
     def bursts():
-        return [row[1:] for row in tuples(monitors.stream_submission_bursts(spark, tables(), out, settings=inbox.settings))]
+        found = monitors.stream_submission_bursts(spark, tables(), out, settings=inbox.settings)
+        return [row[1:] for row in tuples(found)]
 
     times = [at(), at(minutes=30), at(minutes=90), at(minutes=90), at(minutes=120, microseconds=1), at(days=400)]
     inbox.deliver("submissions", [submission(number, time) for number, time in enumerate(times)])
@@ -107,7 +108,8 @@ def test_a_late_submission_joins_two_bursts(spark, tables, inbox, out):
 
 def test_a_reply_may_arrive_before_its_submission(spark, tables, inbox, out):
     received = at(minutes=9)
-    fetched = {1: at(minutes=19), 2: at(minutes=19, microseconds=1), 3: at(minutes=9, microseconds=-1), 4: at(minutes=11)}
+    times = [at(minutes=19), at(minutes=19, microseconds=1), at(minutes=9, microseconds=-1), at(minutes=11)]
+    fetched = dict(enumerate(times, 1))
     inbox.deliver("score_replies", [reply(None, time, ingest_id=ingest_id) for ingest_id, time in fetched.items()])
     assert monitors.stream_scoring_lag(spark, tables(), out, settings=inbox.settings).isEmpty()
     inbox.deliver("submissions", [submission(ingest_id, received) for ingest_id in fetched])
@@ -120,7 +122,8 @@ def test_a_reply_may_arrive_before_its_submission(spark, tables, inbox, out):
 def test_a_late_update_fills_in_but_never_overwrites(spark, tables, inbox, out):
     key = {"campaign_id": "c", "lead_id": "a"}
     data = tables(campaign_leads=[{**key, "status": "pending", "bounce_reason": "old", "replied_at": at()}])
-    newer = write("update", "campaign_leads", {"status": "replied", "bounce_reason": None}, at(hours=2), write_id=1, **key)
+    replied = {"status": "replied", "bounce_reason": None}
+    newer = write("update", "campaign_leads", replied, at(hours=2), write_id=1, **key)
     older = write("update", "campaign_leads", {"status": "sent", "touch_number": 2}, at(hours=1), write_id=2, **key)
     unusable = write("update", "campaign_leads", {"status": "x", "sent_at": "today"}, at(hours=3), write_id=3, **key)
     unmatched = write("update", "campaign_leads", {}, write_id=4, campaign_id="c")

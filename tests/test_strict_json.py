@@ -29,7 +29,7 @@ def test_only_exactly_one_strict_object_parses(spark):
     chance = random.Random(2)
     sound = '{"a": "x\\n\\u00e9", "b": [1, -2.5, null], "A": {"c": true, "c": false}, "a": ""}'
     texts = [None, "", "null", "[{}]", '"{}"', "{}{}", "{},{}", "{}]", '{},"x"]', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    texts += [" \t{}\r\n", "﻿{}", "{}\xa0", "{}\0", "{} // note", "```json\n{}\n```", '{"a": 01}', '{"a": "\t"}']
+    texts += [" \t{}\r\n", "\ufeff{}", "{}\xa0", "{}\0", "{} // note", "```json\n{}\n```", '{"a": 01}', '{"a": "\t"}']
     for _ in range(4000):
         place = chance.randrange(len(sound) + 1)
         texts.append(sound[:place] + chance.choice([*"{}[]\",:\\' \n1x.-", ""]) + sound[place + chance.randint(0, 1) :])
@@ -41,7 +41,8 @@ def test_only_exactly_one_strict_object_parses(spark):
 def test_absent_differs_from_null_and_strings_from_numbers(spark):
     value = F.col("fields")["k"]
     rows = parse(spark, ["{}", '{"k": null}', '{"k": "7"}', '{"k": 7}', '{"k": true}', '{"K": 7}'])
-    assert list(map(tuple, rows.select(value.isNull(), J.is_null(value), J.as_string(value), J.as_rounded_int(value)).collect())) == [
+    readings = rows.select(value.isNull(), J.is_null(value), J.as_string(value), J.as_rounded_int(value))
+    assert list(map(tuple, readings.collect())) == [
         (True, False, None, None),
         (False, True, None, None),
         (False, False, "7", None),
@@ -60,8 +61,10 @@ def test_integers_keep_their_spelling(spark):
 
 
 def test_extreme_documents_do_not_fail_the_job(spark):
-    texts = ['{"k":' + "[" * depth + "]" * depth + "}" for depth in (900, 100_000)] + ['{"k":"' + "\\n" * 500_000 + '"}']
-    assert [row[0] for row in parse(spark, texts).select(J.is_string(F.col("fields")["k"])).collect()] == [False, None, True]
+    texts = ['{"k":' + "[" * depth + "]" * depth + "}" for depth in (900, 100_000)]
+    texts.append('{"k":"' + "\\n" * 500_000 + '"}')
+    readings = parse(spark, texts).select(J.is_string(F.col("fields")["k"]))
+    assert [row[0] for row in readings.collect()] == [False, None, True]
 
 
 def test_filters_do_not_repeat_the_parse(spark, small_dir):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadflow.plans.maintenance import compact_tables
 from leadflow.sources.scratch import scratch_space, shared_folder
 from leadflow.sources.warehouse import Upsert, Warehouse
 from tests.support import lead, tuples
@@ -24,8 +25,8 @@ def test_appends_upserts_and_replacements_apply_in_order(spark, out):
     expected = [(0, "a"), (1, "c"), (2, "b"), (3, "c"), (4, "a")]
     assert tuples(Warehouse(spark, out).read("t")) == expected
 
-    assert tables.compact() == ["t"] and tables.compact() == []
-    assert len(tables.live_paths("t")) == 1
+    assert tuples(compact_tables(spark, out)) == [("t",)] and compact_tables(spark, out).isEmpty()
+    assert len(Warehouse(spark, out).live_paths("t")) == 1
     assert tuples(Warehouse(spark, out).read("t")) == expected
 
 
@@ -72,6 +73,7 @@ def test_scratch_numbers_rows_closely_and_cleans_up_after_itself(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c/"}, sparkContext=context)) == "hdfs:///c"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
