@@ -68,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadflow", description="Qualify, export and report on sales leads.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        about, as_written = _description(job), argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about, formatter_class=as_written)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not the screen")
@@ -98,9 +98,14 @@ def main() -> None:
     run(get_session(f"leadflow {command.job.__name__}"), command)
 
 
+def _description(documented: Callable[..., Any]) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
     for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
         if parameter.annotation is StreamSettings:
+            command.epilog = _description(StreamSettings)
             _add_options(command, StreamSettings)
         elif name not in ("spark", "data_dir"):
             command.add_argument("--" + name.replace("_", "-"), **_option(parameter))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.computed import with_computed
+from leadflow.functions.text import matches
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
@@ -25,6 +26,11 @@ _END_MARKER = secrets.token_hex(12)
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
+def object_with(*keys: str) -> str:
+    """The shape of an object of which only some members matter."""
+    return "struct<" + ",".join(f"{key}:variant" for key in keys) + ">"
+
+
 def with_json(rows: DataFrame, name: str, text: Column | str, shape: str = OBJECT) -> DataFrame:
     """Add ``text`` parsed to ``shape``, or null unless it is exactly one JSON value of that shape.
 
@@ -69,9 +75,13 @@ def as_string(value: Column) -> Column:
     return F.when(is_string(value), convert(value, "string"))
 
 
-def as_rounded_int(value: Column) -> Column:
-    """A JSON number rounded to a whole one; null beyond 32 bits and for any other value."""
-    return F.when(is_number(value), convert(value, "decimal(10,0)").try_cast("int"))
+def as_rounded_int(value: Column, or_quoted: bool = False) -> Column:
+    """A JSON number rounded to a whole one; null beyond 32 bits and for any other value.
+
+    With ``or_quoted``, a string of digits with an optional sign counts as a number too.
+    """
+    numeric = is_number(value) | matches(convert(value, "string"), "[+-]?[0-9]+") if or_quoted else is_number(value)
+    return F.when(numeric, convert(value, "decimal(10,0)").try_cast("int"))
 
 
 def integer_as_written(value: Column, document: Column | str, key: Column) -> Column:

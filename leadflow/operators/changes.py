@@ -96,8 +96,9 @@ def lead_patches(screened: DataFrame) -> DataFrame:
 
 
 def corrected_leads(leads: DataFrame, patches: DataFrame) -> DataFrame:
-    patched = apply_patches(leads.join(patches, "lead_id", "left"), LEAD_CORRECTIONS)
-    return patched.withColumn("updated_at", F.coalesce("patched_at", "updated_at")).select(leads.columns)
+    """The leads that have patches, with these applied."""
+    patched = apply_patches(leads.join(patches, "lead_id"), LEAD_CORRECTIONS)
+    return patched.withColumn("updated_at", F.col("patched_at")).select(leads.columns)
 
 
 def delete_requests(pending: DataFrame, table: str) -> DataFrame:

@@ -97,9 +97,9 @@ def with_phone_channels(contacts: DataFrame, filled: bool) -> DataFrame:
     return contacts.withColumns({channel: F.when(F.lit(filled), F.col("SMS")) for channel in PHONE_COLUMNS})
 
 
-def in_export_order(rows: DataFrame) -> DataFrame:
-    """Null scores first, then descending. Sorting by ``lead_id`` too lets one common score span many tasks."""
-    return rows.orderBy(F.desc_nulls_first("score"), "lead_id")
+def in_export_order(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Null scores first, then descending. Breaking all ties lets one common score span many tasks."""
+    return rows.orderBy(F.desc_nulls_first("score"), "lead_id", *tie_breakers)
 
 
 def changed_contacts(

@@ -16,6 +16,7 @@ LEAD_DEFAULTS = {"full_name": "", "email": "", "company": "", "role": "", "secto
 LEAD_FIELDS = tuple(LEAD_DEFAULTS)
 REQUIRED_FIELDS = ("full_name", "email", "company", "role")
 
+# What a sender is told about an accepted submission.
 RECEIPT_MESSAGE = "Lead %s queued for processing"
 
 
@@ -32,7 +33,7 @@ def screen_submissions(submissions: DataFrame) -> DataFrame:
     fields = F.col("fields")
     field_faults = F.array(*(_fault(name, _field_fault(name, fields[name])) for name in LEAD_FIELDS))
     faults = F.when(fields.isNull(), _not_an_object()).otherwise(field_faults)
-    checked = with_computed(J.with_json(submissions, "fields", "payload"), "faults", faults)
+    checked = with_computed(_with_fields(submissions), "faults", faults)
 
     accepted = F.array_max(F.col("faults.fault")).isNull()
     values = {name: _or_default(name, fields[name]) for name in LEAD_FIELDS}
@@ -53,7 +54,7 @@ def screen_direct_records(submissions: DataFrame) -> DataFrame:
     fields = F.col("fields")
     accepted = fields.isNotNull()
     return (
-        J.with_json(submissions, "fields", "payload")
+        _with_fields(submissions)
         .withColumns(
             {
                 "faults": F.filter(_not_an_object(), lambda _: ~accepted),
@@ -129,6 +130,10 @@ def lines_as_submissions(screened_lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(submissions: DataFrame) -> DataFrame:
+    return J.with_json(submissions, "fields", "payload", J.object_with(*LEAD_FIELDS))
+
+
 def _field_fault(name: str, value: Column) -> Column:
     if name not in REQUIRED_FIELDS:
         return F.when(~J.is_null(value) & ~J.is_string(value), "wrong_type")

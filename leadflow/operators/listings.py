@@ -36,20 +36,21 @@ def qualified_leads(
 ) -> DataFrame:
     """A row for every score in ``tiers`` and deliverable validation of a lead, in the export's order."""
     rows = combinations(leads, scores.where(in_tiers(tiers)), validations.where("deliverable"), "inner")
-    return in_export_order(
-        rows.select("lead_id", "first_name", "last_name", "email", "phone", "company", "sector", *SCORE_SUMMARY)
-    )
+    lead = ("lead_id", "first_name", "last_name", "email", "phone", "company", "sector")
+    return in_export_order(rows, "score_id", "validation_id").select(*lead, *SCORE_SUMMARY)
 
 
 def scored_leads(leads: DataFrame, scores: DataFrame, validations: DataFrame) -> DataFrame:
     """All leads with each of their scores and validations, best first. Leads without either stay."""
     rows = combinations(leads, scores, validations, "left")
     lead = ("lead_id", "full_name", "email", "company", "role", "sector")
-    return in_ranking_order(rows.select(*lead, *SCORE_SUMMARY, "deliverable", "created_at"))
+    ranked = in_ranking_order(rows, "score_id", "validation_id")
+    return ranked.select(*lead, *SCORE_SUMMARY, "deliverable", "created_at")
 
 
-def in_ranking_order(rows: DataFrame) -> DataFrame:
-    return rows.orderBy(F.desc_nulls_last("score"), "lead_id")
+def in_ranking_order(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Descending with null scores last, which is the other end from where the export has them."""
+    return rows.orderBy(F.desc_nulls_last("score"), "lead_id", *tie_breakers)
 
 
 def top_per_sector(leads: DataFrame, scores: DataFrame, validations: DataFrame, count: int) -> DataFrame:

@@ -17,6 +17,8 @@ from leadflow.schema import REPLY_FIELDS
 from leadflow.sources.providers import Provider
 from leadflow.sources.scratch import scratch_space
 
+MAX_WAVES = 10
+
 
 def call_in_waves(requests: DataFrame, key: str, provider: Provider) -> Iterator[DataFrame]:
     """The replies to all requests in one or more portions, each to be written before the next is taken.
@@ -25,9 +27,12 @@ def call_in_waves(requests: DataFrame, key: str, provider: Provider) -> Iterator
     """
     with scratch_space(requests.sparkSession) as scratch:
         requests = scratch.keep(requests)
-        waves = 1 + requests.count() // (_workers(requests, provider) * provider.calls_per_wave)
+        waves = min(1 + requests.count() // (_workers(requests, provider) * provider.calls_per_wave), MAX_WAVES)
+        requests = requests.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+        if waves > 1:
+            requests = scratch.keep(requests, partition_by="wave")
         for wave in range(waves):
-            yield call_provider(requests.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave), key, provider)
+            yield call_provider(requests.where(F.col("wave") == wave).drop("wave"), key, provider)
 
 
 def call_provider(requests: DataFrame, key: str, provider: Provider) -> DataFrame:

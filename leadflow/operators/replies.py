@@ -1,13 +1,13 @@
 """What the three providers answered: email verdicts, company research and lead assessments.
 
-Each ``parse_*`` function judges every row of a reply log by its ``body`` alone. The functions named
+Each ``parse_*`` function reads every row of a reply log by its ``body`` alone. The functions named
 after their result first reduce the log to the latest reply per key, so superseded bodies are never parsed.
 """
 
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from leadflow.functions import strict_json as J
 from leadflow.functions.scoring import ASSESSMENT_FIELDS, FALLBACK_ASSESSMENT
-from leadflow.functions.text import matches
 from leadflow.functions.times import calendar_day
 from leadflow.operators.grouping import last_per_key, union_all
 from leadflow.operators.skew import narrowed
@@ -24,6 +23,7 @@ from leadflow.schema import SCORE_RANGE, TIERS
 # An address is deliverable from this verifier score on.
 DELIVERABLE_FROM = 70
 
+# The status of an address when the verifier gave none.
 UNKNOWN_STATUS = "unknown"
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -69,7 +69,7 @@ def parse_verification(replies: DataFrame, threshold: float = DELIVERABLE_FROM)
     failed = data.isNull() | (score.isNotNull() & ~J.is_number(score))
     no_score = failed | score.isNull()
     reaches = F.coalesce(J.convert(score, "decimal(38,30)") >= threshold, J.convert(score, "double") >= threshold)
-    parsed = J.with_json(replies, "data", "body", "struct<data:struct<score:variant,status:variant>>")
+    parsed = J.with_json(replies, "data", "body", f"struct<data:{J.object_with('score', 'status')}>")
     return (
         parsed.withColumn("data", F.col("data.data"))
         .withColumns(
@@ -112,9 +112,9 @@ def parse_assessment(replies: DataFrame) -> DataFrame:
     the assessment not storable. The tier is the model's own and is never recomputed.
     """
     answer = F.col("answer")
-    usable = F.sort_array(F.map_keys(answer)).eqNullSafe(F.lit(sorted(ASSESSMENT_FIELDS)))
-    fallback = F.col("fallback")
-    readers = {int: _whole_number, str: J.as_string}
+    exact_keys = F.sort_array(F.map_keys(answer)) == F.lit(sorted(ASSESSMENT_FIELDS))
+    fallback = answer.isNull()
+    readers = {int: partial(J.as_rounded_int, or_quoted=True), str: J.as_string}
     values = {
         name: F.when(fallback, default).otherwise(readers[type(default)](answer[name]))
         for name, default in FALLBACK_ASSESSMENT.items()
@@ -123,8 +123,8 @@ def parse_assessment(replies: DataFrame) -> DataFrame:
     allowed = F.coalesce(F.col("score").between(*SCORE_RANGE) & F.col("tier").isin(*TIERS), F.lit(True))
     return (
         J.with_json(replies, "answer", "body")
-        .withColumn("fallback", ~usable)
-        .withColumns(values)
+        .withColumn("answer", F.when(exact_keys, F.struct(*(answer[name].alias(name) for name in ASSESSMENT_FIELDS))))
+        .withColumns({**values, "fallback": fallback})
         .withColumn("storable", typed & allowed)
         .drop("answer")
     )
@@ -192,12 +192,6 @@ def cache_changes(cache: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _whole_number(value: Column) -> Column:
-    """Models also put numbers in quotes, and the scores table takes those if they are plain integers."""
-    text = J.as_string(value)
-    return F.coalesce(J.as_rounded_int(value), F.when(matches(text, "[+-]?[0-9]+"), text.try_cast("int")))
-
-
 def _calls(provider: str, log: DataFrame, *columns: Column | str) -> DataFrame:
     day = calendar_day("fetched_at")
     return log.select(F.lit(provider).alias("provider"), day.alias("day"), "latency_ms", *columns)

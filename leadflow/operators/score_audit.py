@@ -93,7 +93,7 @@ def score_weights(scores: DataFrame) -> DataFrame:
 def _least_squares(moments: Column) -> Column:
     def solve(sums):
         """Eliminate the inputs. That leaves the weights in the last column, above the squared error."""
-        rows = [[Fraction(value) for value in row] for row in sums]
+        rows = [[Fraction(int(value)) for value in row] for row in sums]
         for place in range(len(rows) - 1):
             if rows[place][place] == 0:
                 return None
@@ -101,6 +101,6 @@ def _least_squares(moments: Column) -> Column:
             rows = [[value - row[place] * step for value, step in zip(row, pivot)] for row in rows]
             rows[place] = pivot
         *weights, squared_error = (row[-1] for row in rows)
-        return *map(float, weights), math.sqrt(squared_error / sums[0][0])
+        return *map(float, weights), math.sqrt(squared_error / int(sums[0][0]))
 
-    return F.udf(solve, _FIT, useArrow=False)(moments)
+    return F.udf(solve, _FIT, useArrow=True)(moments)

@@ -94,11 +94,11 @@ def merge_lead_updates(spark: SparkSession, data_dir: str, output_dir: str | Non
         screened = scratch.keep(changes.screen_updates(updates, leads, "leads", changes.LEAD_CORRECTIONS))
         patches = changes.lead_patches(screened)
         tables.commit(
+            upsert={"leads": Upsert(changes.corrected_leads(leads, patches), ["id"])},
             replace={
-                "leads": changes.corrected_leads(leads, patches),
                 "lead_update_counts": patches.select("lead_id", "updates"),
                 "refused_lead_updates": changes.refused_updates(screened),
-            }
+            },
         )
     merged = tables.read("leads").join(tables.read("lead_update_counts"), "lead_id", "left")
     return merged.select("lead_id", *changes.LEAD_CORRECTIONS, "updates", "updated_at").fillna(0, ["updates"])

@@ -69,7 +69,7 @@ def replay_dead_letters(
 
     These are the ones with a dead letter at 'verify', whose rejection says nothing about the address,
     or at 'store', and that are still not stored. Any that now get through are stored as usual. Returns
-    the new outcomes, which replace the old ones.
+    the new outcomes, which replace the old ones. Records that bypassed the endpoint are left alone.
     """
     qualification.check_model_label(model_label)
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
@@ -77,6 +77,8 @@ def replay_dead_letters(
     fatal = letters.where(F.col("stage").isin("verify", "store"))
     with scratch_space(spark) as scratch:
         unstored = output.read("outcomes").where(~F.col("stored")).select("ingest_id")
+        if output.has("direct_records"):
+            unstored = unstored.join(output.read("direct_records"), "ingest_id", "left_anti")
         lost = scratch.keep(unstored.join(fatal, "ingest_id", "left_semi"))
         again = intake.without_redeliveries(data.read("submissions")).join(lost, "ingest_id", "left_semi")
         screened = scratch.keep(intake.screen_submissions(again))

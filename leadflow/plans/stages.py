@@ -162,7 +162,8 @@ def leads_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``leads_with_scores`` in ranking order: descending, null scores last."""
-    return listings.in_ranking_order(leads_with_scores(spark, data_dir))
+    pairs = listings.with_every_score(*Warehouse(spark, data_dir).read_all("leads", "scores"), "left")
+    return listings.in_ranking_order(pairs, "score_id").select("lead_id", "score", "tier")
 
 
 def count_total(spark: SparkSession, data_dir: str) -> DataFrame:

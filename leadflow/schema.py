@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+# The values that a stored tier and score may have.
 TIERS = ("A", "B", "C")
 SCORE_RANGE = (0, 100)
 

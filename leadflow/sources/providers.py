@@ -27,8 +27,8 @@ class Provider:
     ``call`` takes one request row as a mapping and returns the body of the answer, or raises. It runs on
     the executors, so it must be picklable. Each of ``workers`` tasks (by default one per core) makes
     one call at a time, gives it ``timeout`` seconds and waits ``pause`` seconds before the next. The
-    service thus sees at most ``workers / pause`` calls a second. Replies are committed whenever each
-    task has made about ``calls_per_wave`` calls.
+    service thus sees at most ``workers / pause`` calls a second. If a task has more than
+    ``calls_per_wave`` calls to make, the replies are committed in several waves.
     """
 
     call: Callable[[Mapping[str, Any]], str]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def stream_scoring_lag(
     own_slot = time_slot("received_at", SCORING_DEADLINE_SECONDS)
     lag = seconds_between("received_at", "fetched_at")
     matches = (
-        without_redeliveries(submissions)
+        _once(submissions)
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
         .join(replies.withColumn("slot", time_slot("fetched_at", SCORING_DEADLINE_SECONDS)), ["ingest_id", "slot"])
         .where(lag.between(0, SCORING_DEADLINE_SECONDS))
@@ -109,4 +110,18 @@ def chain_bursts(slots: DataFrame) -> DataFrame:
 
 def _screened_once(submissions: DataFrame, column: str) -> DataFrame:
     """Screening comes first, so that only three narrow columns are shuffled to remove redeliveries."""
-    return without_redeliveries(screen_submissions(submissions).select("ingest_id", "received_at", column))
+    return _once(screen_submissions(submissions).select("ingest_id", "received_at", column))
+
+
+def _once(submissions: DataFrame) -> DataFrame:
+    """A stream without its redeliveries.
+
+    Unlike a batch job, a stream shuffles every copy to the task that remembers its id. So copies that
+    were read together are dropped beforehand, and a sender stuck in a retry loop cannot flood that task.
+    """
+
+    def drop_copies(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return without_redeliveries(submissions.mapInArrow(drop_copies, submissions.schema))

@@ -28,7 +28,7 @@ class StreamSettings:
     progress_dir: where offsets and state are kept; by default ``_progress`` in the output folder.
     every: a trigger interval such as '30 seconds', to run until stopped. Without it the stream ends
         when it has read what is there.
-    files_per_batch: the most files of one table that a batch takes from ``source_dir``.
+    files_per_batch: the most files of one table that a batch takes.
     compact_every: rewrite the output tables as single parts after this many batches.
     """
 
@@ -53,7 +53,7 @@ class StreamRun:
             folder, files_per_batch = f"{self.settings.source_dir}/{table}", self.settings.files_per_batch
         else:
             folder, files = self._backfill_folder(table)
-            files_per_batch = math.ceil(files / BACKFILL_BATCHES)
+            files_per_batch = min(math.ceil(files / BACKFILL_BATCHES), self.settings.files_per_batch)
         reader = self.spark.readStream.schema(TABLES[table].schema)
         return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(folder)
 
@@ -86,14 +86,16 @@ class StreamRun:
             self.output.commit(upsert={table: Upsert(better, [key])})
 
     def _backfill_folder(self, table: str) -> tuple[str, int]:
-        """A folder of the table's files and their number. A table that is no such folder is copied into one."""
-        holder = self.data
-        if len(holder.live_paths(table)) > 1 or len(holder.read(table).inputFiles()) < BACKFILL_BATCHES:
-            holder = Warehouse(self.spark, f"{self.progress_dir}/backfill")
-            if not holder.has(table):
-                files = BACKFILL_BATCHES * self.spark.sparkContext.defaultParallelism
-                holder.save(table, self.data.read(table).repartition(files))
-        return holder.live_paths(table)[0], len(holder.read(table).inputFiles())
+        """A folder with a copy of the table, and its number of files.
+
+        The copy is made at the first start and kept with the progress. A restart must find the same
+        files, or it would take the rows of a table that was rewritten meanwhile for new ones.
+        """
+        copies = Warehouse(self.spark, f"{self.progress_dir}/backfill")
+        if not copies.has(table):
+            rows, enough_files = self.data.read(table), BACKFILL_BATCHES * self.spark.sparkContext.defaultParallelism
+            copies.save(table, rows if len(rows.inputFiles()) >= enough_files else rows.repartition(enough_files))
+        return copies.live_paths(table)[0], len(copies.read(table).inputFiles())
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -104,6 +106,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if spark.sparkContext.master.startswith("local"):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -114,6 +114,10 @@ def assert_matches_sql(frame, statement, folder):
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
+def optimized_plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
 def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

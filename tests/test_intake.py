@@ -59,7 +59,7 @@ def test_lists_every_fault(spark, tables):
     ]
 
 
-def test_csv_lines_are_judged_strictly(spark, tables):
+def test_csv_lines_are_read_strictly(spark, tables):
     nothing = (None,) * 6
     expected = {
         "Ada, A@B.example ,Acme,CTO,,": ("accepted", "Ada", "A@b.example", "Acme", "CTO", "", "webhook"),

@@ -62,9 +62,10 @@ def test_defaults_fill_omitted_keys_only(spark, tables):
 
 
 def test_load_outcomes_and_typed_rows(spark, tables, out):
+    repeated_key = '{"mbv_score": "loses", "mbv_score": 1.005, "mx_found": null}'
     named = {"full_name": "New", "name": "New"}
     cases = [
-        (write("insert", "validations", {"mbv_score": 1.005, "mx_found": None}, lead_id="later"), "loaded"),
+        (write("insert", "validations", repeated_key, lead_id="later"), "loaded"),
         (write("insert", "leads", {}, lead_id="later"), "invalid"),
         (write("insert", "leads", {**named, "raw_data": {"a": [1]}, "created_at": None}, lead_id="later"), "loaded"),
         (write("insert", "leads", named, lead_id="later"), "duplicate"),

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order of arrival, stops and replays. Hand-built rows are made up."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from decimal import Decimal
 
@@ -21,6 +23,7 @@ from tests.support import (
     stopping_before_commit,
     submission,
     tuples,
+    verify_body,
     write,
 )
 
@@ -46,7 +49,8 @@ class Inbox:
 
     def deliver(self, table, rows):
         number = len(list((self.folder / table).iterdir()))
-        pq.write_table(arrow_table(table, rows), self.folder / table / f"{number}.parquet")
+        pq.write_table(arrow_table(table, rows), self.folder / "incomplete")
+        (self.folder / "incomplete").rename(self.folder / table / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -77,13 +81,38 @@ def test_a_stream_to_which_nothing_has_come_yet(spark, tables, inbox, job):
     assert_matches_sql(job(spark, empty, settings=inbox.settings), statement_of(job), empty)
 
 
-def test_a_table_of_many_files_is_backfilled_in_place(spark, inbox, tmp_path, out):
-    for hour in range(4):
-        inbox.deliver("submissions", [submission(hour, at(hours=hour))])
-    (tmp_path / "submissions.parquet").symlink_to(inbox.folder / "submissions")
-    assert monitors.stream_intake_volume(spark, str(tmp_path), out).count() == 4
-    assert Warehouse(spark, out).last_run > 1
-    assert not list(tmp_path.glob("out/**/backfill"))
+def test_a_backfill_takes_several_batches_and_ignores_a_later_rewrite(spark, tables, out):
+    data = tables(leads=[lead("a")], scores=[{"lead_id": "a"}] * 100)
+    leads.stream_lead_stats(spark, data, out)
+    assert len(Warehouse(spark, out).live_paths("score_tallies")) > 1
+    stored = Warehouse(spark, data)
+    stored.save("scores", stored.read("scores").repartition(30))
+    assert leads.stream_lead_stats(spark, data, out).first().total == 100
+
+
+def test_a_running_stream_sees_new_files_and_new_replies(spark, tables, inbox, out):
+    data = tables()
+
+    def wait_for_run(number):
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, out).last_run < number:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(leads.stream_qualify, spark, data, out, settings=replace(inbox.settings, every="1 second"))
+        try:
+            inbox.deliver("submissions", [submission(1)])
+            wait_for_run(1)
+            verdict = arrow_table("verify_replies", [reply(verify_body(), email="ada@acme.example")])
+            Warehouse(spark, data).commit(append={"verify_replies": spark.createDataFrame(verdict)})
+            inbox.deliver("submissions", [submission(1), submission(2)])
+            wait_for_run(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(job.result(), "ingest_id", "status") == [(1, "rejected"), (2, "processed")]
 
 
 def test_totals_are_published_after_each_batch(spark, tables, inbox, out):
@@ -100,7 +129,7 @@ def test_a_late_submission_joins_two_bursts(spark, tables, inbox, out):
         return [row[1:] for row in tuples(found)]
 
     times = [at(), at(minutes=30), at(minutes=90), at(minutes=90), at(minutes=120, microseconds=1), at(days=400)]
-    inbox.deliver("submissions", [submission(number, time) for number, time in enumerate(times)])
+    inbox.deliver("submissions", [submission(number, moment) for number, moment in enumerate(times)])
     assert bursts() == [(times[0], times[1], 2), (times[2], times[2], 2)]
     inbox.deliver("submissions", [submission(9, at(minutes=60), email="ADA@acme.example"), submission(5, times[5])])
     assert bursts() == [(times[0], times[2], 5)]
@@ -110,7 +139,7 @@ def test_a_reply_may_arrive_before_its_submission(spark, tables, inbox, out):
     received = at(minutes=9)
     times = [at(minutes=19), at(minutes=19, microseconds=1), at(minutes=9, microseconds=-1), at(minutes=11)]
     fetched = dict(enumerate(times, 1))
-    inbox.deliver("score_replies", [reply(None, time, ingest_id=ingest_id) for ingest_id, time in fetched.items()])
+    inbox.deliver("score_replies", [reply(None, when, ingest_id=ingest_id) for ingest_id, when in fetched.items()])
     assert monitors.stream_scoring_lag(spark, tables(), out, settings=inbox.settings).isEmpty()
     inbox.deliver("submissions", [submission(ingest_id, received) for ingest_id in fetched])
     monitors.stream_scoring_lag(spark, tables(), out, settings=inbox.settings)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leadflow.functions import strict_json as J
-from tests.support import executed_plan
+from tests.support import optimized_plan
 
 
 def parse(spark, texts):
@@ -70,4 +70,4 @@ def test_extreme_documents_do_not_fail_the_job(spark):
 def test_filters_do_not_repeat_the_parse(spark, small_dir):
     parsed = J.with_json(spark.read.parquet(f"{small_dir}/submissions.parquet"), "fields", "payload")
     filtered = parsed.where(J.is_string(F.col("fields")["email"]) & J.is_string(F.col("fields")["role"]))
-    assert executed_plan(filtered).count("parseJson") == 1
+    assert optimized_plan(filtered).count("parseJson") == 1
