@@ -87,21 +87,29 @@ def send_list(
     waiting = spread_join(members.where(F.col("status").isin(*OPEN_STATUSES)), plans, "campaign_id", row_id="id")
     due = waiting.where((F.col("touch_number") <= F.col("touch_count")) & rested)
 
-    addresses = leads.where(F.col("email").contains("@")).select("lead_id", contact_email("email").alias("email"))
     addressed = (
         first_per_key(due, MEMBER_KEY, ["id"], "id", "touch_number")
-        .join(addresses, "lead_id")
+        .join(_addresses(leads), "lead_id")
         .join(latest_scores(scores, "personalization_hook"), "lead_id", "left")
     )
-    opted_out = members.where(F.col("status").isin(*SUPPRESSING_STATUSES)).select("lead_id").distinct()
-    suppressed = addresses.join(opted_out, "lead_id").select("email").distinct()
     return (
         first_per_key(addressed, ["campaign_id", "email"], ["id"], "lead_id", "touch_number", "personalization_hook")
-        .join(suppressed, "email", "left_anti")
+        .join(suppressed_addresses(members, leads), "email", "left_anti")
         .select("campaign_id", "email", "lead_id", "touch_number", "personalization_hook")
     )
 
 
+def suppressed_addresses(members: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each ``email`` that must get no more mail, with how many memberships ``bounced`` and ``unsubscribed``."""
+    per_lead = (
+        members.where(F.col("status").isin(*SUPPRESSING_STATUSES))
+        .groupBy("lead_id")
+        .agg(*(F.count_if(F.col("status") == status).alias(status) for status in SUPPRESSING_STATUSES))
+    )
+    totals = (F.sum(status).alias(status) for status in SUPPRESSING_STATUSES)
+    return _addresses(leads).join(per_lead, "lead_id").groupBy("email").agg(*totals)
+
+
 def performance(campaigns: DataFrame, members: DataFrame) -> DataFrame:
     """Members, sends, replies, bounces and the exact median time to reply of every campaign."""
     contacted = F.col("sent_at").isNotNull()
@@ -145,3 +153,7 @@ def reply_rate_by_tier(members: DataFrame, scores: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("contacted"), F.count_if("replied").alias("replied"))
         .withColumn("reply_rate", F.col("replied") / F.col("contacted"))
     )
+
+
+def _addresses(leads: DataFrame) -> DataFrame:
+    return leads.where(F.col("email").contains("@")).select("lead_id", contact_email("email").alias("email"))

@@ -27,21 +27,20 @@ def without_redeliveries(submissions: DataFrame) -> DataFrame:
 def screen_submissions(submissions: DataFrame) -> DataFrame:
     """Hold each payload against the rules of the lead endpoint.
 
-    Adds ``accepted``, ``faults`` (an array of field and fault), the six lead fields and ``raw_data``,
-    which is those fields as JSON. Refused rows have nulls in the last seven.
+    Adds ``accepted``, the six lead fields and ``faults``, which ``found_faults`` reads. An accepted row
+    has the fields in place of its payload. A refused one keeps the payload and has null fields.
     """
     fields = F.col("fields")
     field_faults = F.array(*(_fault(name, _field_fault(name, fields[name])) for name in LEAD_FIELDS))
     faults = F.when(fields.isNull(), _not_an_object()).otherwise(field_faults)
-    checked = with_computed(_with_fields(submissions), "faults", faults)
+    no_fault = F.array_max("faults.fault").isNull()
+    checked = with_computed(_with_fields(submissions).withColumn("faults", faults), "accepted", no_fault)
 
-    accepted = F.array_max(F.col("faults.fault")).isNull()
-    values = {name: _or_default(name, fields[name]) for name in LEAD_FIELDS}
+    accepted = F.col("accepted")
     return (
-        checked.withColumns({"accepted": accepted, **{name: F.when(accepted, values[name]) for name in LEAD_FIELDS}})
+        checked.withColumns({name: F.when(accepted, _or_default(name, fields[name])) for name in LEAD_FIELDS})
+        .withColumns({name: F.when(~accepted, F.col(name)) for name in ("payload", "faults")})
         .withColumn("email", intake_email("email"))
-        .withColumn("raw_data", F.when(F.col("accepted"), J.to_json_object(*LEAD_FIELDS)))
-        .withColumn("faults", F.filter("faults", lambda entry: entry.fault.isNotNull()))
         .drop("fields")
     )
 
@@ -49,20 +48,14 @@ def screen_submissions(submissions: DataFrame) -> DataFrame:
 def screen_direct_records(submissions: DataFrame) -> DataFrame:
     """Like ``screen_submissions`` for callers that bypass the endpoint: any JSON object is accepted.
 
-    Values are not cleaned, one that is no string becomes null, and ``raw_data`` is the whole record.
+    Values are not cleaned, one that is no string becomes null, and every row keeps its payload.
     """
     fields = F.col("fields")
     accepted = fields.isNotNull()
     return (
         _with_fields(submissions)
-        .withColumns(
-            {
-                "faults": F.filter(_not_an_object(), lambda _: ~accepted),
-                "accepted": accepted,
-                **{name: F.when(accepted, _or_default(name, fields[name])) for name in LEAD_FIELDS},
-                "raw_data": F.when(accepted, F.col("payload")),
-            }
-        )
+        .withColumns({"faults": F.when(~accepted, _not_an_object()), "accepted": accepted})
+        .withColumns({name: F.when(accepted, _or_default(name, fields[name])) for name in LEAD_FIELDS})
         .drop("fields")
     )
 
@@ -72,9 +65,19 @@ def accepted_leads(submissions: DataFrame) -> DataFrame:
     return screen_submissions(without_redeliveries(submissions)).where("accepted")
 
 
+def raw_data() -> Column:
+    """The JSON record of an accepted row: its payload if screening kept that, else exactly the six fields."""
+    return F.coalesce("payload", J.to_json_object(*LEAD_FIELDS)).alias("raw_data")
+
+
+def found_faults() -> Column:
+    """The ``field`` and ``fault`` of everything that is wrong with a refused row, as an array."""
+    return F.filter("faults", lambda entry: entry.fault.isNotNull())
+
+
 def refusal_reason() -> Column:
-    """The ``faults`` of a screened row in words, such as 'email: bad_syntax, role: missing'."""
-    return F.array_join(F.transform("faults", lambda entry: F.concat_ws(": ", entry.field, entry.fault)), ", ")
+    """The faults of a refused row in words, such as 'email: bad_syntax, role: missing'."""
+    return F.array_join(F.transform(found_faults(), lambda entry: F.concat_ws(": ", entry.field, entry.fault)), ", ")
 
 
 def quarantined(screened: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ REPLY_PRIOR_ROWS = 30.0
 # A word's vote is damped as if it had also been seen in this many texts of no sector in particular.
 WORD_PRIOR_TEXTS = 2
 
-SCORE_STEPS = list(range(10, 100, 10))
+# Scores enter the reply model in steps of this size.
+SCORE_STEP = 10
 
 _MID_SCORE = sum(SCORE_RANGE) / 2
 
@@ -195,5 +196,6 @@ def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
 
 def _steps_reached(name: str, score: Column) -> Column:
     """A score as traits like 'score>=40', one for every step it reaches. An unknown score counts as middling."""
-    reached = F.filter(F.lit(SCORE_STEPS), lambda step: F.coalesce(score, F.lit(_MID_SCORE)) >= step)
-    return F.transform(reached, lambda step: F.concat_ws(">=", F.lit(name), step))
+    steps = [f"{name}>={step}" for step in range(SCORE_STEP, max(SCORE_RANGE), SCORE_STEP)]
+    reached = F.greatest(F.coalesce(score, F.lit(_MID_SCORE)) / SCORE_STEP, F.lit(0)).cast("int")
+    return F.slice(F.lit(steps), 1, reached)

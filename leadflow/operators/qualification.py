@@ -18,7 +18,7 @@ from leadflow.functions.text import null_if_empty, or_empty
 from leadflow.functions.times import calendar_day
 from leadflow.operators import replies
 from leadflow.operators.constraints import breaks_limits, conform
-from leadflow.operators.intake import LEAD_FIELDS, refusal_reason
+from leadflow.operators.intake import LEAD_FIELDS, raw_data, refusal_reason
 from leadflow.operators.skew import narrowed, spread_join
 from leadflow.schema import STORED_TABLES
 
@@ -60,14 +60,16 @@ def past_the_gate(leads: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def attach_research(leads: DataFrame, research: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Add ``research_outcome`` ('no_reply' if there is none), ``company_desc`` and ``raw_response``."""
-    names = {"outcome": "research_outcome", "content": "company_desc", "body": "raw_response"}
-    research = research.withColumnsRenamed(names)
-    return (
-        spread_join(leads, research, "company", "left", row_id="ingest_id", origin=origin)
-        .withColumn("company_desc", F.when(F.col("research_outcome").isNull(), "").otherwise(F.col("company_desc")))
-        .fillna("no_reply", ["research_outcome"])
-    )
+    """Add ``research_outcome``, which is 'no_reply' if there is none, and the other columns of ``research``."""
+    research = research.withColumnRenamed("outcome", "research_outcome")
+    joined = spread_join(leads, research, "company", "left", row_id="ingest_id", origin=origin)
+    return joined.fillna("no_reply", ["research_outcome"])
+
+
+def research_texts() -> list[Column]:
+    """Attached research as it is stored: the text, which is '' without a reply, and the reply itself."""
+    text = F.when(F.col("research_outcome") == "no_reply", "").otherwise(F.col("content"))
+    return [text.alias("company_desc"), F.col("body").alias("raw_response")]
 
 
 def attach_assessments(leads: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def attach_assessments(leads: DataFrame, assessments: DataFrame) -> DataFrame:
 
 
 def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
-    """One wide row per screened submission, with its outcome and all that is stored about it.
+    """One wide row per screened submission, with its fields, verdict, assessment and outcome.
 
     ``status`` is 'quarantined' if intake refused it, 'rejected' if its address is not deliverable and
     else 'processed'. A processed lead is ``stored``, and gets a ``lead_id``, unless the lead or its
@@ -85,11 +87,10 @@ def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
     answer or could not be asked because the research reply held no text.
     """
     # Assessments come first, as removing redeliveries has just partitioned the rows by ingest_id.
-    # Research comes last, so that its long texts are never shuffled once per lead.
+    # Of the research only the outcome is needed. Its long texts are joined when they are written.
     rows = attach_assessments(screened, answers.assessments)
-    rows = rows.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
     rows = attach_verdicts(rows, answers.verdicts, origin=screened)
-    rows = attach_research(rows, answers.research, origin=screened)
+    rows = attach_research(rows, answers.research.select("company", "outcome"), origin=screened)
 
     accepted, processed, answer = F.col("accepted"), F.col("deliverable"), F.col("answer")
     fallback, stored = F.col("fallback"), F.col("stored")
@@ -109,13 +110,7 @@ def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
         )
         .withColumns({**assessment, "refused_values": F.when(processed, null_if_empty(F.concat_ws(", ", *broken)))})
         .withColumn("stored", processed & F.col("refused_values").isNull())
-        .withColumns(
-            {
-                "lead_id": F.when(stored, stable_uuid("submission", "ingest_id")),
-                "company_desc": F.when(stored, F.col("company_desc")),
-                "raw_response": F.when(stored, F.col("raw_response")),
-            }
-        )
+        .withColumn("lead_id", F.when(stored, stable_uuid("submission", "ingest_id")))
         .drop("answer")
     )
 
@@ -141,22 +136,23 @@ def dead_letters(results: DataFrame) -> DataFrame:
 
 
 def rows_to_store(
-    results: DataFrame, highest_ids: Mapping[str, int], model_label: str, now: datetime
+    results: DataFrame, research: DataFrame, highest_ids: Mapping[str, int], model_label: str, now: datetime
 ) -> dict[str, DataFrame]:
     """The new rows of leads, scores, validations and enrichments: exactly one in each per stored lead.
 
     ``results`` has a ``serial`` column, which is added to each table's highest id so far.
     """
-    columns = {
-        "leads": [*LEAD_FIELDS, "raw_data"],
-        "scores": [*ASSESSMENT_FIELDS, F.lit(model_label).alias("model_used")],
-        "validations": ["email_status", "hunter_score", "deliverable"],
-        "enrichments": [F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"), "company_desc", "raw_response"],
-    }
     stored = results.where("stored")
+    researched = attach_research(stored.select("serial", "lead_id", "ingest_id", "company"), research)
+    sources = {
+        "leads": (stored, [*LEAD_FIELDS, raw_data()]),
+        "scores": (stored, [*ASSESSMENT_FIELDS, F.lit(model_label).alias("model_used")]),
+        "validations": (stored, ["email_status", "hunter_score", "deliverable"]),
+        "enrichments": (researched, [F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"), *research_texts()]),
+    }
     return {
-        table: conform(stored.select((F.col("serial") + highest_ids[table]).alias("id"), "lead_id", *given), table, now)
-        for table, given in columns.items()
+        table: conform(rows.select((F.col("serial") + highest_ids[table]).alias("id"), "lead_id", *given), table, now)
+        for table, (rows, given) in sources.items()
     }
 
 

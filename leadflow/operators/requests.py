@@ -35,7 +35,7 @@ def research_requests(leads: DataFrame, template: str = prompts.RESEARCH_TEMPLAT
 
 def scoring_requests(leads: DataFrame, research: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """One request per submitted lead, except where the research reply held no text. Those get the fallback."""
-    excerpts = research.select("company", "outcome", _excerpt("content").alias("content"))
+    excerpts = research.select("company", "outcome", _excerpt("content").alias("company_desc"))
     researched = attach_research(leads, excerpts, origin).where(F.col("research_outcome") != "no_text")
     return scoring_prompts(researched, "ingest_id")
 

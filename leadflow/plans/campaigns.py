@@ -66,7 +66,7 @@ def reply_rate_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def _enroll(pairs: DataFrame, tables: Warehouse, scratch: Scratch, **reports: DataFrame) -> DataFrame:
     """Append the new pairs to ``campaign_leads`` and list them in ``last_enrollments``, in one commit."""
     new = scratch.keep_numbered(campaigns.new_members(pairs, tables.read("campaign_leads")))
-    members = new.withColumn("id", F.col("serial") + tables.highest_ids("campaign_leads")["campaign_leads"])
+    members = tables.with_new_ids("campaign_leads", new)
     tables.commit(
         append={"campaign_leads": conform(members, "campaign_leads", utc_now())},
         replace={"last_enrollments": new.drop("serial"), **reports},

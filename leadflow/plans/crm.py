@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.functions.scoring import GOOD_TIERS
 from leadflow.operators import contacts
+from leadflow.operators.campaigns import suppressed_addresses
 from leadflow.plans import period
 from leadflow.schema import NAME_COLUMNS, PHONE_COLUMNS
 from leadflow.sources.crm_file import default_export_name, read_crm_file, write_crm_file
@@ -73,6 +75,18 @@ def crm_export_delta(
     return changes.drop("lead_id", "score")
 
 
+def crm_suppression_list(spark: SparkSession, data_dir: str, *, tiers: Sequence[str] = GOOD_TIERS) -> DataFrame:
+    """List the addresses that bounced or unsubscribed, for the CRM to block.
+
+    The export goes by scores and validations alone, so it can hold such addresses. ``exported`` marks those.
+    """
+    data = Warehouse(spark, data_dir)
+    winners = contacts.best_per_email(contacts.export_candidates(*data.read_all(*EXPORT_TABLES), tiers))
+    exported = winners.select(F.col("EMAIL").alias("email"), F.lit(True).alias("exported"))
+    suppressed = suppressed_addresses(*data.read_all("campaign_leads", "leads"))
+    return suppressed.join(exported, "email", "left").fillna(False)
+
+
 def export_exclusions(spark: SparkSession, data_dir: str, *, tiers: Sequence[str] = GOOD_TIERS) -> DataFrame:
     """Explain for every stored lead whether it reaches the export and, if not, why."""
     return contacts.export_exclusions(*Warehouse(spark, data_dir).read_all(*EXPORT_TABLES), tiers)

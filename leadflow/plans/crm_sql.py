@@ -48,6 +48,16 @@ FROM {winners("combinations")} AS new LEFT JOIN {winners("older")} AS old USING
 WHERE old.lead_id IS NULL OR new."PRENOM" <> old."PRENOM" OR new."NOM" <> old."NOM" OR new."SMS" <> old."SMS"
 """
 
+CRM_SUPPRESSION_LIST_SQL = f"""
+WITH {COMBINATIONS}
+SELECT email, count(*) FILTER (status = 'bounced') AS bounced,
+    count(*) FILTER (status = 'unsubscribed') AS unsubscribed,
+    EXISTS (SELECT 1 FROM combinations WHERE combinations."EMAIL" = cleaned.email) AS exported
+FROM cleaned JOIN campaign_leads USING (lead_id)
+WHERE contains(email, '@')
+GROUP BY email
+HAVING bounced + unsubscribed > 0"""
+
 EXPORT_EXCLUSIONS_SQL = f"""
 WITH {COMBINATIONS},
 contests AS (

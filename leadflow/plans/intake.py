@@ -27,7 +27,7 @@ def ingest_json(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output = Warehouse(spark, output_dir)
     with scratch_space(spark) as scratch:
         screened = scratch.keep(intake.screen_submissions(submissions))
-        accepted = screened.where("accepted").select("ingest_id", "received_at", *intake.LEAD_FIELDS, "raw_data")
+        accepted = screened.where("accepted").select("ingest_id", "received_at", *intake.LEAD_FIELDS, intake.raw_data())
         output.commit(
             replace={
                 "accepted_leads": accepted,
@@ -71,7 +71,7 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every faulty field of every refused submission, so that senders can repair their feeds."""
     submissions = intake.without_redeliveries(Warehouse(spark, data_dir).read("submissions"))
-    return intake.screen_submissions(submissions).select("ingest_id", F.inline("faults"))
+    return intake.screen_submissions(submissions).select("ingest_id", F.inline(intake.found_faults()))
 
 
 def check_email_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def land_json_files(spark: SparkSession, data_dir: str, *, source: str) -> DataF
 
     def as_submissions(lines: DataFrame) -> DataFrame:
         filled = lines.where(F.col("line_text") != "")
-        return filled.select("serial", "delivered_at", "line_text").toDF("ingest_id", "received_at", "payload")
+        return filled.withColumnsRenamed({"delivered_at": "received_at", "line_text": "payload"})
 
     return _land(Warehouse(spark, data_dir), source, "submissions", as_submissions)
 
@@ -99,7 +99,7 @@ def land_csv_files(spark: SparkSession, data_dir: str, *, source: str) -> DataFr
 
     def as_csv_lines(lines: DataFrame) -> DataFrame:
         numbered = look_back(lines.withColumn("file", F.concat_ws(" ", *FILE_KEY)), "file", LINE_ORDER)
-        return numbered.withColumnsRenamed({"serial": "line_id", "position": "line_no", "delivered_at": "uploaded_at"})
+        return numbered.withColumnsRenamed({"position": "line_no", "delivered_at": "uploaded_at"})
 
     return _land(Warehouse(spark, data_dir), source, "csv_lines", as_csv_lines)
 
@@ -110,6 +110,5 @@ def _land(tables: Warehouse, source: str, table: str, arrange: Callable[[DataFra
         new_files = scratch.keep(files.join(tables.read_or_empty("landed_files", files.schema), FILE_KEY, "left_anti"))
         lines = read_lines(tables.spark, source, new_files.agg(F.min("delivered_at")).first()[0] or datetime.max)
         lines = scratch.keep_numbered(spread_join(lines, new_files, FILE_KEY, "left_semi", row_id="place"))
-        lines = lines.withColumn("serial", F.col("serial") + tables.highest_ids(table)[table])
-        tables.commit(append={table: arrange(lines), "landed_files": new_files})
+        tables.commit(append={table: arrange(tables.with_new_ids(table, lines)), "landed_files": new_files})
     return tables.read(table)

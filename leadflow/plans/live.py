@@ -1,8 +1,8 @@
 """Jobs that call the providers themselves.
 
 Replies are committed to their log before anything uses them. A later failure, a lost executor or
-a second run therefore never pays for a logged answer again. Only a task that dies in the middle of
-its calls repeats them.
+a second run therefore never pays for a usable answer again. Only calls whose wave had not been
+committed yet are repeated.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadflow.functions.scoring import ASSESSMENT_FIELDS
 from leadflow.functions.times import moment, utc_now
 from leadflow.operators import replies, requests
+from leadflow.operators.backfill import as_enrichments
 from leadflow.operators.constraints import conform
 from leadflow.operators.history import latest_research_texts
 from leadflow.operators.intake import LEAD_FIELDS, screen_submissions
@@ -22,7 +23,6 @@ from leadflow.operators.lookup import call_in_waves
 from leadflow.operators.qualification import (
     DEFAULT_MODEL_LABEL,
     OUTCOME_COLUMNS,
-    RESEARCH_PROVIDER_LABEL,
     Answers,
     check_model_label,
     past_the_gate,
@@ -93,17 +93,9 @@ def live_company_research(
         log = tables.read_or_empty("research_replies").where(F.col("fetched_at") >= moment(reuse_since))
         return replies.parse_research(replies.latest_replies(log, "company"))
 
-    usable = F.col("outcome") == "ok"
-    _ask(researcher, wanted, research().where(usable), "company", tables, "research_replies")
+    _ask(researcher, wanted, research().where(F.col("outcome") == "ok"), "company", tables, "research_replies")
     latest = materialize(research())
-    found = latest.where(usable).select(
-        "company",
-        F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"),
-        F.col("content").alias("company_desc"),
-        F.col("body").alias("raw_response"),
-        F.col("fetched_at").alias("enriched_at"),
-    )
-    enrichments = spread_join(leads.select("lead_id", "company"), found, "company", row_id="lead_id")
+    enrichments = spread_join(leads.select("lead_id", "company"), as_enrichments(latest), "company", row_id="lead_id")
     _append_new(enrichments, tables, "enrichments", "enriched_at")
     return wanted.join(latest, "company").select("company", "lead_count", "outcome", "content")
 

@@ -1,4 +1,4 @@
-"""Checking the queue of writes and applying it to the stored tables."""
+"""Keeping the stored tables whole: importing them, checking and applying queued writes, and filling gaps."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import null_if_empty
 from leadflow.functions.times import utc_now
-from leadflow.operators import changes, constraints
-from leadflow.operators.grouping import not_yet_in
+from leadflow.operators import backfill, changes, constraints
+from leadflow.operators.grouping import not_yet_in, union_all
+from leadflow.operators.replies import DELIVERABLE_FROM
 from leadflow.plans import period
 from leadflow.schema import LEAD_DETAIL_TABLES, STORED_TABLES
+from leadflow.sources.dumps import read_dump
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
@@ -140,6 +142,35 @@ def delete_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None
     return tables.read("campaign_deletions")
 
 
+def backfill_lead_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = DELIVERABLE_FROM
+) -> DataFrame:
+    """Give stored leads that lack a validation or research those from the logged replies, calling no provider.
+
+    A lead without a validation never reaches the CRM export, however good its score. New rows are
+    dated like their reply. Returns the lead, table and reply of each, which is nothing on a rerun.
+    """
+    tables = Warehouse(spark, output_dir, data_dir)
+    leads, validations, verify_replies = tables.read_all("leads", "validations", "verify_replies")
+    missing = {
+        "validations": backfill.missing_validations(leads, validations, verify_replies, threshold),
+        "enrichments": backfill.missing_enrichments(leads, *tables.read_all("enrichments", "enrich_replies")),
+    }
+    with scratch_space(spark) as scratch:
+        new = {name: tables.with_new_ids(name, scratch.keep_numbered(rows)) for name, rows in missing.items()}
+        report = [rows.select("lead_id", F.lit(name).alias("table_name"), "reply_id") for name, rows in new.items()]
+        tables.commit(
+            append={name: constraints.conform(rows, name, utc_now()) for name, rows in new.items()},
+            replace={"last_backfill": union_all(report)},
+        )
+    return tables.read("last_backfill")
+
+
+def import_table_dump(spark: SparkSession, data_dir: str, *, table: str, source: str) -> DataFrame:
+    """Replace one of the six stored tables with the CSV dump of it under ``source``, to move off a database."""
+    return Warehouse(spark, data_dir).save(table, read_dump(spark, source, table))
+
+
 def compact_tables(spark: SparkSession, data_dir: str, *, min_parts: int = 2) -> DataFrame:
     """Rewrite each table that many runs have added to as one part. Returns the names of those tables."""
     names = Warehouse(spark, data_dir).compact(min_parts)

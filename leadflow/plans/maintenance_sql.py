@@ -1,6 +1,7 @@
 """The results of the maintenance jobs in DuckDB's SQL."""
 
-from leadflow.functions.text_sql import json_object, name_based_uuid
+from leadflow.functions.text_sql import intake_form, json_object, name_based_uuid, well_formed
+from leadflow.plans.providers_sql import RESEARCH, VERDICTS
 from leadflow.schema import STORED_TABLES
 
 _DECLARED = ",\n        ".join(
@@ -150,3 +151,13 @@ FROM (SELECT DISTINCT campaign_id FROM pending_writes WHERE operation = 'delete'
     LEFT JOIN campaign_leads USING (campaign_id)
 WHERE campaign_id IS NOT NULL
 GROUP BY campaign_id"""
+
+BACKFILL_LEAD_DETAILS_SQL = f"""
+WITH {VERDICTS}, {RESEARCH}
+SELECT lead_id, 'validations' AS table_name, reply_id
+FROM leads ANTI JOIN validations USING (lead_id) JOIN verdicts ON verdicts.email = {intake_form("leads.email")}
+WHERE NOT failed AND {well_formed("leads.email")}
+UNION ALL
+SELECT lead_id, 'enrichments', reply_id
+FROM leads ANTI JOIN enrichments USING (lead_id) JOIN research USING (company)
+WHERE outcome = 'ok'"""

@@ -20,7 +20,7 @@ from leadflow.sources.crm_file import default_export_name
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
-DIRECT_RECORD_COLUMNS = ("ingest_id", *intake.LEAD_FIELDS, "status", "score", "tier", "stored", "raw_data")
+DIRECT_RECORD_COLUMNS = ("ingest_id", *intake.LEAD_FIELDS, "status", "score", "tier", "stored")
 
 
 def qualify_leads(
@@ -82,10 +82,11 @@ def replay_dead_letters(
         lost = scratch.keep(unstored.join(fatal, "ingest_id", "left_semi"))
         again = intake.without_redeliveries(data.read("submissions")).join(lost, "ingest_id", "left_semi")
         screened = scratch.keep(intake.screen_submissions(again))
-        results = scratch.keep_numbered(qualification.qualify(screened, Answers.from_logs(reply_logs(data), threshold)))
+        answers = Answers.from_logs(reply_logs(data), threshold)
+        results = scratch.keep_numbered(qualification.qualify(screened, answers))
         new_letters = qualification.dead_letters(results).join(letters, ["ingest_id", "stage"], "left_anti")
         output.commit(
-            append=_rows_to_store(results, output, model_label) | {"dead_letters": new_letters},
+            append=_rows_to_store(results, answers, output, model_label) | {"dead_letters": new_letters},
             upsert={"outcomes": Upsert(_outcomes(results, output), ["ingest_id"])},
         )
     return output.read("outcomes").where(F.col("run_number") == output.last_run).select(*OUTCOME_COLUMNS)
@@ -217,9 +218,9 @@ def qualify_and_store(
             "dead_letters": qualification.dead_letters(results),
         }
         if direct:
-            reports["direct_records"] = results.where("accepted").select(*DIRECT_RECORD_COLUMNS)
+            reports["direct_records"] = results.where("accepted").select(*DIRECT_RECORD_COLUMNS, intake.raw_data())
         if not (all(map(output.has, reports)) and results.isEmpty()):
-            output.commit(append=_rows_to_store(results, output, model_label) | reports)
+            output.commit(append=_rows_to_store(results, answers, output, model_label) | reports)
 
 
 def qualify_feed(
@@ -234,6 +235,6 @@ def _outcomes(results: DataFrame, output: Warehouse) -> DataFrame:
     return results.select(*OUTCOME_COLUMNS, F.lit(output.last_run + 1).alias("run_number"))
 
 
-def _rows_to_store(results: DataFrame, output: Warehouse, model_label: str) -> dict[str, DataFrame]:
+def _rows_to_store(results: DataFrame, answers: Answers, output: Warehouse, model_label: str) -> dict[str, DataFrame]:
     highest_ids = output.highest_ids("leads", *LEAD_DETAIL_TABLES)
-    return qualification.rows_to_store(results, highest_ids, model_label, utc_now())
+    return qualification.rows_to_store(results, answers.research, highest_ids, model_label, utc_now())

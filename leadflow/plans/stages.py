@@ -39,7 +39,7 @@ def intake_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON record that is kept of each accepted submission."""
-    return _accepted(spark, data_dir).select("ingest_id", "raw_data")
+    return _accepted(spark, data_dir).select("ingest_id", intake.raw_data())
 
 
 def attach_verification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def deliverability_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission past the gate with the research on its company."""
     leads = deliverability_gate(spark, data_dir).select("ingest_id", "company")
-    return qualification.attach_research(leads, _answers(spark, data_dir).research, origin=_accepted(spark, data_dir))
+    researched = qualification.attach_research(leads, _answers(spark, data_dir).research, _accepted(spark, data_dir))
+    return researched.select("company", "ingest_id", "research_outcome", *qualification.research_texts())
 
 
 def attach_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

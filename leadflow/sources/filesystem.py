@@ -43,6 +43,8 @@ class Files:
     def publish(self, staged_file: str, target: str) -> None:
         """Give a finished file its final name, where it takes the place of an earlier version."""
         self._fs.mkdirs(self._path(self.parent(target)))
+        if not self.exists(target) and self._fs.rename(self._path(staged_file), self._path(target)):
+            return
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())

@@ -40,12 +40,19 @@ class Upsert(NamedTuple):
     key: Sequence[str]
 
 
-class _Parts(NamedTuple):
-    """The paths that make up a table now, and the key by which the upserted ones apply."""
+class _Part(NamedTuple):
+    """What one run wrote for one table, in a folder named ``<run>.<mode>[.<key column>...]``."""
 
-    whole: list[str]
-    upserted: list[str]
-    key: list[str]
+    path: str
+    run: str = ""
+    mode: str = "replace"
+    key: Sequence[str] = ()
+
+    @classmethod
+    def named(cls, folder: str, name: str) -> _Part:
+        run, _, rest = name.partition(".")
+        mode, *key = rest.split(".")
+        return cls(f"{folder}/{name}", run, mode, key)
 
 
 class Warehouse:
@@ -70,31 +77,32 @@ class Warehouse:
         return int(self._runs[-1].partition("-")[0]) if self._runs else 0
 
     def has(self, table: str) -> bool:
-        return bool(self._parts(table).whole) or (self._base is not None and self._base.has(table))
-
-    def read(self, table: str) -> DataFrame:
-        """The table's current rows, with its declared schema if it has one."""
-        parts = self._parts(table)
-        if not parts.whole:
-            if self._base is None:
-                raise FileNotFoundError(f"no table {table!r} in {self.root}")
-            return self._base.read(table)
-        rows = self._scan(table, parts.whole)
-        if not parts.upserted:
+        return bool(self._live_parts(table)) or self._only_in_base(table)
+
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table's current rows. The schema is the declared one, else the given one, else that of the files."""
+        if self._only_in_base(table):
+            return self._base.read(table, schema)
+        parts = self._live_parts(table)
+        if not parts:
+            raise FileNotFoundError(f"no table {table!r} in {(self._base or self).root}")
+        upserts = [part for part in parts[1:] if part.mode == "upsert"]
+        rows = self._scan(table, [parts[0], *(part for part in parts[1:] if part.mode == "append")], schema)
+        if not upserts:
             return rows
-        run = F.substring_index(F.col("_metadata.file_path"), "/", -2)
-        newest = self._scan(table, parts.upserted).groupBy(*parts.key).agg(F.max_by(F.struct("*"), run).alias("row"))
-        return newest.select("row.*").unionByName(rows.join(newest, parts.key, "left_anti"))
+        key, run = upserts[0].key, F.substring_index("_metadata.file_path", "/", -2)
+        newest = self._scan(table, upserts, rows.schema).groupBy(key).agg(F.max_by(F.struct("*"), run).alias("row"))
+        return newest.select("row.*").unionByName(rows.join(newest, key, "left_anti"))
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
     def read_or_empty(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Like ``read``, but a table that does not exist yet has no rows and the given or declared schema."""
-        schema = self._schemas.setdefault(table, schema or TABLES[table].schema)
         if self.has(table):
-            return self.read(table)
-        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            return self.read(table, schema)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema or TABLES[table].schema]
+        return self.spark.range(0).select(columns).limit(0)
 
     def highest_ids(self, *tables: str) -> dict[str, int]:
         """For each table, the number after which its new rows are numbered. The id is the first column.
@@ -102,10 +110,14 @@ class Warehouse:
         The newest part gives a first answer. Looking only for greater ids in the rest lets Parquet's
         statistics skip it.
         """
-        paths = {table: self._parts(table).whole for table in tables}
-        newest = {table: self._scan(table, paths[table][-1:]) for table in tables if len(paths[table]) > 1}
-        whole = {table: self.read(table) for table in tables if self.has(table)}
-        return _raised_to_ids_in(whole, _raised_to_ids_in(newest, dict.fromkeys(tables, 0)))
+        parts = {table: self._live_parts(table) for table in tables}
+        newest = {table: self._scan(table, parts[table][-1:]) for table in tables if len(parts[table]) > 1}
+        first_answer = _greatest_ids(newest, at_least=dict.fromkeys(tables, 0))
+        return _greatest_ids({table: self.read(table) for table in tables if self.has(table)}, at_least=first_answer)
+
+    def with_new_ids(self, table: str, numbered: DataFrame) -> DataFrame:
+        """Turn the ``serial`` of rows from ``Scratch.keep_numbered`` into ids that the table does not have yet."""
+        return numbered.withColumn(TABLES[table].fields[0].name, F.col("serial") + self.highest_ids(table)[table])
 
     def commit(
         self,
@@ -144,20 +156,18 @@ class Warehouse:
     def append_numbered(self, table: str, rows: DataFrame) -> None:
         """Append rows to a declared table, giving each a new id. ``rows`` is evaluated exactly once."""
         with scratch_space(self.spark) as scratch:
-            new_id = F.col("serial") + self.highest_ids(table)[table]
-            self.commit(append={table: scratch.keep_numbered(rows).withColumn(TABLES[table].fields[0].name, new_id)})
+            self.commit(append={table: self.with_new_ids(table, scratch.keep_numbered(rows))})
 
     def compact(self, min_parts: int = 2) -> list[str]:
         """Rewrite each table of at least ``min_parts`` parts as one, to keep reads cheap. Returns their names."""
-        crowded = [table for table in self._written_tables() if len(self.live_paths(table)) >= min_parts]
-        if crowded:
-            self.commit(replace={table: self.read(table) for table in crowded})
-        return crowded
+        scattered = [table for table in self._written_tables() if len(self.live_paths(table)) >= min_parts]
+        if scattered:
+            self.commit(replace={table: self.read(table) for table in scattered})
+        return scattered
 
     def live_paths(self, table: str) -> list[str]:
         """The paths that the table is read from. Its other parts are history or leftovers of stopped runs."""
-        parts = self._parts(table)
-        return parts.whole + parts.upserted
+        return [part.path for part in self._live_parts(table)]
 
     def _written_tables(self) -> list[str]:
         return [name for name in self._files.names(self.root) if name.isidentifier() and not name.startswith("_")]
@@ -166,31 +176,28 @@ class Warehouse:
         return self._files.names(f"{self.root}/_commits")
 
     def _only_in_base(self, table: str) -> bool:
-        return self._base is not None and not self._parts(table).whole and self._base.has(table)
+        return self._base is not None and not self._live_parts(table) and self._base.has(table)
 
-    def _parts(self, table: str) -> _Parts:
-        plain = f"{self.root}/{table}.parquet"
-        parts = _Parts([plain] if self._files.exists(plain) else [], [], [])
-        committed = set(self._runs)
-        named = [name.split(".") for name in self._files.names(f"{self.root}/{table}")] if committed else []
+    def _live_parts(self, table: str) -> list[_Part]:
+        """The table's last whole version and the committed changes to it, oldest first."""
+        folder, committed = f"{self.root}/{table}", set(self._runs)
+        parts = [_Part(f"{folder}.parquet")] if self._files.exists(f"{folder}.parquet") else []
+        written = [_Part.named(folder, name) for name in self._files.names(folder)] if committed else []
         # A run that copies a table from the base also changes it, and the copy must come first.
-        for run, mode, *key in sorted((n for n in named if n[0] in committed), key=lambda n: (n[0], n[1] != "replace")):
-            path = f"{self.root}/{table}/{'.'.join([run, mode, *key])}"
-            if mode == "replace" or not parts.whole:
-                parts = _Parts([path], [], [])
-            elif mode == "append":
-                parts.whole.append(path)
-            else:
-                parts = _Parts(parts.whole, [*parts.upserted, path], key)
+        for part in sorted(written, key=lambda part: (part.run, part.mode != "replace")):
+            if part.run in committed:
+                if part.mode == "replace":
+                    parts.clear()
+                parts.append(part)
         return parts
 
-    def _scan(self, table: str, paths: list[str]) -> DataFrame:
-        schema = TABLES[table].schema if table in TABLES else self._schemas.get(table)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+    def _scan(self, table: str, parts: Sequence[_Part], schema: StructType | None = None) -> DataFrame:
+        schema = TABLES[table].schema if table in TABLES else schema or self._schemas.get(table)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*(part.path for part in parts))
 
 
-def _raised_to_ids_in(tables: Mapping[str, DataFrame], highest: dict[str, int]) -> dict[str, int]:
+def _greatest_ids(tables: Mapping[str, DataFrame], at_least: dict[str, int]) -> dict[str, int]:
     if not tables:
-        return highest
-    greater = (rows.where(rows[0] > highest[name]).select(F.lit(name), rows[0]) for name, rows in tables.items())
-    return highest | dict(reduce(DataFrame.union, greater).toDF("table", "id").groupBy("table").max("id").collect())
+        return at_least
+    greater = (rows.where(rows[0] > at_least[name]).select(F.lit(name), rows[0]) for name, rows in tables.items())
+    return at_least | dict(reduce(DataFrame.union, greater).toDF("table", "id").groupBy("table").max("id").collect())

@@ -2,12 +2,26 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
-from leadflow.plans import maintenance
+import pytest
+
+from leadflow.plans import crm, maintenance
 from leadflow.schema import LEAD_DETAIL_TABLES, STORED_TABLES
 from leadflow.sources.warehouse import Warehouse
-from tests.support import at, dicts, lead, read_rows, stopping_before_commit, tuples, write
+from tests.support import (
+    at,
+    dicts,
+    lead,
+    read_rows,
+    reply,
+    research_body,
+    stopping_before_commit,
+    tuples,
+    verify_body,
+    write,
+)
 
 
 def test_each_rule_at_its_edge(spark, tables):
@@ -166,3 +180,34 @@ def test_only_campaigns_without_members_are_deleted(spark, tables, out):
     outcomes = maintenance.delete_campaigns(spark, data, out)
     assert tuples(outcomes) == [("empty", "deleted", 0), ("ghost", "unknown", 1), ("used", "blocked", 1)]
     assert tuples(Warehouse(spark, out).read("campaigns"), "name") == [("other",), ("used",)]
+
+
+def test_backfilled_validations_bring_a_lead_into_the_export(spark, tables):
+    emails = {"new": " Ada@ACME.example", "checked": "Ada@acme.example", "unanswered": "down@acme.example"}
+    data = tables(
+        leads=[lead(key, email=email, company=key) for key, email in emails.items()],
+        scores=[{"lead_id": key, "tier": "A"} for key in emails],
+        validations=[{"lead_id": "checked", "deliverable": False}],
+        verify_replies=[reply(verify_body(), email=emails["checked"]), reply(None, email=emails["unanswered"])],
+        enrich_replies=[reply(research_body("Anvils"), company="checked"), reply(research_body(None), company="new")],
+    )
+    assert crm.crm_contacts(spark, data).isEmpty()
+    filled = maintenance.backfill_lead_details(spark, data, data)
+    assert tuples(filled) == [("checked", "enrichments", 1), ("new", "validations", 1)]
+    assert maintenance.backfill_lead_details(spark, data, data).isEmpty()
+    assert tuples(crm.crm_contacts(spark, data), "EMAIL") == [("ada@acme.example",)]
+    assert tuples(Warehouse(spark, data).read("enrichments"), "company_desc", "enriched_at") == [("Anvils", at())]
+
+
+@pytest.mark.parametrize("table", STORED_TABLES)
+def test_a_table_survives_dump_and_import(spark, medium_dir, tmp_path, out, table):
+    def cell(value):
+        if value is None or isinstance(value, bool):
+            return {None: "", True: "t", False: "f"}[value]
+        text = str(value).rstrip("0") if isinstance(value, datetime) and value.microsecond else str(value)
+        return '"' + text.replace('"', '""') + '"' if value == "" or set(text) & set(',"\r\n') else text
+
+    rows = read_rows(medium_dir, table)
+    records = [rows[0].keys(), *(row.values() for row in rows)]
+    (tmp_path / "dump.csv").write_bytes("".join(",".join(map(cell, record)) + "\n" for record in records).encode())
+    assert dicts(maintenance.import_table_dump(spark, out, table=table, source=str(tmp_path / "dump.csv"))) == rows
