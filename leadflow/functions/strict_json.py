@@ -25,20 +25,24 @@ _END_MARKER = secrets.token_hex(12)
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 
 def object_with(*keys: str) -> str:
     """The shape of an object of which only some members matter."""
     return "struct<" + ",".join(f"{key}:variant" for key in keys) + ">"
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str, shape: str = OBJECT) -> DataFrame:
+def with_json(rows: DataFrame, name: str, text: str, shape: str = OBJECT) -> DataFrame:
     """Add ``text`` parsed to ``shape``, or null unless it is exactly one JSON value of that shape.
 
     Of a repeated key the last one counts. Spark has only a session setting for this, which is
     switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), _without_lone_surrogates(text), F.lit(f',"{_END_MARKER}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARKER
     return with_computed(rows.withColumn(name, marked), name, F.when(complete, F.try_variant_get(name, "$[0]", shape)))
 
@@ -84,14 +88,14 @@ def as_rounded_int(value: Column, or_quoted: bool = False) -> Column:
     return F.when(numeric, convert(value, "decimal(10,0)").try_cast("int"))
 
 
-def integer_as_written(value: Column, document: Column | str, key: Column) -> Column:
+def integer_as_written(value: Column, document: str, key: Column) -> Column:
     """The digits of the member ``key`` of ``document`` if it has neither fraction nor exponent.
 
     A variant does not remember how -0, 1.0 or an integer beyond 64 bits was spelt. For such
     numbers the document is read again with all its numbers put in quotes.
     """
     digits = convert(value, "string")
-    quoted = F.try_parse_json(F.regexp_replace(document, _STRING_OR_NUMBER, '"$1$2"'))
+    quoted = F.try_parse_json(F.regexp_replace(_without_lone_surrogates(document), _STRING_OR_NUMBER, '"$1$2"'))
     spelling = F.try_element_at(convert(quoted, "map<string,string>"), key)
     return F.when((F.schema_of_variant(value) == "BIGINT") & (digits != "0"), digits).when(
         is_number(value), F.regexp_substr(spelling, F.lit(r"\A-?[0-9]+\z"))
@@ -101,3 +105,14 @@ def integer_as_written(value: Column, document: Column | str, key: Column) -> Co
 def to_json_object(*columns: Column | str) -> Column:
     """Serialise columns as one JSON object, writing nulls out rather than dropping their keys."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _without_lone_surrogates(document: str) -> Column:
+    """Turn escapes of half a character into the replacement character.
+
+    Spark would store each as '?' only after comparing keys. Two such keys then give an object that
+    raises whenever it is read, so one payload could stop a whole job.
+    """
+    text = F.col(document)
+    repaired = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(text.contains("\\ud") | text.contains("\\uD"), repaired).otherwise(text)

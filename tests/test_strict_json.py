@@ -60,9 +60,16 @@ def test_integers_keep_their_spelling(spark):
     assert [row[0] for row in spelt.collect()] == integers + [None] * len(others)
 
 
+def test_half_characters_are_replaced_and_whole_ones_kept(spark):
+    escapes = {"\\ud83d\\uDE00": "😀", "\\ud83d": "?", "\\uDE00\\ud83d\\ud83d\\ude00": "??😀", "\\\\ud83d": "\\ud83d"}
+    strings = parse(spark, [f'{{"k": "{escape}"}}' for escape in escapes]).select(J.as_string(F.col("fields")["k"]))
+    expected = [text.replace("?", "\N{REPLACEMENT CHARACTER}") for text in escapes.values()]
+    assert [row[0] for row in strings.collect()] == expected
+
+
 def test_extreme_documents_do_not_fail_the_job(spark):
     texts = ['{"k":' + "[" * depth + "]" * depth + "}" for depth in (900, 100_000)]
-    texts.append('{"k":"' + "\\n" * 500_000 + '"}')
+    texts.append('{"k":"' + "\\n" * 500_000 + "\\ud800" + '"}')
     readings = parse(spark, texts).select(J.is_string(F.col("fields")["k"]))
     assert [row[0] for row in readings.collect()] == [False, None, True]
 
