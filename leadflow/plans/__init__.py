@@ -3,5 +3,5 @@
 A job that writes also takes ``output_dir``, a ``Warehouse`` folder. Left out, that is a new folder in
 the cluster's checkpoint folder. Set to ``data_dir``, the tables are changed in place.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL. The tests compare the two.
+Beside most modules, ``<module>_sql`` states the same results in DuckDB's SQL. The tests compare the two.
 """

@@ -12,8 +12,10 @@ from leadflow.functions.times import utc_now
 from leadflow.operators import backfill, changes, constraints
 from leadflow.operators.grouping import not_yet_in, union_all
 from leadflow.operators.replies import DELIVERABLE_FROM
+from leadflow.operators.skew import measure_crowding
 from leadflow.plans import period
 from leadflow.schema import LEAD_DETAIL_TABLES, STORED_TABLES
+from leadflow.sources.buckets import Buckets
 from leadflow.sources.dumps import read_dump
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
@@ -177,6 +179,20 @@ def compact_tables(spark: SparkSession, data_dir: str, *, min_parts: int = 2) ->
     return spark.createDataFrame([(name,) for name in names], "table_name string")
 
 
+def bucket_tables(spark: SparkSession, data_dir: str, *, buckets: int) -> DataFrame:
+    """Rewrite the leads and the tables that hang on them in buckets by ``lead_id``, to spare reports their shuffles.
+
+    A table keeps its buckets until it next changes, so run this between loading and reporting. One in
+    which a single lead has a large share of the rows is left alone, as that bucket would hold up every
+    reader. Returns whether each table was ``bucketed``.
+    """
+    tables = Warehouse(spark, data_dir)
+    by_lead = {name: tables.read(name) for name in ("leads", *constraints.child_tables("leads")) if tables.has(name)}
+    even = {name: rows for name, rows in by_lead.items() if measure_crowding(rows, ["lead_id"], "id") is None}
+    tables.commit(replace=even, buckets=dict.fromkeys(even, Buckets("lead_id", buckets)))
+    return spark.createDataFrame([(name, name in even) for name in by_lead], "table_name string, bucketed boolean")
+
+
 def _inserts(tables: Warehouse) -> DataFrame:
     return constraints.queued_writes(tables.read("pending_writes"), "insert")
 

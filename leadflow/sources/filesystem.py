@@ -24,8 +24,11 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def parent(self, path: str) -> str:
-        return self._fs.makeQualified(self._path(path)).getParent().toString()
+        return self._path(self.qualified(path)).getParent().toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""

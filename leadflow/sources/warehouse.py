@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadflow.schema import TABLES
+from leadflow.sources.buckets import Buckets
 from leadflow.sources.filesystem import Files
 from leadflow.sources.scratch import new_folder, scratch_space
 
@@ -41,18 +42,25 @@ class Upsert(NamedTuple):
 
 
 class _Part(NamedTuple):
-    """What one run wrote for one table, in a folder named ``<run>.<mode>[.<key column>...]``."""
+    """What one run wrote for one table, in a folder named ``<run>.<mode>[.<detail>...]``.
+
+    The details of an upsert are its key columns. Those of a replacement are its buckets, if it has any.
+    """
 
     path: str
     run: str = ""
     mode: str = "replace"
-    key: Sequence[str] = ()
+    details: Sequence[str] = ()
 
     @classmethod
     def named(cls, folder: str, name: str) -> _Part:
         run, _, rest = name.partition(".")
-        mode, *key = rest.split(".")
-        return cls(f"{folder}/{name}", run, mode, key)
+        mode, *details = rest.split(".")
+        return cls(f"{folder}/{name}", run, mode, details)
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return Buckets(self.details[0], int(self.details[1])) if self.mode == "replace" and self.details else None
 
 
 class Warehouse:
@@ -90,7 +98,7 @@ class Warehouse:
         rows = self._scan(table, [parts[0], *(part for part in parts[1:] if part.mode == "append")], schema)
         if not upserts:
             return rows
-        key, run = upserts[0].key, F.substring_index("_metadata.file_path", "/", -2)
+        key, run = upserts[0].details, F.substring_index("_metadata.file_path", "/", -2)
         newest = self._scan(table, upserts, rows.schema).groupBy(key).agg(F.max_by(F.struct("*"), run).alias("row"))
         return newest.select("row.*").unionByName(rows.join(newest, key, "left_anti"))
 
@@ -125,19 +133,28 @@ class Warehouse:
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, Upsert] | None = None,
+        buckets: Mapping[str, Buckets] | None = None,
     ) -> None:
-        """Write changes to several tables side by side and make them visible together."""
+        """Write changes to several tables side by side and make them visible together.
+
+        ``buckets`` names the declared tables among ``replace`` that are to be stored in buckets.
+        """
         writes = [(table, "append", rows) for table, rows in (append or {}).items()]
         writes += [(table, ".".join(["upsert", *key]), rows) for table, (rows, key) in (upsert or {}).items()]
         writes += [(table, "replace", self.read(table)) for table, _, _ in writes if self._only_in_base(table)]
-        writes += [(table, "replace", rows) for table, rows in (replace or {}).items()]
+        for table, rows in (replace or {}).items():
+            writes.append((table, ".".join(["replace", *map(str, (buckets or {}).get(table, ()))]), rows))
         run = f"{self.last_run + 1:08d}-{uuid.uuid4().hex[:8]}"
 
         def write(table: str, mode: str, rows: DataFrame) -> None:
             if table in TABLES:
                 rows = rows.to(TABLES[table].schema)
             self._schemas[table] = rows.schema
-            rows.write.parquet(f"{self.root}/{table}/{run}.{mode}")
+            part = _Part.named(f"{self.root}/{table}", f"{run}.{mode}")
+            if part.buckets:
+                part.buckets.write(rows, part.path)
+            else:
+                rows.write.parquet(part.path)
 
         with ThreadPoolExecutor(max(len(writes), 1)) as pool:
             for done in [pool.submit(inheritable_thread_target(self.spark)(write), *each) for each in writes]:
@@ -193,6 +210,8 @@ class Warehouse:
 
     def _scan(self, table: str, parts: Sequence[_Part], schema: StructType | None = None) -> DataFrame:
         schema = TABLES[table].schema if table in TABLES else schema or self._schemas.get(table)
+        if len(parts) == 1 and parts[0].buckets:
+            return parts[0].buckets.read(self.spark, parts[0].path, schema)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*(part.path for part in parts))
 
 

@@ -7,7 +7,17 @@ import pytest
 from leadflow.operators import contacts, listings
 from leadflow.plans import campaigns, crm, maintenance, models, providers, qualification, reports
 from leadflow.sources.warehouse import Warehouse
-from tests.support import executed_plan, optimized_plan, settings
+from tests.support import (
+    INPUT_TABLES,
+    assert_matches_sql,
+    executed_plan,
+    optimized_plan,
+    read_rows,
+    settings,
+    statement_of,
+    tuples,
+    write_tables,
+)
 
 # The JVM interprets methods above this many bytes of code and never compiles them.
 JIT_LIMIT = 8000
@@ -60,6 +70,26 @@ def test_profiles_shuffle_each_table_once(spark, small_dir):
     assert shuffle_keys(listings.current_profiles(*tables)) == ["lead_id"] * 5
 
 
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, medium_dir, tmp_path):
+    folder = tmp_path / "it's a folder"
+    folder.mkdir()
+    rows = {name: read_rows(medium_dir, name) for name in INPUT_TABLES}
+    rows["validations"] += [{"id": -number, "lead_id": "crowded"} for number in range(1, 3000)]
+    data = write_tables(folder, rows)
+    assert tuples(maintenance.bucket_tables(spark, data, buckets=8).where("not bucketed")) == [("validations", False)]
+
+    # A later application starts without the catalog entries.
+    for table in spark.catalog.listTables(pattern="leadflow_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    queue = reports.refresh_queue(spark, data)
+    assert shuffle_keys(queue) == ["lead_id"] and shuffle_keys(reports.lead_stats(spark, data)) == []
+    assert_matches_sql(queue, statement_of(reports.refresh_queue), medium_dir)
+
+    for job in (maintenance.merge_lead_updates, maintenance.load_pending_rows):
+        assert_matches_sql(job(spark, data, data), statement_of(job), medium_dir)
+    assert Warehouse(spark, data).read("leads").count() > len(rows["leads"])
+
+
 def test_qualification_parses_each_document_once(spark, small_dir):
     results = qualification.dry_run(Warehouse(spark, small_dir)).where("stored")
     assert optimized_plan(results).count("parseJson") == 4
