@@ -84,7 +84,9 @@ def as_rounded_int(value: Column, or_quoted: bool = False) -> Column:
 
     With ``or_quoted``, a string of digits with an optional sign counts as a number too.
     """
-    numeric = is_number(value) | matches(convert(value, "string"), "[+-]?[0-9]+") if or_quoted else is_number(value)
+    numeric = is_number(value)
+    if or_quoted:
+        numeric |= matches(convert(value, "string"), "[+-]?[0-9]+")
     return F.when(numeric, convert(value, "decimal(10,0)").try_cast("int"))
 
 

@@ -69,6 +69,7 @@ def _choose_merges(links: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move both ends of each link to the node they merged into, keeping the distinct links between different nodes."""
     original = links.withColumn("link", F.xxhash64("node", "neighbor"))
     links = original
     for end in ("node", "neighbor"):
@@ -80,6 +81,8 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _label_remainder(links: DataFrame) -> DataFrame:
+    """Label what contraction has left. The caller has counted these links, so one task can hold them."""
+
     def union_find(batches):
         parent = {}
 

@@ -19,10 +19,12 @@ def latest_scores(scores: DataFrame, *columns: str) -> DataFrame:
 
 
 def latest_validations(validations: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each lead's latest validation, chosen as in ``latest_scores``."""
     return last_per_key(validations, ["lead_id"], ["validated_at", "id"], *columns)
 
 
 def latest_enrichments(enrichments: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each lead's latest enrichment, chosen as in ``latest_scores``."""
     return last_per_key(enrichments, ["lead_id"], ["enriched_at", "id"], *columns)
 
 

@@ -21,6 +21,7 @@ RECEIPT_MESSAGE = "Lead %s queued for processing"
 
 
 def without_redeliveries(submissions: DataFrame) -> DataFrame:
+    """One row per ``ingest_id``. Rows that share one are exact copies, so it does not matter which stays."""
     return submissions.dropDuplicates(["ingest_id"])
 
 

@@ -78,7 +78,8 @@ def stream_lead_stats(
     """Publish the dashboard's totals in ``dashboard_totals`` after every batch of arriving scores.
 
     The stream keeps tallies per lead. A batch moves the totals by how far the tallies of its leads
-    differ from those last written, which for a replayed batch is not at all.
+    differ from those last written, which for a replayed batch is not at all. The set of leads is taken
+    as fixed; start a new output folder when it changes.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     run = StreamRun("lead_stats", data, output, settings)
@@ -105,7 +106,10 @@ def stream_crm_contacts(
     settings: StreamSettings = StreamSettings(),
     tiers: Sequence[str] = GOOD_TIERS,
 ) -> DataFrame:
-    """Keep ``contacts`` current as scores arrive: per address the lead that would win it in the CRM export."""
+    """Keep ``contacts`` current as scores arrive: per address the lead that would win it in the CRM export.
+
+    Leads and validations are read once, when the stream starts.
+    """
     check_tiers(tiers)
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
     run = StreamRun("crm_contacts", data, output, settings)

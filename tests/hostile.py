@@ -1,7 +1,8 @@
-"""Spoils a copy of the sample tables with hot keys, tied times, nulls and repeats, all made up for the tests."""
+"""Spoils a copy of the sample tables with hot keys, tied times, nulls, extremes and repeats, all made up."""
 
 import json
 import random
+from datetime import datetime
 
 from tests.support import INPUT_TABLES, read_rows, verify_body, write_tables
 
@@ -18,6 +19,15 @@ NEVER_NULL = {
 
 REDELIVERED = {"submissions": "ingest_id", "pending_writes": "write_id"}
 
+EXTREME_TEXTS = ["", " ", "*", "@", "\0", 'a\r\n"b;', "\u3000x@y\x1f", "%s{x}\\", "😀" * 300, "ab " * 2000, "#@", "[]"]
+EXTREME_INTS = [-(2**31), -1, 0, 101, 2**31 - 1]
+EXTREME_TIMES = [datetime.min, datetime(1582, 10, 10), datetime(2025, 3, 9, 2, 30), datetime.max]
+EXTREMES = {
+    **dict.fromkeys(["email", "company", "sector", "first_name", "tier", "tech_stack", "body"], EXTREME_TEXTS),
+    **dict.fromkeys(["score", "fit_score", "hunter_score", "latency_ms"], EXTREME_INTS),
+    **dict.fromkeys(["received_at", "fetched_at", "scored_at", "sent_at", "replied_at"], EXTREME_TIMES),
+}
+
 HOT_EMAIL = "hot@crowd.example"
 HOT_COMPANY = "Crowd Industries"
 
@@ -58,7 +68,9 @@ def write_hostile_copy(source, folder):
 
     for name, table in rows.items():
         nullable = sorted(set(table[0]) - NEVER_NULL.get(name, {"id"}))
+        stretchable = sorted(set(table[0]) & set(EXTREMES))
         for row in table:
+            row.update({column: chance.choice(EXTREMES[column]) for column in stretchable if chance.random() < 0.02})
             row.update({column: None for column in nullable if chance.random() < 0.04})
     for name in REDELIVERED:
         rows[name] += chance.sample(rows[name], 50) + [rows[name][5]] * (len(rows[name]) // 2)

@@ -51,7 +51,7 @@ def test_on_the_sample_tables(on_samples, name):
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_with_hot_keys_nulls_and_repeats(on_hostile_tables, name):
+def test_with_hot_keys_nulls_extremes_and_repeats(on_hostile_tables, name):
     on_hostile_tables[name].result()
 
 
