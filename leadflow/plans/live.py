@@ -28,7 +28,7 @@ from leadflow.operators.qualification import (
     past_the_gate,
 )
 from leadflow.operators.skew import narrowed, spread_join
-from leadflow.plans.qualification import qualify_and_store, unfinished
+from leadflow.plans.qualification import lost_to_failures, qualify_again, qualify_and_store, unfinished
 from leadflow.sources.providers import Provider
 from leadflow.sources.scratch import materialize, scratch_space
 from leadflow.sources.warehouse import Warehouse
@@ -67,11 +67,30 @@ def qualify_leads_live(
     output = Warehouse(spark, output_dir)
     submissions = Warehouse(spark, data_dir).read("submissions")
     check_model_label(model_label)
-    answers = fetch_answers(submissions, output, verifier, researcher, scorer, threshold)
+    answers = fetch_answers(unfinished(submissions, output), output, verifier, researcher, scorer, threshold)
     qualify_and_store(submissions, answers, output, model_label)
     return output.read("outcomes").select(*OUTCOME_COLUMNS)
 
 
+def replay_dead_letters_live(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    verifier: Provider,
+    researcher: Provider,
+    scorer: Provider,
+    threshold: float = replies.DELIVERABLE_FROM,
+    model_label: str = DEFAULT_MODEL_LABEL,
+) -> DataFrame:
+    """Do what ``replay_dead_letters`` does, first repeating the calls that failed. Run it after an outage."""
+    check_model_label(model_label)
+    output = Warehouse(spark, output_dir)
+    lost = lost_to_failures(Warehouse(spark, data_dir).read("submissions"), output)
+    answers = fetch_answers(lost, output, verifier, researcher, scorer, threshold)
+    return qualify_again(lost, answers, output, model_label)
+
+
 def live_company_research(
     spark: SparkSession,
     data_dir: str,
@@ -142,14 +161,13 @@ def fetch_answers(
     scorer: Provider,
     threshold: float,
 ) -> Answers:
-    """Complete the reply logs in ``output`` for the unfinished submissions, one provider after the other.
+    """Complete the reply logs in ``output`` for some distinct submissions, one provider after the other.
 
     Each is asked only about the leads that got that far, and only where it has not answered usably before.
     """
     log = output.read_or_empty
     with scratch_space(output.spark) as scratch:
-        screened = screen_submissions(unfinished(submissions, output))
-        leads = scratch.keep(screened.where("accepted").select("ingest_id", *LEAD_FIELDS))
+        leads = scratch.keep(screen_submissions(submissions).where("accepted").select("ingest_id", *LEAD_FIELDS))
         verified = replies.email_verdicts(log("verify_replies")).where(~F.col("failed"))
         _ask(verifier, leads.select("email").distinct(), verified, "email", output, "verify_replies")
         verdicts = replies.email_verdicts(log("verify_replies"), threshold)

@@ -17,7 +17,7 @@ from leadflow.operators.replies import DELIVERABLE_FROM, ReplyLogs
 from leadflow.plans.crm import EXPORT_TABLES, write_contacts
 from leadflow.schema import LEAD_DETAIL_TABLES, NAME_COLUMNS, PHONE_COLUMNS
 from leadflow.sources.crm_file import default_export_name
-from leadflow.sources.scratch import scratch_space
+from leadflow.sources.scratch import materialize, scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
 DIRECT_RECORD_COLUMNS = ("ingest_id", *intake.LEAD_FIELDS, "status", "score", "tier", "stored")
@@ -71,25 +71,9 @@ def replay_dead_letters(
     or at 'store', and that are still not stored. Any that now get through are stored as usual. Returns
     the new outcomes, which replace the old ones. Records that bypassed the endpoint are left alone.
     """
-    qualification.check_model_label(model_label)
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    letters = output.read("dead_letters")
-    fatal = letters.where(F.col("stage").isin("verify", "store"))
-    with scratch_space(spark) as scratch:
-        unstored = output.read("outcomes").where(~F.col("stored")).select("ingest_id")
-        if output.has("direct_records"):
-            unstored = unstored.join(output.read("direct_records"), "ingest_id", "left_anti")
-        lost = scratch.keep(unstored.join(fatal, "ingest_id", "left_semi"))
-        again = intake.without_redeliveries(data.read("submissions")).join(lost, "ingest_id", "left_semi")
-        screened = scratch.keep(intake.screen_submissions(again))
-        answers = Answers.from_logs(reply_logs(data), threshold)
-        results = scratch.keep_numbered(qualification.qualify(screened, answers))
-        new_letters = qualification.dead_letters(results).join(letters, ["ingest_id", "stage"], "left_anti")
-        output.commit(
-            append=_rows_to_store(results, answers, output, model_label) | {"dead_letters": new_letters},
-            upsert={"outcomes": Upsert(_outcomes(results, output), ["ingest_id"])},
-        )
-    return output.read("outcomes").where(F.col("run_number") == output.last_run).select(*OUTCOME_COLUMNS)
+    lost = lost_to_failures(data.read("submissions"), output)
+    return qualify_again(lost, Answers.from_logs(reply_logs(data), threshold), output, model_label)
 
 
 def persist_results(
@@ -199,6 +183,15 @@ def unfinished(submissions: DataFrame, output: Warehouse) -> DataFrame:
     return not_yet_in(distinct, output.read("outcomes"), "ingest_id") if output.has("outcomes") else distinct
 
 
+def lost_to_failures(submissions: DataFrame, output: Warehouse) -> DataFrame:
+    """The endpoint's submissions that failed at 'verify' or 'store' and are still not stored, each once."""
+    fatal = output.read("dead_letters").where(F.col("stage").isin("verify", "store"))
+    lost = output.read("outcomes").where(~F.col("stored")).select("ingest_id").join(fatal, "ingest_id", "left_semi")
+    if output.has("direct_records"):
+        lost = lost.join(output.read("direct_records"), "ingest_id", "left_anti")
+    return materialize(intake.without_redeliveries(submissions).join(materialize(lost), "ingest_id", "left_semi"))
+
+
 def qualify_and_store(
     submissions: DataFrame, answers: Answers, output: Warehouse, model_label: str, direct: bool = False
 ) -> None:
@@ -223,6 +216,20 @@ def qualify_and_store(
             output.commit(append=_rows_to_store(results, answers, output, model_label) | reports)
 
 
+def qualify_again(submissions: DataFrame, answers: Answers, output: Warehouse, model_label: str) -> DataFrame:
+    """Qualify finished but unstored submissions once more, in one commit. Returns their new outcomes."""
+    qualification.check_model_label(model_label)
+    with scratch_space(output.spark) as scratch:
+        results = scratch.keep_numbered(qualification.qualify(intake.screen_submissions(submissions), answers))
+        known_letters = output.read("dead_letters")
+        new_letters = qualification.dead_letters(results).join(known_letters, ["ingest_id", "stage"], "left_anti")
+        output.commit(
+            append=_rows_to_store(results, answers, output, model_label) | {"dead_letters": new_letters},
+            upsert={"outcomes": Upsert(_outcomes(results, output), ["ingest_id"])},
+        )
+    return output.read("outcomes").where(F.col("run_number") == output.last_run).select(*OUTCOME_COLUMNS)
+
+
 def qualify_feed(
     data: Warehouse, output: Warehouse, threshold: float = DELIVERABLE_FROM, model_label: str = DEFAULT_MODEL_LABEL
 ) -> Warehouse:

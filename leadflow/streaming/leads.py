@@ -16,7 +16,7 @@ from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMN
 from leadflow.operators.replies import DELIVERABLE_FROM
 from leadflow.operators.skew import spread_join
 from leadflow.plans.live import fetch_answers
-from leadflow.plans.qualification import qualify_and_store, reply_logs
+from leadflow.plans.qualification import qualify_and_store, reply_logs, unfinished
 from leadflow.sources.providers import Provider
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
@@ -65,7 +65,7 @@ def stream_qualify_live(
     run = StreamRun("qualify_live", Warehouse(spark, data_dir), output, settings)
 
     def qualify(batch: DataFrame) -> None:
-        answers = fetch_answers(batch, output, verifier, researcher, scorer, threshold)
+        answers = fetch_answers(unfinished(batch, output), output, verifier, researcher, scorer, threshold)
         qualify_and_store(batch, answers, output, model_label)
 
     run.for_each_batch(run.feed("submissions"), qualify)

@@ -111,6 +111,21 @@ def test_live_qualification_pays_for_no_answer_twice(spark, tables, out, recorde
     assert Warehouse(spark, out).read("leads").count() == 3
 
 
+def test_a_live_replay_recovers_the_leads_of_an_outage(spark, tables, out, recorder):
+    data = tables(submissions=[submission(1), submission(2, email="low@x.example")])
+    services = {
+        "researcher": recorder.provider("company", {"Acme": research_body()}),
+        "scorer": recorder.provider("ingest_id", {1: score_body()}),
+    }
+    partly_down = recorder.provider("email", {"low@x.example": verify_body(1)})
+    assert live.qualify_leads_live(spark, data, out, verifier=partly_down, **services).where("stored").isEmpty()
+
+    back_up = recorder.provider("email", {"ada@acme.example": verify_body()})
+    replayed = live.replay_dead_letters_live(spark, data, out, verifier=back_up, **services)
+    assert tuples(replayed, "ingest_id", "score", "stored") == [(1, 85, True)]
+    assert recorder.calls() == {"ada@acme.example": 2, "low@x.example": 1, "Acme": 1, 1: 1}
+
+
 def test_research_is_appended_to_every_lead_of_a_company_once(spark, tables, out, recorder):
     companies = {"a": "Acme", "b": "Acme", "c": "Down", "d": None}
     data = tables(leads=[lead(key, company=name) for key, name in companies.items()], enrichments=[{"lead_id": "a"}])
