@@ -99,7 +99,7 @@ def spread_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which many ``left`` rows may share a key.
 
-    If either side is small enough to broadcast, no key can be a burden. Otherwise left rows with a
+    If ``right`` is small enough to broadcast, no key can be a burden. Otherwise left rows with a
     crowded key are salted by ``row_id``, and the right rows of that key are repeated for each salt.
 
     ``origin`` is a frame that ``left`` was derived from and that has all of its keys. It is looked at
@@ -110,7 +110,7 @@ def spread_join(
     if fits_broadcast(right):
         return left.join(right, on, how)
     if fits_broadcast(origin):
-        return left.join(narrowed(right, origin, on), on, how)
+        right = narrowed(right, origin, on)
     return _salted_join(left, right, on, how, row_id, measure_crowding(origin, on, row_id))
 
 
