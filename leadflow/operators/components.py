@@ -8,16 +8,12 @@ aggregate and two lookups, so no task ever holds a node's neighbours.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.operators.skew import spread_join
 from leadflow.sources.scratch import materialize, scratch_space
 
-# Once contraction has left no more links than this, one task finishes sooner than more steps would.
-REMAINDER_LINKS = 200_000
-
 
 def star_links(holdings: DataFrame) -> DataFrame:
     """Links that connect all nodes holding the same ``token``: each ``node`` to the smallest of them.
@@ -33,20 +29,20 @@ def star_links(holdings: DataFrame) -> DataFrame:
     return linked.where(F.col("node") != F.col("neighbor")).select("node", "neighbor")
 
 
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every node that occurs in ``links`` (``node``, ``neighbor``) with a ``component``.
 
-    The label is some node of the component. Each step is written to the shared folder, which keeps
-    plans short and limits what a lost executor costs to one step.
+    The label is some node of the component. The graph is contracted until no link is left. Each step is
+    written to the shared folder, which keeps plans short and limits what a lost executor costs to one step.
     """
     with scratch_space(links.sparkSession) as scratch:
         links = scratch.keep(links)
         merges: list[DataFrame] = []
-        while not merges or links.count() > remainder_links:
+        while not merges or not links.isEmpty():
             merges.append(scratch.keep(_choose_merges(links, step=len(merges))))
             links = scratch.keep(_contract(links, merges[-1]))
 
-        labels = _label_remainder(links)
+        labels = merges.pop().withColumnRenamed("into", "component")
         for merged in reversed(merges):
             later = scratch.keep(labels).withColumnRenamed("node", "into")
             resolved = spread_join(merged, later, "into", "left", row_id="node")
@@ -78,26 +74,3 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     ends = ("node_into", "neighbor_into")
     contracted = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbor"))
     return contracted.where(F.col("node") != F.col("neighbor")).distinct()
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """Label what contraction has left. The caller has counted these links, so one task can hold them."""
-
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.types[0]
-            for node, neighbor in zip(*batch.to_pydict().values()):
-                parent[root(node)] = root(neighbor)
-        if parent:
-            columns = [pa.array(parent, node_type), pa.array(map(root, parent), node_type)]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return links.repartition(1).mapInArrow(union_find, links.toDF("node", "component").schema)

@@ -61,7 +61,8 @@ def resolve_identities(leads: DataFrame) -> DataFrame:
     tokens = F.array(*(F.concat(F.lit(f"{kind}:"), value) for kind, value in identifiers.items()))
     holdings = leads.select(F.col("lead_id").alias("node"), F.explode(tokens).alias("token")).dropna()
 
-    labels = connected_components(star_links(holdings))
+    with scratch_space(leads.sparkSession) as scratch:
+        labels = connected_components(star_links(scratch.keep(holdings)))
     identities = labels.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     linked = spread_join(labels, identities, "component", row_id="node").withColumnRenamed("node", "lead_id")
     return leads.join(linked, "lead_id", "left").select(

@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow as pa
-import pytest
 
 from leadflow.operators.components import connected_components
 from leadflow.plans import duplicates
@@ -38,15 +37,14 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("remainder_links", [0, 300, 10**6])
-def test_components_of_chains_stars_and_noise(spark, no_broadcast, remainder_links):
+def test_components_of_chains_stars_and_noise(spark, no_broadcast):
     chance = random.Random(4)
     links = [(node, node + 1) for node in range(1500)]
     links += [(3000, leaf) for leaf in range(2000, 4500)]
     links += [(chance.randrange(4400, 6000), chance.randrange(4400, 6000)) for _ in range(800)] + [(7000, 7000)] * 2
     frame = spark.createDataFrame(pa.table(list(zip(*links)), names=["node", "neighbor"]))
     found = defaultdict(list)
-    for node, component in tuples(connected_components(frame, remainder_links)):
+    for node, component in tuples(connected_components(frame)):
         found[component].append(node)
     assert sorted(found.values()) == groups_of(itertools.chain(*links), links)
 
