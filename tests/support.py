@@ -4,7 +4,9 @@ import importlib
 import importlib.util
 import itertools
 import json
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from unittest import mock
@@ -149,5 +151,20 @@ def stopping_before_commit(commit=1):
         yield
 
 
+def losing_shuffle_output(spark, job, data_dir, pause=0.4):
+    """Run a job while all shuffle output vanishes three times. Spark gives a stage up at its fourth failure."""
+    environment, status = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
+    with ThreadPoolExecutor(1) as pool:
+        running, losses = pool.submit(job, spark, data_dir), 0
+        while losses < 3 and not running.done():
+            if status.getActiveStageIds():
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                losses += 1
+                time.sleep(pause)
+            time.sleep(0.05)
+    assert losses > 0
+    return running.result()
+
+
 def _null_safe(row):
     return [(value is not None, value) for value in row]

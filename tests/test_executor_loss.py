@@ -1,16 +1,10 @@
 """Jobs give the same result when all shuffle output vanishes under them, as it does when executors die."""
 
-import time
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from leadflow.plans import duplicates, maintenance, qualification
 from leadflow.streaming import leads
-from tests.support import assert_matches_sql, statement_of
-
-# Spark gives a stage up at its fourth failure in a row.
-LOSSES = 3
+from tests.support import assert_matches_sql, losing_shuffle_output, statement_of
 
 
 @pytest.mark.parametrize(
@@ -23,13 +17,4 @@ LOSSES = 3
     ],
 )
 def test_survives_lost_shuffle_output(spark, medium_dir, no_broadcast, job):
-    environment, status = spark._jsc.sc().env(), spark.sparkContext.statusTracker()
-    with ThreadPoolExecutor(1) as pool:
-        running, losses = pool.submit(job, spark, medium_dir), 0
-        while losses < LOSSES and not running.done():
-            if status.getActiveStageIds():
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-                losses += 1
-            time.sleep(0.4)
-    assert losses > 0
-    assert_matches_sql(running.result(), statement_of(job), medium_dir)
+    assert_matches_sql(losing_shuffle_output(spark, job, medium_dir), statement_of(job), medium_dir)
