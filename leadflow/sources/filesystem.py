@@ -36,6 +36,17 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def starts_with(self, path: str, text: str) -> bool:
+        stream = self._fs.open(self._path(path))
+        try:
+            return stream.readNBytes(len(text.encode())) == text.encode()
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
@@ -44,7 +55,7 @@ class Files:
             stream.close()
 
     def publish(self, staged_file: str, target: str) -> None:
-        """Give a finished file its final name, where it takes the place of an earlier version."""
+        """Give a finished file or folder its final name. A file takes the place of an earlier version."""
         self._fs.mkdirs(self._path(self.parent(target)))
         if not self.exists(target) and self._fs.rename(self._path(staged_file), self._path(target)):
             return

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -26,13 +27,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadflow.schema import TABLES
+from leadflow.operators.skew import narrowed
+from leadflow.schema import STORED_TABLES, TABLES
 from leadflow.sources.buckets import Buckets
 from leadflow.sources.filesystem import Files
 from leadflow.sources.scratch import new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 
+# ``fold`` keeps a table that grows batch by batch within this many parts.
+MAX_PARTS = 8
+
+# The modes of parts that hold a whole table. 'copy' also says that the rows of the base are among them.
+_WHOLE = ("replace", "copy")
+
 
 class Upsert(NamedTuple):
     """Rows that take the place of those with the same key. The key is unique among them and never null."""
@@ -42,25 +50,32 @@ class Upsert(NamedTuple):
 
 
 class _Part(NamedTuple):
-    """What one run wrote for one table, in a folder named ``<run>.<mode>[.<detail>...]``.
+    """What one run wrote for one table, in a folder named ``<run>.<mode>[.<detail>...][~<since>]``.
 
-    The details of an upsert are its key columns. Those of a replacement are its buckets, if it has any.
+    The details of an upsert are its key columns. Those of a whole table are its buckets, if it has any.
+    A part with ``since`` stands for all parts from that run on.
     """
 
     path: str
     run: str = ""
     mode: str = "replace"
     details: Sequence[str] = ()
+    since: str = ""
 
     @classmethod
     def named(cls, folder: str, name: str) -> _Part:
-        run, _, rest = name.partition(".")
+        description, _, since = name.partition("~")
+        run, _, rest = description.partition(".")
         mode, *details = rest.split(".")
-        return cls(f"{folder}/{name}", run, mode, details)
+        return cls(f"{folder}/{name}", run, mode, details, since)
+
+    @property
+    def kind(self) -> str:
+        return ".".join([self.mode, *self.details])
 
     @property
     def buckets(self) -> Buckets | None:
-        return Buckets(self.details[0], int(self.details[1])) if self.mode == "replace" and self.details else None
+        return Buckets(self.details[0], int(self.details[1])) if self.mode in _WHOLE and self.details else None
 
 
 class Warehouse:
@@ -68,15 +83,18 @@ class Warehouse:
 
     Without a ``root`` a new folder in the cluster's checkpoint folder is used. A table that it lacks
     is read from ``base`` and copied from there when it is first changed, so ``base`` stays as it is.
+    If an earlier job without a base began the table here, its rows count as additions to those of ``base``.
     One job writes to a warehouse at a time; any number may read.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, base: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
-        self._base = Warehouse(spark, base) if base else None
         self._files = Files(spark, self.root)
+        elsewhere = base and Files(spark, base).qualified(base) != self._files.qualified(self.root)
+        self._base = Warehouse(spark, base) if elsewhere else None
         self._runs = self._committed_runs()
+        self._histories: dict[str, list[_Part]] = {}
         self._schemas: dict[str, StructType] = {}
 
     @property
@@ -85,30 +103,31 @@ class Warehouse:
         return int(self._runs[-1].partition("-")[0]) if self._runs else 0
 
     def has(self, table: str) -> bool:
-        return bool(self._live_parts(table)) or self._only_in_base(table)
-
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The table's current rows. The schema is the declared one, else the given one, else that of the files."""
-        if self._only_in_base(table):
-            return self._base.read(table, schema)
-        parts = self._live_parts(table)
-        if not parts:
+        return bool(self._history(table)) or self._needs_base(table)
+
+    def holds(self, table: str) -> bool:
+        """Whether the whole table is under ``root`` itself."""
+        return bool(self._history(table)) and not self._needs_base(table)
+
+    def read(self, table: str, schema: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows. The schema is the declared one, else the given one, else that of the files.
+
+        ``keys`` holds the values of the table's key that will be looked up. If they are few, other rows are
+        dropped as the parts are scanned, and only the rest is merged.
+        """
+        if self._needs_base(table):
+            return self._with_base(table, schema)
+        if not self._history(table):
             raise FileNotFoundError(f"no table {table!r} in {(self._base or self).root}")
-        upserts = [part for part in parts[1:] if part.mode == "upsert"]
-        rows = self._scan(table, [parts[0], *(part for part in parts[1:] if part.mode == "append")], schema)
-        if not upserts:
-            return rows
-        key, run = upserts[0].details, F.substring_index("_metadata.file_path", "/", -2)
-        newest = self._scan(table, upserts, rows.schema).groupBy(key).agg(F.max_by(F.struct("*"), run).alias("row"))
-        return newest.select("row.*").unionByName(rows.join(newest, key, "left_anti"))
+        return self._merge(table, self._live_parts(table), schema, keys)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
-    def read_or_empty(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read_or_empty(self, table: str, schema: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but a table that does not exist yet has no rows and the given or declared schema."""
         if self.has(table):
-            return self.read(table, schema)
+            return self.read(table, schema, keys)
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema or TABLES[table].schema]
         return self.spark.range(0).select(columns).limit(0)
 
@@ -141,29 +160,11 @@ class Warehouse:
         """
         writes = [(table, "append", rows) for table, rows in (append or {}).items()]
         writes += [(table, ".".join(["upsert", *key]), rows) for table, (rows, key) in (upsert or {}).items()]
-        writes += [(table, "replace", self.read(table)) for table, _, _ in writes if self._only_in_base(table)]
-        for table, rows in (replace or {}).items():
-            writes.append((table, ".".join(["replace", *map(str, (buckets or {}).get(table, ()))]), rows))
-        run = f"{self.last_run + 1:08d}-{uuid.uuid4().hex[:8]}"
-
-        def write(table: str, mode: str, rows: DataFrame) -> None:
-            if table in TABLES:
-                rows = rows.to(TABLES[table].schema)
-            self._schemas[table] = rows.schema
-            part = _Part.named(f"{self.root}/{table}", f"{run}.{mode}")
-            if part.buckets:
-                part.buckets.write(rows, part.path)
-            else:
-                rows.write.parquet(part.path)
-
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            for done in [pool.submit(inheritable_thread_target(self.spark)(write), *each) for each in writes]:
-                done.result()
-        if self._committed_runs() != self._runs:
-            raise RuntimeError(f"another job wrote to {self.root} meanwhile; nothing was committed")
-        self._files.write_text(f"{self.root}/_commits/{run}", "")
-        self._runs.append(run)
-        log.info("committed run %s of %s in %s", run, sorted({table for table, _, _ in writes}), self.root)
+        copies = {table: self.read(table) for table, _, _ in writes if self._needs_base(table)}
+        for table, rows in {**copies, **(replace or {})}.items():
+            mode = "copy" if self._needs_base(table) else "replace"
+            writes.append((table, ".".join([mode, *map(str, (buckets or {}).get(table, ()))]), rows))
+        self._commit(writes)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as written."""
@@ -182,32 +183,116 @@ class Warehouse:
             self.commit(replace={table: self.read(table) for table in scattered})
         return scattered
 
+    def fold(self) -> None:
+        """Merge the newest parts of each table that has more than ``MAX_PARTS``.
+
+        A part is rewritten only once those after it are as large together, so the cost of folding after
+        every batch follows what the batches add, not the size of the table.
+        """
+        writes = []
+        for table in self._written_tables():
+            parts = self._live_parts(table)
+            alike = list(takewhile(lambda part: part.kind == parts[-1].kind, reversed(parts)))[::-1]
+            if len(parts) > MAX_PARTS and len(alike) > 1:
+                sizes = [self._files.size(part.path) for part in alike]
+                first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+                oldest, rows = alike[first], self._merge(table, alike[first:]).hint("rebalance")
+                writes.append((table, f"{oldest.kind}~{oldest.since or oldest.run}", rows))
+        if writes:
+            self._commit(writes)
+
     def live_paths(self, table: str) -> list[str]:
         """The paths that the table is read from. Its other parts are history or leftovers of stopped runs."""
         return [part.path for part in self._live_parts(table)]
 
+    def _commit(self, writes: Sequence[tuple[str, str, DataFrame]]) -> None:
+        run = f"{self.last_run + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+        def write(table: str, kind: str, rows: DataFrame) -> None:
+            if table in TABLES:
+                rows = rows.to(TABLES[table].schema)
+            self._schemas[table] = rows.schema
+            part = _Part.named(f"{self.root}/{table}", f"{run}.{kind}")
+            if part.buckets:
+                part.buckets.write(rows, part.path)
+            else:
+                rows.write.parquet(part.path)
+
+        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
+            for done in [pool.submit(inheritable_thread_target(self.spark)(write), *each) for each in writes]:
+                done.result()
+        if self._committed_runs() != self._runs:
+            raise RuntimeError(f"another job wrote to {self.root} meanwhile; nothing was committed")
+        self._files.write_text(f"{self.root}/_commits/{run}", "")
+        self._runs.append(run)
+        changed = sorted({table for table, _, _ in writes})
+        self._histories = {table: parts for table, parts in self._histories.items() if table not in changed}
+        log.info("committed run %s of %s in %s", run, changed, self.root)
+
     def _written_tables(self) -> list[str]:
         return [name for name in self._files.names(self.root) if name.isidentifier() and not name.startswith("_")]
 
     def _committed_runs(self) -> list[str]:
         return self._files.names(f"{self.root}/_commits")
 
-    def _only_in_base(self, table: str) -> bool:
-        return self._base is not None and not self._live_parts(table) and self._base.has(table)
+    def _needs_base(self, table: str) -> bool:
+        """Whether the base has rows of the table that were never copied here."""
+        history = self._history(table)
+        whole = history and (history[0].mode == "replace" or any(part.mode == "copy" for part in history))
+        return not whole and self._base is not None and self._base.has(table)
+
+    def _with_base(self, table: str, schema: StructType | None) -> DataFrame:
+        """The rows of the base and then those added here, whose serial ids move up behind the base's."""
+        stored = self._base.read(table, schema)
+        if not self._history(table):
+            return stored
+        if table in STORED_TABLES or table not in TABLES:
+            for record in self._written_tables():
+                if record not in TABLES and self._history(record) and self._needs_base(record):
+                    raise ValueError(
+                        f"{self.root} and {self._base.root} each have their own {record!r}, so the same work may "
+                        "be in both; use a new output folder"
+                    )
+        added = self._merge(table, self._live_parts(table))
+        if added.columns[0] in ("id", "reply_id"):
+            added = added.withColumn(added.columns[0], added[0] + self._base.highest_ids(table)[table])
+        return stored.unionByName(added)
+
+    def _history(self, table: str) -> list[_Part]:
+        """All that was ever committed for the table, oldest first."""
+        if table not in self._histories:
+            folder, committed = f"{self.root}/{table}", set(self._runs)
+            plain = [_Part(f"{folder}.parquet")] if self._files.exists(f"{folder}.parquet") else []
+            written = [_Part.named(folder, name) for name in self._files.names(folder)] if committed else []
+            # A run that copies a table from the base also changes it, and the copy must come first.
+            written.sort(key=lambda part: (part.run, part.mode not in _WHOLE))
+            self._histories[table] = plain + [part for part in written if part.run in committed]
+        return self._histories[table]
 
     def _live_parts(self, table: str) -> list[_Part]:
-        """The table's last whole version and the committed changes to it, oldest first."""
-        folder, committed = f"{self.root}/{table}", set(self._runs)
-        parts = [_Part(f"{folder}.parquet")] if self._files.exists(f"{folder}.parquet") else []
-        written = [_Part.named(folder, name) for name in self._files.names(folder)] if committed else []
-        # A run that copies a table from the base also changes it, and the copy must come first.
-        for part in sorted(written, key=lambda part: (part.run, part.mode != "replace")):
-            if part.run in committed:
-                if part.mode == "replace":
-                    parts.clear()
-                parts.append(part)
+        """The table's last whole version and the changes to it, oldest first."""
+        parts = []
+        for part in self._history(table):
+            if part.mode in _WHOLE or part.since:
+                parts = [earlier for earlier in parts if earlier.run < part.since]
+            parts.append(part)
         return parts
 
+    def _merge(
+        self, table: str, parts: Sequence[_Part], schema: StructType | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else narrowed(rows, keys, keys.columns).select(rows.columns)
+
+        upserts = [part for part in parts[1:] if part.mode == "upsert"]
+        rows = wanted(self._scan(table, [parts[0], *(part for part in parts[1:] if part.mode == "append")], schema))
+        if not upserts:
+            return rows
+        key, run = upserts[0].details, F.substring_index("_metadata.file_path", "/", -2)
+        versions = wanted(self._scan(table, upserts, rows.schema).withColumn("_run", run))
+        newest = versions.groupBy(key).agg(F.max_by(F.struct(rows.columns), "_run").alias("row"))
+        return newest.select("row.*").unionByName(rows.join(newest, key, "left_anti"))
+
     def _scan(self, table: str, parts: Sequence[_Part], schema: StructType | None = None) -> DataFrame:
         schema = TABLES[table].schema if table in TABLES else schema or self._schemas.get(table)
         if len(parts) == 1 and parts[0].buckets:

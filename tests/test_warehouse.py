@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.plans.maintenance import compact_tables
 from leadflow.sources.scratch import scratch_space, shared_folder
-from leadflow.sources.warehouse import Upsert, Warehouse
+from leadflow.sources.warehouse import MAX_PARTS, Upsert, Warehouse
 from tests.support import lead, tuples
 
 
@@ -58,6 +58,29 @@ def test_changing_a_table_of_the_base_copies_it(spark, tables, out):
     assert Warehouse(spark, data).read("leads").count() == 1
 
 
+def test_rows_added_without_a_base_join_those_of_the_base_exactly_once(spark, tables, out):
+    data = tables(leads=[lead("a", id=1)])
+    for key, base in (("b", None), ("c", None), ("d", data), ("e", data), ("f", None), ("g", out)):
+        Warehouse(spark, out, base).append_numbered("leads", spark.range(1).select(F.lit(key).alias("lead_id")))
+        Warehouse(spark, out).compact()
+        keys, ids = zip(*tuples(Warehouse(spark, out, data).read("leads"), "lead_id", "id"))
+        assert "".join(keys) == "abcdefg".partition(key)[0] + key and len(set(ids)) == len(ids)
+
+
+def test_folding_bounds_the_parts_and_leaves_a_large_old_one_alone(spark, out):
+    tables = Warehouse(spark, out)
+    tables.commit(upsert={"state": Upsert(numbers(spark, 0, 100_000), ["id"])})
+    (large,) = tables.live_paths("state")
+    for batch in range(50):
+        rows = numbers(spark, batch, batch + 2, str(batch))
+        tables.commit(upsert={"state": Upsert(rows, ["id"])}, append={"log": rows})
+        tables.fold()
+        assert max(len(tables.live_paths(name)) for name in ("state", "log")) <= MAX_PARTS
+    reopened = Warehouse(spark, out)
+    assert reopened.live_paths("state")[0] == large and reopened.read("log").count() == 100
+    assert tuples(reopened.read("state").where("id <= 51")) == [*((n, str(min(n, 49))) for n in range(51)), (51, "a")]
+
+
 def test_a_missing_table_is_named(spark, out):
     with pytest.raises(FileNotFoundError, match="'leads'"):
         Warehouse(spark, out).read("leads")
