@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,9 +23,14 @@ from leadflow.operators.skew import spread_join
 from leadflow.schema import SCORE_RANGE
 from leadflow.sources.scratch import materialize
 
-# Traits are hashed into this many features, which fixes the size of a model whatever the data holds.
-FEATURE_SLOTS = 2**15
-MAX_ITERATIONS = 25
+log = logging.getLogger(__name__)
+
+# Traits are hashed into at least this many features each, so the share that collide does not grow with the data.
+SLOTS_PER_TRAIT = 16
+
+# A fit ends when the loss changes by less than this share. One that is still going after so many steps has failed.
+TOLERANCE = 1e-5
+HOPELESS_ITERATIONS = 5000
 
 # Ridge penalties, as the number of neutral examples that a trait has to outweigh.
 SCORE_PRIOR_ROWS = 10.0
@@ -185,13 +191,18 @@ def _is_past(time: str, train_before: datetime) -> Column:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    return hashing.transform(examples)
+    traits = examples.where("past").select(F.explode("traits")).distinct().count()
+    slots = 2 ** (SLOTS_PER_TRAIT * traits).bit_length()
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True).transform(examples)
 
 
 def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
     """Features are left unscaled, so that the penalty holds rare traits back more than common ones."""
-    return learner.setParams(standardization=False, maxIter=MAX_ITERATIONS).fit(training)
+    model = learner.setParams(standardization=False, tol=TOLERANCE, maxIter=HOPELESS_ITERATIONS).fit(training)
+    if model.summary.totalIterations >= HOPELESS_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {HOPELESS_ITERATIONS} iterations")
+    log.info("fitted %d features in %d iterations", model.numFeatures, model.summary.totalIterations)
+    return model
 
 
 def _steps_reached(name: str, score: Column) -> Column:

@@ -1,5 +1,6 @@
 """Audits and learnt models: against numpy, brute force and held-out rows. Hand-built rows are made up."""
 
+import logging
 import math
 import random
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from leadflow.operators import predictions
 from leadflow.plans import models
 from leadflow.plans.period import TRAINING_END
 from tests.support import INPUT_TABLES, at, lead, read_rows, tuples
@@ -108,6 +110,18 @@ def test_labels_of_predicted_rows_have_no_influence(spark, small_dir, tables):
         assert original[1] != altered[1] and original[2] == pytest.approx(altered[2])
 
 
+@pytest.mark.parametrize("job", [models.predict_lead_scores, models.predict_replies])
+def test_models_widen_with_the_data_and_are_never_cut_short(spark, small_dir, medium_dir, caplog, monkeypatch, job):
+    with caplog.at_level(logging.INFO, predictions.__name__):
+        job(spark, small_dir)
+        job(spark, medium_dir)
+    (narrow, _), (wide, _) = (record.args for record in caplog.records if record.name == predictions.__name__)
+    assert narrow < wide
+    monkeypatch.setattr(predictions, "HOPELESS_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        job(spark, small_dir)
+
+
 def test_predictions_without_anything_to_learn_from(spark, tables):
     data = tables(
         leads=[lead("a", created_at=at())],
