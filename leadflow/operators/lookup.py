@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ALL_COMPLETED, FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -17,63 +18,80 @@ from leadflow.schema import REPLY_FIELDS
 from leadflow.sources.providers import Provider
 from leadflow.sources.scratch import scratch_space
 
-MAX_WAVES = 10
+# A task waits this many timeouts for an abandoned call to end.
+PATIENCE = 10
 
 
-def call_in_waves(requests: DataFrame, key: str, provider: Provider) -> Iterator[DataFrame]:
+def call_in_waves(requests: DataFrame, key: str | Sequence[str], provider: Provider) -> Iterator[DataFrame]:
     """The replies to all requests in one or more portions, each to be written before the next is taken.
 
     Calls are slow and paid for. Portions limit how many are repeated when an executor or the job is lost.
     """
+    key = [key] if isinstance(key, str) else key
     with scratch_space(requests.sparkSession) as scratch:
         requests = scratch.keep(requests)
-        waves = min(1 + requests.count() // (_workers(requests, provider) * provider.calls_per_wave), MAX_WAVES)
-        requests = requests.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+        waves = max(math.ceil(requests.count() / (_workers(requests, provider) * provider.calls_per_wave)), 1)
+        requests = requests.withColumn("wave", F.pmod(F.xxhash64(*key), F.lit(waves)))
         if waves > 1:
-            requests = scratch.keep(requests, partition_by="wave")
+            requests = scratch.keep(requests.repartition("wave"), partition_by="wave")
         for wave in range(waves):
             yield call_provider(requests.where(F.col("wave") == wave).drop("wave"), key, provider)
 
 
-def call_provider(requests: DataFrame, key: str, provider: Provider) -> DataFrame:
+def call_provider(requests: DataFrame, key: str | Sequence[str], provider: Provider) -> DataFrame:
     """One reply per request: the key, ``fetched_at``, ``http_status``, ``latency_ms``, ``body`` and ``error``.
 
     A call that raises or times out becomes a row with an ``error`` and no body, and is not repeated.
     Every evaluation of the result calls the provider again, so write it out before using it.
+
+    A running call cannot be interrupted, so one that timed out keeps its slot until it ends. If no slot
+    comes free within ``PATIENCE`` timeouts, requests fail without being sent until one does.
     """
-    schema = StructType([requests.schema[key], *(StructField(field.name, field.type) for field in REPLY_FIELDS)])
+    key = [key] if isinstance(key, str) else key
+    schema = StructType([*requests.select(key).schema, *(StructField(each.name, each.type) for each in REPLY_FIELDS)])
     arrow_schema = to_arrow_schema(schema)
-    call, timeout, pause = provider.call, provider.timeout, provider.pause
+    call, timeout, pause, slots = provider.call, provider.timeout, provider.pause, provider.slots
+
+    def wait_for_calls(open_calls, until):
+        if open_calls:
+            given_up_at = max(open_calls.values()) + PATIENCE * timeout
+            for ended in wait(open_calls, max(given_up_at - time.monotonic(), 0), until).done:
+                del open_calls[ended]
 
-    def answer(request):
+    def answer(request, callers, open_calls):
         if timeout is None:
             return call(request)
-        caller = ThreadPoolExecutor(1)
-        try:
-            return caller.submit(call, request).result(timeout)
-        finally:
-            # A running call cannot be interrupted, so one that takes too long is left behind.
-            caller.shutdown(wait=False)
-
-    def reply(request):
+        if len(open_calls) == slots:
+            wait_for_calls(open_calls, FIRST_COMPLETED)
+        if len(open_calls) == slots:
+            raise TimeoutError("not sent, as the provider has not ended earlier calls")
+        running = callers.submit(call, request)
+        open_calls[running] = time.monotonic()
+        return running.result(timeout)
+
+    def reply(request, callers, open_calls):
         started = time.monotonic()
         try:
             # Encoding here turns an answer that is no text into this key's failure rather than the task's.
-            outcome = {"http_status": 200, "body": str.encode(answer(request), errors="replace")}
+            outcome = {"http_status": 200, "body": str.encode(answer(request, callers, open_calls), errors="replace")}
         except Exception as error:
             status = getattr(error, "code", None)
             outcome = {"http_status": status if status in range(100, 600) else None, "error": ascii(error)}
-        outcome["latency_ms"] = round((time.monotonic() - started) * 1000)
+        outcome["latency_ms"] = round((time.monotonic() - max([started, *open_calls.values()])) * 1000)
         outcome["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
         if pause:
             time.sleep(pause)
-        return {key: request[key], **outcome}
+        return {name: request[name] for name in key} | outcome
 
     def reply_to_all(batches):
+        callers, open_calls = ThreadPoolExecutor(slots), {}
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([reply(request) for request in batch.to_pylist()], arrow_schema)
+            replies = [reply(request, callers, open_calls) for request in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(replies, arrow_schema)
+        wait_for_calls(open_calls, ALL_COMPLETED)
+        callers.shutdown(wait=False)
 
-    return requests.repartition(_workers(requests, provider), key).mapInArrow(reply_to_all, schema)
+    return requests.repartition(_workers(requests, provider), *key).mapInArrow(reply_to_all, schema)
 
 
 def _workers(requests: DataFrame, provider: Provider) -> int:

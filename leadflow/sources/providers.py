@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
-from typing import Any
+from typing import Any, NamedTuple
 from urllib import parse, request
 
 # Seconds to wait for an answer, and between two calls to the rate-limited verifier.
@@ -27,8 +27,9 @@ class Provider:
     ``call`` takes one request row as a mapping and returns the body of the answer, or raises. It runs on
     the executors, so it must be picklable. Each of ``workers`` tasks (by default one per core) makes
     one call at a time, gives it ``timeout`` seconds and waits ``pause`` seconds before the next. The
-    service thus sees at most ``workers / pause`` calls a second. If a task has more than
-    ``calls_per_wave`` calls to make, the replies are committed in several waves.
+    service thus sees at most ``workers / pause`` calls a second. Counting those that timed out but still
+    run, it never sees more than ``workers * slots`` at once. If a task has more than ``calls_per_wave``
+    calls to make, the replies are committed in as many waves as that takes.
     """
 
     call: Callable[[Mapping[str, Any]], str]
@@ -36,6 +37,15 @@ class Provider:
     pause: float = 0.0
     workers: int | None = None
     calls_per_wave: int = 20_000
+    slots: int = 1
+
+
+class Providers(NamedTuple):
+    """The three services that qualification asks."""
+
+    verifier: Provider
+    researcher: Provider
+    scorer: Provider
 
 
 def http_verifier(
