@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.scoring import GOOD_TIERS, in_tiers, is_fallback
@@ -13,7 +13,7 @@ from leadflow.functions.text import or_empty
 from leadflow.functions.times import moment
 from leadflow.operators.contacts import in_export_order
 from leadflow.operators.history import latest_enrichments, latest_scores, latest_validations
-from leadflow.operators.skew import spread_join_both
+from leadflow.operators.skew import first_rows, spread_join_both
 
 SCORE_SUMMARY = ("score", "tier", "personalization_hook")
 
@@ -54,20 +54,14 @@ def in_ranking_order(rows: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 def top_per_sector(leads: DataFrame, scores: DataFrame, validations: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best leads of each sector by their latest score, among those last found deliverable.
-
-    For up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) places, every task passes on only
-    its own best, so a large sector is never gathered.
-    """
-    ranking = Window.partitionBy("sector").orderBy(F.desc("score"), "lead_id")
-    return (
+    """The ``count`` best leads of each sector by their latest score, among those last found deliverable."""
+    competing = (
         leads.withColumn("sector", or_empty("sector"))
         .join(latest_scores(scores, *SCORE_SUMMARY).where(F.col("score").isNotNull()), "lead_id")
         .join(latest_validations(validations, "deliverable").where("deliverable"), "lead_id")
-        .withColumn("sector_rank", F.row_number().over(ranking))
-        .where(F.col("sector_rank") <= count)
-        .select("sector", "sector_rank", "lead_id", "full_name", "company", *SCORE_SUMMARY)
     )
+    best = first_rows(competing, ["sector"], [F.desc("score"), "lead_id"], count, "sector_rank")
+    return best.select("sector", "sector_rank", "lead_id", "full_name", "company", *SCORE_SUMMARY)
 
 
 def current_profiles(

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.scoring import SUB_SCORES, is_fallback, tier_for
 from leadflow.functions.text import or_empty
-from leadflow.operators.skew import look_back
+from leadflow.operators.skew import first_rows, look_back
 from leadflow.schema import SCORE_RANGE
 
 _FIT = "intercept double, fit_weight double, intent_weight double, timing_weight double, rmse double"
@@ -61,10 +61,8 @@ def stratified_sample(scores: DataFrame, size: int, seed: int) -> DataFrame:
     """
     stratum = ["model_used", "tier"]
     real = scores.where(~is_fallback()).fillna("", stratum)
-    shuffled = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     return (
-        real.withColumn("draw", F.row_number().over(shuffled))
-        .where(F.col("draw") <= size)
+        first_rows(real, stratum, [F.xxhash64(F.lit(seed), "id"), "id"], size, "draw")
         .join(real.groupBy(*stratum).agg(F.count("*").alias("stratum_size")), stratum)
         .select(*stratum, "draw", "stratum_size", F.col("id").alias("score_id"), "score", "rationale")
     )

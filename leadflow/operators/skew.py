@@ -178,6 +178,23 @@ def look_back(rows: DataFrame, key: str, order: Sequence[str], *carried: str) ->
     )
 
 
+def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 as ``name``. The last of ``order`` names a unique column.
+
+    Up to a limit, Spark lets every task pass on only its own first rows. For more, a salted step does the same.
+    """
+
+    def numbered(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(name, place).where(F.col(name) <= count)
+
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(order[-1]), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+        rows = numbered(rows, *key, salt)
+    return numbered(rows, *key)
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Prepare a large table for being looked up by a few ``wanted`` rows, by keeping only the rows with their keys.
 
