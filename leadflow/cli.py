@@ -17,6 +17,7 @@ from leadflow.plans import (
     campaigns,
     crm,
     duplicates,
+    flows,
     intake,
     live,
     maintenance,
@@ -32,6 +33,7 @@ from leadflow.streaming import leads, monitors
 from leadflow.streaming.runner import StreamSettings
 
 _MODULES = (
+    flows,
     intake,
     qualification,
     live,

@@ -26,8 +26,3 @@ def unquote(cell: Column) -> Column:
     """The value that a cell stands for. Quotes inside an unquoted cell are content."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def split_records(text: Column | str) -> Column:
-    """The records of a file in which quotes occur only in quoted cells. Those may hold line breaks."""
-    return F.regexp_extract_all(text, F.lit(rf'\G((?:{_QUOTED}|[^"\n]++)*+)\n'), 1)

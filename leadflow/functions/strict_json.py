@@ -109,6 +109,11 @@ def to_json_object(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def to_json_string(text: str) -> Column:
+    """Quote and escape a text as a JSON string. Null stays null."""
+    return F.when(F.col(text).isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+
+
 def _without_lone_surrogates(document: str) -> Column:
     """Turn escapes of half a character into the replacement character.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.contact_fields import intake_email, is_well_formed_email
 from leadflow.operators import replies
-from leadflow.operators.qualification import RESEARCH_PROVIDER_LABEL
+from leadflow.operators.qualification import RESEARCH_PROVIDER_LABEL, stored_status
 from leadflow.operators.skew import spread_join
 
 
@@ -17,7 +17,7 @@ def missing_validations(leads: DataFrame, validations: DataFrame, log: DataFrame
     The verifier was asked about addresses as intake accepted them, so stored ones are matched in that form.
     """
     verdicts = replies.parse_verification(replies.latest_replies(log, "email"), threshold).where(~F.col("failed"))
-    found = verdicts.drop("body").withColumnsRenamed({"status": "email_status", "fetched_at": "validated_at"})
+    found = verdicts.select("*", stored_status("status"), F.col("fetched_at").alias("validated_at")).drop("body")
     addresses = leads.where(is_well_formed_email("email")).select("lead_id", intake_email("email").alias("email"))
     return _for_leads_without(validations, addresses, found, "email")
 
@@ -35,7 +35,7 @@ def as_enrichments(research: DataFrame) -> DataFrame:
         "reply_id",
         F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"),
         F.col("content").alias("company_desc"),
-        F.col("body").alias("raw_response"),
+        "raw_response",
         F.col("fetched_at").alias("enriched_at"),
     )
 

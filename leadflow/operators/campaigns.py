@@ -74,28 +74,41 @@ def remaining_touches(campaigns: DataFrame, members: DataFrame, start: datetime)
     )
 
 
-def send_list(
-    campaigns: DataFrame, members: DataFrame, leads: DataFrame, scores: DataFrame, now: datetime
-) -> DataFrame:
-    """The emails due at ``now``, once per campaign and address, with the lead's latest outreach hook.
-
-    An address that bounced or unsubscribed anywhere, under any lead, gets none. Each step first
-    reduces to one row per campaign, so no lead or address has more rows than there are campaigns.
-    """
+def due_members(campaigns: DataFrame, members: DataFrame, now: datetime) -> DataFrame:
+    """The memberships of active campaigns whose next touch is due at ``now``, with the campaign's ``touch_count``."""
     plans = campaigns.where(F.col("status") == "active").select("campaign_id", "touch_count", "interval_days")
     rested = F.col("sent_at").isNull() | (plus_days(F.col("sent_at"), F.col("interval_days")) <= moment(now))
     waiting = spread_join(members.where(F.col("status").isin(*OPEN_STATUSES)), plans, "campaign_id", row_id="id")
-    due = waiting.where((F.col("touch_number") <= F.col("touch_count")) & rested)
+    return waiting.where((F.col("touch_number") <= F.col("touch_count")) & rested)
 
-    addressed = (
-        first_per_key(due, MEMBER_KEY, ["id"], "id", "touch_number")
-        .join(_addresses(leads), "lead_id")
-        .join(latest_scores(scores, "personalization_hook"), "lead_id", "left")
-    )
-    return (
-        first_per_key(addressed, ["campaign_id", "email"], ["id"], "lead_id", "touch_number", "personalization_hook")
-        .join(suppressed_addresses(members, leads), "email", "left_anti")
-        .select("campaign_id", "email", "lead_id", "touch_number", "personalization_hook")
+
+def recipients(due: DataFrame, members: DataFrame, leads: DataFrame) -> DataFrame:
+    """The first due membership of each campaign and lead whose ``email`` may be written to.
+
+    An address that bounced or unsubscribed anywhere, under any lead, may not. The memberships are reduced
+    first, so no lead has more rows than there are campaigns.
+    """
+    addresses = _addresses(leads)
+    allowed = spread_join(addresses, suppressed_addresses(members, leads), "email", "left_anti", row_id="lead_id")
+    return first_per_key(due, MEMBER_KEY, ["id"], "id", "touch_number").join(allowed, "lead_id")
+
+
+def send_list(recipients: DataFrame, scores: DataFrame) -> DataFrame:
+    """One email per campaign and address, from its first ``member_id``, with that lead's latest outreach hook."""
+    hooked = recipients.join(latest_scores(scores, "personalization_hook"), "lead_id", "left")
+    shown = "lead_id", "touch_number", "personalization_hook", "id"
+    return first_per_key(hooked, ["campaign_id", "email"], ["id"], *shown).withColumnRenamed("id", "member_id")
+
+
+def advanced_members(due: DataFrame, recipients: DataFrame, now: datetime) -> DataFrame:
+    """The due memberships that an email sent at ``now`` covers, moved on to their next touch."""
+    covered = spread_join(due, recipients.select(MEMBER_KEY), MEMBER_KEY, "left_semi", row_id="id")
+    return covered.withColumns(
+        {
+            "status": F.when(F.col("touch_number") >= F.col("touch_count"), "completed").otherwise("sent"),
+            "touch_number": F.try_add("touch_number", F.lit(1)),
+            "sent_at": moment(now),
+        }
     )
 
 

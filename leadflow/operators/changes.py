@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import null_if_empty
 from leadflow.operators.constraints import PARENT_KEYS, child_tables, typed_value, violations_in_words, with_violations
-from leadflow.operators.skew import spread_join
+from leadflow.operators.skew import narrowed, spread_join
 from leadflow.schema import STORED_TABLES
 
 # The columns that a queued update may change.
@@ -119,8 +119,7 @@ def with_row_counts(keys: DataFrame, key: str, tables: Mapping[str, DataFrame])
     """Add a column per table that counts its rows with each of the distinct ``keys``."""
     counted = keys
     for name, rows in tables.items():
-        wanted = spread_join(rows.select(key, "id"), keys.select(key), key, "left_semi", row_id="id")
-        counted = counted.join(wanted.groupBy(key).agg(F.count("*").alias(name)), key, "left")
+        counted = counted.join(narrowed(rows, keys, key).groupBy(key).agg(F.count("*").alias(name)), key, "left")
     return counted.fillna(0, list(tables))
 
 

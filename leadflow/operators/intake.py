@@ -10,6 +10,7 @@ from leadflow.functions.computed import with_computed
 from leadflow.functions.contact_fields import intake_email, is_well_formed_email
 from leadflow.functions.delimited import split_cells, unquote
 from leadflow.functions.text import null_if_empty
+from leadflow.schema import TABLES
 
 # The fields of a submitted lead, with the value that each takes when it is left out.
 LEAD_DEFAULTS = {"full_name": "", "email": "", "company": "", "role": "", "sector": "", "source": "webhook"}
@@ -25,6 +26,19 @@ def without_redeliveries(submissions: DataFrame) -> DataFrame:
     return submissions.dropDuplicates(["ingest_id"])
 
 
+def open_envelopes(lines: DataFrame) -> DataFrame:
+    """Read each ``line_text`` as a JSON object with the columns of ``submissions``.
+
+    A line is ``readable`` if it has an ingest id and a time. Only the others keep their text.
+    """
+    readable = F.col("envelope.ingest_id").isNotNull() & F.col("envelope.received_at").isNotNull()
+    return (
+        with_computed(lines, "envelope", F.from_json("line_text", TABLES["submissions"].schema))
+        .withColumns({"readable": readable, "line_text": F.when(~readable, F.col("line_text"))})
+        .select(*lines.columns, "readable", "envelope.*")
+    )
+
+
 def screen_submissions(submissions: DataFrame) -> DataFrame:
     """Hold each payload against the rules of the lead endpoint.
 
@@ -122,13 +136,15 @@ def screen_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_as_submissions(screened_lines: DataFrame) -> DataFrame:
-    """The accepted lines in the layout of ``submissions``.
+def line_ingest_id() -> Column:
+    """Line n is submitted under the ingest id -1 - n: the same on every run, and clear of the endpoint's ids."""
+    return F.bitwise_not("line_id").alias("ingest_id")
 
-    Line n gets the ingest id -1 - n, which is the same on every run and clear of the endpoint's ids.
-    """
+
+def lines_as_submissions(screened_lines: DataFrame) -> DataFrame:
+    """The accepted lines in the layout of ``submissions``."""
     return screened_lines.where(F.col("status") == "accepted").select(
-        F.bitwise_not("line_id").alias("ingest_id"),
+        line_ingest_id(),
         F.col("uploaded_at").alias("received_at"),
         J.to_json_object(*LEAD_FIELDS).alias("payload"),
     )

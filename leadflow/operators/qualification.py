@@ -6,6 +6,7 @@ Each provider's answers arrive as a table, so every lookup is a left join and a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
@@ -31,6 +32,18 @@ DEFAULT_MODEL_LABEL = "lead-scorer"
 RESEARCH_PROVIDER_LABEL = "company-research"
 
 
+@dataclass(frozen=True)
+class Policy:
+    """The verifier score that passes the gate, the label of stored scores, and whether catch-all domains fail."""
+
+    threshold: float = replies.DELIVERABLE_FROM
+    model_label: str = DEFAULT_MODEL_LABEL
+    reject_catch_all: bool = False
+
+    def __post_init__(self) -> None:
+        check_model_label(self.model_label)
+
+
 class Answers(NamedTuple):
     """The providers' parsed answers, one row per email, company and ingest id."""
 
@@ -39,16 +52,16 @@ class Answers(NamedTuple):
     assessments: DataFrame
 
     @classmethod
-    def from_logs(cls, logs: replies.ReplyLogs, threshold: float = replies.DELIVERABLE_FROM) -> Answers:
+    def from_logs(cls, logs: replies.ReplyLogs, policy: Policy) -> Answers:
         return cls(
-            replies.email_verdicts(logs.verify, threshold),
+            replies.gate_verdicts(logs.verify, policy.threshold, policy.reject_catch_all),
             replies.company_research(logs.enrich),
             replies.lead_assessments(logs.score),
         )
 
 
 def attach_verdicts(leads: DataFrame, verdicts: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-    """Add ``deliverable``, ``hunter_score``, ``email_status`` and ``verify_failed``, which is null without a reply."""
+    """Add the columns of ``verdicts``, among them ``email_status`` and ``verify_failed``: null without a reply."""
     verdicts = verdicts.withColumnsRenamed({"status": "email_status", "failed": "verify_failed"})
     joined = spread_join(leads, verdicts, "email", "left", row_id="ingest_id", origin=origin)
     return joined.fillna(False, ["deliverable"])
@@ -69,7 +82,12 @@ def attach_research(leads: DataFrame, research: DataFrame, origin: DataFrame | N
 def research_texts() -> list[Column]:
     """Attached research as it is stored: the text, which is '' without a reply, and the reply itself."""
     text = F.when(F.col("research_outcome") == "no_reply", "").otherwise(F.col("content"))
-    return [text.alias("company_desc"), F.col("body").alias("raw_response")]
+    return [text.alias("company_desc"), F.col("raw_response")]
+
+
+def stored_status(status: str) -> Column:
+    """A verifier's status, cut to what ``validations`` can hold. A long one is no reason to lose the lead."""
+    return F.substring(status, 1, STORED_TABLES["validations"]["email_status"].limit).alias("email_status")
 
 
 def attach_assessments(leads: DataFrame, assessments: DataFrame) -> DataFrame:
@@ -103,7 +121,7 @@ def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
         rows.withColumns(
             {
                 "status": F.when(processed, "processed").when(accepted, "rejected").otherwise("quarantined"),
-                "reason": F.when(accepted & ~processed, "email_invalid"),
+                "reason": F.when(accepted & ~processed, F.coalesce("rejection", F.lit("email_invalid"))),
                 "fallback": processed & _fallback_cause().isNotNull(),
                 "fallback_cause": F.when(processed, _fallback_cause()),
             }
@@ -111,7 +129,7 @@ def qualify(screened: DataFrame, answers: Answers) -> DataFrame:
         .withColumns({**assessment, "refused_values": F.when(processed, null_if_empty(F.concat_ws(", ", *broken)))})
         .withColumn("stored", processed & F.col("refused_values").isNull())
         .withColumn("lead_id", F.when(stored, stable_uuid("submission", "ingest_id")))
-        .drop("answer")
+        .drop("answer", "rejection")
     )
 
 
@@ -147,7 +165,7 @@ def rows_to_store(
     sources = {
         "leads": (stored, [*LEAD_FIELDS, raw_data()]),
         "scores": (stored, [*ASSESSMENT_FIELDS, F.lit(model_label).alias("model_used")]),
-        "validations": (stored, ["email_status", "hunter_score", "deliverable"]),
+        "validations": (stored, [stored_status("email_status"), "hunter_score", "deliverable"]),
         "enrichments": (researched, [F.lit(RESEARCH_PROVIDER_LABEL).alias("provider"), *research_texts()]),
     }
     return {
@@ -178,12 +196,17 @@ def funnel(results: DataFrame) -> DataFrame:
     )
 
 
+def is_catch_all() -> Column:
+    """Whether a validation found that the domain accepts any address. Unknown counts as no."""
+    return F.col("is_catch_all").eqNullSafe(True)
+
+
 def catch_all_gate(leads: DataFrame, validations: DataFrame) -> DataFrame:
     """The stricter gate: a lead passes if some validation found it deliverable on a domain that is not catch-all."""
     deliverable = F.col("deliverable")
     verdicts = validations.groupBy("lead_id").agg(
         F.count_if(deliverable).alias("deliverable"),
-        F.count_if(deliverable & ~F.col("is_catch_all").eqNullSafe(True)).alias("trusted"),
+        F.count_if(deliverable & ~is_catch_all()).alias("trusted"),
     )
     reason = (
         F.when(deliverable.isNull(), "not_validated")

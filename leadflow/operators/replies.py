@@ -36,6 +36,10 @@ class ReplyLogs(NamedTuple):
     enrich: DataFrame
     score: DataFrame
 
+    def about(self, leads: DataFrame) -> ReplyLogs:
+        """For a few leads, only the replies with their keys, so that the others are neither shuffled nor parsed."""
+        return ReplyLogs(*(narrowed(log, leads, key) for log, key in zip(self, ("email", "company", "ingest_id"))))
+
 
 def latest_replies(replies: DataFrame, *key: str) -> DataFrame:
     """Each key's most recent reply, even if that one failed."""
@@ -48,9 +52,17 @@ def email_verdicts(replies: DataFrame, threshold: float = DELIVERABLE_FROM) -> D
     return parsed.select("email", "deliverable", "hunter_score", "status", "failed")
 
 
+def gate_verdicts(replies: DataFrame, threshold: float = DELIVERABLE_FROM, reject_catch_all: bool = False) -> DataFrame:
+    """``email_verdicts`` with the ``rejection`` that an address causes. One that is rejected is not ``deliverable``."""
+    rejection = F.when(~F.col("deliverable"), "email_invalid").when(F.col("catch_all") & reject_catch_all, "catch_all")
+    parsed = parse_verification(latest_replies(replies, "email"), threshold).withColumn("rejection", rejection)
+    passes = F.col("deliverable") & ~(F.col("catch_all") & reject_catch_all)
+    return parsed.select("email", passes.alias("deliverable"), "hunter_score", "status", "failed", "rejection")
+
+
 def company_research(replies: DataFrame) -> DataFrame:
-    """One ``outcome``, ``content`` and raw ``body`` per ``company``; see ``parse_research``."""
-    return parse_research(latest_replies(replies, "company")).select("company", "outcome", "content", "body")
+    """One ``outcome``, ``content`` and ``raw_response`` per ``company``; see ``parse_research``."""
+    return parse_research(latest_replies(replies, "company")).select("company", "outcome", "content", "raw_response")
 
 
 def lead_assessments(replies: DataFrame, key: str = "ingest_id") -> DataFrame:
@@ -59,7 +71,7 @@ def lead_assessments(replies: DataFrame, key: str = "ingest_id") -> DataFrame:
 
 
 def parse_verification(replies: DataFrame, threshold: float = DELIVERABLE_FROM) -> DataFrame:
-    """Add ``deliverable``, ``hunter_score``, ``status`` and ``failed``.
+    """Add ``deliverable``, ``hunter_score``, ``status``, ``failed`` and whether the domain is ``catch_all``.
 
     Only the unrounded score decides, and an absent one is 0. A reply has failed unless its ``data`` is
     an object whose score is a number or absent. It then reads as undeliverable, 0 and 'unknown'.
@@ -69,7 +81,8 @@ def parse_verification(replies: DataFrame, threshold: float = DELIVERABLE_FROM)
     failed = data.isNull() | (score.isNotNull() & ~J.is_number(score))
     no_score = failed | score.isNull()
     reaches = F.coalesce(J.convert(score, "decimal(38,30)") >= threshold, J.convert(score, "double") >= threshold)
-    parsed = J.with_json(replies, "data", "body", f"struct<data:{J.object_with('score', 'status')}>")
+    flagged = J.is_boolean(data["accept_all"]) & J.convert(data["accept_all"], "boolean")
+    parsed = J.with_json(replies, "data", "body", f"struct<data:{J.object_with('score', 'status', 'accept_all')}>")
     return (
         parsed.withColumn("data", F.col("data.data"))
         .withColumns(
@@ -78,6 +91,7 @@ def parse_verification(replies: DataFrame, threshold: float = DELIVERABLE_FROM)
                 "hunter_score": F.when(no_score, 0).otherwise(J.as_rounded_int(score)),
                 "status": F.when(failed | status.isNull(), UNKNOWN_STATUS).otherwise(J.as_string(status)),
                 "failed": failed,
+                "catch_all": F.coalesce(flagged | (J.as_string(status) == "accept_all"), F.lit(False)),
             }
         )
         .drop("data")
@@ -88,11 +102,13 @@ def parse_research(replies: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``content`` from the message of a reply's first choice.
 
     The outcome is 'ok' if that is a string, 'no_text' (content null) if it is any other JSON value,
-    and 'failed' (content '') if the reply has no such place.
+    and 'failed' (content '') if the reply has no such place. ``raw_response`` is the body fit for a JSON
+    column: as it is if it is JSON, else as one JSON string.
     """
     message = F.col("message")
     return (
         J.with_json(replies, "message", "body", "variant")
+        .withColumn("raw_response", F.when(message.isNull(), J.to_json_string("body")).otherwise(F.col("body")))
         .withColumn("message", J.member(message, "$.choices[0].message.content"))
         .withColumns(
             {

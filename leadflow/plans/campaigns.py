@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.scoring import GOOD_TIERS
-from leadflow.functions.times import utc_now
+from leadflow.functions.times import moment, utc_now
 from leadflow.operators import campaigns
 from leadflow.operators.constraints import conform
 from leadflow.plans import period
+from leadflow.plans.crm import export_tables
 from leadflow.sources.scratch import Scratch, scratch_space
-from leadflow.sources.warehouse import Warehouse
+from leadflow.sources.warehouse import Upsert, Warehouse
+
+_SENDING_TABLES = ("campaigns", "campaign_leads", "leads", "scores")
 
 
 def enroll_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,11 +34,19 @@ def enroll_leads(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def enroll_qualified_leads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tiers: Sequence[str] = GOOD_TIERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tiers: Sequence[str] = GOOD_TIERS,
+    reject_catch_all: bool = False,
 ) -> DataFrame:
-    """Enrol the deliverable leads of the given tiers in the active campaigns for their sector, and return them."""
+    """Enrol the deliverable leads of the given tiers in the active campaigns for their sector, and return them.
+
+    With ``reject_catch_all``, a validation on a domain that accepts any address does not count.
+    """
     tables = Warehouse(spark, output_dir, data_dir)
-    pairs = campaigns.sector_matches(*tables.read_all("leads", "scores", "validations", "campaigns"), tiers)
+    pairs = campaigns.sector_matches(*export_tables(tables, reject_catch_all), tables.read("campaigns"), tiers)
     with scratch_space(spark) as scratch:
         return _enroll(pairs, tables, scratch)
 
@@ -49,8 +60,49 @@ def campaign_send_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = period.PERIOD_END
 ) -> DataFrame:
     """Write ``send_list``: the emails due at ``now``, leaving out addresses that bounced or unsubscribed."""
-    tables = Warehouse(spark, data_dir).read_all("campaigns", "campaign_leads", "leads", "scores")
-    return Warehouse(spark, output_dir).save("send_list", campaigns.send_list(*tables, now))
+    plans, members, leads, scores = Warehouse(spark, data_dir).read_all(*_SENDING_TABLES)
+    recipients = campaigns.recipients(campaigns.due_members(plans, members, now), members, leads)
+    return Warehouse(spark, output_dir).save("send_list", campaigns.send_list(recipients, scores).drop("member_id"))
+
+
+def send_campaign_emails(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, now: datetime = period.PERIOD_END
+) -> DataFrame:
+    """Record the emails due at ``now`` as sent, and move every membership that they cover to its next touch.
+
+    The emails go to ``send_log`` in the same commit as the memberships. Repeating a time that ``send_times``
+    has recorded changes nothing. Returns the emails of that time, for the mailer.
+    """
+    tables, of_now = Warehouse(spark, output_dir, data_dir), F.col("sent_at") == moment(now)
+    if not tables.has("send_times") or tables.read("send_times").where(of_now).isEmpty():
+        plans, members, leads, scores = tables.read_all(*_SENDING_TABLES)
+        with scratch_space(spark) as scratch:
+            due = scratch.keep(campaigns.due_members(plans, members, now))
+            recipients = scratch.keep(campaigns.recipients(due, members, leads))
+            tables.commit(
+                append={
+                    "send_log": campaigns.send_list(recipients, scores).withColumn("sent_at", moment(now)),
+                    "send_times": spark.range(1).select(moment(now).alias("sent_at")),
+                },
+                upsert={"campaign_leads": Upsert(campaigns.advanced_members(due, recipients, now), ["id"])},
+            )
+        tables.fold()
+    return tables.read("send_log").where(of_now)
+
+
+def advance_campaigns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, times: Sequence[datetime] = period.SEND_TIMES
+) -> DataFrame:
+    """Run ``send_campaign_emails`` for each time in turn, and return every membership with its ``emails_sent``."""
+    if not times:
+        raise ValueError("give at least one time")
+    output_dir = Warehouse(spark, output_dir).root
+    for now in sorted(times):
+        send_campaign_emails(spark, data_dir, output_dir, now=now)
+    members, sent = Warehouse(spark, output_dir, data_dir).read_all("campaign_leads", "send_log")
+    shown = members.select(F.col("id").alias("member_id"), *campaigns.MEMBER_KEY, "touch_number", "status", "sent_at")
+    counts = sent.groupBy("member_id").agg(F.count("*").cast("int").alias("emails_sent"))
+    return shown.join(counts, "member_id", "left").fillna(0, ["emails_sent"])
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,31 @@ WHERE c.status = 'active' AND m.status IN ('pending', 'sent') AND touch_number <
     AND email NOT IN (SELECT email FROM addressed WHERE status IN ('bounced', 'unsubscribed'))
 QUALIFY row_number() OVER (PARTITION BY campaign_id, email ORDER BY m.id) = 1"""
 
+
+def _after_sending(members: str, day: str) -> str:
+    return f"""(
+    SELECT m.* REPLACE (
+        if(due.id IS NULL, touch_number, touch_number + 1) AS touch_number, coalesce(due.status, m.status) AS status,
+        if(due.id IS NULL, sent_at, TIMESTAMP '{day}') AS sent_at, emails_sent + if(is_first, 1, 0) AS emails_sent)
+    FROM {members} m LEFT JOIN (
+        SELECT m.id, if(touch_number >= touch_count, 'completed', 'sent') AS status,
+            m.id = min(m.id) OVER (PARTITION BY campaign_id, email) AS is_first
+        FROM {members} m JOIN allowed USING (lead_id) JOIN campaigns c USING (campaign_id)
+        WHERE c.status = 'active' AND m.status IN ('pending', 'sent') AND touch_number <= touch_count
+            AND (sent_at IS NULL OR sent_at + to_days(interval_days) <= TIMESTAMP '{day}')) due USING (id))"""
+
+
+ADVANCE_CAMPAIGNS_SQL = f"""
+WITH addresses AS (SELECT lead_id, {folded("email")} AS email FROM leads WHERE contains(leads.email, '@')),
+allowed AS (
+    SELECT * FROM addresses WHERE email NOT IN (
+        SELECT email FROM addresses JOIN campaign_leads USING (lead_id) WHERE status IN ('bounced', 'unsubscribed'))),
+unsent AS (SELECT *, 0 AS emails_sent FROM campaign_leads),
+week_1 AS {_after_sending("unsent", "2026-01-01")},
+week_2 AS {_after_sending("week_1", "2026-01-08")},
+week_3 AS {_after_sending("week_2", "2026-01-15")}
+SELECT id AS member_id, campaign_id, lead_id, touch_number, status, sent_at, emails_sent FROM week_3"""
+
 CAMPAIGN_PERFORMANCE_SQL = """
 SELECT campaign_id, name, count(m.id) AS members, count(sent_at) AS contacted,
     count(sent_at) FILTER (replied_at IS NOT NULL) AS replied, count(sent_at) FILTER (m.status = 'bounced') AS bounced,

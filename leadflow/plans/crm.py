@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from leadflow.functions.scoring import GOOD_TIERS
 from leadflow.operators import contacts
 from leadflow.operators.campaigns import suppressed_addresses
+from leadflow.operators.qualification import is_catch_all
 from leadflow.plans import period
 from leadflow.schema import NAME_COLUMNS, PHONE_COLUMNS
 from leadflow.sources.crm_file import default_export_name, read_crm_file, write_crm_file
-from leadflow.sources.scratch import new_folder, scratch_space
+from leadflow.sources.scratch import materialize, new_folder
 from leadflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,15 +32,19 @@ def crm_contacts(
     tiers: Sequence[str] = GOOD_TIERS,
     single_file: bool = False,
     phones: bool | None = None,
+    reject_catch_all: bool = False,
 ) -> DataFrame:
     """Export the deliverable leads of the given tiers as one clean contact per address, best first.
 
     The export replaces an earlier one at ``output_path``, which by default is named after today's
     date. It has phone columns if any qualifying lead has a usable number, unless ``phones`` says
-    otherwise. Returns the contacts as read back from the export.
+    otherwise. With ``reject_catch_all``, a validation on a domain that accepts any address does not count.
+    Returns the contacts that were written.
     """
-    path = _export(spark, data_dir, output_path, tiers, single_file, phones)
-    return read_crm_file(spark, path).drop("record")
+    candidates = contacts.export_candidates(*export_tables(Warehouse(spark, data_dir), reject_catch_all), tiers)
+    winners = materialize(contacts.best_per_email(candidates))
+    written = write_contacts(winners, output_path or _default_path(spark, single_file), single_file, phones)
+    return written.select(*NAME_COLUMNS, *PHONE_COLUMNS)
 
 
 def crm_csv(
@@ -52,7 +57,8 @@ def crm_csv(
     phones: bool | None = None,
 ) -> DataFrame:
     """Make the same export as ``crm_contacts`` and return each contact's record exactly as it was written."""
-    path = _export(spark, data_dir, output_path, tiers, single_file, phones)
+    path = output_path or _default_path(spark, single_file)
+    crm_contacts(spark, data_dir, path, tiers=tiers, single_file=single_file, phones=phones)
     return read_crm_file(spark, path).select("EMAIL", "record")
 
 
@@ -97,22 +103,21 @@ def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.normalize_contacts(Warehouse(spark, data_dir).read("leads"))
 
 
-def write_contacts(winners: DataFrame, path: str, single_file: bool = False, phones: bool | None = None) -> int:
-    """Write a stored result of ``best_per_email`` as a CRM file. Logs and returns the number of contacts."""
+def export_tables(tables: Warehouse, reject_catch_all: bool) -> list[DataFrame]:
+    """The leads, the scores and the validations that count."""
+    leads, scores, validations = tables.read_all(*EXPORT_TABLES)
+    return [leads, scores, validations.where(~is_catch_all()) if reject_catch_all else validations]
+
+
+def write_contacts(winners: DataFrame, path: str, single_file: bool = False, phones: bool | None = None) -> DataFrame:
+    """Write a stored result of ``best_per_email`` as a CRM file. Logs the number of contacts and returns them."""
     phones = contacts.has_usable_phone(winners) if phones is None else phones
-    addressed = winners.dropna(subset="EMAIL")
-    rows = contacts.with_phone_channels(contacts.in_export_order(addressed), phones)
-    write_crm_file(rows.select(*NAME_COLUMNS, *(PHONE_COLUMNS if phones else ())), path, single_file)
-    count = addressed.count()
-    log.info("exported %d contacts to %s", count, path)
-    return count
-
-
-def _export(
-    spark: SparkSession, data_dir: str, path: str | None, tiers: Sequence[str], single_file: bool, phones: bool | None
-) -> str:
-    candidates = contacts.export_candidates(*Warehouse(spark, data_dir).read_all(*EXPORT_TABLES), tiers)
-    path = path or f"{new_folder(spark, 'export')}/{default_export_name(date.today(), single_file)}"
-    with scratch_space(spark) as scratch:
-        write_contacts(scratch.keep(contacts.best_per_email(candidates)), path, single_file, phones)
-    return path
+    addressed = contacts.with_phone_channels(winners.dropna(subset="EMAIL"), phones)
+    rows = contacts.in_export_order(addressed).select(*NAME_COLUMNS, *(PHONE_COLUMNS if phones else ()))
+    write_crm_file(rows, path, single_file)
+    log.info("exported %d contacts to %s", addressed.count(), path)
+    return addressed
+
+
+def _default_path(spark: SparkSession, single_file: bool) -> str:
+    return f"{new_folder(spark, 'export')}/{default_export_name(date.today(), single_file)}"

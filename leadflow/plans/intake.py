@@ -52,8 +52,8 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
     Accepted lines that are not there yet are appended to ``submissions``, ready for qualification.
     The others go to ``csv_quarantine`` with their file name, line number and text.
     """
-    lines = Warehouse(spark, data_dir).read("csv_lines")
     output = Warehouse(spark, output_dir)
+    lines = Warehouse(spark, output.root, data_dir).read("csv_lines")
     with scratch_space(spark) as scratch:
         screened = scratch.keep(intake.screen_csv_lines(lines))
         loaded = output.read_or_empty("submissions").select("ingest_id").distinct()
@@ -62,10 +62,10 @@ def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
             append={"submissions": not_yet_in(intake.lines_as_submissions(screened), loaded, "ingest_id")},
             replace={
                 "csv_quarantine": refused.select("line_id", "file_name", "line_no", "line_text", "status"),
-                "csv_outcomes": screened.select("line_id", "file_name", "status", *intake.LEAD_FIELDS),
+                "csv_outcomes": screened.select("line_id", "file_name", "line_no", "status", *intake.LEAD_FIELDS),
             },
         )
-    return output.read("csv_outcomes")
+    return output.read("csv_outcomes").drop("line_no")
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +94,17 @@ def land_json_files(spark: SparkSession, data_dir: str, *, source: str) -> DataF
     return _land(Warehouse(spark, data_dir), source, "submissions", as_submissions)
 
 
-def land_csv_files(spark: SparkSession, data_dir: str, *, source: str) -> DataFrame:
-    """Append the lines of the UTF-8 lead lists under ``source`` to ``csv_lines``, skipping files landed before."""
+def land_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: str) -> DataFrame:
+    """Append the lines of the UTF-8 lead lists under ``source`` to ``csv_lines``, skipping files landed before.
+
+    The table changes in place unless an ``output_dir`` is given.
+    """
 
     def as_csv_lines(lines: DataFrame) -> DataFrame:
         numbered = look_back(lines.withColumn("file", F.concat_ws(" ", *FILE_KEY)), "file", LINE_ORDER)
         return numbered.withColumnsRenamed({"position": "line_no", "delivered_at": "uploaded_at"})
 
-    return _land(Warehouse(spark, data_dir), source, "csv_lines", as_csv_lines)
+    return _land(Warehouse(spark, output_dir or data_dir, data_dir), source, "csv_lines", as_csv_lines)
 
 
 def _land(tables: Warehouse, source: str, table: str, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:

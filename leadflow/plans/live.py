@@ -7,7 +7,7 @@ committed yet are repeated.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +18,25 @@ from leadflow.operators import replies, requests
 from leadflow.operators.backfill import as_enrichments
 from leadflow.operators.constraints import conform
 from leadflow.operators.history import latest_research_texts
-from leadflow.operators.intake import LEAD_FIELDS, screen_submissions
+from leadflow.operators.intake import screen_submissions
 from leadflow.operators.lookup import call_in_waves
 from leadflow.operators.qualification import (
     DEFAULT_MODEL_LABEL,
     OUTCOME_COLUMNS,
     Answers,
+    Policy,
     check_model_label,
     past_the_gate,
 )
 from leadflow.operators.skew import narrowed, spread_join
-from leadflow.plans.qualification import lost_to_failures, qualify_again, qualify_and_store, unfinished
-from leadflow.sources.providers import Provider
+from leadflow.plans.qualification import REPLY_LOGS, lost_to_failures, qualify_again, store_screened, unfinished
+from leadflow.sources.providers import Provider, Providers
 from leadflow.sources.scratch import materialize, scratch_space
 from leadflow.sources.warehouse import Warehouse
 
+# Research covers recent news, so by default it is asked for again after this long.
+RESEARCH_SHELF_LIFE = timedelta(days=30)
+
 
 def batch_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, provider: Provider, column: str = "email"
@@ -65,10 +69,8 @@ def qualify_leads_live(
 ) -> DataFrame:
     """Do what ``qualify_leads`` does, asking the three providers for the replies that the output's logs lack."""
     output = Warehouse(spark, output_dir)
-    submissions = Warehouse(spark, data_dir).read("submissions")
-    check_model_label(model_label)
-    answers = fetch_answers(unfinished(submissions, output), output, verifier, researcher, scorer, threshold)
-    qualify_and_store(submissions, answers, output, model_label)
+    submissions = Warehouse(spark, output.root, data_dir).read("submissions")
+    qualify_by_asking(submissions, output, Providers(verifier, researcher, scorer), Policy(threshold, model_label))
     return output.read("outcomes").select(*OUTCOME_COLUMNS)
 
 
@@ -84,11 +86,10 @@ def replay_dead_letters_live(
     model_label: str = DEFAULT_MODEL_LABEL,
 ) -> DataFrame:
     """Do what ``replay_dead_letters`` does, first repeating the calls that failed. Run it after an outage."""
-    check_model_label(model_label)
-    output = Warehouse(spark, output_dir)
-    lost = lost_to_failures(Warehouse(spark, data_dir).read("submissions"), output)
-    answers = fetch_answers(lost, output, verifier, researcher, scorer, threshold)
-    return qualify_again(lost, answers, output, model_label)
+    output, policy = Warehouse(spark, output_dir), Policy(threshold, model_label)
+    lost = lost_to_failures(Warehouse(spark, output_dir, data_dir).read("submissions"), output)
+    logs = fetch_replies(lost, output, Providers(verifier, researcher, scorer), policy, repeat_failed=True)
+    return qualify_again(lost, logs, output, policy)
 
 
 def live_company_research(
@@ -97,13 +98,14 @@ def live_company_research(
     output_dir: str | None = None,
     *,
     researcher: Provider,
-    reuse_since: datetime = datetime.min,
+    reuse_since: datetime | None = None,
 ) -> DataFrame:
     """Research each company of the stored leads once and append the text to ``enrichments`` for all its leads.
 
-    A company with a good reply logged from ``reuse_since`` on is not asked about again, and no reply
-    is appended to a lead twice. Returns each company's number of leads, outcome and text.
+    A company with a good reply logged from ``reuse_since`` on, by default in the last 30 days, is not asked
+    about again, and no reply is appended to a lead twice. Returns each company's number of leads, outcome and text.
     """
+    reuse_since = reuse_since or utc_now() - RESEARCH_SHELF_LIFE
     tables = Warehouse(spark, output_dir, data_dir)
     leads = tables.read("leads").where(F.col("company") != "")
     wanted = requests.research_requests(leads)
@@ -112,7 +114,7 @@ def live_company_research(
         log = tables.read_or_empty("research_replies").where(F.col("fetched_at") >= moment(reuse_since))
         return replies.parse_research(replies.latest_replies(log, "company"))
 
-    _ask(researcher, wanted, research().where(F.col("outcome") == "ok"), "company", tables, "research_replies")
+    _ask(researcher, wanted, research().where(F.col("outcome") == "ok"), ["company"], tables, "research_replies")
     latest = materialize(research())
     enrichments = spread_join(leads.select("lead_id", "company"), as_enrichments(latest), "company", row_id="lead_id")
     _append_new(enrichments, tables, "enrichments", "enriched_at")
@@ -131,60 +133,79 @@ def live_lead_rescoring(
     """Score every stored lead again from its latest research text and append the assessments to ``scores``.
 
     A failed or unstorable answer is reported but not appended, as it would hide the lead's earlier
-    score, and the next run asks again. Good replies logged from ``reuse_since`` on are reused; set it
-    to the present when the model changes. Returns each lead's assessment and whether it was ``stored``.
+    score, and the next run asks again. A good reply logged from ``reuse_since`` on is reused only for the
+    same lead, model label and prompt, so a new model or newer research causes a new call. Returns each
+    lead's assessment and whether it was ``stored``.
     """
     check_model_label(model_label)
     tables = Warehouse(spark, output_dir, data_dir)
     leads = tables.read("leads")
     researched = leads.join(latest_research_texts(tables.read("enrichments")), "lead_id", "left")
+    key, question = ["lead_id", "occasion"], F.sha2(F.concat_ws("\n", F.lit(model_label), "prompt"), 256)
 
-    def assessments() -> DataFrame:
-        log = tables.read_or_empty("rescore_replies").where(F.col("fetched_at") >= moment(reuse_since))
-        parsed = replies.parse_assessment(replies.latest_replies(log, "lead_id"))
-        return parsed.withColumn("stored", F.col("storable") & ~F.col("fallback"))
+    with scratch_space(spark) as scratch:
+        wanted = scratch.keep(requests.scoring_prompts(researched, "lead_id").withColumn("occasion", question))
 
-    wanted = requests.scoring_prompts(researched, "lead_id")
-    _ask(scorer, wanted, assessments().where("stored"), "lead_id", tables, "rescore_replies")
-    of_stored_leads = assessments().join(leads, "lead_id", "left_semi")
-    latest = materialize(of_stored_leads.select("lead_id", *ASSESSMENT_FIELDS, "stored", "fetched_at"))
+        def assessments() -> DataFrame:
+            log = tables.read_or_empty("rescore_replies").where(F.col("fetched_at") >= moment(reuse_since))
+            parsed = replies.parse_assessment(replies.latest_replies(log.join(wanted, key, "left_semi"), "lead_id"))
+            return parsed.withColumn("stored", F.col("storable") & ~F.col("fallback"))
+
+        _ask(scorer, wanted, assessments().where("stored"), key, tables, "rescore_replies")
+        latest = materialize(assessments().select("lead_id", *ASSESSMENT_FIELDS, "stored", "fetched_at"))
     scores = latest.where("stored").withColumnRenamed("fetched_at", "scored_at")
     _append_new(scores.withColumn("model_used", F.lit(model_label)), tables, "scores", "scored_at")
     return latest.drop("fetched_at")
 
 
-def fetch_answers(
-    submissions: DataFrame,
-    output: Warehouse,
-    verifier: Provider,
-    researcher: Provider,
-    scorer: Provider,
-    threshold: float,
-) -> Answers:
-    """Complete the reply logs in ``output`` for some distinct submissions, one provider after the other.
+def qualify_by_asking(submissions: DataFrame, output: Warehouse, providers: Providers, policy: Policy) -> None:
+    """Qualify and store the unfinished submissions, asking the providers for the replies that ``output`` lacks."""
+    with scratch_space(output.spark) as scratch:
+        screened = scratch.keep(screen_submissions(unfinished(submissions, output)))
+        store_screened(screened, fetch_replies(screened, output, providers, policy), output, policy)
+
 
-    Each is asked only about the leads that got that far, and only where it has not answered usably before.
+def fetch_replies(
+    screened: DataFrame, output: Warehouse, providers: Providers, policy: Policy, repeat_failed: bool = False
+) -> replies.ReplyLogs:
+    """Complete the reply logs in ``output`` for a written table of screened submissions, and return them.
+
+    Each provider in turn is asked only about the leads that got that far, and only where it has not answered
+    usably before. A call that failed is made again for a later submission, but not for the one it was made
+    for, unless ``repeat_failed``. So a run that resumes after a stop repeats no logged call.
     """
-    log = output.read_or_empty
-    with scratch_space(output.spark) as scratch:
-        leads = scratch.keep(screen_submissions(submissions).where("accepted").select("ingest_id", *LEAD_FIELDS))
-        verified = replies.email_verdicts(log("verify_replies")).where(~F.col("failed"))
-        _ask(verifier, leads.select("email").distinct(), verified, "email", output, "verify_replies")
-        verdicts = replies.email_verdicts(log("verify_replies"), threshold)
 
-        leads = scratch.keep(past_the_gate(leads, verdicts))
-        researched = replies.company_research(log("enrich_replies")).where(F.col("outcome") == "ok")
-        _ask(researcher, requests.research_requests(leads), researched, "company", output, "enrich_replies")
-        research = replies.company_research(log("enrich_replies"))
+    def logs() -> replies.ReplyLogs:
+        return replies.ReplyLogs(*map(output.read_or_empty, REPLY_LOGS))
+
+    def ask(provider: Provider, wanted: DataFrame, answered: DataFrame, key: str, log: str) -> None:
+        wanted = wanted.withColumn("occasion", F.col("ingest_id").cast("string"))
+        if output.has(log) and not repeat_failed:
+            wanted = wanted.join(narrowed(output.read(log), screened, key), [key, "occasion"], "left_anti")
+        _ask(provider, wanted, answered, [key, "occasion"], output, log)
+
+    def earliest(leads: DataFrame, key: str) -> DataFrame:
+        return leads.groupBy(key).agg(F.min("ingest_id").alias("ingest_id"))
+
+    accepted, known = screened.where("accepted"), Answers.from_logs(logs().about(screened), policy)
+    ask(providers.verifier, earliest(accepted, "email"), known.verdicts.where("NOT failed"), "email", "verify_replies")
+    verdicts = replies.gate_verdicts(logs().about(screened).verify, policy.threshold, policy.reject_catch_all)
+    with scratch_space(output.spark) as scratch:
+        gated = scratch.keep(past_the_gate(accepted, verdicts))
+        companies = requests.research_requests(gated).join(earliest(gated, "company"), "company")
+        ask(providers.researcher, companies, known.research.where("outcome = 'ok'"), "company", "enrich_replies")
 
-        scored = replies.lead_assessments(log("score_replies")).where(~F.col("fallback"))
-        _ask(scorer, requests.scoring_requests(leads, research), scored, "ingest_id", output, "score_replies")
-    return Answers(verdicts, research, replies.lead_assessments(log("score_replies")))
+        prompts = requests.scoring_requests(gated, replies.company_research(logs().about(gated).enrich))
+        scored = known.assessments.where("storable AND NOT fallback")
+        ask(providers.scorer, prompts, scored, "ingest_id", "score_replies")
+    return logs()
 
 
-def _ask(provider: Provider, wanted: DataFrame, answered: DataFrame, key: str, output: Warehouse, log: str) -> None:
-    """Call the provider for the wanted keys that are not answered, and commit the replies to ``log``."""
-    for fetched in call_in_waves(wanted.join(narrowed(answered, wanted, key), key, "left_anti"), key, provider):
+def _ask(
+    provider: Provider, wanted: DataFrame, answered: DataFrame, key: list[str], output: Warehouse, log: str
+) -> None:
+    """Make the wanted calls whose first ``key`` column is not answered, and commit the replies to ``log``."""
+    for fetched in call_in_waves(wanted.join(answered, key[0], "left_anti"), key, provider):
         output.append_numbered(log, fetched)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.text import null_if_empty
 from leadflow.functions.times import utc_now
-from leadflow.operators import backfill, changes, constraints
+from leadflow.operators import backfill, changes, constraints, erasure
 from leadflow.operators.grouping import not_yet_in, union_all
 from leadflow.operators.replies import DELIVERABLE_FROM
 from leadflow.operators.skew import measure_crowding
@@ -122,13 +122,41 @@ def delete_leads(spark: SparkSession, data_dir: str, output_dir: str | None = No
         details = {f"{name}_removed": tables.read(name) for name in LEAD_DETAIL_TABLES}
         removed = changes.with_row_counts(doomed, "lead_id", details)
         report = outcomes.drop("members").join(removed, "lead_id", "left").fillna(0)
+        nothing_goes = doomed.isEmpty()
+        rewritten = [name for name in ("leads", *LEAD_DETAIL_TABLES) if not (nothing_goes and tables.holds(name))]
         tables.commit(
-            replace={name: changes.without_keys(tables.read(name), doomed) for name in ("leads", *LEAD_DETAIL_TABLES)},
+            replace={name: changes.without_keys(tables.read(name), doomed) for name in rewritten},
             upsert={"lead_deletions": Upsert(report, ["lead_id"])},
         )
     return tables.read("lead_deletions")
 
 
+def purge_deleted_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Copy the tables into a new folder without a trace of the leads queued for deletion. Use it for erasure requests.
+
+    It removes what ``delete_leads`` would, so run it in place of that job, while the leads' addresses are known.
+    Each address that no remaining lead has also goes from the submissions, the uploaded lists and the logs of
+    verifier and scorer. The folder must be new, so that no earlier version of a table lies in it; ``data_dir`` is
+    left for its owner to retire. Returns ``purged_rows``, which names the removed rows by table and id only.
+    """
+    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    requests = changes.delete_requests(data.read("pending_writes"), "leads")
+    outcomes = changes.delete_outcomes(requests, *data.read_all("leads", "campaign_leads"))
+    with scratch_space(spark) as scratch:
+        doomed = scratch.keep(outcomes.where(F.col("outcome") == "deleted").select("lead_id"))
+        if output.has("purged_rows") and output.read("leads").join(doomed, "lead_id", "left_semi").isEmpty():
+            return output.read("purged_rows")
+        if any(map(output.has, erasure.PURGED_TABLES)):
+            raise ValueError(f"{output.root} already holds tables, whose files would keep the rows; use a new folder")
+        tables = {name: data.read(name) for name in erasure.PURGED_TABLES}
+        addresses = scratch.keep(erasure.orphaned_addresses(tables["leads"], doomed))
+        submitted = scratch.keep(erasure.submissions_from(tables["submissions"], addresses))
+        removals = scratch.keep(erasure.removals(tables, doomed, addresses, submitted), partition_by="table_name")
+        purged = {name: erasure.without_removals(rows, name, removals) for name, rows in tables.items()}
+        output.commit(replace={**purged, "purged_rows": removals.select("table_name", "row_id", "rows_removed")})
+    return output.read("purged_rows")
+
+
 def delete_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the campaigns queued for it, unless they have members. Returns the record, ``campaign_deletions``."""
     tables = Warehouse(spark, output_dir, data_dir)

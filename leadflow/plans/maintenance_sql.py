@@ -1,6 +1,7 @@
 """The results of the maintenance jobs in DuckDB's SQL."""
 
-from leadflow.functions.text_sql import intake_form, json_object, name_based_uuid, well_formed
+from leadflow.functions.text_sql import folded, intake_form, json_object, name_based_uuid, well_formed
+from leadflow.plans.intake_sql import ACCEPTED_DIRECTLY, INGEST_CSV_SQL
 from leadflow.plans.providers_sql import RESEARCH, VERDICTS
 from leadflow.schema import STORED_TABLES
 
@@ -142,6 +143,26 @@ WITH requests AS (
     FROM pending_writes WHERE operation = 'delete' AND table_name = 'leads' AND lead_id IS NOT NULL)
 SELECT *, {_removed("scores")}, {_removed("validations")}, {_removed("enrichments")} FROM requests"""
 
+PURGE_DELETED_LEADS_SQL = f"""
+WITH {ACCEPTED_DIRECTLY},
+doomed AS (SELECT lead_id FROM ({DELETE_LEADS_SQL}) WHERE outcome = 'deleted'),
+addresses AS (SELECT lead_id, {folded("email")} AS address FROM leads WHERE contains(email, '@')),
+erased AS (
+    SELECT address FROM addresses SEMI JOIN doomed USING (lead_id)
+    EXCEPT SELECT address FROM addresses ANTI JOIN doomed USING (lead_id)),
+submitted AS (SELECT ingest_id FROM accepted WHERE {folded("email")} IN (FROM erased))
+SELECT table_name, row_id, count(*) AS rows_removed
+FROM (
+    SELECT 'leads' AS table_name, id AS row_id FROM leads SEMI JOIN doomed USING (lead_id)
+    UNION ALL SELECT 'scores', id FROM scores SEMI JOIN doomed USING (lead_id)
+    UNION ALL SELECT 'validations', id FROM validations SEMI JOIN doomed USING (lead_id)
+    UNION ALL SELECT 'enrichments', id FROM enrichments SEMI JOIN doomed USING (lead_id)
+    UNION ALL SELECT 'submissions', ingest_id FROM submissions SEMI JOIN submitted USING (ingest_id)
+    UNION ALL SELECT 'score_replies', reply_id FROM score_replies SEMI JOIN submitted USING (ingest_id)
+    UNION ALL SELECT 'verify_replies', reply_id FROM verify_replies WHERE {folded("email")} IN (FROM erased)
+    UNION ALL SELECT 'csv_lines', line_id FROM ({INGEST_CSV_SQL}) WHERE {folded("email")} IN (FROM erased))
+GROUP BY ALL"""
+
 DELETE_CAMPAIGNS_SQL = """
 SELECT campaign_id, CASE
         WHEN campaign_id NOT IN (SELECT campaign_id FROM campaigns) THEN 'unknown'

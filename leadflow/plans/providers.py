@@ -24,7 +24,7 @@ def email_verdicts(spark: SparkSession, data_dir: str, *, threshold: float = DEL
 
 def parse_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each company's research text from the research service's latest reply."""
-    return replies.company_research(Warehouse(spark, data_dir).read("enrich_replies")).drop("body")
+    return replies.company_research(Warehouse(spark, data_dir).read("enrich_replies")).drop("raw_response")
 
 
 def parse_scores(spark: SparkSession, data_dir: str) -> DataFrame:

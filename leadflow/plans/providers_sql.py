@@ -18,7 +18,8 @@ def _verdicts(log: str) -> str:
     return f"""(
     SELECT *, NOT failed AND score >= 70 AS deliverable, if(failed, 0, TRY_CAST(round(score) AS INT)) AS hunter_score,
         if(failed OR NOT json_exists(doc, '$.data.status'), 'unknown',
-            {json_string("doc", "'$.data.status'")}) AS status
+            {json_string("doc", "'$.data.status'")}) AS status,
+        coalesce(status = 'accept_all' OR CAST(doc -> '$.data.accept_all' AS VARCHAR) = 'true', false) AS catch_all
     FROM (
         SELECT *, coalesce(TRY_CAST(doc ->> '$.data.score' AS DOUBLE), 0) AS score,
             json_type(doc, '$.data') IS DISTINCT FROM 'OBJECT'
@@ -30,7 +31,8 @@ def _research(log: str) -> str:
     path = "'$.choices[0].message.content'"
     return f"""(
     SELECT *, CASE WHEN kind IS NULL THEN 'failed' WHEN kind = 'VARCHAR' THEN 'ok' ELSE 'no_text' END AS outcome,
-        if(kind IS NULL, '', {json_string("doc", path)}) AS content
+        if(kind IS NULL, '', {json_string("doc", path)}) AS content,
+        if(json_valid(body), body, CAST(to_json(body) AS VARCHAR)) AS raw_response
     FROM (SELECT *, json_type(doc, {path}) AS kind FROM (SELECT *, {json_object("body")} AS doc FROM {log})))"""
 
 

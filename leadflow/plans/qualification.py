@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.functions.scoring import ASSESSMENT_FIELDS, GOOD_TIERS, check_tiers
+from leadflow.functions.scoring import ASSESSMENT_FIELDS
 from leadflow.functions.times import utc_now
-from leadflow.operators import contacts, intake, qualification
+from leadflow.operators import history, intake, qualification
 from leadflow.operators.grouping import not_yet_in
-from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, Answers
+from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, Answers, Policy
 from leadflow.operators.replies import DELIVERABLE_FROM, ReplyLogs
-from leadflow.plans.crm import EXPORT_TABLES, write_contacts
-from leadflow.schema import LEAD_DETAIL_TABLES, NAME_COLUMNS, PHONE_COLUMNS
-from leadflow.sources.crm_file import default_export_name
+from leadflow.schema import LEAD_DETAIL_TABLES
 from leadflow.sources.scratch import materialize, scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
+FILLED_TABLES = ("leads", *LEAD_DETAIL_TABLES)
+REPLY_LOGS = ("verify_replies", "enrich_replies", "score_replies")
+LETTER_KEY = ["ingest_id", "stage"]
 DIRECT_RECORD_COLUMNS = ("ingest_id", *intake.LEAD_FIELDS, "status", "score", "tier", "stored")
 
 
@@ -37,7 +35,7 @@ def qualify_leads(
     and, if it was stored, its key. Submissions that ``output_dir`` already has an outcome for are
     left alone, so running again adds nothing.
     """
-    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label)
+    output = qualify_feed(data_dir, Warehouse(spark, output_dir), Policy(threshold, model_label))
     return output.read("outcomes").select(*OUTCOME_COLUMNS)
 
 
@@ -53,8 +51,8 @@ def resume_qualification(
 
     Only committed outcomes count as done, so whatever a stopped run half wrote is redone.
     """
-    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label)
-    return output.read("outcomes")
+    output = qualify_feed(data_dir, Warehouse(spark, output_dir), Policy(threshold, model_label))
+    return output.read("outcomes").select(*OUTCOME_COLUMNS, "run_number")
 
 
 def replay_dead_letters(
@@ -67,13 +65,14 @@ def replay_dead_letters(
 ) -> DataFrame:
     """Give the submissions that were lost to a provider's failure another try with today's replies.
 
-    These are the ones with a dead letter at 'verify', whose rejection says nothing about the address,
-    or at 'store', and that are still not stored. Any that now get through are stored as usual. Returns
-    the new outcomes, which replace the old ones. Records that bypassed the endpoint are left alone.
+    These are the ones with an unresolved dead letter past intake. Any that now get through are stored as
+    usual. A lead that was stored with the fallback score or without research gets the real score or the
+    research under its existing key. Letters whose failure does not recur are marked ``resolved``. Returns
+    the outcomes of these submissions as they now stand. Records that bypassed the endpoint are left alone.
     """
-    data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
+    data, output = Warehouse(spark, output_dir, data_dir), Warehouse(spark, output_dir)
     lost = lost_to_failures(data.read("submissions"), output)
-    return qualify_again(lost, Answers.from_logs(reply_logs(data), threshold), output, model_label)
+    return qualify_again(lost, reply_logs(data), output, Policy(threshold, model_label))
 
 
 def persist_results(
@@ -84,17 +83,18 @@ def persist_results(
     threshold: float = DELIVERABLE_FROM,
     model_label: str = DEFAULT_MODEL_LABEL,
 ) -> DataFrame:
-    """Qualify the submissions and return, for each stored one, what the four tables now hold about it."""
-    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir), threshold, model_label)
-    shown = {
-        "leads": intake.LEAD_FIELDS,
-        "scores": (*ASSESSMENT_FIELDS, "model_used"),
-        "validations": ("email_status", "hunter_score"),
-        "enrichments": ("company_desc",),
-    }
-    rows = output.read("outcomes").where("stored").select("ingest_id", "lead_id")
-    for table, columns in shown.items():
-        rows = rows.join(output.read(table).select("lead_id", *columns), "lead_id")
+    """Qualify the submissions and return, for each stored one, its latest row in each of the four tables."""
+    output = qualify_feed(data_dir, Warehouse(spark, output_dir), Policy(threshold, model_label))
+    leads, scores, validations, enrichments = output.read_all(*FILLED_TABLES)
+    rows = (
+        output.read("outcomes")
+        .where("stored")
+        .select("ingest_id", "lead_id")
+        .join(leads.select("lead_id", *intake.LEAD_FIELDS), "lead_id")
+        .join(history.latest_scores(scores, *ASSESSMENT_FIELDS, "model_used"), "lead_id")
+        .join(history.latest_validations(validations, "email_status", "hunter_score"), "lead_id")
+        .join(history.latest_enrichments(enrichments, "company_desc"), "lead_id")
+    )
     return rows.select("ingest_id", *rows.drop("ingest_id").columns)
 
 
@@ -111,47 +111,17 @@ def qualify_direct_records(
     Any JSON object is taken as it is; other payloads go to quarantine. Returns each record with its outcome.
     """
     data, output = Warehouse(spark, data_dir), Warehouse(spark, output_dir)
-    answers = Answers.from_logs(reply_logs(data), threshold)
-    qualify_and_store(data.read("submissions"), answers, output, model_label, direct=True)
+    qualify_and_store(data.read("submissions"), reply_logs(data), output, Policy(threshold, model_label), direct=True)
     return output.read("direct_records")
 
 
-def intake_to_crm(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    export_path: str | None = None,
-    tiers: Sequence[str] = GOOD_TIERS,
-    threshold: float = DELIVERABLE_FROM,
-    model_label: str = DEFAULT_MODEL_LABEL,
-) -> DataFrame:
-    """Run the whole flow: qualify the submissions, add them to the stored leads and export the CRM contacts.
-
-    Returns the contacts with the winning score and whether the winner ``is_new``. On equal scores an
-    already stored lead wins, since submissions bring no first name, last name or phone.
-    """
-    check_tiers(tiers)
-    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir, data_dir), threshold, model_label)
-    leads, scores, validations = output.read_all(*EXPORT_TABLES)
-    submitted = output.read("outcomes").where("stored").select("lead_id", F.col("stored").alias("is_new"))
-    candidates = contacts.export_candidates(leads, scores, validations, tiers)
-    candidates = candidates.join(submitted, "lead_id", "left").fillna(False, ["is_new"])
-    with scratch_space(spark) as scratch:
-        winners = scratch.keep(contacts.best_per_email(candidates, prefer=["is_new"]))
-        phones = contacts.has_usable_phone(winners)
-        write_contacts(winners, export_path or f"{output.root}/{default_export_name(date.today())}", phones=phones)
-        exported = contacts.with_phone_channels(winners.dropna(subset="EMAIL"), phones)
-        return output.save("exported_contacts", exported.select(*NAME_COLUMNS, *PHONE_COLUMNS, "score", "is_new"))
-
-
 def dead_letters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = DELIVERABLE_FROM
 ) -> DataFrame:
     """List each stage at which a submission fails with today's replies, and write that to ``open_dead_letters``.
 
-    Nothing is stored. The ``dead_letters`` table that qualification keeps has the same layout and
-    records the failures as they were at the time.
+    Nothing is stored. The ``dead_letters`` table that qualification keeps records the failures as
+    they were at the time, and whether a replay has ``resolved`` them.
     """
     failures = qualification.dead_letters(dry_run(Warehouse(spark, data_dir), threshold))
     return Warehouse(spark, output_dir).save("open_dead_letters", failures)
@@ -168,13 +138,13 @@ def reject_catch_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_logs(tables: Warehouse) -> ReplyLogs:
-    return ReplyLogs(*tables.read_all("verify_replies", "enrich_replies", "score_replies"))
+    return ReplyLogs(*tables.read_all(*REPLY_LOGS))
 
 
 def dry_run(data: Warehouse, threshold: float = DELIVERABLE_FROM) -> DataFrame:
     """The full result for every submission, with nothing written."""
     screened = intake.screen_submissions(intake.without_redeliveries(data.read("submissions")))
-    return qualification.qualify(screened, Answers.from_logs(reply_logs(data), threshold))
+    return qualification.qualify(screened, Answers.from_logs(reply_logs(data), Policy(threshold)))
 
 
 def unfinished(submissions: DataFrame, output: Warehouse) -> DataFrame:
@@ -184,64 +154,97 @@ def unfinished(submissions: DataFrame, output: Warehouse) -> DataFrame:
 
 
 def lost_to_failures(submissions: DataFrame, output: Warehouse) -> DataFrame:
-    """The endpoint's submissions that failed at 'verify' or 'store' and are still not stored, each once."""
-    fatal = output.read("dead_letters").where(F.col("stage").isin("verify", "store"))
-    lost = output.read("outcomes").where(~F.col("stored")).select("ingest_id").join(fatal, "ingest_id", "left_semi")
+    """The endpoint's submissions that have an unresolved dead letter past intake, screened and each once."""
+    lost = _open_letters(output).where(F.col("stage") != "intake").select("ingest_id")
     if output.has("direct_records"):
         lost = lost.join(output.read("direct_records"), "ingest_id", "left_anti")
-    return materialize(intake.without_redeliveries(submissions).join(materialize(lost), "ingest_id", "left_semi"))
+    distinct = intake.without_redeliveries(submissions).join(materialize(lost), "ingest_id", "left_semi")
+    return materialize(intake.screen_submissions(distinct))
+
+
+def qualify_feed(data_dir: str, output: Warehouse, policy: Policy) -> Warehouse:
+    """Qualify the submissions of ``data_dir``, and any that were loaded into ``output``, which is returned."""
+    data = Warehouse(output.spark, output.root, data_dir)
+    qualify_and_store(data.read("submissions"), reply_logs(data), output, policy)
+    return output
 
 
 def qualify_and_store(
-    submissions: DataFrame, answers: Answers, output: Warehouse, model_label: str, direct: bool = False
+    submissions: DataFrame, logs: ReplyLogs, output: Warehouse, policy: Policy, direct: bool = False
+) -> None:
+    """Screen the unfinished submissions, reading each payload once, and pass them to ``store_screened``."""
+    screen = intake.screen_direct_records if direct else intake.screen_submissions
+    with scratch_space(output.spark) as scratch:
+        store_screened(scratch.keep(screen(unfinished(submissions, output))), logs, output, policy, direct)
+
+
+def store_screened(
+    screened: DataFrame, logs: ReplyLogs, output: Warehouse, policy: Policy, direct: bool = False
 ) -> None:
-    """Qualify the unfinished submissions and append all that follows from them in one commit.
+    """Qualify a written table of screened submissions and append all that follows from them in one commit.
 
     That is the stored leads with their score, validation and enrichment, and the tables ``outcomes``,
     ``quarantine`` and ``dead_letters``. A lead is thus stored whole or not at all, and a submission
     counts as finished only together with what is stored of it.
     """
-    qualification.check_model_label(model_label)
-    screen = intake.screen_direct_records if direct else intake.screen_submissions
+    if all(map(output.holds, [*FILLED_TABLES, "direct_records" if direct else "outcomes"])) and screened.isEmpty():
+        return
+    answers = Answers.from_logs(logs.about(screened), policy)
     with scratch_space(output.spark) as scratch:
-        results = scratch.keep_numbered(qualification.qualify(screen(unfinished(submissions, output)), answers))
+        results = scratch.keep_numbered(qualification.qualify(screened, answers))
         reports = {
             "outcomes": _outcomes(results, output),
             "quarantine": intake.quarantined(results),
-            "dead_letters": qualification.dead_letters(results),
+            "dead_letters": _new_letters(results),
         }
         if direct:
             reports["direct_records"] = results.where("accepted").select(*DIRECT_RECORD_COLUMNS, intake.raw_data())
-        if not (all(map(output.has, reports)) and results.isEmpty()):
-            output.commit(append=_rows_to_store(results, answers, output, model_label) | reports)
+        highest_ids = output.highest_ids(*FILLED_TABLES)
+        rows = qualification.rows_to_store(results, answers.research, highest_ids, policy.model_label, utc_now())
+        output.commit(append=rows | reports)
+
 
+def qualify_again(screened: DataFrame, logs: ReplyLogs, output: Warehouse, policy: Policy) -> DataFrame:
+    """Qualify finished submissions once more, in one commit, and return their outcomes.
 
-def qualify_again(submissions: DataFrame, answers: Answers, output: Warehouse, model_label: str) -> DataFrame:
-    """Qualify finished but unstored submissions once more, in one commit. Returns their new outcomes."""
-    qualification.check_model_label(model_label)
+    A lead that is stored already never gets worse: it only gains the score or research that it lacked.
+    """
+    answers = Answers.from_logs(logs.about(screened), policy)
+    earlier = output.read("outcomes").select("ingest_id", (~F.col("stored")).alias("is_new"))
     with scratch_space(output.spark) as scratch:
-        results = scratch.keep_numbered(qualification.qualify(intake.screen_submissions(submissions), answers))
-        known_letters = output.read("dead_letters")
-        new_letters = qualification.dead_letters(results).join(known_letters, ["ingest_id", "stage"], "left_anti")
+        attempts = qualification.qualify(screened, answers).join(earlier, "ingest_id")
+        results = scratch.keep_numbered(attempts.where(F.col("is_new") | F.col("stored")))
+        failures = _new_letters(results)
+        retried = _open_letters(output).join(results, "ingest_id", "left_semi")
+        resolved = scratch.keep(retried.join(failures, LETTER_KEY, "left_anti").withColumn("resolved", F.lit(True)))
+
+        def gaining(stage: str | None) -> DataFrame:
+            mended = results.join(resolved.where(F.col("stage") == stage), "ingest_id", "left_semi")
+            return results.where("is_new").unionByName(mended.where(~F.col("is_new")))
+
+        stamps = output.highest_ids(*FILLED_TABLES), policy.model_label, utc_now()
+        stages = {"leads": None, "validations": None, "scores": "score", "enrichments": "enrich"}
+        letters = resolved.unionByName(_new_letters(results.where("is_new")))
         output.commit(
-            append=_rows_to_store(results, answers, output, model_label) | {"dead_letters": new_letters},
-            upsert={"outcomes": Upsert(_outcomes(results, output), ["ingest_id"])},
+            append={
+                table: qualification.rows_to_store(gaining(stage), answers.research, *stamps)[table]
+                for table, stage in stages.items()
+            },
+            upsert={
+                "outcomes": Upsert(_outcomes(gaining("score"), output), ["ingest_id"]),
+                "dead_letters": Upsert(letters, LETTER_KEY),
+            },
         )
-    return output.read("outcomes").where(F.col("run_number") == output.last_run).select(*OUTCOME_COLUMNS)
+    return output.read("outcomes").join(screened, "ingest_id", "left_semi").select(*OUTCOME_COLUMNS)
 
 
-def qualify_feed(
-    data: Warehouse, output: Warehouse, threshold: float = DELIVERABLE_FROM, model_label: str = DEFAULT_MODEL_LABEL
-) -> Warehouse:
-    """Qualify the submissions of ``data`` with its reply logs into ``output``, which is returned."""
-    qualify_and_store(data.read("submissions"), Answers.from_logs(reply_logs(data), threshold), output, model_label)
-    return output
+def _outcomes(results: DataFrame, output: Warehouse) -> DataFrame:
+    return results.select(*OUTCOME_COLUMNS, F.lit(output.last_run + 1).alias("run_number"), "received_at")
 
 
-def _outcomes(results: DataFrame, output: Warehouse) -> DataFrame:
-    return results.select(*OUTCOME_COLUMNS, F.lit(output.last_run + 1).alias("run_number"))
+def _new_letters(results: DataFrame) -> DataFrame:
+    return qualification.dead_letters(results).withColumn("resolved", F.lit(False))
 
 
-def _rows_to_store(results: DataFrame, answers: Answers, output: Warehouse, model_label: str) -> dict[str, DataFrame]:
-    highest_ids = output.highest_ids("leads", *LEAD_DETAIL_TABLES)
-    return qualification.rows_to_store(results, answers.research, highest_ids, model_label, utc_now())
+def _open_letters(output: Warehouse) -> DataFrame:
+    return output.read("dead_letters").where(~F.col("resolved"))

@@ -1,14 +1,13 @@
 """The results of the qualification jobs in DuckDB's SQL."""
 
-from leadflow.functions.text_sql import folded, name_based_uuid
-from leadflow.plans.crm_sql import COMBINATIONS, phone_columns, winners
+from leadflow.functions.text_sql import name_based_uuid
 from leadflow.plans.intake_sql import ACCEPTED, ACCEPTED_DIRECTLY
 from leadflow.plans.providers_sql import ASSESSMENTS, RESEARCH, VERDICTS
 
 _FROM_ACCEPTED = f"""{VERDICTS}, {RESEARCH}, {ASSESSMENTS},
 processed AS (
     SELECT accepted.ingest_id, coalesce(research.outcome, 'no_reply') AS research_outcome,
-        if(research.outcome IS NULL, '', content) AS company_desc, research.body AS raw_response,
+        if(research.outcome IS NULL, '', content) AS company_desc, raw_response,
         CASE WHEN research.outcome = 'no_text' THEN 'no_research_text'
             WHEN fallback IS NULL THEN 'no_reply' WHEN fallback THEN 'failed' END AS fallback_cause,
         fallback_cause IS NOT NULL AS fell_back,
@@ -24,7 +23,8 @@ processed AS (
     WHERE deliverable),
 results AS (
     SELECT ingest_id, payloads.received_at, accepted.* EXCLUDE (ingest_id, received_at),
-        processed.* EXCLUDE (ingest_id), verdicts.status AS email_status, hunter_score, failed AS verify_failed,
+        processed.* EXCLUDE (ingest_id), verdicts.status[1:50] AS email_status, hunter_score, catch_all,
+        failed AS verify_failed,
         CASE WHEN raw_data IS NULL THEN 'quarantined' WHEN deliverable THEN 'processed' ELSE 'rejected' END AS status,
         if(raw_data IS NOT NULL AND deliverable IS NOT true, 'email_invalid', NULL) AS reason,
         coalesce(fits, false) AS stored, if(fits, {name_based_uuid("submission", "ingest_id")}, NULL) AS lead_id
@@ -46,15 +46,6 @@ SELECT ingest_id, lead_id, full_name, email, company, role, sector, source, scor
     timing_score, rationale, personalization_hook, 'lead-scorer' AS model_used, email_status, hunter_score, company_desc
 FROM results WHERE stored"""
 
-INTAKE_TO_CRM_SQL = f"""
-WITH {RESULTS}, {COMBINATIONS},
-extended AS (
-    SELECT lead_id, "EMAIL", "PRENOM", "NOM", "SMS", score, false AS is_new FROM combinations
-    UNION ALL
-    SELECT lead_id, {folded("email")}, '', '', '', score, true FROM results WHERE stored AND tier IN ('A', 'B'))
-SELECT "EMAIL", "PRENOM", "NOM", {phone_columns("extended")}, score, is_new
-FROM {winners("extended", "is_new, lead_id")} AS shown"""
-
 DEAD_LETTERS_SQL = f"""
 WITH {RESULTS},
 refusals AS (

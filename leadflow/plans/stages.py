@@ -45,7 +45,7 @@ def capture_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted submission with the verdict on its address."""
     leads = _accepted(spark, data_dir).select("ingest_id", "email")
-    return qualification.attach_verdicts(leads, _answers(spark, data_dir).verdicts)
+    return qualification.attach_verdicts(leads, _answers(spark, data_dir).verdicts).drop("rejection")
 
 
 def deliverability_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def order_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_count(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Make the CRM export and count the contacts in what was written."""
+    """Make the CRM export and count its contacts."""
     return crm_contacts(spark, data_dir, output_path).agg(F.count("*").alias("contacts"))
 
 
@@ -187,11 +187,11 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, data_dir: str) -> qualification.Answers:
-    return qualification.Answers.from_logs(reply_logs(Warehouse(spark, data_dir)))
+    return qualification.Answers.from_logs(reply_logs(Warehouse(spark, data_dir)), qualification.Policy())
 
 
 def _filled_table(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
-    output = qualify_feed(Warehouse(spark, data_dir), Warehouse(spark, output_dir))
+    output = qualify_feed(data_dir, Warehouse(spark, output_dir), qualification.Policy())
     return output.read(table).drop("id", *(field.name for field in STORED_TABLES[table].fields if field.default == NOW))
 
 

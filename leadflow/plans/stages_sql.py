@@ -35,7 +35,7 @@ DELIVERABILITY_GATE_SQL = f"WITH {GATED} SELECT ingest_id, {_LEAD_FIELDS} FROM g
 ATTACH_ENRICHMENT_SQL = f"""
 WITH {GATED}, {RESEARCH}
 SELECT company, ingest_id, coalesce(outcome, 'no_reply') AS research_outcome,
-    if(outcome IS NULL, '', content) AS company_desc, body AS raw_response
+    if(outcome IS NULL, '', content) AS company_desc, raw_response
 FROM gated LEFT JOIN research USING (company)"""
 
 ATTACH_SCORING_SQL = f"""

@@ -178,7 +178,8 @@ REPLY_FIELDS = (
 
 
 def _reply_log(request_key: Field) -> Table:
-    return Table((Field("reply_id", "bigint"), request_key, *REPLY_FIELDS))
+    """``occasion`` tells apart the requests with one key, so that a job knows which of them it has made."""
+    return Table((Field("reply_id", "bigint"), request_key, *REPLY_FIELDS, Field("occasion")))
 
 
 FEED_TABLES = {

@@ -6,17 +6,20 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.delimited import split_cells, split_records, unquote
+from leadflow.functions.delimited import split_cells, unquote
+from leadflow.functions.times import utc_now
 from leadflow.schema import NAME_COLUMNS, PHONE_COLUMNS
 from leadflow.sources.filesystem import Files
+from leadflow.sources.scratch import materialize
 
 SEPARATOR = ";"
 
 RECORDS_PER_FILE = 250_000
 
+_COMPLETE = "_SUCCESS"
 _PART_NAME = "contacts-{:06d}.csv"
 _PART_PATTERN = re.compile(r"contacts-\d{6,}\.csv")
 
@@ -39,44 +42,85 @@ def default_export_name(day: date, single_file: bool = False) -> str:
 
 
 def write_crm_file(contacts: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``contacts`` in their order, in place of an earlier export at ``path``.
+    """Write ``contacts`` in their order, in place of an earlier export of either kind at ``path``.
 
-    ``path`` becomes a folder of numbered files that each have the header. With ``single_file`` it
-    becomes one file, written by one task, which suits small exports only.
+    ``path`` becomes a folder of numbered files that each have the header, and is complete once it has a
+    ``_SUCCESS`` file. With ``single_file`` it becomes one file, written by one task, which suits small exports only.
 
-    The files are staged and renamed once all are complete, so a failed job leaves the earlier export
-    alone. Nothing at ``path`` is deleted: surplus files of a longer export are cut to their header.
+    The new files are staged first, so a failed job leaves the earlier export alone. That one then moves to a
+    folder under ``<path>.superseded`` before any new file takes its name, so old and new contacts never mix.
+    Nothing is deleted. Other files at ``path`` stay, and the export is refused if they are in its way.
     """
-    files = Files(contacts.sparkSession, path)
-    if files.exists(path) and files.is_folder(path) == single_file:
-        raise ValueError(f"{path} exists and is not a {'file' if single_file else 'folder'}")
+    files, path = Files(contacts.sparkSession, path), path.rstrip("/")
+    earlier = _earlier_export(files, path, single_file)
     writer = (contacts.coalesce(1) if single_file else contacts).write.options(**_WRITER_OPTIONS)
-    with files.temporary_folder(files.parent(path)) as folder:
+    with files.temporary_folder(files.parent(path)) as folder, ThreadPoolExecutor() as pool:
         writer.option("maxRecordsPerFile", 0 if single_file else RECORDS_PER_FILE).csv(f"{folder}/staged")
         staged = sorted((name for name in files.names(f"{folder}/staged") if name.endswith(".csv")), key=_write_order)
-        names = [_PART_NAME.format(number) for number in range(len(staged))]
-        targets = [path] if single_file else [f"{path}/{name}" for name in names]
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(files.publish, (f"{folder}/staged/{name}" for name in staged), targets))
-    for surplus in set(filter(_PART_PATTERN.fullmatch, files.names(path))) - set(names):
-        files.write_text(f"{path}/{surplus}", SEPARATOR.join(contacts.columns) + "\n")
+        archive = f"{path}.superseded/{utc_now():%Y%m%dT%H%M%S.%f}"
+        for old in earlier:
+            files.publish(old, f"{archive}/{old.rpartition('/')[2]}")
+        targets = [path] if single_file else [f"{path}/{_PART_NAME.format(number)}" for number in range(len(staged))]
+        list(pool.map(files.publish, (f"{folder}/staged/{name}" for name in staged), targets))
+    if not single_file:
+        files.write_text(f"{path}/{_COMPLETE}", "")
 
 
 def read_crm_file(spark: SparkSession, path: str) -> DataFrame:
-    """An export's contacts, each with its raw text as ``record``. Phones are null if the file has none."""
-    reader = spark.read
+    """An export's contacts, each with its raw text as ``record``. Phones are null if the file has none.
+
+    Files are read by line, and a large one by several tasks. A line continues the record before it if an odd
+    number of quotes precede it in its file.
+    """
+    reader = spark.read.option("lineSep", "\n")
     if Files(spark, path).is_folder(path):
         reader = reader.option("pathGlobFilter", "contacts-*.csv")
-    records = reader.text(path, wholetext=True).select(F.posexplode(split_records("value")).alias("place", "record"))
+    lines = reader.text(path).select(
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    lines = _with_total_before(materialize(lines), "quotes", "earlier_quotes")
+    lines = _with_total_before(lines.withColumn("ends", F.expr("1 - (earlier_quotes + quotes) % 2")), "ends", "number")
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "place", "value")))
     columns = NAME_COLUMNS + PHONE_COLUMNS
     cells = F.coalesce(*(split_cells("record", SEPARATOR, len(layout)) for layout in (columns, NAME_COLUMNS)))
     return (
-        records.where(F.col("place") > 0)
+        lines.where(F.col("number") > 0)
+        .groupBy("file_path", "number")
+        .agg(F.array_join(in_order["value"], "\n").alias("record"))
         .withColumn("cells", cells)
         .select(*(unquote(F.get("cells", place)).alias(name) for place, name in enumerate(columns)), "record")
     )
 
 
+def _with_total_before(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sum of a column over the earlier lines of the same file. No task sees more than one block of it."""
+    block, before = ["file_path", "file_block_start"], (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(*before)
+    in_block = Window.partitionBy(*block).orderBy("place").rowsBetween(*before)
+    blocks = lines.groupBy(*block).agg(F.sum(column).alias(name)).withColumn(name, F.sum(name).over(in_file))
+    return lines.join(blocks, block).withColumn(name, F.zeroifnull(name) + F.zeroifnull(F.sum(column).over(in_block)))
+
+
+def _earlier_export(files: Files, path: str, single_file: bool) -> list[str]:
+    """What has to make way at ``path``, the mark of completeness first. An export is known by its names or header."""
+    if not files.exists(path):
+        return []
+    if not files.is_folder(path):
+        if not files.starts_with(path, SEPARATOR.join(NAME_COLUMNS)):
+            raise ValueError(f"{path} exists and is not an export")
+        return [path]
+    names = files.names(path)
+    parts = list(filter(_PART_PATTERN.fullmatch, names))
+    own = [_COMPLETE, *parts] if parts and _COMPLETE in names else parts
+    if single_file and len(own) < len(names):
+        raise ValueError(f"{path} is a folder with other files than an export's")
+    return [path] if single_file else [f"{path}/{name}" for name in own]
+
+
 def _write_order(name: str) -> tuple[int, int]:
     """Task and file number of a name like ``part-00012-<id>-c003.csv``."""
     task, file = re.fullmatch(r"part-(\d+)-.*c(\d+)\.csv", name).groups()

@@ -12,12 +12,12 @@ from leadflow.functions.scoring import GOOD_TIERS, check_tiers
 from leadflow.operators import changes, contacts, statistics
 from leadflow.operators.campaigns import MEMBER_KEY
 from leadflow.operators.constraints import queued_writes
-from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, OUTCOME_SCHEMA, Answers
+from leadflow.operators.qualification import DEFAULT_MODEL_LABEL, OUTCOME_COLUMNS, OUTCOME_SCHEMA, Policy
 from leadflow.operators.replies import DELIVERABLE_FROM
 from leadflow.operators.skew import spread_join
-from leadflow.plans.live import fetch_answers
-from leadflow.plans.qualification import qualify_and_store, reply_logs, unfinished
-from leadflow.sources.providers import Provider
+from leadflow.plans.live import qualify_by_asking
+from leadflow.plans.qualification import qualify_and_store, reply_logs
+from leadflow.sources.providers import Provider, Providers
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 from leadflow.streaming.runner import StreamRun, StreamSettings
@@ -29,6 +29,7 @@ def stream_qualify(
     output_dir: str | None = None,
     *,
     settings: StreamSettings = StreamSettings(),
+    json_lines: bool = False,
     threshold: float = DELIVERABLE_FROM,
     model_label: str = DEFAULT_MODEL_LABEL,
 ) -> DataFrame:
@@ -36,16 +37,16 @@ def stream_qualify(
 
     Each batch is one run of the batch job, with the reply logs as they are then. A submission that has
     an outcome is never handled again, whether it is redelivered, replayed or went through ``qualify_leads``.
+    Arriving files are Parquet, or with ``json_lines`` as for ``stream_qualify_live``.
     """
-    output = Warehouse(spark, output_dir)
+    output, policy = Warehouse(spark, output_dir), Policy(threshold, model_label)
     run = StreamRun("qualify", Warehouse(spark, data_dir), output, settings)
 
     def qualify(batch: DataFrame) -> None:
-        answers = Answers.from_logs(reply_logs(Warehouse(spark, data_dir)), threshold)
-        qualify_and_store(batch, answers, output, model_label)
+        qualify_and_store(batch, reply_logs(Warehouse(spark, data_dir)), output, policy)
 
-    run.for_each_batch(run.feed("submissions"), qualify)
-    return _outcomes(output)
+    run.for_each_delivery(qualify, json_lines)
+    return _outcomes(output).select(*OUTCOME_COLUMNS)
 
 
 def stream_qualify_live(
@@ -57,19 +58,25 @@ def stream_qualify_live(
     researcher: Provider,
     scorer: Provider,
     settings: StreamSettings = StreamSettings(),
+    json_lines: bool = True,
     threshold: float = DELIVERABLE_FROM,
     model_label: str = DEFAULT_MODEL_LABEL,
 ) -> DataFrame:
-    """Qualify and store submissions as they arrive, calling the providers for each batch. Returns all outcomes."""
-    output = Warehouse(spark, output_dir)
-    run = StreamRun("qualify_live", Warehouse(spark, data_dir), output, settings)
+    """Qualify and store submissions as their files arrive, calling the providers for each batch.
 
-    def qualify(batch: DataFrame) -> None:
-        answers = fetch_answers(unfinished(batch, output), output, verifier, researcher, scorer, threshold)
-        qualify_and_store(batch, answers, output, model_label)
+    A line of a file is a JSON object with ``ingest_id``, ``received_at`` and ``payload``; without ``json_lines``
+    the files are Parquet. Every call is logged before it is used, later batches reuse good replies, and a restart
+    repeats no logged call. Returns all outcomes, each with the number of ``scoring_calls`` that it took.
+    """
+    output, policy = Warehouse(spark, output_dir), Policy(threshold, model_label)
+    providers = Providers(verifier, researcher, scorer)
+    run = StreamRun("qualify_live", Warehouse(spark, data_dir), output, settings)
+    run.for_each_delivery(lambda batch: qualify_by_asking(batch, output, providers, policy), json_lines)
 
-    run.for_each_batch(run.feed("submissions"), qualify)
-    return _outcomes(output)
+    calls = output.read_or_empty("score_replies").groupBy("ingest_id").count()
+    scoring_calls = F.coalesce("count", F.lit(0)).cast("int").alias("scoring_calls")
+    counted = _outcomes(output).join(calls, "ingest_id", "left")
+    return counted.select("ingest_id", "received_at", *OUTCOME_COLUMNS[1:], scoring_calls)
 
 
 def stream_lead_stats(
@@ -90,7 +97,8 @@ def stream_lead_stats(
 
     def publish(batch: DataFrame) -> None:
         with scratch_space(spark) as scratch:
-            now, before = scratch.keep(batch), output.read_or_empty("score_tallies", tallies.schema)
+            now = scratch.keep(batch)
+            before = output.read_or_empty("score_tallies", tallies.schema, now.select("lead_id"))
             totals = statistics.moved_totals(output.read("dashboard_totals"), leads, before, now)
             output.commit(replace={"dashboard_totals": totals}, upsert={"score_tallies": Upsert(now, ["lead_id"])})
 
@@ -144,8 +152,8 @@ def stream_member_updates(
             updates = queued_writes(batch, "update", "campaign_leads")
             screened = scratch.keep(changes.screen_updates(updates, members, "campaign_leads", columns))
             arrived = changes.usable_updates(screened).groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns))
-            earlier = output.read_or_empty("member_patches", arrived.schema).join(arrived, MEMBER_KEY, "left_semi")
-            both = arrived.unionByName(earlier)
+            earlier = output.read_or_empty("member_patches", arrived.schema, screened.select(MEMBER_KEY))
+            both = arrived.unionByName(earlier.join(arrived, MEMBER_KEY, "left_semi"))
             patches = scratch.keep(both.groupBy(MEMBER_KEY).agg(*changes.newest_patches(columns)))
             patched = changes.apply_patches(spread_join(members, patches, MEMBER_KEY, row_id="id"), columns)
             output.commit(
@@ -161,4 +169,4 @@ def stream_member_updates(
 
 
 def _outcomes(output: Warehouse) -> DataFrame:
-    return output.read_or_empty("outcomes", StructType.fromDDL(OUTCOME_SCHEMA)).select(*OUTCOME_COLUMNS)
+    return output.read_or_empty("outcomes", StructType.fromDDL(f"{OUTCOME_SCHEMA}, received_at timestamp_ntz"))

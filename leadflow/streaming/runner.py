@@ -8,28 +8,38 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from leadflow.operators.grouping import improvements
+from leadflow.operators.intake import open_envelopes
 from leadflow.schema import TABLES
 from leadflow.sources.scratch import scratch_space
 from leadflow.sources.warehouse import Upsert, Warehouse
 
 BACKFILL_BATCHES = 3
 
+# Without a watermark state only grows, so it is kept on disk rather than on the heap.
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream reads and how it runs.
 
-    source_dir: has one folder per table, such as ``submissions/``, in which Parquet files arrive.
+    source_dir: has one folder per table, such as ``submissions/``, in which files arrive.
         Without it the stored table is backfilled through the stream in a few batches.
     progress_dir: where offsets and state are kept; by default ``_progress`` in the output folder.
     every: a trigger interval such as '30 seconds', to run until stopped. Without it the stream ends
         when it has read what is there.
     files_per_batch: the most files of one table that a batch takes.
-    compact_every: rewrite the output tables as single parts after this many batches.
+    compact_every: rewrite the output tables as single parts after this many batches. Their newest
+        parts are folded in any case, so that no batch has more than a few to read.
     """
 
     source_dir: str | None = None
@@ -54,8 +64,24 @@ class StreamRun:
         else:
             folder, files = self._backfill_folder(table)
             files_per_batch = min(math.ceil(files / BACKFILL_BATCHES), self.settings.files_per_batch)
-        reader = self.spark.readStream.schema(TABLES[table].schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(folder)
+        return self._reader(files_per_batch).schema(TABLES[table].schema).parquet(folder)
+
+    def for_each_delivery(self, handle: Callable[[DataFrame], None], json_lines: bool) -> None:
+        """Run ``handle`` on each batch of submissions. JSON lines that hold none go to ``unreadable_lines``."""
+        if not (json_lines and self.settings.source_dir):
+            return self.for_each_batch(self.feed("submissions"), handle)
+
+        def sort_out(batch: DataFrame) -> None:
+            with scratch_space(self.spark) as scratch:
+                opened = scratch.keep(open_envelopes(batch))
+                unreadable = opened.where(~F.col("readable")).select(batch.columns)
+                if not unreadable.isEmpty():
+                    self.output.commit(upsert={"unreadable_lines": Upsert(unreadable.distinct(), batch.columns)})
+                handle(opened.where("readable").select(TABLES["submissions"].schema.names))
+
+        files = self._reader(self.settings.files_per_batch).text(f"{self.settings.source_dir}/submissions")
+        line = F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("line_text")
+        self.for_each_batch(files.where(F.col("value") != "").select(*line), sort_out)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> None:
         """Run the stream to its end. After a stop ``handle`` may get the last batch again."""
@@ -64,10 +90,11 @@ class StreamRun:
             handle(batch)
             if self.settings.compact_every and (number + 1) % self.settings.compact_every == 0:
                 self.output.compact()
+            self.output.fold()
 
         trigger = {"processingTime": self.settings.every} if self.settings.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _unless_set(self.spark, _state_settings(self.spark)):
+        with _unless_set(self.spark, _STATE_SETTINGS):
             query = writer.option("checkpointLocation", f"{self.progress_dir}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -82,9 +109,13 @@ class StreamRun:
     def upsert_if_better(self, rows: DataFrame, table: str, key: str, rank: Column) -> None:
         """Write each row into the table, unless its key already has a row there that ranks no later."""
         with scratch_space(self.spark) as scratch:
-            better = improvements(self.output.read_or_empty(table, rows.schema), scratch.keep(rows), key, rank)
+            rows = scratch.keep(rows)
+            better = improvements(self.output.read_or_empty(table, rows.schema, rows.select(key)), rows, key, rank)
             self.output.commit(upsert={table: Upsert(better, [key])})
 
+    def _reader(self, files_per_batch: int) -> DataStreamReader:
+        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+
     def _backfill_folder(self, table: str) -> tuple[str, int]:
         """A folder with a copy of the table, and its number of files.
 
@@ -98,21 +129,6 @@ class StreamRun:
         return copies.live_paths(table)[0], len(copies.read(table).inputFiles())
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Without a watermark state only grows, so it is kept on disk rather than on the heap.
-
-    Every state partition costs time in every batch, so a single machine gets no more than it has cores.
-    """
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Give settings that the session leaves open a value for a while. A query keeps those it starts with."""

@@ -6,7 +6,7 @@ import pytest
 
 from leadflow.plans import campaigns
 from leadflow.sources.warehouse import Warehouse
-from tests.support import at, dicts, lead, read_rows, tuples, write
+from tests.support import at, dicts, lead, read_rows, stopping_before_commit, tuples, write
 
 
 def campaign(campaign_id, **columns):
@@ -84,3 +84,28 @@ def test_performance_counts_only_what_was_sent(spark, tables):
         ("c", "n", 11, 10, 5, 5, 0.5, 0.5, 1.5),
         ("empty", "n", 0, 0, 0, 0, None, None, None),
     ]
+
+
+def test_sending_advances_every_membership_that_an_email_covers(spark, tables, out):
+    members = [("a", 1, "pending"), ("twin", 2, "sent"), ("gone", 1, "pending"), ("gone", 1, "bounced")]
+    data = tables(
+        campaigns=[{"campaign_id": "c", "status": "active", "touch_count": 2, "interval_days": 0}],
+        leads=[lead("a", email="a@h"), lead("twin", email=" A@h"), lead("gone", email="gone@h")],
+        campaign_leads=[
+            {"campaign_id": "c", "lead_id": key, "touch_number": touch, "status": status, "bounce_reason": "kept"}
+            for key, touch, status in [*members, (None, 1, "sent")]
+        ],
+    )
+    with stopping_before_commit(2):
+        campaigns.advance_campaigns(spark, data, out)
+    for _ in range(2):
+        result = campaigns.advance_campaigns(spark, data, out)
+    assert tuples(result.drop("campaign_id", "lead_id")) == [
+        (1, 3, "completed", datetime(2026, 1, 8), 2),
+        (2, 3, "completed", datetime(2026, 1, 1), 0),
+        (3, 1, "pending", None, 0),
+        (4, 1, "bounced", None, 0),
+        (5, 1, "sent", None, 0),
+    ]
+    written = Warehouse(spark, out)
+    assert written.last_run == 3 and set(tuples(written.read("campaign_leads"), "bounce_reason")) == {("kept",)}

@@ -11,6 +11,7 @@ import pytest
 
 from leadflow.plans import crm, reports
 from leadflow.sources import crm_file
+from leadflow.sources.filesystem import Files
 from tests.support import at, lead, settings, tuples
 
 HEADER = "EMAIL;PRENOM;NOM"
@@ -69,7 +70,9 @@ def test_any_text_is_quoted_only_where_needed_and_survives(spark, qualified, out
         return '"' + value.replace('"', '""') + '"' if re.search('[;"\r\n]', value) else value
 
     assert tuples(crm.crm_csv(spark, data, out)) == [(row[0], ";".join(map(cell, row))) for row in contacts]
-    assert tuples(crm.crm_contacts(spark, data, out), *HEADER.split(";")) == contacts
+    assert tuples(crm.crm_contacts(spark, data, out, single_file=True), *HEADER.split(";")) == contacts
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert tuples(crm_file.read_crm_file(spark, out), *HEADER.split(";")) == contacts
 
 
 def test_phone_columns_depend_on_dropped_rows_too(spark, qualified):
@@ -101,16 +104,48 @@ def test_many_files_keep_the_order_and_a_shorter_export_replaces_them(spark, qua
     bystander.write_text("not part of the export\nat all\n")
     assert crm.crm_contacts(spark, qualified((lead("a", email="a@h"), 1)), out).count() == 1
     assert records_in(out) == [["a@h", "", ""]]
-    assert bystander.exists()
+    assert sorted(Path(out).glob("*.csv")) == [Path(out, "contacts-000000.csv"), bystander]
 
 
-def test_a_file_does_not_replace_a_folder(spark, tables, tmp_path):
-    with pytest.raises(ValueError, match="not a file"):
-        crm.crm_contacts(spark, tables(), str(tmp_path), single_file=True)
+def test_a_file_and_a_folder_replace_each_other_and_nothing_is_lost(spark, qualified, out):
+    for number, single_file in enumerate([False, True, False]):
+        data = qualified((lead("a", email=f"{number}@h"), 1))
+        assert tuples(crm.crm_csv(spark, data, out, single_file=single_file), "EMAIL") == [(f"{number}@h",)]
+        assert Path(out).is_file() == single_file
+    folder, file = sorted(Path(f"{out}.superseded").glob("*/out"))
+    assert records_in(folder) == [["0@h", "", ""]] and file.read_text() == f"{HEADER}\n1@h;;\n"
 
 
-def test_the_default_name_carries_the_date(spark, tables):
-    assert re.search(r"/crm_contacts_\d{8}/", crm.crm_contacts(spark, tables()).inputFiles()[0])
+def test_other_files_are_never_replaced(spark, tables, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("mine")
+    for path, single_file in ((tmp_path, True), (notes, True), (notes, False)):
+        with pytest.raises(ValueError, match="an export"):
+            crm.crm_contacts(spark, tables(), str(path), single_file=single_file)
+    assert notes.read_text() == "mine"
+
+
+def test_a_stop_while_publishing_never_mixes_old_and_new_contacts(spark, qualified, out, monkeypatch):
+    old, new = (qualified(*((lead(key, email=f"{key}@{host}"), 1) for key in "abc")) for host in ("old", "new"))
+    monkeypatch.setattr(crm_file, "RECORDS_PER_FILE", 1)
+    crm.crm_contacts(spark, old, out)
+    publish = Files.publish
+
+    def stop_at_the_second_file(files, staged, target):
+        if target == f"{out}/contacts-000001.csv":
+            raise OSError("stopped for the test")
+        publish(files, staged, target)
+
+    monkeypatch.setattr(Files, "publish", stop_at_the_second_file)
+    with pytest.raises(OSError, match="stopped"):
+        crm.crm_contacts(spark, new, out)
+    assert all(record[0].endswith("@new") for record in records_in(out)) and not Path(out, "_SUCCESS").exists()
+
+
+def test_the_default_name_carries_the_date(spark, tables, caplog):
+    with caplog.at_level(logging.INFO, "leadflow"):
+        crm.crm_contacts(spark, tables())
+    assert re.search(r"/crm_contacts_\d{8}$", caplog.text, re.MULTILINE)
 
 
 @pytest.mark.parametrize("job", [crm.crm_contacts, crm.crm_export_delta, reports.qualified_leads])

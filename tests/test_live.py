@@ -14,12 +14,13 @@ import pytest
 
 from leadflow.functions.times import utc_now
 from leadflow.operators.lookup import call_provider
-from leadflow.plans import live
+from leadflow.plans import flows, live
 from leadflow.sources import providers
 from leadflow.sources.providers import Provider
 from leadflow.sources.warehouse import Warehouse
 from leadflow.streaming.leads import stream_qualify_live
-from tests.support import lead, research_body, score_body, stopping_before_commit, submission, tuples, verify_body
+from leadflow.streaming.runner import StreamSettings
+from tests.support import at, lead, research_body, score_body, stopping_before_commit, submission, tuples, verify_body
 
 
 class Recorder:
@@ -63,8 +64,8 @@ def test_each_key_is_asked_once_and_failures_become_rows(spark, tables, out, rec
 def test_a_stopped_lookup_repeats_only_its_last_wave(spark, tables, out, recorder):
     keys = [str(n) for n in range(50)]
     data = tables(leads=[lead(key, email=key) for key in keys])
-    provider = replace(recorder.provider("email", dict.fromkeys(keys, "ok")), calls_per_wave=10)
-    with stopping_before_commit(3):
+    provider = replace(recorder.provider("email", dict.fromkeys(keys, "ok")), calls_per_wave=2)
+    with stopping_before_commit(13):
         live.batch_lookup(spark, data, out, provider=provider)
     saved = {key for key, in tuples(Warehouse(spark, out).read("email_lookups"), "email")}
     assert saved and live.batch_lookup(spark, data, out, provider=provider).count() == len(keys)
@@ -73,7 +74,7 @@ def test_a_stopped_lookup_repeats_only_its_last_wave(spark, tables, out, recorde
 
 def test_a_slow_call_times_out_and_the_pause_is_kept(spark):
     def call(row):
-        time.sleep(60 if row["id"] == 1 else 0)
+        time.sleep(3 if row["id"] == 1 else 0)
         if row["id"] == 2:
             raise HTTPError("https://provider.example", 429, "Too Many Requests", None, None)
         return "ok"
@@ -85,6 +86,24 @@ def test_a_slow_call_times_out_and_the_pause_is_kept(spark):
     assert all(b.fetched_at - a.fetched_at >= timedelta(seconds=0.2) for a, b in zip(replies, replies[1:]))
 
 
+@pytest.mark.parametrize("slots", [1, 3])
+def test_calls_that_timed_out_keep_their_slot(spark, tmp_path, slots):
+    def call(row):
+        started = time.time()
+        time.sleep(0.4)
+        (tmp_path / str(row["id"])).write_text(json.dumps([started, time.time()]))
+
+    replies = call_provider(spark.range(8), "id", Provider(call, timeout=0.1, workers=1, slots=slots)).collect()
+    spans = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
+    assert len(spans) == 8 and all(row.error for row in replies)
+    assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= slots
+
+
+def test_a_provider_that_hangs_is_not_called_again(spark):
+    replies = call_provider(spark.range(50), "id", Provider(lambda row: time.sleep(5), timeout=0.05, workers=1))
+    assert sum("not sent" in row.error for row in replies.collect()) == 49
+
+
 @pytest.mark.parametrize(("job", "last_commit"), [(live.qualify_leads_live, 4), (stream_qualify_live, 5)])
 def test_live_qualification_pays_for_no_answer_twice(spark, tables, out, recorder, job, last_commit):
     rejected = submission(4, email="low@x.example", company="Never")
@@ -104,9 +123,7 @@ def test_live_qualification_pays_for_no_answer_twice(spark, tables, out, recorde
         (4, "rejected", None),
         (5, "quarantined", None),
     ]
-    calls = recorder.calls()
-    assert calls.pop("Silent") >= 1
-    assert calls == dict.fromkeys(["ada@acme.example", "low@x.example", "Acme", 1, 2], 1)
+    assert recorder.calls() == dict.fromkeys(["ada@acme.example", "low@x.example", "Acme", "Silent", 1, 2], 1)
     assert all("Anvils" in prompt for key, prompt in recorder.requests() if key in (1, 2))
     assert Warehouse(spark, out).read("leads").count() == 3
 
@@ -156,6 +173,68 @@ def test_rescoring_appends_only_sound_assessments(spark, tables, out, recorder):
     assert ["Anvils" in prompt for key, prompt in recorder.requests() if key == "a"] == [True]
 
 
+def test_a_new_model_or_newer_research_is_scored_again(spark, tables, out, recorder):
+    data = tables(leads=[lead("a"), lead("b")])
+
+    def rescore(label, score):
+        scorer = recorder.provider("lead_id", dict.fromkeys("ab", score_body(score=score)))
+        return tuples(live.live_lead_rescoring(spark, data, out, scorer=scorer, model_label=label), "score")
+
+    assert [rescore("m1", 81), rescore("m2", 82), rescore("m2", 99)] == [[(81,)] * 2, [(82,)] * 2, [(82,)] * 2]
+    news = spark.createDataFrame([("b", "News")], "lead_id string, company_desc string")
+    Warehouse(spark, out, data).append_numbered("enrichments", news)
+    assert rescore("m2", 83) == [(82,), (83,)] and recorder.calls() == {"a": 2, "b": 3}
+    stored = tuples(Warehouse(spark, out).read("scores").where("lead_id = 'b'"), "model_used", "score")
+    assert stored == [("m1", 81), ("m2", 82), ("m2", 83)]
+
+
+def test_json_lines_are_qualified_as_they_arrive(spark, tables, out, tmp_path, recorder):
+    def line(ingest_id, **fields):
+        return json.dumps({**submission(ingest_id, **fields), "received_at": "2025-12-01T00:00:00.000007"})
+
+    services = {
+        "verifier": recorder.provider("email", {"ada@acme.example": verify_body()}),
+        "researcher": recorder.provider("company", {"Acme": research_body()}),
+        "scorer": recorder.provider("ingest_id", {1: score_body()}),
+        "settings": StreamSettings(source_dir=str(tmp_path)),
+    }
+    (tmp_path / "submissions").mkdir()
+    (tmp_path / "submissions" / "a.jsonl").write_text("\n".join([line(1), line(2, company="Down"), line(3, email="x")]))
+    with stopping_before_commit(4):
+        stream_qualify_live(spark, tables(), out, **services)
+    (tmp_path / "submissions" / "b.jsonl").write_text("\n".join([line(1), '{"cut', "", "{}", line(4, company="Down")]))
+    outcomes = stream_qualify_live(spark, tables(), out, **services)
+
+    assert tuples(outcomes, "ingest_id", "score", "scoring_calls") == [(1, 85, 1), (2, 0, 1), (3, None, 0), (4, 0, 1)]
+    assert set(tuples(outcomes, "received_at")) == {(at(microseconds=7),)}
+    assert recorder.calls() == {"ada@acme.example": 1, "Acme": 1, "Down": 2, 1: 1, 2: 1, 4: 1}
+    assert tuples(Warehouse(spark, out).read("unreadable_lines"), "line_text") == [('{"cut',), ("{}",)]
+
+
+def test_uploaded_lists_reach_the_crm_once(spark, tables, out, tmp_path, recorder):
+    lines = ["full_name,email,company,role,sector,source", *["Ada,ada@acme.example,Acme,CTO,,"] * 2, "too,short"]
+    (tmp_path / "fair.csv").write_text("\n".join(lines))
+    data = tables(
+        submissions=[submission(1, email="not-from-a-list@x.example")],
+        leads=[lead("old", email="old@x.example")],
+        scores=[{"lead_id": "old", "score": 60, "tier": "B"}],
+        validations=[{"lead_id": "old", "deliverable": True}],
+    )
+    services = {
+        "verifier": recorder.provider("email", {"ada@acme.example": verify_body()}),
+        "researcher": recorder.provider("company", {}),
+        "scorer": recorder.provider("role", {"CTO": score_body()}),
+    }
+    for _ in range(2):
+        contacts = flows.csv_to_crm(spark, data, out, source=str(tmp_path / "fair.csv"), **services)
+    expected = [("ada@acme.example", 85, True, 2), ("old@x.example", 60, False, 0)]
+    assert tuples(contacts, "EMAIL", "score", "is_new", "new_leads") == expected
+    assert recorder.calls() == {"ada@acme.example": 1, "Acme": 1, "CTO": 2}
+    assert tuples(Warehouse(spark, out).read("list_outcomes"), "line_no", "stored") == [(2, True), (3, True)]
+    assert tuples(Warehouse(spark, out).read("csv_quarantine"), "line_no", "line_text") == [(4, "too,short")]
+    assert Warehouse(spark, data).last_run == 0
+
+
 def test_http_providers_build_their_requests(monkeypatch):
     sent = []
 

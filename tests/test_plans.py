@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from leadflow.operators import contacts, listings
-from leadflow.plans import campaigns, crm, maintenance, models, providers, qualification, reports
+from leadflow.operators import contacts, listings, skew
+from leadflow.operators.qualification import Policy
+from leadflow.plans import campaigns, crm, live, maintenance, models, providers, qualification, reports
+from leadflow.sources.providers import Provider, Providers
 from leadflow.sources.warehouse import Warehouse
 from tests.support import (
     INPUT_TABLES,
@@ -15,6 +19,7 @@ from tests.support import (
     read_rows,
     settings,
     statement_of,
+    submission,
     tuples,
     write_tables,
 )
@@ -96,6 +101,50 @@ def test_qualification_parses_each_document_once(spark, small_dir):
     assert sorted(shuffle_keys(results)) == ["company"] * 2 + ["email"] * 2 + ["ingest_id"] * 2
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimised plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(optimized_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize("asking", [False, True], ids=["logged", "live"])
+def test_a_small_batch_filters_each_reply_log_right_at_its_scan(spark, medium_dir, tables, written_plans, asking):
+    logs = {name: read_rows(medium_dir, name) for name in qualification.REPLY_LOGS}
+    data = Warehouse(spark, tables(submissions=[submission(1)], **logs))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        if asking:
+            live.qualify_by_asking(data.read("submissions"), data, Providers(*[Provider(str)] * 3), Policy())
+        else:
+            qualification.qualify_and_store(data.read("submissions"), qualification.reply_logs(data), data, Policy())
+
+    steps = [step for plan in written_plans for step in plan.splitlines() if not re.search("- (Project|Filter) ", step)]
+    scans = [(re.search(r"Relation \[reply_id#\w+,(\w+)", step), above) for above, step in zip(steps, steps[1:])]
+    assert {scan[1] for scan, _ in scans if scan} == {"email", "company", "ingest_id"}
+    assert all("Join LeftSemi" in above for scan, above in scans if scan)
+
+
+def test_payloads_are_read_once_and_no_table_is_sampled_twice(spark, small_dir, written_plans):
+    with mock.patch.object(skew, "measure_crowding", wraps=skew.measure_crowding) as measure:
+        qualification.qualify_leads(spark, small_dir)
+        plans = written_plans + [optimized_plan(call.args[0]) for call in measure.call_args_list]
+        assert len(re.findall(r"Relation \[ingest_id#\w+,received_at#\w+,payload#\w+\]", "".join(plans))) == 1
+        measure.reset_mock()
+        maintenance.delete_leads(spark, small_dir)
+    sampled = [tuple(call.args[0].inputFiles()) for call in measure.call_args_list]
+    assert len(sampled) == len(set(sampled)) == 4
+
+
 @pytest.mark.parametrize("job", [reports.top_leads_per_sector, models.score_review_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*, Partial", executed_plan(job(spark, small_dir)))
+    expected = tuples(job(spark, small_dir))
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
+        beyond_the_limit = job(spark, small_dir)
+        assert executed_plan(beyond_the_limit).count("Window [") == 2 and tuples(beyond_the_limit) == expected

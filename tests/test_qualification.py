@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from leadflow.plans import qualification
+from leadflow.plans import crm, flows, qualification
 from leadflow.plans.qualification_sql import QUALIFY_LEADS_SQL
 from leadflow.schema import LEAD_DETAIL_TABLES, STORED_TABLES
 from leadflow.sources.crm_file import read_crm_file
@@ -143,17 +143,46 @@ def test_a_replay_stores_the_leads_that_failures_had_cost(spark, feed, out):
     qualification.qualify_leads(spark, feed, out)
     late = {
         "verify_replies": [reply(verify_body(), at(days=1), email=f"{box}@x.example") for box in ("unasked", "low")],
-        "score_replies": [reply(score_body(), at(days=1), ingest_id=8)],
+        "enrich_replies": [reply(research_body("Found"), at(days=1), company="Unknown")],
+        "score_replies": [reply(score_body() if n > 5 else None, at(days=1), ingest_id=n) for n in (5, 7, 8)],
     }
     for name, rows in late.items():
         Warehouse(spark, feed).append_numbered(name, spark.createDataFrame(arrow_table(name, rows)))
 
-    for expected in ([(4, True), (8, True), (9, False)], [(9, False)]):
-        assert tuples(qualification.replay_dead_letters(spark, feed, out), "ingest_id", "stored") == expected
-    stored = tuples(qualification.persist_results(spark, feed, out), "ingest_id")
-    assert stored == [(ingest_id,) for ingest_id in (1, 4, 5, 6, 7, 8, 10)]
-    letters = Warehouse(spark, out).read("dead_letters").where("ingest_id in (4, 9)")
-    assert tuples(letters, "ingest_id", "stage") == [(4, "score"), (4, "verify"), (9, "store")]
+    still_failing = [(4, 0, True), (6, 0, True), (9, 85, False)]
+    for expected in (sorted([*still_failing, (5, 85, True), (7, 85, True), (8, 85, True)]), still_failing):
+        assert tuples(qualification.replay_dead_letters(spark, feed, out), "ingest_id", "score", "stored") == expected
+    stored = tuples(qualification.persist_results(spark, feed, out), "ingest_id", "score", "company_desc")
+    assert [row[:2] for row in stored] == [(1, 85), (4, 0), (5, 85), (6, 0), (7, 85), (8, 85), (10, 85)]
+    assert stored[2][2] == "Found" and Warehouse(spark, out).read("scores").count() == 8
+    letters = Warehouse(spark, out).read("dead_letters").where("ingest_id in (4, 7, 9)")
+    assert tuples(letters, "ingest_id", "stage", "resolved") == [
+        (4, "score", False),
+        (4, "verify", True),
+        (7, "score", True),
+        (9, "store", False),
+    ]
+
+
+def test_a_lead_scored_during_an_outage_reaches_the_export_after_a_replay(spark, tables, out):
+    known = {"submissions": [submission(1)], "verify_replies": [reply(verify_body(), email="ada@acme.example")]}
+    first = qualification.qualify_leads(spark, tables(**known), out).first()
+    assert first.stored and crm.crm_contacts(spark, out).isEmpty()
+    answered = tables(**known, score_replies=[reply(score_body(), ingest_id=1)])
+    assert qualification.replay_dead_letters(spark, answered, out).first().lead_id == first.lead_id
+    assert tuples(crm.crm_contacts(spark, out), "EMAIL") == [("ada@acme.example",)]
+
+
+def test_a_long_status_is_cut_and_an_error_page_is_stored_as_a_json_string(spark, tables, out):
+    bodies = {"Page": '[<h1>"502"</h1>\n]', "Empty": "", "Null": "null", "None": None}
+    data = tables(
+        submissions=[submission(n, company=company) for n, company in enumerate(bodies)],
+        verify_replies=[reply(verify_body(status="😀" * 51), email="ada@acme.example")],
+        enrich_replies=[reply(body, company=company) for company, body in bodies.items()],
+    )
+    assert tuples(qualification.persist_results(spark, data, out), "email_status") == [("😀" * 50,)] * 4
+    kept = [text for (text,) in tuples(Warehouse(spark, out).read("enrichments"), "raw_response")]
+    assert kept == [None, '""', json.dumps(bodies["Page"]), "null"]
 
 
 def test_direct_records_are_taken_as_they_are(spark, tables, out):
@@ -187,7 +216,7 @@ def test_the_whole_flow_prefers_stored_leads_and_can_be_repeated(spark, tables,
     )
     export = str(tmp_path / "export")
     for _ in range(2):
-        contacts = qualification.intake_to_crm(spark, data, out, export_path=export)
+        contacts = flows.intake_to_crm(spark, data, out, export_path=export)
     winners = tuples(contacts, "EMAIL", "PRENOM", "SMS", "is_new")
     assert winners == [(emails[1], "", None, True), (emails[0], "Old", None, False)]
     assert tuples(read_crm_file(spark, export), "record") == [("beaten@x.example;;",), ("tie@x.example;Old;",)]

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from leadflow.sources.warehouse import Warehouse
+from leadflow.sources.warehouse import MAX_PARTS, Warehouse
 from leadflow.streaming import leads, monitors
 from leadflow.streaming.runner import StreamSettings
 from tests.support import (
@@ -123,6 +123,26 @@ def test_totals_are_published_after_each_batch(spark, tables, inbox, out):
         assert tuples(Warehouse(spark, out).read("dashboard_totals"), "total", "tier_a", "avg_score") == [expected]
 
 
+def test_many_batches_leave_few_parts_and_the_best_contact(spark, tables, inbox, out):
+    people = [lead("a", email="X@h", first_name=" Ann ", phone="0639981234"), lead("b", email="x@h "), lead("c")]
+    verdicts = [{"lead_id": key, "deliverable": key != "d"} for key in "abcd"]
+    data = tables(leads=[*people, lead("d", email="d@h")], validations=verdicts)
+    arrivals = [*(("b", score, "A") for score in range(MAX_PARTS)), ("b", None, "B"), ("a", None, "B")]
+    for key, score, tier in [*arrivals, ("a", 99, "C"), ("c", 90, "A"), ("d", 90, "A")]:
+        inbox.deliver("scores", [{"lead_id": key, "score": score, "tier": tier}])
+    contacts = leads.stream_crm_contacts(spark, data, out, settings=inbox.settings)
+    assert tuples(contacts) == [("x@h", "Ann", "", "33639981234", "a", None)]
+    assert len(Warehouse(spark, out).live_paths("contacts")) <= MAX_PARTS
+
+
+def test_hours_count_late_rows_and_redeliveries_once(spark, tables, inbox, out):
+    first = submission(1, at(minutes=60, microseconds=-1))
+    inbox.deliver("submissions", [first, submission(2, at(minutes=60)), submission(3, at(days=9), email="broken")])
+    inbox.deliver("submissions", [first, {"ingest_id": 4, "received_at": at()}])
+    volume = monitors.stream_intake_volume(spark, tables(), out, settings=inbox.settings)
+    assert tuples(volume) == [(at(), 2, 1, 1), (at(hours=1), 1, 1, 0), (at(days=9), 1, 0, 1)]
+
+
 def test_a_late_submission_joins_two_bursts(spark, tables, inbox, out):
     def bursts():
         found = monitors.stream_submission_bursts(spark, tables(), out, settings=inbox.settings)
