@@ -58,7 +58,8 @@ def test_the_single_file_byte_for_byte(spark, qualified, tmp_path):
         "b@h;;STRAUSS;;;\n"
         '#a@h;Zoé;"O""N;X";33639981234;33639981234;33639981234\n'
     )
-    assert [file.name for file in path.parent.iterdir() if file.suffix != ".crc"] == ["contacts.csv"]
+    beside = {file.name for file in path.parent.iterdir() if file.suffix != ".crc"}
+    assert beside == {"contacts.csv", "contacts.csv.superseded"}
 
 
 def test_any_text_is_quoted_only_where_needed_and_survives(spark, qualified, out):
