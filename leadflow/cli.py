@@ -9,6 +9,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from leadflow.sources.providers import Provider
 from leadflow.streaming import leads, monitors
 from leadflow.streaming.runner import StreamSettings
 
+_PURPOSE = "Qualify, export and report on sales leads."
 _MODULES = (
     flows,
     intake,
@@ -53,11 +55,11 @@ _READERS = {datetime: datetime.fromisoformat, Provider: pkgutil.resolve_name}
 _PLACEHOLDERS = {datetime: "ISO_TIME", Provider: "MODULE:NAME"}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that start with a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -66,10 +68,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="leadflow", description="Qualify, export and report on sales leads.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="leadflow", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about, as_written = _description(job), argparse.RawDescriptionHelpFormatter
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, formatter_class=as_written)
         command.set_defaults(job=job)
@@ -93,8 +95,8 @@ def run(spark: SparkSession, command: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main() -> None:
-    command = build_parser().parse_args()
+def main(modules: Sequence[ModuleType] = _MODULES, purpose: str = _PURPOSE) -> None:
+    command = build_parser(modules, purpose).parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("leadflow").setLevel(logging.INFO)
     run(get_session(f"leadflow {command.job.__name__}"), command)
