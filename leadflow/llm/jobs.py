@@ -31,6 +31,7 @@ HELD_OUT_ONE_IN = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the folder's tables as it is."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
