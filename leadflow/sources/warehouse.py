@@ -23,7 +23,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,9 @@ log = logging.getLogger(__name__)
 # ``fold`` keeps a table that grows batch by batch within this many parts.
 MAX_PARTS = 8
 
+# A lookup names up to this many keys to the Parquet reader, and otherwise their range.
+_LISTED_KEYS = 256
+
 # The modes of parts that hold a whole table. 'copy' also says that the rows of the base are among them.
 _WHOLE = ("replace", "copy")
 
@@ -112,8 +115,8 @@ class Warehouse:
     def read(self, table: str, schema: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's current rows. The schema is the declared one, else the given one, else that of the files.
 
-        ``keys`` holds the values of the table's key that will be looked up. If they are few, other rows are
-        dropped as the parts are scanned, and only the rest is merged.
+        ``keys`` holds the values of the table's key that will be looked up. Other rows may then be left out:
+        Parquet's statistics skip those that they can, and for few keys the rest go before anything is merged.
         """
         if self._needs_base(table):
             return self._with_base(table, schema)
@@ -187,7 +190,8 @@ class Warehouse:
         """Merge the newest parts of each table that has more than ``MAX_PARTS``.
 
         A part is rewritten only once those after it are as large together, so the cost of folding after
-        every batch follows what the batches add, not the size of the table.
+        every batch follows what the batches add, not the size of the table. Upserts are sorted by their key,
+        so that a lookup reads only the pages that hold its keys.
         """
         writes = []
         for table in self._written_tables():
@@ -196,7 +200,8 @@ class Warehouse:
             if len(parts) > MAX_PARTS and len(alike) > 1:
                 sizes = [self._files.size(part.path) for part in alike]
                 first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
-                oldest, rows = alike[first], self._merge(table, alike[first:]).hint("rebalance")
+                oldest, rows = alike[first], self._merge(table, alike[first:])
+                rows = rows.orderBy(*oldest.details) if oldest.mode == "upsert" else rows.hint("rebalance")
                 writes.append((table, f"{oldest.kind}~{oldest.since or oldest.run}", rows))
         if writes:
             self._commit(writes)
@@ -281,8 +286,10 @@ class Warehouse:
     def _merge(
         self, table: str, parts: Sequence[_Part], schema: StructType | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
+        near = None if keys is None else _near(keys)
+
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else narrowed(rows, keys, keys.columns).select(rows.columns)
+            return rows if keys is None else narrowed(rows.where(near), keys, keys.columns).select(rows.columns)
 
         upserts = [part for part in parts[1:] if part.mode == "upsert"]
         rows = wanted(self._scan(table, [parts[0], *(part for part in parts[1:] if part.mode == "append")], schema))
@@ -300,6 +307,15 @@ class Warehouse:
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*(part.path for part in parts))
 
 
+def _near(keys: DataFrame) -> Column:
+    """A condition that Parquet can test, and that all of the keys meet."""
+    name = keys.columns[-1]
+    listed = [value for (value,) in keys.select(name).distinct().take(_LISTED_KEYS + 1)]
+    if len(listed) <= _LISTED_KEYS:
+        return F.col(name).isin(listed)
+    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+
+
 def _greatest_ids(tables: Mapping[str, DataFrame], at_least: dict[str, int]) -> dict[str, int]:
     if not tables:
         return at_least

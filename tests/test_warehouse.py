@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.plans.maintenance import compact_tables
 from leadflow.sources.scratch import scratch_space, shared_folder
 from leadflow.sources.warehouse import MAX_PARTS, Upsert, Warehouse
-from tests.support import lead, tuples
+from tests.support import executed_plan, lead, settings, tuples
 
 
 def numbers(spark, start, end, label="a"):
@@ -81,6 +81,17 @@ def test_folding_bounds_the_parts_and_leaves_a_large_old_one_alone(spark, out):
     assert tuples(reopened.read("state").where("id <= 51")) == [*((n, str(min(n, 49))) for n in range(51)), (51, "a")]
 
 
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id, [5,6,7])"), (1000, "LessThanOrEqual(id,1004)")])
+def test_a_lookup_hands_its_keys_to_the_scan_of_every_part(spark, out, count, pushed):
+    tables = Warehouse(spark, out)
+    for end, label in ((2000, "old"), (6, "new")):
+        tables.commit(upsert={"t": Upsert(numbers(spark, 0, end, label), ["id"])})
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = tables.read("t", keys=spark.range(5, 5 + count, numPartitions=1))
+        assert all(pushed in step for step in executed_plan(found).splitlines() if "FileScan" in step)
+    assert tuples(found) == [(5, "new"), *((n, "old") for n in range(6, 5 + count))]
+
+
 def test_a_missing_table_is_named(spark, out):
     with pytest.raises(FileNotFoundError, match="'leads'"):
         Warehouse(spark, out).read("leads")
