@@ -56,12 +56,18 @@ def stream_submission_bursts(
 
 
 def stream_scoring_lag(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: StreamSettings = StreamSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: StreamSettings = StreamSettings(),
+    salts: int = 4,
 ) -> DataFrame:
     """Keep ``scoring_lag``: each submission with its first scoring reply within ten minutes, or nulls.
 
     Both sides are streams and either may come first. The join key includes the ten-minute slot of the
-    reply, so a submission that is answered over and over does not pile up in one task's state.
+    reply and one of ``salts`` values, so a submission that is answered over and over does not pile up in
+    one task's state. A submission is kept once per salt. Keep ``salts`` the same when a stream resumes.
     """
     output = Warehouse(spark, output_dir)
     run = StreamRun("scoring_lag", Warehouse(spark, data_dir), output, settings)
@@ -70,12 +76,15 @@ def stream_scoring_lag(
 
     own_slot = time_slot("received_at", SCORING_DEADLINE_SECONDS)
     lag = seconds_between("received_at", "fetched_at")
+    salt = F.pmod(F.xxhash64("reply_id"), F.lit(salts)).cast("int")
+    spread = {"slot": time_slot("fetched_at", SCORING_DEADLINE_SECONDS), "salt": salt}
     matches = (
         _once(submissions)
         .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        .join(replies.withColumn("slot", time_slot("fetched_at", SCORING_DEADLINE_SECONDS)), ["ingest_id", "slot"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(replies.withColumns(spread), ["ingest_id", *spread])
         .where(lag.between(0, SCORING_DEADLINE_SECONDS))
-        .drop("slot")
+        .drop(*spread)
     )
     # An outer join would need a watermark. Each submission is listed at once instead, and a match improves on that.
     sightings = matches.unionByName(submissions, allowMissingColumns=True)
