@@ -50,7 +50,8 @@ def dedup_lines(docs: DataFrame, *, window: int = 3, id_col: str = "doc_id", tex
         for name in docs.columns
         if name.lower() not in results
     }
-    joined = with_computed(keyed.join(cuts, "key", "left"), "lines", F.split(text, "\n"))
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    joined = with_computed(keyed.join(cuts.hint("shuffle_hash"), "key", "left"), "lines", F.split(text, "\n"))
     return joined.select(*(value.alias(name) for name, value in (given | results).items()))
 
 
