@@ -12,12 +12,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.computed import with_computed
 from leadflow.llm.batches import PerWorker, bounds_of, chunks, sums
 from leadflow.llm.rows import text_of, with_fields
+from leadflow.operators.skew import first_rows, spread_join
+from leadflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -38,21 +40,22 @@ def sample_references(
 ) -> dict[str, bytes]:
     """Learn a model: a reference text for each language, from a bounded sample of the labelled rows.
 
-    At most ``rows_per_language`` rows are drawn by a hash of their text and cut into passages. The languages
+    At most ``rows_per_language`` distinct texts are drawn by their hash and cut into passages. The languages
     share ``reference_bytes`` equally, with at least one passage each, and fill their share with distinct
     passages drawn by hash. Rows without a label or a letter are left out, and no rows give an empty model.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull())
-    languages = rows.select("lang").distinct().count()
-    passages_each = max(reference_bytes // PASSAGE_BYTES // max(languages, 1), 1)
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    languages = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")))
+    passages_each = max(reference_bytes // PASSAGE_BYTES // max(languages.count(), 1), 1)
 
     def draw(candidates: DataFrame, column: str, count: int) -> DataFrame:
-        # Spark keeps only the first rows of each language in each partition before it shuffles.
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(column)))
-        return candidates.withColumn("place", place).where(F.col("place") <= count)
+        return first_rows(candidates, ["lang"], [F.xxhash64(column), column], count, "place")
 
-    drawn = draw(rows.where(F.col("text").rlike(_LETTER)), "text", rows_per_language)
+    # Only the texts with the lowest hashes can be drawn, so the others need not be shuffled.
+    expected_place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts")
+    hopeful = spread_join(rows, languages, "lang", row_id="text").where(expected_place <= 1.5 * rows_per_language + 30)
+    drawn = draw(hopeful.select("lang", "text").distinct(), "text", rows_per_language)
     passages = (
         with_computed(drawn, "letters", _letters("text"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("letters"), F.lit(PASSAGE_BYTES))))
