@@ -13,6 +13,7 @@ since every candidate is verified exactly.
 
 from __future__ import annotations
 
+import logging
 from fractions import Fraction
 from functools import partial
 
@@ -22,12 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.llm import linking
 from leadflow.llm.batches import bounds_of, owners
-from leadflow.llm.linking import BLOCK_NODES, assign_blocks, collapse_copies, find_partners, label_rows, verify_tiles
+from leadflow.llm.linking import BLOCK_NODES, Comparison
 from leadflow.llm.rows import pick_rows, row_key, text_of
 from leadflow.llm.shingles import reduced_sets
 from leadflow.sources.scratch import materialize, scratch_space
 
+log = logging.getLogger(__name__)
+
 # A tile's incidence matrices are multiplied this many elements at a time.
 _MATRIX_COLUMNS = 2048
 
@@ -60,13 +64,14 @@ def jaccard_join(
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
     with scratch_space(docs.sparkSession) as scratch:
         rows = scratch.keep(_linkable(reduced_sets(texts, words), ratio)).withColumn("id", F.col("key.id"))
-        nodes = scratch.keep(collapse_copies(rows, "size", "need", "elements", "affinity"))
+        nodes = scratch.keep(linking.collapse_copies(rows, "size", "need", "elements", "affinity"))
         sets = nodes.where(F.col("affinity").isNotNull()).drop("content", "leader")
-        sets = scratch.keep(assign_blocks(sets, F.size("elements"), block_nodes))
+        sets = scratch.keep(linking.assign_blocks(sets, F.size("elements"), block_nodes))
 
-        partners = _candidates(sets, ratio, choose_boundary(sets) if boundary is None else boundary)
-        links = verify_tiles(sets, partners, partial(_are_similar, ratio))
-        labelled = label_rows(scratch, rows.select("id", "key", "serial", "size", "content"), nodes, links)
+        boundary = choose_boundary(sets) if boundary is None else boundary
+        log.info("sets of up to %d elements enumerate subsets, and larger ones scan lists", boundary)
+        links = linking.verify_tiles(sets, _candidates(sets, ratio, boundary), partial(_similarity_test, ratio))
+        labelled = linking.label_rows(scratch, rows.select("id", "key", "serial", "size", "content"), nodes, links)
         named = F.col("id").alias(id_col), "key", F.col("size").alias("n_shingles")
         return materialize(labelled.select(*named, "n_links", "component_id", "kept"))
 
@@ -149,7 +154,7 @@ def _candidates(sets: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
         F.xxhash64("first.element", "second.element"),
         F.col("first.weight") + F.col("second.rest"),
     )
-    return find_partners(
+    return linking.find_partners(
         visitors=subsets.union(inverted_lists(sets.where(~small))),
         residents=subsets.union(inverted_lists(sets)),
         summaries=[F.min("size").alias("size"), F.max("reach").alias("reach")],
@@ -157,31 +162,31 @@ def _candidates(sets: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
     )
 
 
-def _are_similar(ratio: Fraction, left: pa.Table, right: pa.Table) -> np.ndarray:
+def _similarity_test(ratio: Fraction, sets: pa.Table) -> Comparison:
     """Exact intersections, as the product of two incidence matrices over the elements that both sides have."""
-    sides = [_entries(sets) for sets in (left, right)]
-    common = np.intersect1d(sides[0][0], sides[1][0])
-    overlap = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), _MATRIX_COLUMNS):
-        columns = common[start : start + _MATRIX_COLUMNS]
-        overlap += _incidence(len(left), *sides[0], columns) @ np.sign(_incidence(len(right), *sides[1], columns)).T
-    union = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy()) - overlap
-    return overlap * ratio.denominator >= union * ratio.numerator
-
-
-def _entries(sets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All elements of the sets in ascending order, with the row and weight of each."""
-    entries = pc.list_flatten(sets["elements"])
+    entries, size = pc.list_flatten(sets["elements"]), sets["size"].to_numpy()
     element, weight = (np.asarray(pc.struct_field(entries, name)) for name in ("element", "weight"))
-    row = owners(bounds_of(np.asarray(pc.list_value_length(sets["elements"]))))
-    order = np.argsort(element)
-    return element[order], row[order], weight[order]
-
-
-def _incidence(rows: int, element: np.ndarray, row: np.ndarray, weight: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    span = slice(np.searchsorted(element, columns[0]), np.searchsorted(element, columns[-1], "right"))
-    column = np.searchsorted(columns, element[span])
-    wanted = columns[column] == element[span]
-    matrix = np.zeros((rows, len(columns)))
-    matrix[row[span][wanted], column[wanted]] = weight[span][wanted]
-    return matrix
+    bounds = bounds_of(np.asarray(pc.list_value_length(sets["elements"])))
+    owner = owners(bounds)
+
+    def entries_of(rows: slice) -> slice:
+        return slice(bounds[rows.start], bounds[rows.stop])
+
+    def incidence(rows: slice, common: np.ndarray) -> Iterator[np.ndarray]:
+        """The weights by set and common element, a few columns at a time."""
+        own = entries_of(rows)
+        column = np.searchsorted(common, element[own])
+        piece = np.where(common.take(column, mode="clip") == element[own], column // _MATRIX_COLUMNS, -1)
+        for number, first in enumerate(range(0, len(common), _MATRIX_COLUMNS)):
+            inside = np.flatnonzero(piece == number)
+            matrix = np.zeros((rows.stop - rows.start, min(len(common) - first, _MATRIX_COLUMNS)))
+            matrix[owner[own][inside] - rows.start, column[inside] - first] = weight[own][inside]
+            yield matrix
+
+    def are_similar(left: slice, right: slice) -> np.ndarray:
+        common = np.intersect1d(element[entries_of(left)], element[entries_of(right)])
+        pieces = zip(incidence(left, common), incidence(right, common)) if len(common) else ()
+        overlap = sum(weights @ np.sign(others).T for weights, others in pieces)
+        return overlap * ratio.denominator >= (np.add.outer(size[left], size[right]) - overlap) * ratio.numerator
+
+    return are_similar

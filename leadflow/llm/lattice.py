@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm import linking
 from leadflow.llm.batches import as_lists, from_lists
-from leadflow.llm.linking import BLOCK_NODES, assign_blocks, collapse_copies, find_partners, label_rows, verify_tiles
+from leadflow.llm.linking import BLOCK_NODES, Comparison
 from leadflow.llm.rows import with_fields
 from leadflow.sources.scratch import materialize, scratch_space
 
@@ -137,18 +138,18 @@ def link_embeddings(
         rows = scratch.keep(given.withColumns(identity))
         total = rows.count()
         index = index or LatticeIndex.planned(total, threshold, recall)
-        nodes = collapse_copies(rows, "vector")
+        nodes = linking.collapse_copies(rows, "vector")
         nodes = scratch.keep(with_fields(nodes, _hashes(index)("vector")))
 
         # About one unrelated vector in sixteen has the same leading bits, but most near copies do.
         leading_bits = F.shiftrightunsigned(F.col("sketch")[0], max(60 - total.bit_length(), 0))
         hashed = nodes.drop("content", "leader").withColumn("length", F.size("vector"))
         hashed = hashed.withColumn("affinity", F.concat_ws("/", "length", leading_bits))
-        hashed = scratch.keep(assign_blocks(hashed, F.col("length"), block_nodes))
+        hashed = scratch.keep(linking.assign_blocks(hashed, F.col("length"), block_nodes))
 
         compared = hashed.select("node", "block", "copies", "vector")
-        links = verify_tiles(compared, _candidates(hashed, threshold), partial(_are_close, threshold))
-        labelled = label_rows(scratch, rows.drop("vector"), nodes, links)
+        links = linking.verify_tiles(compared, _candidates(hashed, threshold), partial(_cosine_test, threshold))
+        labelled = linking.label_rows(scratch, rows.drop("vector"), nodes, links)
         return materialize(labelled.select(F.col("id").alias(id_col), "n_links", "component_id", "kept"))
 
 
@@ -168,7 +169,7 @@ def _hashes(index: LatticeIndex):
         cells = np.zeros((len(vectors), index.tables, index.probes + 1), np.int64)
         for length in np.unique(lengths):
             alike = lengths == length
-            units = _units(vectors.filter(alike))
+            units = _normalized(vectors.filter(alike))[0].reshape(-1, length)
             planes = np.random.default_rng([index.seed, 3]).normal(size=(length, 64 * SKETCH_WORDS))
             sketches[alike] = np.packbits(units @ planes > 0, axis=1).view(np.int64)
             cells[alike] = index.cells(units)
@@ -203,15 +204,21 @@ def _candidates(hashed: DataFrame, threshold: float) -> DataFrame:
     expected = 64 * SKETCH_WORDS * flip
     close = differing <= math.ceil(expected + _SKETCH_MARGIN * math.sqrt(expected * (1 - flip)))
     may_link = close & F.expr("visitor.length = resident.length")
-    return find_partners(postings("visits"), postings("resides"), summaries, may_link)
+    return linking.find_partners(postings("visits"), postings("resides"), summaries, may_link)
 
 
-def _are_close(threshold: float, left: pa.Table, right: pa.Table) -> np.ndarray:
-    return _units(left["vector"]) @ _units(right["vector"]).T >= threshold
+def _cosine_test(threshold: float, nodes: pa.Table) -> Comparison:
+    values, bounds = _normalized(nodes["vector"])
 
+    def units(rows: slice) -> np.ndarray:
+        return values[bounds[rows.start] : bounds[rows.stop]].reshape(rows.stop - rows.start, -1)
 
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length, scaled to norm 1. Dividing by the largest value first keeps the squares finite."""
-    matrix = from_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return lambda left, right: units(left) @ units(right).T >= threshold
+
+
+def _normalized(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors end to end, each scaled to norm 1, and their bounds. The first scaling keeps the squares finite."""
+    values, bounds = from_lists(vectors)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    values = values.astype(np.float64) / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    return values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths), bounds

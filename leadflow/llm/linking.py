@@ -11,13 +11,15 @@ is the price of exact link counts. Exact copies cost nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.batches import run_bounds
 from leadflow.operators.components import connected_components
 from leadflow.operators.skew import spread_join
 from leadflow.sources.scratch import Scratch
@@ -26,6 +28,9 @@ from leadflow.sources.scratch import Scratch
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 2**18
 
+# Tells for two ranges of a table's rows which of the first link with which of the second.
+Comparison = Callable[[slice, slice], np.ndarray]
+
 
 def assign_blocks(nodes: DataFrame, elements: Column, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Add a ``block`` to each ``node``: its ``affinity``, cut into pieces if many nodes have the same."""
@@ -65,30 +70,32 @@ def find_partners(
     )
 
 
-def verify_tiles(
-    nodes: DataFrame, partners: DataFrame, are_linked: Callable[[pa.Table, pa.Table], np.ndarray]
-) -> DataFrame:
-    """Compare the nodes of each tile with ``are_linked``, which returns a matrix of flags.
+def verify_tiles(nodes: DataFrame, partners: DataFrame, comparison: Callable[[pa.Table], Comparison]) -> DataFrame:
+    """Compare the nodes of each tile. ``comparison`` prepares a table that holds many whole tiles for that.
 
     ``nodes`` holds ``node``, ``block``, ``copies`` and whatever the comparison reads. For each tile in which
-    a ``node`` links, the result has its number of ``links`` there, and a ``neighbor`` that all nodes
-    connected within the tile share.
+    a ``node`` links, the result has its number of ``links`` there, and as ``neighbor`` the smallest node
+    that it is connected to within the tile.
     """
 
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        node, block = tile["node"].to_numpy(), tile["block"].to_numpy()
-        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        linked = np.zeros((len(node), len(node)), bool)
-        linked[np.ix_(left, right)] = are_linked(tile.take(left), tile.take(right))
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked @ tile["copies"].to_numpy()
-        return pa.table({"node": node, "neighbor": node[_roots(linked)], "links": links}).filter(links > 0)
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            are_linked = comparison(rows)
+            node, block, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
+            neighbor, links = node.copy(), np.zeros_like(copies)
+            for start, stop in itertools.pairwise(_tile_bounds(rows).tolist()):
+                second = start + int(np.searchsorted(block[start:stop], block[start], "right"))
+                found = are_linked(slice(start, second), slice(second if second < stop else start, stop))
+                if found.any():
+                    linked = _symmetric(found, stop - start)
+                    links[start:stop] = linked @ copies[start:stop]
+                    neighbor[start:stop] = _smallest_connected(linked, node[start:stop])
+            yield pa.record_batch({"node": node, "neighbor": neighbor, "links": links}).filter(links > 0)
 
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     tiles = partners.join(nodes, "node").withColumns(ends).drop("partner")
-    return tiles.groupBy(*ends).applyInArrow(verify, "node long, neighbor long, links long")
+    in_order = tiles.repartition(*ends).sortWithinPartitions(*ends, "block")
+    return in_order.mapInArrow(verify, "node long, neighbor long, links long")
 
 
 def collapse_copies(rows: DataFrame, *carried: str) -> DataFrame:
@@ -132,13 +139,37 @@ def label_rows(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataF
     )
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row that it is connected to."""
-    roots, unreached = np.arange(len(linked)), linked.any(axis=1)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no tile is cut. The last tile of each may go on in the next."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_tables([*held, pa.table(batch)])
+        last = _tile_bounds(rows)[-2]
+        if last:
+            yield rows[:last]
+        held = [rows[last:]]
+    yield from held
+
+
+def _tile_bounds(rows: pa.Table) -> np.ndarray:
+    return np.union1d(run_bounds(rows["low"].to_numpy()), run_bounds(rows["high"].to_numpy()))
+
+
+def _symmetric(found: np.ndarray, size: int) -> np.ndarray:
+    """The links among all rows of a tile, from those of its first rows with its last."""
+    linked = np.zeros((size, size), bool)
+    linked[: found.shape[0], -found.shape[1] :] = found
+    np.fill_diagonal(linked, False)
+    return linked | linked.T
+
+
+def _smallest_connected(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
+    smallest, unreached = names.copy(), linked.any(axis=1)
     while unreached.any():
-        root = unreached.argmax()
-        frontier = np.array([root])
+        group = frontier = np.flatnonzero(unreached)[:1]
         while len(frontier):
-            roots[frontier], unreached[frontier] = root, False
+            unreached[frontier] = False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unreached)
-    return roots
+            group = np.concatenate([group, frontier])
+        smallest[group] = names[group].min()
+    return smallest

@@ -5,7 +5,7 @@ import pytest
 
 from leadflow.llm.lattice import NEIGHBORS, LatticeIndex, link_embeddings, nearest_e8
 from tests.llm.support import frame, groups_by_flooding, with_clashes
-from tests.support import tuples
+from tests.support import settings, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -49,7 +49,8 @@ def test_large_groups_and_a_chain_equal_brute_force(spark, no_broadcast):
     vectors = chance.permutation(np.vstack([near, exact, 5 * centers, chain, chance.normal(size=(300, 64))]))
     links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.9, 1)).tolist()
     groups = groups_by_flooding(range(len(vectors)), links)
-    result = link_embeddings(frame(spark, enumerate(vectors), VECTORS), block_nodes=32)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        result = link_embeddings(frame(spark, enumerate(vectors), VECTORS), block_nodes=32)
     assert tuples(result) == [(n, count, first, n == first) for n, (count, first) in groups.items()]
 
 
