@@ -8,8 +8,6 @@ The folder's manifest gives each shard's ``start`` in the stream of all ids.
 from __future__ import annotations
 
 import io
-import itertools
-import os
 from collections.abc import Iterator
 from pathlib import Path
 from typing import Any, BinaryIO
@@ -18,84 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from leadflow.llm.batches import PerWorker, as_lists, bounds_of, chunks, from_lists, ranges, sums
+from leadflow.llm.batches import PerWorker, as_lists, chunks, from_lists
 from leadflow.llm.files import claim_folder, new_file, read_files, read_manifest, write_manifest
 from leadflow.llm.grammar import Grammar, compress
 from leadflow.llm.rows import text_of
+from leadflow.llm.tokenizing import TextEncoder
 from leadflow.llm.totals import running_totals
-from leadflow.llm.words import split_words
 from leadflow.sources.scratch import scratch_space
 
-ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_LENGTH = 64
-
-# New words go to the tokenizer this many at a time, as one text with a rare word between them.
-_WORDS_AT_ONCE = 128
-_SEPARATOR = "^"
-
-# A text on which a tokenizer shows whether white space leaves a trace in its ids.
-_SPACING_PROBE = " It's one,\ttwo  words.\n\nÉté (12) of the end\r\n"
-
-
-class TextEncoder:
-    """Encodes with a tokenizer of the ``tokenizers`` library, given as its JSON text.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is then asked about
-    each distinct word once, which is several times faster.
-    """
-
-    def __init__(self, definition: str):
-        # A task has one core. The library's own threads would spend more time waiting for work than doing it.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._separator = self._ask([_SEPARATOR])[0].tobytes()
-        self._by_word = np.array_equal(self._ask([_SPACING_PROBE])[0], self._ask(_SPACING_PROBE.split())[0])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each."""
-        if not self._by_word:
-            return self._ask(texts.to_pylist())
-        codes, text_bounds, vocabulary = split_words(texts)
-        ids, bounds = self._look_up(np.asarray(vocabulary).tolist())
-        lengths = np.diff(bounds)[codes]
-        return ids[ranges(bounds[codes], lengths)], bounds_of(sums(lengths, text_bounds))
-
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _WORDS_AT_ONCE):
-            places, has_room = missing[start : start + _WORDS_AT_ONCE], len(self._known) < _REMEMBERED_WORDS
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._ask_words(new)):
-                packed[place] = ids
-                if has_room and len(word) <= _REMEMBERED_LENGTH:
-                    self._known[word] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(lengths)
-
-    def _ask_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word. If they happen to hold the separator's, the words are asked one by one."""
-        ids, _ = self._ask([f" {_SEPARATOR} ".join(words)])
-        packed = ids.tobytes().split(self._separator) if self._separator else []
-        if len(packed) == len(words) and not any(len(each) % ID_TYPE.itemsize for each in packed):
-            return packed
-        ids, bounds = self._ask(words)
-        return [each.tobytes() for each in np.split(ids, bounds[1:-1])]
-
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # The library's result objects are large, so only a few exist at a time.
-        groups = (texts[start : start + 128] for start in range(0, len(texts), 128))
-        encode = self._tokenizer.encode_batch_fast
-        ids = [each.ids for group in groups for each in encode(group, add_special_tokens=False)]
-        return np.fromiter(itertools.chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
-
 
 def write_token_shards(
     docs: DataFrame,

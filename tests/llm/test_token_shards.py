@@ -1,13 +1,17 @@
+import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from leadflow.llm import jobs
 from leadflow.llm.grammar import compress
 from leadflow.llm.token_shards import read_token_shards, write_token_shards
+from leadflow.llm.tokenizing import TextEncoder
 from tests.llm.support import AWKWARD_TEXTS, frame, prose, with_clashes
 from tests.support import tuples
 
@@ -56,6 +60,15 @@ def test_odd_rows_come_back_in_order_of_id(spark, out, tokenizer):
     assert tuples(read_token_shards(spark, out, start=expected[20][1] + 3, stop=expected[31][1])) == expected[20:31]
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text():
+    chance, odd = random.Random(0), [*map(chr, range(0x180)), *"\u0301\u0307Σ\u2003中", "'s", "<|endoftext|>"]
+    texts = ["".join(chance.choice(chance.choice([odd, "abE", " .,"])) for _ in range(40)) for _ in range(5000)]
+    definition = Path(jobs.tokenizer_file(jobs.WORD_TOKENIZER_FILE)).read_text(encoding="utf-8")
+    ids, bounds = TextEncoder(definition).encode(pa.array(texts))
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == [each.ids for each in whole]
+
+
 def test_an_empty_table(spark, out):
     write_token_shards(frame(spark, []), out, jobs.tokenizer_file(jobs.WORD_TOKENIZER_FILE), end_id=2)
     assert read_token_shards(spark, out).isEmpty()
