@@ -21,7 +21,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 # A suffix's share of blocked URLs is pulled toward the overall share, as if by this many more URLs.
 _PRIOR_URLS = 20
-_TRAINING_PARTITIONS = 4
+_TRAINING_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -66,9 +66,9 @@ def train_url_model(
         sample = scratch.keep(rows.distinct().orderBy(F.xxhash64("url", "label")).limit(max_rows))
         if sample.select("label").distinct().count() < 2:
             return UrlModel(None, suffixes, share)
-        examples = _with_features(sample, suffixes, share).select("features", "label")
+        examples = _with_features(sample.repartition(_TRAINING_PARTITIONS), suffixes, share)
         learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
-        return UrlModel(learner.fit(scratch.keep(examples.repartition(_TRAINING_PARTITIONS))), suffixes, share)
+        return UrlModel(learner.fit(scratch.keep(examples.select("features", "label"))), suffixes, share)
 
 
 def filter_urls(
