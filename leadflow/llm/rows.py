@@ -33,7 +33,8 @@ def row_key(id_col: str, *contents: str) -> Column:
 
 def pick_rows(rows: DataFrame, key: Column, picks: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row of ``rows`` for each row of ``picks`` with its ``key``, followed by the pick's ``carried`` columns."""
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    # With exactly the picks' type, the join reuses the window's partitioning and the rows are shuffled once.
+    keyed = rows.select(key.cast(picks.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
     replaced = {name.lower() for name in carried}
     kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced)
