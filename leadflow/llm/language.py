@@ -23,8 +23,10 @@ from leadflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# A text is parsed in segments of this many bytes. They advance side by side, and no phrase spans two of them.
+# Texts are cut into segments that are parsed side by side. Neither of these two lengths changes a count.
 SEGMENT_BYTES = 512
+LEAD_IN_BYTES = 64
+
 PASSAGE_BYTES = 128
 
 _LETTER = r"\p{L}"
@@ -84,7 +86,7 @@ def identify_language(docs: DataFrame, references: Mapping[str, bytes], *, text_
         known = np.flatnonzero([text is not None for text in texts])
         if len(known) and parsers.get():
             segments, bounds = cut_segments([texts[row] for row in known])
-            bits = np.array([sums(each.count_phrases(segments), bounds) * each.phrase_bits for each in parsers.get()])
+            bits = np.array([each.count_phrases(segments, bounds) * each.phrase_bits for each in parsers.get()])
             phrases = bits / np.mean([each.phrase_bits for each in parsers.get()])
             winner[known] = phrases.argmin(axis=0)
             score[known] = 1 / np.exp(phrases.min(axis=0) - phrases).sum(axis=0)
@@ -121,13 +123,38 @@ class CrossParser:
         table = np.vstack([openers, table])
         self._table = (np.where(table > 0, table + width, np.arange(width, dtype=np.int32)) * width).ravel()
 
-    def count_phrases(self, segments: np.ndarray) -> np.ndarray:
-        """The phrases of each segment. A byte that the reference lacks is a phrase of its own."""
-        state, phrases = np.zeros((2, segments.shape[1]), np.int32)
+    def count_phrases(self, segments: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The phrases of each text from ``cut_segments``. A byte that the reference lacks is a phrase of its own.
+
+        Parses that start at different places soon fall into step. So the state in which a segment begins is
+        guessed from the bytes just before it, and only the segments whose guess was wrong are parsed again.
+        """
+        continues = np.ones(bounds[-1] + 1, bool)
+        continues[bounds] = False
+        guesses, _ = self._parse_all(segments[-LEAD_IN_BYTES:], np.zeros(bounds[-1], np.int32))
+        starts = np.roll(guesses, 1) * continues[:-1]
+        ends, phrases = self._parse_all(segments, starts)
+        for segment in np.flatnonzero(continues[:-1] & (starts != np.roll(ends, 1))):
+            while continues[segment] and starts[segment] != ends[segment - 1]:
+                starts[segment] = ends[segment - 1]
+                ends[segment], phrases[segment] = self._parse_one(segments[:, segment], int(starts[segment]))
+                segment += 1
+        return sums(phrases - (segments == 0).sum(axis=0), bounds)
+
+    def _parse_all(self, segments: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last state of each segment, and the phrases that begin in it."""
+        phrases = np.zeros_like(states)
         for symbols in segments:
-            state = self._table.take(state + self._columns.take(symbols))
-            phrases += state < self._width**2
-        return phrases - (segments == 0).sum(axis=0)
+            states = self._table.take(states + self._columns.take(symbols))
+            phrases += states < self._width**2
+        return states, phrases
+
+    def _parse_one(self, segment: np.ndarray, state: int) -> tuple[int, int]:
+        table, openers, phrases = self._table.data, self._width**2, 0
+        for column in self._columns.take(segment).tolist():
+            state = table[state + column]
+            phrases += state < openers
+        return state, phrases
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:

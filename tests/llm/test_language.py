@@ -26,10 +26,13 @@ def test_the_automaton_finds_the_longest_matches(length):
     chance = random.Random(length)
     reference = bytes(chance.choices(b"abc ", k=length))
     texts = [bytes(chance.choices(b"abc z", (9, 9, 9, 3, 1), k=size)) for size in (1, 7, SEGMENT_BYTES, 1500)]
-    texts.append(reference)
-    segments = [text[start : start + SEGMENT_BYTES] for text in texts for start in range(0, len(text), SEGMENT_BYTES)]
-    counted = CrossParser(reference).count_phrases(cut_segments(texts)[0])
-    assert counted.tolist() == [phrases_by_search(segment, reference) for segment in segments]
+    texts += [b"", reference, reference[:7] * 1000]
+    counted = CrossParser(reference).count_phrases(*cut_segments(texts))
+    assert counted.tolist() == [phrases_by_search(text, reference) for text in texts]
+
+
+def test_a_parse_that_never_falls_into_step_is_still_exact():
+    assert CrossParser(b"a" * 7).count_phrases(*cut_segments([b"a" * 70_000, b"a" * 70_001])).tolist() == [10000, 10001]
 
 
 def test_texts_without_letters_ties_and_a_long_text(spark):
