@@ -93,8 +93,3 @@ def _image(tokenizer: Tokenizer, letter: str) -> str | None:
 
 def _ask(tokenizer: Tokenizer, text: bytes) -> bytes:
     return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(lengths)
