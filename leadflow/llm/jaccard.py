@@ -14,6 +14,7 @@ since every candidate is verified exactly.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -42,6 +43,7 @@ def jaccard_join(
     threshold: float = 0.8,
     words: int = 5,
     boundary: int | None = None,
+    count_links: bool = True,
     block_nodes: int = BLOCK_NODES,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -53,6 +55,8 @@ def jaccard_join(
 
     Returns one row per input row: the id, ``key`` (see ``row_key``), ``n_shingles``, ``n_links`` (other rows
     linked directly), ``component_id`` (the smallest id that links reach) and ``kept`` (one row per component).
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a large group of near
+    copies takes work in proportion to its size, not to its number of pairs.
 
     Null texts and texts without words have no shingles and link with nothing. Texts count in full, however
     long. Repeated rows link with each other, and one of them is kept. A null id ranks after all others. An
@@ -62,23 +66,33 @@ def jaccard_join(
         raise ValueError("threshold must be above 0 and at most 1, and words at least 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
+    similar = partial(_similarity_test, ratio)
+
+    def candidates(sets: DataFrame) -> DataFrame:
+        limit = choose_boundary(sets) if boundary is None else boundary
+        log.info("sets of up to %d elements enumerate subsets, and larger ones scan lists", limit)
+        return _candidates(sets, ratio, limit)
+
     with scratch_space(docs.sparkSession) as scratch:
         rows = scratch.keep(_linkable(reduced_sets(texts, words), ratio)).withColumn("id", F.col("key.id"))
         nodes = scratch.keep(linking.collapse_copies(rows, "size", "need", "elements", "affinity"))
         sets = nodes.where(F.col("affinity").isNotNull()).drop("content", "leader")
+        if not count_links:
+            sets = linking.gather_crowds(scratch, sets, F.size("elements"), candidates, similar, block_nodes)
         sets = scratch.keep(linking.assign_blocks(sets, F.size("elements"), block_nodes))
 
-        boundary = choose_boundary(sets) if boundary is None else boundary
-        log.info("sets of up to %d elements enumerate subsets, and larger ones scan lists", boundary)
-        links = linking.verify_tiles(sets, _candidates(sets, ratio, boundary), partial(_similarity_test, ratio))
+        links = linking.verify_tiles(sets, candidates(sets), similar)
+        if not count_links:
+            links = links.union(linking.crowd_links(sets))
         labelled = linking.label_rows(scratch, rows.select("id", "key", "serial", "size", "content"), nodes, links)
         named = F.col("id").alias(id_col), "key", F.col("size").alias("n_shingles")
-        return materialize(labelled.select(*named, "n_links", "component_id", "kept"))
+        counted = ["n_links"] if count_links else []
+        return materialize(labelled.select(*named, *counted, "component_id", "kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows that ``jaccard_join`` keeps, with all their columns: the smallest id of each component."""
-    groups = jaccard_join(docs, id_col=id_col, text_col=text_col, **options)
+    groups = jaccard_join(docs, count_links=False, id_col=id_col, text_col=text_col, **options)
     return pick_rows(docs, row_key(id_col, text_col), groups.where("kept"))
 
 
@@ -137,7 +151,8 @@ def _candidates(sets: DataFrame, ratio: Fraction, boundary: int) -> DataFrame:
     def postings(rows: DataFrame, key: Column, most_overlap: Column) -> DataFrame:
         # The largest set for which this much overlap is enough.
         reach = F.floor(most_overlap.cast("long") * (ratio.numerator + ratio.denominator) / ratio.numerator)
-        return rows.select(key.alias("key"), "node", "block", "size", (reach - F.col("size")).alias("reach"))
+        place = linking.placement(rows)
+        return rows.select(key.alias("key"), "node", *place, "size", (reach - F.col("size")).alias("reach"))
 
     def inverted_lists(rows: DataFrame) -> DataFrame:
         return postings(_prefixes(rows), F.col("first.element"), F.col("first.rest"))

@@ -6,7 +6,8 @@ through which two blocks met make up a *tile*, which one task compares as a matr
 one tile only, so links are counted once, and a tile returns at most one row per node.
 
 A group of g different near copies takes (g / BLOCK_NODES)² tiles, which spread evenly over the cluster. That
-is the price of exact link counts. Exact copies cost nothing.
+is the price of exact link counts. Where only components are wanted, such a group is first connected into a
+*crowd* with g / BLOCK_NODES tiles, and its members then meet only nodes outside it. Exact copies cost nothing.
 """
 
 from __future__ import annotations
@@ -28,17 +29,53 @@ from leadflow.sources.scratch import Scratch
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 2**18
 
+# A crowd is named after its smallest node, and nodes are never negative.
+NO_CROWD = -1
+
 # Tells for two ranges of a table's rows which of the first link with which of the second.
 Comparison = Callable[[slice, slice], np.ndarray]
 
 
 def assign_blocks(nodes: DataFrame, elements: Column, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """Add a ``block`` to each ``node``: its ``affinity``, cut into pieces if many nodes have the same."""
-    pieces = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(elements) / BLOCK_ELEMENTS))
-    crowded = nodes.groupBy("affinity").agg(pieces.alias("pieces")).where(F.col("pieces") > 1)
-    piece = F.pmod(F.xxhash64(F.lit("piece"), "node"), "pieces")
-    split = spread_join(nodes, crowded, "affinity", "left", row_id="node")
-    return split.withColumn("block", F.xxhash64("affinity", piece)).drop("affinity", "pieces")
+    return _cut_into_pieces(nodes, elements, block_nodes).drop("affinity", "pieces", "piece")
+
+
+def gather_crowds(
+    scratch: Scratch,
+    nodes: DataFrame,
+    elements: Column,
+    candidates: Callable[[DataFrame], DataFrame],
+    comparison: Callable[[pa.Table], Comparison],
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """Add each node's ``crowd``: more nodes than a block holds that verified links connect, or else ``NO_CROWD``.
+
+    The pieces of an affinity form a binary tree, in which each is compared with its parent. The roots of all
+    trees are compared where ``candidates`` finds partners among them. A crowd becomes its members' affinity.
+    """
+    cut = scratch.keep(_cut_into_pieces(nodes, elements, block_nodes).where(F.col("pieces") > 1))
+    piece = F.col("piece")
+    along_trees = (
+        cut.withColumn("relative", F.explode(F.array(F.shiftright(piece - 1, 1), 2 * piece + 1, 2 * piece + 2)))
+        .where(F.col("relative").between(0, F.col("pieces") - 1))
+        .select("node", F.xxhash64("affinity", "relative").alias("partner"))
+    )
+    links = verify_tiles(cut, along_trees.union(candidates(cut.where(piece == 0))), comparison)
+    components = _components(links)
+    large = (
+        components.groupBy("component")
+        .agg(F.min("node").alias("crowd"), F.count("*").alias("members"))
+        .where(F.col("members") > block_nodes)
+    )
+    crowds = spread_join(components, large, "component", row_id="node").select("node", "crowd")
+    regrouped = {"affinity": F.coalesce("crowd", "affinity"), "crowd": F.coalesce("crowd", F.lit(NO_CROWD))}
+    return nodes.join(scratch.keep(crowds), "node", "left").withColumns(regrouped)
+
+
+def crowd_links(nodes: DataFrame) -> DataFrame:
+    """Links like those of ``verify_tiles`` that hold each crowd together. They do not tell how many links it has."""
+    return nodes.where(F.col("crowd") != NO_CROWD).selectExpr("node", "crowd AS neighbor", "1L AS links")
 
 
 def find_partners(
@@ -48,20 +85,19 @@ def find_partners(
 
     Both inputs hold a ``key``, a ``node`` and its ``block``. The nodes of one block under one key are
     described by ``summaries``. ``may_link`` sees two such entries as ``visitor`` and ``resident``, and must
-    be true if any two of their nodes can link.
+    be true if any two of their nodes can link. If the inputs hold a ``crowd``, its members do not meet each other.
     """
 
     def entries(postings: DataFrame) -> DataFrame:
-        return postings.groupBy("key", "block").agg(F.sort_array(F.collect_set("node")).alias("nodes"), *summaries)
+        nodes = F.sort_array(F.collect_set("node")).alias("nodes")
+        return postings.groupBy("key", *placement(postings)).agg(nodes, *summaries)
 
     def side(own: str, other: str) -> Column:
         return F.struct(f"{own}.block", F.col(f"{other}.block").alias("partner"), f"{own}.nodes")
 
     alone = (F.size("visitor.nodes") == 1) & (F.col("visitor.nodes") == F.col("resident.nodes"))
     return (
-        entries(visitors)
-        .alias("visitor")
-        .join(entries(residents).alias("resident"), "key")
+        _meetings(entries(visitors), entries(residents))
         .where(may_link & ~alone)
         .select(F.inline(F.array(side("visitor", "resident"), side("resident", "visitor"))))
         .groupBy("block", "partner")
@@ -70,6 +106,11 @@ def find_partners(
     )
 
 
+def placement(nodes: DataFrame) -> list[str]:
+    """The columns that tell where a node is, and that its postings have to carry."""
+    return [name for name in ("block", "crowd") if name in nodes.columns]
+
+
 def verify_tiles(nodes: DataFrame, partners: DataFrame, comparison: Callable[[pa.Table], Comparison]) -> DataFrame:
     """Compare the nodes of each tile. ``comparison`` prepares a table that holds many whole tiles for that.
 
@@ -117,8 +158,7 @@ def collapse_copies(rows: DataFrame, *carried: str) -> DataFrame:
 def label_rows(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept`` (one row per component)."""
     links = scratch.keep(links)
-    components = connected_components(links.where(F.col("node") != F.col("neighbor")).select("node", "neighbor"))
-    linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+    linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(_components(links), "node")
     members = scratch.keep(
         nodes.join(linked, "node", "left")
         .select(
@@ -139,6 +179,31 @@ def label_rows(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataF
     )
 
 
+def _cut_into_pieces(nodes: DataFrame, elements: Column, block_nodes: int) -> DataFrame:
+    """Add the ``block``, and where an affinity fills several, their number as ``pieces`` and the node's ``piece``."""
+    pieces = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(elements) / BLOCK_ELEMENTS))
+    crowded = nodes.groupBy("affinity").agg(pieces.alias("pieces")).where(F.col("pieces") > 1)
+    return (
+        spread_join(nodes, crowded, "affinity", "left", row_id="node")
+        .withColumn("piece", F.pmod(F.xxhash64(F.lit("piece"), "node"), "pieces"))
+        .withColumn("block", F.xxhash64("affinity", "piece"))
+    )
+
+
+def _meetings(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Pair the entries of a key. A visitor picks its crowds first, so the pairs within its own are never formed."""
+    if "crowd" not in visitors.columns:
+        return visitors.alias("visitor").join(residents.alias("resident"), "key")
+    residents = residents.withColumnRenamed("crowd", "host")
+    foreign = (F.col("host") != F.col("crowd")) | (F.col("host") == NO_CROWD)
+    visits = visitors.join(residents.select("key", "host").distinct(), "key").where(foreign)
+    return visits.alias("visitor").join(residents.alias("resident"), ["key", "host"])
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where(F.col("node") != F.col("neighbor")).select("node", "neighbor"))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no tile is cut. The last tile of each may go on in the next."""
     held = []

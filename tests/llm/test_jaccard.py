@@ -2,10 +2,11 @@ import itertools
 import random
 import string
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
-from leadflow.llm import jobs
+from leadflow.llm import jobs, linking
 from leadflow.llm.jaccard import choose_boundary, drop_near_duplicates, jaccard_join
 from tests.llm.support import AWKWARD_TEXTS, frame, groups_by_flooding, prose, with_clashes, words_of
 from tests.support import tuples
@@ -50,6 +51,29 @@ def test_equals_all_pairs_wherever_the_boundary_lies(spark, boundary):
     assert tuples(result, *COLUMNS) == all_pairs(families())
 
 
+@pytest.mark.parametrize("boundary", [0, 10**6])
+def test_components_are_the_same_without_counting_links(spark, no_broadcast, boundary):
+    result = jaccard_join(frame(spark, families()), boundary=boundary, count_links=False, block_nodes=4)
+    assert tuples(result, "doc_id", "component_id") == [(n, first) for n, _, _, first in all_pairs(families())]
+
+
+def test_dropping_a_large_group_of_near_copies_compares_each_in_a_few_tiles(spark):
+    def near_copy(n):
+        words = prose(0, 400)
+        words[n % 400], words[n * 7 % 397] = "changed", "too"
+        return n, " ".join(words)
+
+    def counting(nodes, partners, comparison):
+        places.append(partners.count())
+        return verify_tiles(nodes, partners, comparison)
+
+    places, verify_tiles = [], linking.verify_tiles
+    with mock.patch.object(linking, "verify_tiles", counting):
+        kept = drop_near_duplicates(frame(spark, map(near_copy, range(2000))), block_nodes=16)
+    # Counting links would put each copy into about 2000 / 16 tiles.
+    assert tuples(kept, "doc_id") == [(0,)] and sum(places) < 10 * 2000
+
+
 def test_single_words_at_another_threshold(spark, no_broadcast):
     chance = random.Random(3)
     rows = [(n, " ".join(chance.choices(string.ascii_lowercase, k=chance.randrange(12)))) for n in range(300)]
