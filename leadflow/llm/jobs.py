@@ -67,10 +67,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     ranks = load_ranks(ranks_path or tokenizer_file(BYTE_RANKS_FILE))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # The JSON writer joins the numbers without making a string of each.
+    joined_ids = F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1)
     return encode_texts(docs, ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
