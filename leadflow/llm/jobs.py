@@ -91,8 +91,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that have a cosine of 0.9 or more, directly or through others."""
-    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+    """Group the embeddings that have a cosine of 0.9 or more, directly or through others.
+
+    ``kept`` marks the smallest id of each group, in all of its rows if that id repeats.
+    """
+    groups = link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def token_shards(

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from leadflow.llm import jobs
 from leadflow.llm.lattice import NEIGHBORS, LatticeIndex, link_embeddings, nearest_e8
 from tests.llm.support import frame, groups_by_flooding, with_clashes
 from tests.support import settings, tuples
@@ -62,5 +63,11 @@ def test_vectors_without_a_direction_link_with_nothing(spark):
     assert set(tuples(result)) == {*alone, (None, 2, 20, False), (20, 2, 20, False), (20, 2, 20, True)}
 
 
+def test_the_report_marks_every_row_of_a_kept_id(spark, out):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0])]
+    frame(spark, rows, VECTORS).write.parquet(f"{out}/embeddings.parquet")
+    assert tuples(jobs.embedding_groups(spark, out)) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+
+
 def test_an_empty_table(spark):
     assert link_embeddings(frame(spark, [], VECTORS)).isEmpty()
