@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from leadflow.llm.batches import bounds_of
-
-ID_TYPE = np.dtype("I")
-
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_LENGTH = 64
+from leadflow.llm.word_cache import Encoded, WordCache, one_by_one
 
 # Letters that no Unicode normal form combines with their neighbours, and marks that often end a word.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
-_MARKS = b".,;:!?)#$%&*"
+_MARKS = ".,;:!?)#$%&*"
 
 # A text on which a tokenizer shows whether white space leaves a trace in its ids.
-_SPACING_PROBE = " It's one,\ttwo  words.\n\nÉté (12) of the end\r\n".encode()
+_SPACING_PROBE = " It's one,\ttwo  words.\n\nÉté (12) of the end\r\n"
 
 
 class TextEncoder:
     """Gives the ids that a tokenizer, given as its JSON text, would give without special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is then asked about
-    each distinct word once, which is several times faster. Any other tokenizer gets the whole texts.
+    A tokenizer that drops white space gives a word the same ids wherever it stands. Its answers are then
+    cached by word, which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -38,44 +33,45 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_word, whole = _WordIds(tokenizer).encode, partial(_ask, tokenizer)
-        self._encode = by_word if by_word(_SPACING_PROBE) == whole(_SPACING_PROBE) else whole
+        self._whole, cache = partial(_ask, tokenizer), WordCache(_WordTokenizer(tokenizer).encode)
+        drops_space = cache.encode(pa.array([_SPACING_PROBE]))[0].tolist() == self._whole(_SPACING_PROBE)
+        self._cache = cache if drops_space else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts end to end, and the bounds of each."""
-        packed = list(map(self._encode, np.asarray(texts.cast(pa.large_binary()))))
-        return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of([len(ids) // ID_TYPE.itemsize for ids in packed])
+        if self._cache is None:
+            return one_by_one(self._whole, texts)
+        return self._cache.encode(texts)
 
 
-class _WordIds(dict):
-    """The packed ids of each word, worked out when it is first looked up.
+class _WordTokenizer:
+    """Most of the library's time goes into normalising and splitting, which most words can do without.
 
-    Most of the library's time goes into normalising and splitting. A run of letters that it maps one by one
-    and does not split therefore goes straight to its model. Which letters those are, it is asked beforehand.
+    A word's *stem* is a run of letters that the library maps one by one, with only marks after it. Which letters
+    those are, it is asked beforehand. A stem goes straight to its model, so ``Word,`` and ``word`` share one answer.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        merge = tokenizer.model.tokenize
+        self._stems = WordCache(partial(one_by_one, lambda image: [token.id for token in merge(image)]))
+        self._rests = WordCache(partial(one_by_one, partial(_ask, tokenizer)), bits=12)
         self._images = {ord(letter): image for letter in _LATIN_LETTERS if (image := _image(tokenizer, letter))}
-        added = (token.content.rstrip(_MARKS.decode()) for token in tokenizer.get_added_tokens_decoder().values())
+        added = (token.content.rstrip(_MARKS) for token in tokenizer.get_added_tokens_decoder().values())
         hides_in_words = any(content.isalpha() or not content for content in added)
-        self._letters = frozenset(() if hides_in_words else map(chr, self._images))
+        self._letters = "" if hides_in_words else "".join(map(chr, self._images))
+        self._own_images = "".join(image for letter, image in self._images.items() if chr(letter) == image)
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, words: pa.Array) -> Encoded:
+        stems = pc.ascii_rtrim(words, _MARKS)
+        has_stem = pc.equal(pc.utf8_ltrim(stems, self._letters), "")
+        ids, bounds = self._stems.encode(self._images_of(pc.if_else(has_stem, stems, "")))
+        rest_ids, rest_bounds = self._rests.encode(pc.if_else(has_stem, pc.utf8_ltrim(words, self._letters), words))
+        return np.insert(ids, np.repeat(bounds[1:], np.diff(rest_bounds)), rest_ids), bounds + rest_bounds
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_MARKS)
-        letters = stem.decode()
-        if not (stem and self._letters.issuperset(letters)):
-            ids = _ask(self._tokenizer, word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = array("I", [token.id for token in self._merge(letters.translate(self._images))]).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
+    def _images_of(self, stems: pa.Array) -> pa.Array:
+        changes = pc.not_equal(pc.utf8_ltrim(stems, self._own_images), "")
+        changed = [stem.translate(self._images) for stem in np.asarray(stems.filter(changes))]
+        return pc.replace_with_mask(stems, changes, pa.array(changed, stems.type))
 
 
 def _image(tokenizer: Tokenizer, letter: str) -> str | None:
@@ -85,11 +81,12 @@ def _image(tokenizer: Tokenizer, letter: str) -> str | None:
         normal = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    if tokenizer.pre_tokenizer is None or any(len(pieces(f"{letter}{mark:c}")) != 2 for mark in _MARKS):
+    if tokenizer.pre_tokenizer is None or any(len(pieces(letter + mark)) != 2 for mark in _MARKS):
         return None
     image, beside = "".join(pieces(letter)), "".join(pieces("a"))
-    return image if pieces(f"{letter}a{letter}{letter}") == [image + beside + image + image] else None
+    alike = pieces(f"{letter}a{letter}{letter}") == [image + beside + image + image]
+    return image if alike and image.split() == [image] else None
 
 
-def _ask(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+def _ask(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids

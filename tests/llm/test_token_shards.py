@@ -1,6 +1,7 @@
 import random
 import zlib
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,8 @@ from leadflow.llm import jobs
 from leadflow.llm.grammar import compress
 from leadflow.llm.token_shards import read_token_shards, write_token_shards
 from leadflow.llm.tokenizing import TextEncoder
-from tests.llm.support import AWKWARD_TEXTS, frame, prose, with_clashes
+from leadflow.llm.word_cache import LONGEST_WORD, WordCache, one_by_one
+from tests.llm.support import AWKWARD_TEXTS, frame, prose, with_clashes, words_of
 from tests.support import tuples
 
 CHANCE = np.random.default_rng(0)
@@ -69,6 +71,32 @@ def test_word_by_word_gives_the_ids_of_the_whole_text():
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == [each.ids for each in whole]
 
 
+@pytest.mark.parametrize("bits", [1, 6, 16])
+def test_cached_ids_are_right_when_words_share_slots_or_nearly_all_bytes(bits):
+    def tokenise(word):
+        digest = zlib.crc32(word.encode())
+        return [digest // (n + 1) for n in range(digest % 11)]
+
+    chance, cache = random.Random(bits), WordCache(partial(one_by_one, tokenise), bits)
+    words = ["a" * length + end for length in range(20) for end in ("a", "b", "\0", "\0\0", "é")]
+    for count in [0, 1, *[20] * 30]:
+        texts = [chance.choice(" \t\n\r").join(chance.choices(words, k=chance.randrange(9))) for _ in range(count)]
+        ids, bounds = cache.encode(pa.array(texts, pa.string()))
+        expected = [[each for word in words_of(text) for each in tokenise(word)] for text in texts]
+        assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
+
+
+def test_only_words_that_the_cache_cannot_hold_are_asked_about_again():
+    def tokenise(word):
+        asked.append(word)
+        return [len(word)]
+
+    asked, cache, longest = [], WordCache(partial(one_by_one, tokenise)), "x" * LONGEST_WORD
+    for _ in range(2):
+        cache.encode(pa.array([f"one {longest} {longest}x"] * 2))
+    assert asked == ["one", longest, longest + "x", longest + "x"]
+
+
 def test_an_empty_table(spark, out):
     write_token_shards(frame(spark, []), out, jobs.tokenizer_file(jobs.WORD_TOKENIZER_FILE), end_id=2)
     assert read_token_shards(spark, out).isEmpty()
