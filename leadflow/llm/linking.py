@@ -3,7 +3,8 @@
 Rows with equal content are one *node*. Nodes that are probably alike form a *block* of bounded size. Keys
 are matched between blocks, not nodes, so a key that a thousand near copies hold is a few entries. The nodes
 through which two blocks met make up a *tile*, which one task compares as a matrix. Each pair of nodes lies in
-one tile only, so links are counted once, and a tile returns at most one row per node.
+one tile only, so links are counted once, and a tile returns at most one row per node. A key that very many
+blocks hold is matched on a grid of tasks.
 
 A group of g different near copies takes (g / BLOCK_NODES)² tiles, which spread evenly over the cluster. That
 is the price of exact link counts. Where only components are wanted, such a group is first connected into a
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.batches import run_bounds
 from leadflow.operators.components import connected_components
-from leadflow.operators.skew import spread_join
-from leadflow.sources.scratch import Scratch
+from leadflow.operators.skew import SAMPLE_ONE_IN, spread_join
+from leadflow.sources.scratch import Scratch, materialize
 
 # The nodes of a block, and the array elements that they hold together, on average over its hashed pieces.
 BLOCK_NODES = 512
 BLOCK_ELEMENTS = 2**18
 
+# A key with more entries than this on one side is cut into strips of about as many.
+STRIP_ENTRIES = 2048
+
 # A crowd is named after its smallest node, and nodes are never negative.
 NO_CROWD = -1
 
@@ -106,6 +110,35 @@ def find_partners(
     )
 
 
+def split_common_keys(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace each ``key`` so that the same entries meet, once each, but no key has very many.
+
+    Both sides of a common key are cut into strips by ``block``, and every two strips get a key of their own.
+    The entries are counted in a sample, which decides only where they meet.
+    """
+
+    def sampled(entries: DataFrame, side: str) -> DataFrame:
+        drawn = F.pmod(F.xxhash64(F.lit("sample"), "block"), SAMPLE_ONE_IN) == 0
+        return entries.where(drawn).select("key", F.lit(side).alias("side"))
+
+    def strips(side: str) -> Column:
+        return F.ceil(F.count_if(F.col("side") == side) * SAMPLE_ONE_IN / STRIP_ENTRIES).alias(side)
+
+    def on_grid(entries: DataFrame, own: str, other: str) -> DataFrame:
+        own_strips, other_strips = (F.greatest(side, F.lit(1)) for side in (own, other))
+        return (
+            spread_join(entries, grids, "key", "left", row_id="block")
+            .withColumn(own, F.pmod(F.xxhash64(F.lit("strip"), "block"), own_strips))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_strips - 1)))
+            .withColumn("key", F.xxhash64("key", "across", "down"))
+            .drop("across", "down")
+        )
+
+    sample = sampled(visitors, "across").union(sampled(residents, "down"))
+    grids = materialize(sample.groupBy("key").agg(strips("across"), strips("down")).where("across > 1 OR down > 1"))
+    return on_grid(visitors, "across", "down"), on_grid(residents, "down", "across")
+
+
 def placement(nodes: DataFrame) -> list[str]:
     """The columns that tell where a node is, and that its postings have to carry."""
     return [name for name in ("block", "crowd") if name in nodes.columns]
@@ -192,12 +225,13 @@ def _cut_into_pieces(nodes: DataFrame, elements: Column, block_nodes: int) -> Da
 
 def _meetings(visitors: DataFrame, residents: DataFrame) -> DataFrame:
     """Pair the entries of a key. A visitor picks its crowds first, so the pairs within its own are never formed."""
-    if "crowd" not in visitors.columns:
-        return visitors.alias("visitor").join(residents.alias("resident"), "key")
-    residents = residents.withColumnRenamed("crowd", "host")
-    foreign = (F.col("host") != F.col("crowd")) | (F.col("host") == NO_CROWD)
-    visits = visitors.join(residents.select("key", "host").distinct(), "key").where(foreign)
-    return visits.alias("visitor").join(residents.alias("resident"), ["key", "host"])
+    if "crowd" in visitors.columns:
+        hosts = residents.select("key", F.col("crowd").alias("host")).distinct()
+        foreign = (F.col("host") != F.col("crowd")) | (F.col("host") == NO_CROWD)
+        visitors = visitors.join(hosts, "key").where(foreign).withColumn("key", F.xxhash64("key", "host"))
+        residents = residents.withColumn("key", F.xxhash64("key", "crowd"))
+    visitors, residents = split_common_keys(visitors, residents)
+    return visitors.alias("visitor").join(residents.alias("resident"), "key")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def test_equals_all_pairs_wherever_the_boundary_lies(spark, boundary):
 
 
 @pytest.mark.parametrize("boundary", [0, 10**6])
-def test_components_are_the_same_without_counting_links(spark, no_broadcast, boundary):
+def test_components_are_the_same_without_counting_links(spark, no_broadcast, monkeypatch, boundary):
+    monkeypatch.setattr(linking, "SAMPLE_ONE_IN", 2)
+    monkeypatch.setattr(linking, "STRIP_ENTRIES", 4)
     result = jaccard_join(frame(spark, families()), boundary=boundary, count_links=False, block_nodes=4)
     assert tuples(result, "doc_id", "component_id") == [(n, first) for n, _, _, first in all_pairs(families())]
 

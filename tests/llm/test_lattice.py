@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from leadflow.llm import jobs
+from leadflow.llm import jobs, linking
 from leadflow.llm.lattice import NEIGHBORS, LatticeIndex, link_embeddings, nearest_e8
 from tests.llm.support import frame, groups_by_flooding, with_clashes
 from tests.support import settings, tuples
@@ -55,6 +55,15 @@ def test_large_groups_and_a_chain_equal_brute_force(spark, no_broadcast):
     assert tuples(result) == [(n, count, first, n == first) for n, (count, first) in groups.items()]
 
 
+def test_a_dense_cone_of_vectors_gives_the_same_links_on_a_grid(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    cone = unit(chance.normal(size=64)) + 0.055 * chance.normal(size=(500, 64))
+    vectors = frame(spark, enumerate(np.vstack([cone, chance.normal(size=(1000, 64))])), VECTORS)
+    whole = tuples(link_embeddings(vectors, block_nodes=2))
+    monkeypatch.setattr(linking, "STRIP_ENTRIES", 30)
+    assert tuples(link_embeddings(vectors, block_nodes=2)) == whole and any(links for _, links, *_ in whole)
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     sound = [(None, [1.0, 1.0]), (20, [1e300, 1e300]), (20, [1e300, 1e300]), (21, [1.0, 1.0, 0.0]), (22, [-1.0, -1.0])]
