@@ -20,6 +20,7 @@ from leadflow.operators.campaigns import sent_emails
 from leadflow.operators.history import latest_research_texts, latest_scores
 from leadflow.operators.ordered import as_of
 from leadflow.operators.skew import spread_join
+from leadflow.operators.wide_regression import Objective, fit_margins, squared_loss
 from leadflow.schema import SCORE_RANGE
 from leadflow.sources.scratch import materialize
 
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 # Traits are hashed into at least this many features each, so the share that collide does not grow with the data.
 SLOTS_PER_TRAIT = 16
 
+# Spark ML sends all weights to every task. With more features than this, they are spread over the executors instead.
+BROADCAST_SLOTS = 2**18
+
 # A fit ends when the loss changes by less than this share. One that is still going after so many steps has failed.
 TOLERANCE = 1e-5
 HOPELESS_ITERATIONS = 5000
@@ -64,13 +68,18 @@ def predict_scores(leads: DataFrame, scores: DataFrame, train_before: datetime)
     examples = materialize(
         leads.where(F.col("created_at").isNotNull())
         .join(labels, "lead_id", "left")
-        .select("lead_id", "score", _is_past("created_at", train_before), lead_traits().alias("traits"))
+        .select("lead_id", "score", "company", _is_past("created_at", train_before), lead_traits().alias("traits"))
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     examples = _with_features(examples)
     training, unseen = examples.where(F.col("past") & F.col("score").isNotNull()), examples.where(~F.col("past"))
 
     count, mean, spread = training.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
-    if spread:
+    if spread and _width(examples) > BROADCAST_SLOTS:
+        objective = Objective(squared_loss, SCORE_PRIOR_ROWS, start=mean)
+        predicted = _fit_wide(objective, training.withColumnRenamed("score", "label"), unseen)
+        predicted = predicted.withColumnRenamed("margin", "prediction")
+    elif spread:
         # Spark divides the penalty by the label's standard deviation.
         learner = LinearRegression(labelCol="score", regParam=SCORE_PRIOR_ROWS * spread / count, solver="l-bfgs")
         predicted = _fit(learner, training).transform(unseen)
@@ -196,15 +205,32 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots, binary=True).transform(examples)
 
 
+def _width(examples: DataFrame) -> int:
+    return examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+
+
 def _fit(learner: LinearRegression | LogisticRegression, training: DataFrame):
     """Features are left unscaled, so that the penalty holds rare traits back more than common ones."""
     model = learner.setParams(standardization=False, tol=TOLERANCE, maxIter=HOPELESS_ITERATIONS).fit(training)
-    if model.summary.totalIterations >= HOPELESS_ITERATIONS:
-        raise RuntimeError(f"the fit did not converge in {HOPELESS_ITERATIONS} iterations")
-    log.info("fitted %d features in %d iterations", model.numFeatures, model.summary.totalIterations)
+    _require_convergence(model.numFeatures, model.summary.totalIterations)
     return model
 
 
+def _fit_wide(objective: Objective, training: DataFrame, unseen: DataFrame) -> DataFrame:
+    """``unseen`` with its ``margin`` under the model that ``_fit`` would look for. No process holds all weights."""
+    predicted, iterations = fit_margins(
+        training, unseen, objective, alike="company", tolerance=TOLERANCE, most_steps=HOPELESS_ITERATIONS
+    )
+    _require_convergence(_width(training), iterations)
+    return predicted
+
+
+def _require_convergence(features: int, iterations: int) -> None:
+    if iterations >= HOPELESS_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {HOPELESS_ITERATIONS} iterations")
+    log.info("fitted %d features in %d iterations", features, iterations)
+
+
 def _steps_reached(name: str, score: Column) -> Column:
     """A score as traits like 'score>=40', one for every step it reaches. An unknown score counts as middling."""
     steps = [f"{name}>={step}" for step in range(SCORE_STEP, max(SCORE_RANGE), SCORE_STEP)]

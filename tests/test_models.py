@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 
 from leadflow.operators import predictions
 from leadflow.plans import models
@@ -122,6 +123,25 @@ def test_models_widen_with_the_data_and_are_never_cut_short(spark, small_dir, me
         job(spark, small_dir)
 
 
+@pytest.fixture
+def many_companies(monkeypatch):
+    """An old and a new lead at each of 9,000 companies. Spark ML, which would hold all weights at once, is refused."""
+    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("all weights are held in one process"))
+    return [
+        lead(f"{age} {n:04}", company=f"Firm {n}", email=f"{age}@firm{n}.example", created_at=created_at)
+        for age, created_at in (("old", PAST), ("new", at()))
+        for n in range(9000)
+    ]
+
+
+def test_scores_of_many_companies_are_learnt_without_gathering_the_weights(spark, tables, many_companies):
+    scores = [{"lead_id": row["lead_id"], "score": (20, 80)[n % 2]} for n, row in enumerate(many_companies)]
+    rows = tuples(models.predict_lead_scores(spark, tables(leads=many_companies + many_companies[-1:], scores=scores)))
+    assert [row[:2] for row in rows] == [(f"new {n:04}", (20, 80)[n % 2]) for n in (*range(9000), 8999)]
+    # Company and domain, seen once each, earn 2 / (2 + 10) of the 30 points. A few share their slot with others.
+    assert np.mean([abs(predicted - {20: 45, 80: 55}[actual]) < 0.05 for _, actual, predicted in rows]) > 0.9
+
+
 def test_predictions_without_anything_to_learn_from(spark, tables):
     data = tables(
         leads=[lead("a", created_at=at())],
