@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +21,7 @@ from leadflow.operators.campaigns import sent_emails
 from leadflow.operators.history import latest_research_texts, latest_scores
 from leadflow.operators.ordered import as_of
 from leadflow.operators.skew import spread_join
-from leadflow.operators.wide_regression import Objective, fit_margins, squared_loss
+from leadflow.operators.wide_regression import Objective, fit_margins, logistic_loss, squared_loss
 from leadflow.schema import SCORE_RANGE
 from leadflow.sources.scratch import materialize
 
@@ -106,16 +107,20 @@ def predict_replies(
     evidence = [_steps_reached(name, F.col("assessment")[name]) for name in figures]
     evidence.append(_steps_reached("verifier", F.col("verdict.hunter_score")))
     evidence.append(F.array(F.concat_ws("=", F.lit("deliverable"), "verdict.deliverable")))
-    traits = leads.select("lead_id", lead_traits().alias("traits"))
+    traits = leads.select("lead_id", "company", lead_traits().alias("traits"))
     examples = spread_join(known, traits, "lead_id", row_id="id", origin=sent).select(
-        "id", "replied", _is_past("sent_at", train_before), F.concat("traits", *evidence).alias("traits")
+        "id", "replied", "company", _is_past("sent_at", train_before), F.concat("traits", *evidence).alias("traits")
     )
-    examples = _with_features(materialize(examples))
+    examples = _with_features(materialize(examples.withColumn("serial", F.monotonically_increasing_id())))
     training = examples.where("past").withColumn("label", F.col("replied").cast("double"))
     unseen = examples.where(~F.col("past"))
 
     count, replies = training.agg(F.count("*"), F.count_if("replied")).first()
-    if 0 < replies < count:
+    if 0 < replies < count and _width(examples) > BROADCAST_SLOTS:
+        objective = Objective(logistic_loss, REPLY_PRIOR_ROWS, start=math.log(replies / (count - replies)))
+        unseen = _fit_wide(objective, training, unseen)
+        chance = 1 / (1 + F.exp(-F.col("margin")))
+    elif 0 < replies < count:
         unseen = _fit(LogisticRegression(regParam=REPLY_PRIOR_ROWS / count), training).transform(unseen)
         chance = vector_to_array(F.col("probability"))[1]
     else:

@@ -50,6 +50,13 @@ def squared_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return errors**2 / 2, errors, np.ones_like(errors)
 
 
+def logistic_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For labels of 0 and 1, with the margins as log odds."""
+    normalizer = np.logaddexp(0, margins)
+    chances = np.exp(margins - normalizer)
+    return normalizer - labels * margins, chances - labels, chances * (1 - chances)
+
+
 @dataclass(frozen=True)
 class Objective:
     """The summed ``loss`` plus ``penalty / 2`` times each squared weight. The free intercept begins at ``start``."""

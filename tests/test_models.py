@@ -142,6 +142,25 @@ def test_scores_of_many_companies_are_learnt_without_gathering_the_weights(spark
     assert np.mean([abs(predicted - {20: 45, 80: 55}[actual]) < 0.05 for _, actual, predicted in rows]) > 0.9
 
 
+def test_replies_of_many_companies_are_learnt_without_gathering_the_weights(spark, tables, many_companies):
+    members = [
+        {"lead_id": row["lead_id"], "sent_at": row["created_at"], "replied_at": None if n % 4 else at()}
+        for n, row in enumerate(many_companies)
+    ]
+    data = tables(leads=many_companies, campaign_leads=members)
+    ids, replied, chances = zip(*tuples(models.predict_replies(spark, data)))
+    assert ids == tuple(range(9001, 18001)) and replied == (True, False, False, False) * 2250
+    assert np.mean(chances) == pytest.approx(0.25, abs=1e-4) and area_under_curve(replied, chances) > 0.99
+
+
+@pytest.mark.parametrize(("job", "span"), [(models.predict_lead_scores, 100), (models.predict_replies, 1)])
+def test_sharded_weights_predict_what_spark_ml_does(spark, medium_dir, monkeypatch, job, span):
+    *expected_rows, expected = zip(*tuples(job(spark, medium_dir)))
+    monkeypatch.setattr(predictions, "BROADCAST_SLOTS", 0)
+    *rows, predicted = zip(*tuples(job(spark, medium_dir)))
+    assert rows == expected_rows and predicted == pytest.approx(expected, abs=span / 1000)
+
+
 def test_predictions_without_anything_to_learn_from(spark, tables):
     data = tables(
         leads=[lead("a", created_at=at())],

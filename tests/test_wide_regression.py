@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import SparseVector
 
 from leadflow.operators import wide_regression
-from leadflow.operators.wide_regression import Objective, fit_margins, squared_loss
+from leadflow.operators.wide_regression import Objective, fit_margins, logistic_loss, squared_loss
 from tests.support import tuples
 
 ROWS, LEARNT, COMPANIES, PENALTY = 600, 450, 60, 3.0
@@ -50,6 +50,19 @@ def test_ridge_margins_equal_a_dense_solution(spark, design):
     assert wide_regression.STEPS_PER_SAVE < steps < 100
 
 
+def test_logistic_margins_equal_a_dense_solution_even_if_early_steps_overshoot(spark, design):
+    chance = np.random.default_rng(7)
+    labels = design @ chance.normal(0, 1, design.shape[1]) + chance.logistic(size=ROWS) > 0
+    known, weights = design[:LEARNT], np.zeros(design.shape[1])
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-known @ weights))
+        gradient = known.T @ (chances - labels[:LEARNT]) + penalties(design) @ weights
+        weights -= np.linalg.solve(known.T * (chances * (1 - chances)) @ known + penalties(design), gradient)
+    # So far out, the loss is almost straight, and a full step goes much too far.
+    margins, steps = fit(spark, design, labels, Objective(logistic_loss, PENALTY, start=-4.0))
+    assert margins == pytest.approx(design[LEARNT:] @ weights, abs=1e-3) and steps < 100
+
+
 def test_an_unfinished_fit_reports_all_of_its_steps(spark, design):
     _, steps = fit(spark, design, design.sum(1), Objective(squared_loss, PENALTY, start=0.0), most_steps=2)
     assert steps == 2
